@@ -1,0 +1,151 @@
+"""Everything that the jobs store under one target folder."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from datetime import datetime
+
+from pyspark.sql import SparkSession
+
+from barscope.learning.forest_tasks import FOREST_TYPE
+from barscope.operators.bars import BAR_KEY, DELIVERY_ORDER
+from barscope.operators.downloads import DOWNLOAD_ORDER
+from barscope.sources.tables import OHLCV_SCHEMA, SCHEMAS
+from barscope.storage.table import Table
+from barscope.storage.versions import VersionedFolder
+
+# The tick_id alone tells intraday bars apart. The rest of the key lets filters precede a shuffle.
+TICK_KEY = ("day", "symbol", "bar_time", "tick_id")
+TICK_KEY_SCHEMA = "tick_id bigint, symbol string, bar_time timestamp, day date"
+
+ANOMALIES_SCHEMA = (
+    "symbol string, company string, date date, close double, daily_return_pct double, "
+    "volume_ratio double, anomaly_score int, severity string, anomaly_direction string, "
+    "flag_zscore boolean, flag_iqr boolean, flag_iforest boolean, flag_bb boolean, "
+    "flag_volume boolean, detected_at timestamp"
+)
+
+
+class Warehouse:
+    """Each output lies in ``<root>/<name>``, unless ``locations`` names another place for it."""
+
+    def __init__(
+        self, spark: SparkSession, root: str, locations: Mapping[str, str] | None = None
+    ) -> None:
+        self.spark = spark
+        self.root = root
+        self.locations = dict(locations or {})
+
+    def location(self, name: str) -> str:
+        return self.locations.get(name, f"{self.root}/{name}")
+
+    def table(self, name: str, key: Sequence[str], **options) -> Table:
+        return Table(self.spark, self.location(name), key, **options)
+
+    def folder(self, name: str) -> VersionedFolder:
+        return VersionedFolder(self.spark, self.location(name))
+
+    @property
+    def bar_store(self) -> Table:
+        """The current version of every daily bar that the main feed has delivered."""
+        schema = SCHEMAS["daily_bars"]
+        return self.table("bar_store", BAR_KEY, schema=schema, precedence=DELIVERY_ORDER)
+
+    @property
+    def downloaded_bars(self) -> Table:
+        """Daily bars from CSV downloads, each with the file and line that supplied it."""
+        return self.table("downloaded_bars", BAR_KEY, precedence=DOWNLOAD_ORDER)
+
+    @property
+    def quarantined_lines(self) -> Table:
+        """Downloaded files and lines that could not be read, with their text and the reason."""
+        return self.table("quarantined_lines", ("file_id", "line_no"), precedence=("fetched_at",))
+
+    @property
+    def accepted_bars(self) -> Table:
+        return self.table("accepted_bars", ("bar_id",))
+
+    @property
+    def quarantined_bars(self) -> Table:
+        return self.table("quarantined_bars", ("bar_id",))
+
+    @property
+    def market_data(self) -> Table:
+        """The bars of the monitored symbols with their indicators."""
+        return self.table("market_data", BAR_KEY)
+
+    @property
+    def anomalies(self) -> Table:
+        """The bars with two votes or more. Reads as empty before the first detection."""
+        return self.table("anomalies", BAR_KEY, schema=ANOMALIES_SCHEMA)
+
+    @property
+    def intraday_anomalies(self) -> Table:
+        return self.table("intraday_anomalies", ("symbol", "bar_time", "tick_id"))
+
+    @property
+    def forests(self) -> Table:
+        """Each symbol's isolation forest, fitted on its past daily bars."""
+        return self.table("forests", ("symbol",))
+
+    @property
+    def shock_model(self) -> Table:
+        return self.table("shock_model", ("signal", "above"))
+
+    @property
+    def quote_board(self) -> Table:
+        return self.table("quote_board", ("symbol",))
+
+    @property
+    def arrivals(self) -> Table:
+        """When each daily delivery came, by which repeats are recognised."""
+        schema = "arrival_day date, bar_id bigint, delay_days int, arrival_month date"
+        key = ("arrival_month", "arrival_day", "bar_id")
+        return self.table("arrivals", key, schema=schema, partition_by=("arrival_month",))
+
+    @property
+    def feed_lateness(self) -> Table:
+        return self.table("feed_lateness", ("arrival_day",))
+
+    @property
+    def ticks(self) -> Table:
+        """Every intraday bar that has been streamed, once."""
+        schema = f"{TICK_KEY_SCHEMA}, {OHLCV_SCHEMA}"
+        return self.table("ticks", TICK_KEY, schema=schema, partition_by=("day",))
+
+    @property
+    def tick_days(self) -> Table:
+        """The days on which each symbol has intraday bars, with a lower bound of their number."""
+        schema = "symbol string, day date, bars bigint"
+        return self.table("tick_days", ("symbol", "day"), schema=schema, precedence=("bars",))
+
+    @property
+    def hourly_bars(self) -> Table:
+        return self.table("hourly_bars", ("symbol", "hour_start"))
+
+    @property
+    def volume_spikes(self) -> Table:
+        schema = f"{TICK_KEY_SCHEMA}, volume bigint, volume_ratio double"
+        return self.table("volume_spikes", TICK_KEY, schema=schema)
+
+    @property
+    def intraday_forests(self) -> Table:
+        """Each symbol's latest forest, and the indexed number of bars when it was fitted."""
+        schema = (
+            f"symbol string, train_rows bigint, cutoff double, forest {FOREST_TYPE}, "
+            "indexed_bars bigint"
+        )
+        return self.table("intraday_forests", ("symbol",), schema=schema)
+
+    @property
+    def forest_verdicts(self) -> Table:
+        """The forest's judgement of each streamed bar. That of the oldest forest stands."""
+        schema = (
+            f"{TICK_KEY_SCHEMA}, daily_return_pct double, forest_score double, train_rows bigint, "
+            "cutoff double, flag_iforest boolean, seniority bigint"
+        )
+        return self.table("forest_verdicts", TICK_KEY, schema=schema, precedence=("seniority",))
+
+    def outbox(self, run_at: datetime) -> VersionedFolder:
+        """The alerts of the run at this time."""
+        return VersionedFolder(self.spark, f"{self.location('outbox')}/{run_at:%Y%m%dT%H%M%SZ}")

@@ -1,0 +1,79 @@
+"""The stored intraday bars, and the parts of them that a new batch makes it necessary to read."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import functions as F
+
+from barscope.functions.dates import utc_day
+from barscope.operators.bars import distinct_ticks
+from barscope.operators.joins import GroupFigures
+from barscope.sources.tables import OHLCV
+from barscope.storage.warehouse import Warehouse
+
+
+@dataclass(frozen=True)
+class Reach:
+    """How far back a batch reaches in each of its symbols.
+
+    Results can change from the day of the symbol's earliest new bar on. Recomputing them also
+    takes the context: the days before that which hold enough bars to fill the windows.
+    """
+
+    symbols: GroupFigures
+    earliest_day: date
+
+    def affected_days(self, rows: DataFrame) -> DataFrame:
+        return self._from(rows, "_since")
+
+    def affected_days_with_context(self, rows: DataFrame) -> DataFrame:
+        return self._from(rows, "_context")
+
+    def _from(self, rows: DataFrame, first_day: str) -> DataFrame:
+        # The constant bound prunes partitions, which the bound for each symbol could not.
+        recent = self.symbols.attach_to(rows.where(F.col("day") >= self.earliest_day))
+        return recent.where(F.col("day") >= F.col(first_day)).select(*rows.columns)
+
+
+class TickHistory:
+    """Every intraday bar once, partitioned by day, with a small index of each symbol's days."""
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        self.ticks = warehouse.ticks
+        self.days = warehouse.tick_days
+
+    def add(self, deliveries: DataFrame) -> DataFrame:
+        """Store a batch and return its distinct bars.
+
+        The index keeps the most bars that any one batch had for a symbol and day. Unlike a sum,
+        that is not inflated by repeats, so the day is sure to hold at least so many.
+        """
+        placed = distinct_ticks(deliveries, OHLCV).withColumn("day", utc_day("bar_time"))
+        arrived = self.ticks.merge(placed)
+        self.days.merge(arrived.groupBy("symbol", "day").agg(F.count("*").alias("bars")))
+        return arrived
+
+    def reach(self, arrived: DataFrame, lookback: int) -> Reach:
+        """What must be recomputed after these bars, by windows that look ``lookback`` bars back."""
+        day, since = F.col("day"), F.col("_since")
+        earliest = arrived.groupBy("symbol").agg(F.min(day).alias("_since"))
+        nearer = Window.partitionBy("symbol").orderBy(day.desc())
+        between = F.sum(F.when(day < since, F.col("bars"))).over(
+            nearer.rowsBetween(Window.unboundedPreceding, -1)
+        )
+        overall = Observation()
+        symbols = GroupFigures(
+            self.days.read()
+            .join(earliest, "symbol")
+            .where(day <= since)
+            .withColumn("_between", F.coalesce(between, F.lit(0)))
+            .where(F.col("_between") < lookback)
+            .groupBy("symbol", since)
+            .agg(F.min(day).alias("_context"))
+            .observe(overall, F.min("_context").alias("day")),
+            ["symbol"],
+        )
+        return Reach(symbols, overall.get["day"] or date.max)
