@@ -4,7 +4,9 @@ The method is that of Liu, Ting and Zhou, "Isolation Forest" (ICDM 2008): random
 strange point after few steps. All trees advance together, a level at a time, so the work is a few
 array operations per level and not a Python call per node.
 
-Points are matrices with one row per feature and one column per bar.
+Points are matrices with one row per feature and one column per bar. A cut falls evenly between a
+node's extremes, so it makes no difference how a feature is shifted or stretched: the forest is that
+of the standardised features, although it works on a fine grid of integers.
 """
 
 from __future__ import annotations
@@ -16,58 +18,81 @@ import numpy as np
 
 LEAF = -1
 LEAST_DEVIATION = 1e-9
-POINTS_PER_PASS = 2048
+GRID_BITS = 30
+POINTS_PER_PASS = 1024
 
 
 class Forest(NamedTuple):
     """The nodes of all trees, level after level; a split's two children are neighbours.
 
-    A node holds its feature and the cut on the standardised scale, or for a leaf ``LEAF`` and the
-    path length of the points that end there.
+    A node holds its feature and its cut on the grid, or ``LEAF`` and its number of sampled points.
     """
 
     trees: int
     sample_size: int
-    centre: np.ndarray
-    inverse_scale: np.ndarray
+    origin: np.ndarray
+    steps_per_unit: np.ndarray
     node_features: np.ndarray
     node_values: np.ndarray
 
 
 def fit(points: np.ndarray, trees: int, sample_size: int, seed: int) -> Forest:
-    """Grow a forest that depends on the points and the seed, but not on the points' order."""
+    """Grow a forest that depends on the points and the seed, but not on the points' order.
+
+    Each sampled point is one integer that holds its node, its coordinate on that node's feature
+    and its own number. Sorting those lays every node out as a run from its least coordinate to its
+    greatest, and a cut then divides the run in two.
+    """
     points = points[:, np.lexsort(points)]
-    centre, deviation = points.mean(axis=1), points.std(axis=1)
-    inverse_scale = (deviation >= LEAST_DEVIATION) / np.maximum(deviation, LEAST_DEVIATION)
-    scaled = _standardise(points, centre, inverse_scale)
-    count = scaled.shape[1]
+    dimensions, count = points.shape
     sample_size = min(sample_size, count)
-    random = np.random.default_rng(seed)
+    point_bits, node_shift = count.bit_length(), 63 - (trees * sample_size).bit_length()
+    grid_size = 1 << min(GRID_BITS, node_shift - point_bits)
+
+    origin, varies = points.min(axis=1), points.std(axis=1) >= LEAST_DEVIATION
+    steps_per_unit = varies * (grid_size - 1) / np.maximum(np.ptp(points, axis=1), LEAST_DEVIATION)
+    coordinates = _on_grid(points, origin, steps_per_unit)
+    tags = (coordinates.astype(np.int64) << point_bits) | np.arange(count)
 
+    random = np.random.default_rng(seed)
     members = _deal_samples(random, count, trees, sample_size)
-    nodes, width = np.repeat(np.arange(trees), sample_size), trees
-    unfinished = _expected_path(np.arange(sample_size + 1))
-    depth = _depth(sample_size)
+    edges, is_new = np.arange(trees + 1) * sample_size, np.ones(trees, bool)
     features, values = [], []
-    for level in range(depth):
-        # Points that have reached a leaf wait in one spare node after the last real one.
-        sizes = np.bincount(nodes, minlength=width + 1)
-        sizes[width] = 0
-        feature, coordinates, low, high = _pick_features(random, scaled, members, nodes, sizes)
-        splits = low < high
-        cuts = low + (high - low) * random.random(width + 1, np.float32)
-        cuts = np.where(splits, np.minimum(cuts, np.nextafter(high, low)), np.inf)
-        features.append(np.where(splits, feature, LEAF)[:width])
-        values.append(np.where(splits, cuts, level + unfinished[sizes])[:width])
-
-        width = 2 * np.count_nonzero(splits)
-        left_child = np.where(splits, 2 * np.cumsum(splits) - 2, width)
-        nodes = left_child[nodes] + (coordinates > cuts.take(nodes))
-    features.append(np.full(width, LEAF))
-    values.append(depth + unfinished[np.bincount(nodes, minlength=width)[:width]])
-
-    packed = np.concatenate(features).astype(np.int8), np.concatenate(values).astype(np.float32)
-    return Forest(trees, sample_size, centre, inverse_scale, *packed)
+
+    def coordinate(keys: np.ndarray) -> np.ndarray:
+        return (keys >> point_bits) & (grid_size - 1)
+
+    for _ in range(_depth(sample_size)):
+        first, last, sizes = edges[:-1], edges[1:] - 1, np.diff(edges)
+        feature = random.integers(dimensions, size=len(sizes))
+        nodes = (first << node_shift).repeat(sizes)
+        keys = nodes | tags.take((feature * count).repeat(sizes) + members)
+        keys.reshape(trees, sample_size).sort()
+
+        is_flat = coordinate(keys[first] ^ keys[last]) == 0
+        stuck = np.flatnonzero(is_flat & is_new & (sizes > 1))
+        if len(stuck):
+            offsets = np.cumsum(sizes[stuck]) - sizes[stuck]
+            slots = (first[stuck] - offsets).repeat(sizes[stuck]) + np.arange(sizes[stuck].sum())
+            feature[stuck] = _varying_feature(random, coordinates[:, members[slots]], offsets)
+            retagged = tags[feature[stuck].repeat(sizes[stuck]), members[slots]]
+            keys[slots] = np.sort(nodes[slots] | retagged)
+
+        low, high = coordinate(keys[first]), coordinate(keys[last])
+        splits = is_new & (low < high)
+        cuts = low + ((high - low) * random.random(len(sizes))).astype(np.int64)
+        features.append(np.where(splits, feature, LEAF).compress(is_new))
+        values.append(np.where(splits, cuts, sizes).compress(is_new))
+
+        least_right_key = (first << node_shift) | ((cuts + 1) << point_bits)
+        middles = keys.searchsorted(least_right_key.compress(splits))
+        edges, is_new = np.sort(np.concatenate([edges, middles])), splits.repeat(1 + splits)
+        members = keys & ((1 << point_bits) - 1)
+    values.append(np.diff(edges)[is_new])
+    features.append(np.full(len(values[-1]), LEAF))
+
+    packed = np.concatenate(features).astype(np.int8), np.concatenate(values).astype(np.int32)
+    return Forest(trees, sample_size, origin, steps_per_unit, *packed)
 
 
 def score(forest: Forest, points: np.ndarray) -> np.ndarray:
@@ -75,14 +100,19 @@ def score(forest: Forest, points: np.ndarray) -> np.ndarray:
     count = points.shape[1]
     if forest.sample_size < 2 or count == 0:
         return np.full(count, 0.5)
-    scaled = _standardise(points, forest.centre, forest.inverse_scale)
-    passes = np.array_split(scaled, math.ceil(count / POINTS_PER_PASS), axis=1)
-    lengths = np.concatenate([_mean_path_lengths(forest, part) for part in passes])
-    return np.exp2(-lengths / _expected_path(np.array(forest.sample_size)))
+    coordinates = _on_grid(points, forest.origin, forest.steps_per_unit)
+    levels, path_length_at = _layout(forest)
+    passes = np.array_split(coordinates, math.ceil(count / POINTS_PER_PASS), axis=1)
+    lengths = [
+        path_length_at.take(_leaves_reached(forest, levels, part)).mean(axis=0, dtype=np.float64)
+        for part in passes
+    ]
+    return np.exp2(-np.concatenate(lengths) / _expected_path(np.array(forest.sample_size)))
 
 
-def _standardise(points: np.ndarray, centre: np.ndarray, inverse_scale: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray((points - centre[:, None]) * inverse_scale[:, None], np.float32)
+def _on_grid(points: np.ndarray, origin: np.ndarray, steps_per_unit: np.ndarray) -> np.ndarray:
+    steps = np.rint((points - origin[:, None]) * steps_per_unit[:, None])
+    return np.ascontiguousarray(np.clip(steps, 0, 2**GRID_BITS), np.int32)
 
 
 def _depth(sample_size: int) -> int:
@@ -103,85 +133,73 @@ def _deal_samples(random: np.random.Generator, count: int, trees: int, size: int
     return decks[:, : hands * size].ravel()[: trees * size]
 
 
-def _pick_features(
-    random: np.random.Generator,
-    scaled: np.ndarray,
-    members: np.ndarray,
-    nodes: np.ndarray,
-    sizes: np.ndarray,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Choose for each node one of the features that vary in it, all being equally likely.
+def _varying_feature(
+    random: np.random.Generator, coordinates: np.ndarray, starts: np.ndarray
+) -> np.ndarray:
+    """For each run of points, one of the features that vary in it; any feature if none does."""
+    low, high = (pick.reduceat(coordinates, starts, axis=1) for pick in (np.minimum, np.maximum))
+    return np.argmax((low < high) + random.random(low.shape), axis=0)
+
 
-    Returns the features, each member's coordinate, and each node's least and greatest coordinate,
-    which are equal where the node cannot be split.
+class _Level(NamedTuple):
+    """One level's splits, by place in the level and in the forest, and the trees that have some."""
+
+    places: np.ndarray
+    nodes: np.ndarray
+    trees: np.ndarray
+    first_of_tree: np.ndarray
+
+
+def _layout(forest: Forest) -> tuple[list[_Level], np.ndarray]:
+    """The splits of each level, and the path length at the address of each leaf.
+
+    An address is a tree's number followed by one bit per level, set for a turn to the right.
     """
-    dimensions, count = scaled.shape
-    feature = random.integers(dimensions, size=len(sizes))
-    coordinates = scaled.take((feature * count)[nodes] + members)
-    low, high = _ranges(coordinates, nodes, len(sizes))
-
-    is_stuck = (low == high) & (sizes > 1)
-    if is_stuck.any():
-        stuck, inside = np.flatnonzero(is_stuck), np.flatnonzero(is_stuck.take(nodes))
-        local = np.searchsorted(stuck, nodes[inside])
-        spans = [_ranges(row, local, len(stuck)) for row in scaled.take(members[inside], axis=1)]
-        lows, highs = np.swapaxes(spans, 0, 1)
-        choice = np.argmax((lows < highs) + random.random(lows.shape), axis=0)
-        feature[stuck] = choice
-        low[stuck], high[stuck] = np.choose(choice, lows), np.choose(choice, highs)
-        coordinates[inside] = scaled[choice[local], members[inside]]
-    low[-1] = high[-1] = 0
-    return feature, coordinates, low, high
-
-
-def _ranges(values: np.ndarray, nodes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    low, high = np.full(width, np.inf, np.float32), np.full(width, -np.inf, np.float32)
-    np.minimum.at(low, nodes, values)
-    np.maximum.at(high, nodes, values)
-    return low, high
-
-
-def _mean_path_lengths(forest: Forest, scaled: np.ndarray) -> np.ndarray:
-    """Send the points down all trees as bit sets, so that one operation moves 64 of them."""
-    count, depth = scaled.shape[1], _depth(forest.sample_size)
-    point_sets, left_set_of = _left_sets(forest, scaled)
-
-    # An address is a tree's number followed by one bit per level, set for a turn to the right.
-    addresses = np.arange(forest.trees) << depth
-    turns = np.zeros((forest.trees, count), np.min_scalar_type(2**depth - 1))
-    length_at = np.zeros(forest.trees << depth, np.float32)
+    depth = _depth(forest.sample_size)
+    unfinished = _expected_path(np.arange(forest.sample_size + 1))
+    addresses, offset, levels = np.arange(forest.trees), 0, []
+    path_length_at = np.zeros(forest.trees << depth, np.float32)
+    for level in range(depth + 1):
+        is_leaf = forest.node_features[offset : offset + len(addresses)] == LEAF
+        leaves, splits = np.flatnonzero(is_leaf), np.flatnonzero(~is_leaf)
+        leaf_sizes = forest.node_values[offset + leaves]
+        path_length_at[addresses[leaves] << (depth - level)] = level + unfinished.take(leaf_sizes)
+        per_tree = np.bincount(addresses[splits] >> level)
+        trees = np.flatnonzero(per_tree)
+        levels.append(_Level(splits, offset + splits, trees, (per_tree.cumsum() - per_tree)[trees]))
+        offset += len(addresses)
+        addresses = (2 * addresses[splits]).repeat(2)
+        addresses[1::2] += 1
+    return levels[:depth], path_length_at
+
+
+def _leaves_reached(forest: Forest, levels: list[_Level], coordinates: np.ndarray) -> np.ndarray:
+    """Each point's leaf address in each tree. Points travel as bit sets, 64 to an operation."""
+    count = coordinates.shape[1]
+    point_sets, left_set_of = _left_sets(forest, coordinates)
     arrived = np.tile(point_sets[-1], (forest.trees, 1))
-    level = slice(0, forest.trees)
-    for turn in [1 << bit for bit in reversed(range(depth))]:
-        length_at[addresses] = forest.node_values[level]
-        splits = np.flatnonzero(forest.node_features[level] != LEAF)
-        addresses, arrived = addresses[splits], arrived.take(splits, axis=0)
-        left = arrived & point_sets.take(left_set_of[level][splits], axis=0)
+    turns = np.zeros((forest.trees, count), np.min_scalar_type(2 ** len(levels) - 1))
+    for level in levels:
+        arrived = arrived.take(level.places, axis=0)
+        left = arrived & point_sets.take(left_set_of[level.nodes], axis=0)
         right = arrived ^ left
-
-        tree_starts = np.flatnonzero(np.diff(addresses >> depth, prepend=-1))
-        turned = np.bitwise_or.reduceat(right, tree_starts).view(np.uint8)
-        bits = np.unpackbits(turned, axis=1, count=count, bitorder="little")
-        turns[addresses[tree_starts] >> depth] |= bits * turns.dtype.type(turn)
-
-        addresses = np.stack([addresses, addresses + turn], axis=1).ravel()
+        turned = np.bitwise_or.reduceat(right, level.first_of_tree).view(np.uint8)
+        turns += turns
+        turns[level.trees] |= np.unpackbits(turned, axis=1, count=count, bitorder="little")
         arrived = np.hstack([left, right]).reshape(-1, point_sets.shape[1])
-        level = slice(level.stop, level.stop + len(addresses))
-    length_at[addresses] = forest.node_values[level]
-    ends = (np.arange(forest.trees) << depth)[:, None] + turns
-    return length_at.take(ends).mean(axis=0, dtype=np.float64)
+    return (np.arange(forest.trees) << len(levels))[:, None] + turns
 
 
-def _left_sets(forest: Forest, scaled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _left_sets(forest: Forest, coordinates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Bit sets of the k lowest points by each feature, and which of them each split sends left."""
-    dimensions, count = scaled.shape
+    dimensions, count = coordinates.shape
     single = np.zeros((dimensions, count + 1, math.ceil(count / 64)), "<u8")
     left_set_of = np.zeros(len(forest.node_features), np.intp)
-    for feature, coordinates in enumerate(scaled):
-        order = np.argsort(coordinates)
+    for feature, values in enumerate(coordinates):
+        order = np.argsort(values)
         single[feature, np.arange(1, count + 1), order // 64] = 1 << (order % 64).astype(np.uint64)
         splits = np.flatnonzero(forest.node_features == feature)
-        at_most_cut = np.searchsorted(coordinates[order], forest.node_values[splits], "right")
+        at_most_cut = np.searchsorted(values[order], forest.node_values[splits], "right")
         left_set_of[splits] = feature * (count + 1) + at_most_cut
     lowest = np.bitwise_or.accumulate(single, axis=1)
     return lowest.reshape(-1, single.shape[2]), left_set_of

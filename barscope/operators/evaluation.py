@@ -11,8 +11,16 @@ from pyspark.sql import functions as F
 from barscope.functions.numeric import exceeds, fences, outside, ratio
 from barscope.operators.bars import BAR_KEY
 from barscope.operators.detectors import QUARTILES, band_breach_flags, zscore_flags
-from barscope.operators.ensemble import ALL_FLAGS, ANOMALY_VOTES, count_votes, is_alert
-from barscope.operators.indicators import RETURN
+from barscope.operators.ensemble import (
+    ALL_FLAGS,
+    ANOMALY_VOTES,
+    RULE_FLAGS,
+    count_votes,
+    grade,
+    is_alert,
+    rule_votes,
+)
+from barscope.operators.indicators import RETURN, engineer_features, with_indicators
 from barscope.operators.series import DAILY
 from barscope.operators.statistics import with_quantiles
 
@@ -111,6 +119,20 @@ def threshold_sweep(
     )
 
 
+def band_basis_comparison(bars: DataFrame) -> DataFrame:
+    """How many bars move from each severity to each other one if the textbook bands vote instead.
+
+    The default bands are so narrow around a dear share that their vote is almost always cast. This
+    shows how much of each grade rests on that.
+    """
+    textbook = band_breach_flags(with_indicators(bars, band_basis="price"))
+    marked = textbook.select(*bars.columns, F.col("flag_bb").alias("_textbook_flag"))
+    default = rule_votes(engineer_features(marked)).withColumnRenamed("severity", "default_severity")
+    regraded = grade(default.withColumn("flag_bb", F.col("_textbook_flag")), RULE_FLAGS)
+    moves = regraded.groupBy("default_severity", F.col("severity").alias("textbook_severity"))
+    return moves.agg(F.count("*").alias("bars"))
+
+
 def _detector_flags(graded: DataFrame) -> dict[str, Column]:
     return {name.removeprefix("flag_"): F.col(name) for name in ALL_FLAGS if name in graded.columns}
 

@@ -6,8 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barscope.operators import clipping, cross_market, detectors, ensemble
-from barscope.operators.bars import BAR_KEY
-from barscope.operators.indicators import RETURN, with_indicators, with_volume_ratio
+from barscope.operators.bars import BAR_KEY, weekly_bars
+from barscope.operators.indicators import (
+    RETURN,
+    engineer_features,
+    with_indicators,
+    with_volume_ratio,
+)
+from barscope.operators.series import WEEKLY
 from barscope.plans.market import Market
 
 GRADES = ("anomaly_score", "is_anomaly", "severity", "anomaly_direction")
@@ -27,9 +33,8 @@ def iqr_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bollinger_breach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every close that has a return, flagged outside the bands from the volatility of returns."""
-    flagged = detectors.band_breach_flags(Market(spark, data_dir).indicators())
-    with_return = flagged.where(F.col(RETURN).isNotNull())
-    return with_return.select(*BAR_KEY, "close", "bb_upper", "bb_lower", "flag_bb")
+    flagged = detectors.band_breach_flags(engineer_features(Market(spark, data_dir).bars()))
+    return flagged.select(*BAR_KEY, "close", "bb_upper", "bb_lower", "flag_bb")
 
 
 def price_bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +69,14 @@ def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return graded.select(*BAR_KEY, RETURN, *ensemble.ALL_FLAGS, *GRADES)
 
 
+def weekly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four-rule vote on weekly bars, which finds slides that no single day gives away."""
+    weeks = engineer_features(weekly_bars(Market(spark, data_dir).monitored_bars()), WEEKLY)
+    anomalies = ensemble.rule_votes(weeks, WEEKLY).where("is_anomaly")
+    facts = ("symbol", "week_start", "bars", "close", "return_pct", "volume_ratio")
+    return anomalies.select(*facts, *ensemble.RULE_FLAGS, *GRADES).drop("is_anomaly")
+
+
 def point_in_time_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the z-score would have flagged on each day itself, beside what it flags today."""
     flagged = detectors.point_in_time_zscore(Market(spark, data_dir).returns())

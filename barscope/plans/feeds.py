@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barscope.jobs.ingest import run_validation_job
-from barscope.operators import downloads, estimates, feeds, quality
+from barscope.operators import downloads, estimates, feeds, quality, suspects
 from barscope.operators.bars import BAR_KEY, monitored
 from barscope.operators.quotes import latest_quotes
 from barscope.operators.revisions import revision_history
@@ -88,6 +88,16 @@ def missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.missing_sessions(market.bars(), market.table("trading_calendar"))
 
 
+def bad_prints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closes that jump by a multiple and are back the next day, as a slipped digit would."""
+    return suspects.bad_prints(Market(spark, data_dir).bars())
+
+
+def frozen_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of a week or more in which a symbol's close did not move at all."""
+    return suspects.frozen_prices(Market(spark, data_dir).bars())
+
+
 def run_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit log by month: failures, days without a good run, volumes and run times."""
     return monthly_run_health(Market(spark, data_dir).table("job_runs"))

@@ -1,6 +1,6 @@
 WITH quartiles AS (
     SELECT *, quantile_cont(daily_return_pct, [0.25, 0.75]) OVER (PARTITION BY symbol) AS q
-    FROM $daily_returns
+    FROM $defined_returns
 )
 SELECT symbol, date, daily_return_pct,
        q[1] - 2 * (q[2] - q[1]) AS lower_fence,

@@ -1,7 +1,7 @@
 WITH pooled AS (
     SELECT *, daily_return_pct AS x, avg(x) OVER () AS mean, stddev_samp(x) OVER () AS deviation,
            quantile_cont(x, 0.25) OVER () AS q1, quantile_cont(x, 0.75) OVER () AS q3
-    FROM $daily_returns
+    FROM $defined_returns
 )
 SELECT symbol, date, daily_return_pct,
        CASE WHEN deviation >= 1e-9 THEN (x - mean) / deviation END AS zscore,

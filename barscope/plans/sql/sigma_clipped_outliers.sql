@@ -1,6 +1,6 @@
 WITH RECURSIVE passes AS (
     SELECT *, 0 AS round_no, NULL::DOUBLE AS zscore, false AS removed, true AS goes_on
-    FROM $daily_returns
+    FROM $defined_returns
     UNION ALL
     SELECT symbol, date, daily_return_pct, round_no + 1, z, is_out,
            bool_or(is_out) OVER (PARTITION BY symbol)

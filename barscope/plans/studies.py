@@ -46,6 +46,11 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.threshold_sweep(Market(spark, data_dir).market_data())
 
 
+def band_basis_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the severities would shift if the textbook bands voted instead of the default ones."""
+    return evaluation.band_basis_comparison(Market(spark, data_dir).monitored_bars())
+
+
 def split_false_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The z-score outliers that share splits cause, and the true ones that they hide."""
     market = Market(spark, data_dir)

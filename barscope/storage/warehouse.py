@@ -11,6 +11,7 @@ from barscope.learning.forest_tasks import FOREST_TYPE
 from barscope.operators.bars import BAR_KEY, DELIVERY_ORDER
 from barscope.operators.downloads import DOWNLOAD_ORDER
 from barscope.sources.tables import OHLCV_SCHEMA, SCHEMAS
+from barscope.storage import files
 from barscope.storage.table import Table
 from barscope.storage.versions import VersionedFolder
 
@@ -45,6 +46,11 @@ class Warehouse:
     def folder(self, name: str) -> VersionedFolder:
         return VersionedFolder(self.spark, self.location(name))
 
+    def superseded_versions(self) -> list[str]:
+        """The version folders of all outputs that have been replaced or folded into newer ones."""
+        names = sorted({*files.names_in(self.spark, self.root), *self.locations})
+        return [version for name in names for version in self.folder(name).superseded_versions()]
+
     @property
     def bar_store(self) -> Table:
         """The current version of every daily bar that the main feed has delivered."""
