@@ -46,7 +46,8 @@ def upsert_bars(deliveries: DataFrame, warehouse: Warehouse) -> DataFrame:
 class Refresh:
     """The consequences of ``arrived`` bars, which ``store_deliveries`` has already stored.
 
-    Only symbols with such a bar are recomputed. ``bar_store`` must hold their whole history.
+    Only symbols with such a bar are recomputed. ``bar_store`` must hold their whole history, and
+    after a change of the watchlist or of the start date the feature job has to run instead.
     """
 
     def __init__(
@@ -84,19 +85,21 @@ class Refresh:
 
         Detectors use statistics of the whole series, so all of an affected symbol is judged anew.
         """
-        market_data = self.warehouse.market_data.read(self.affected_symbols)
+        market_data = self.warehouse.market_data.read(self._affected_series)
         fresh = find_anomalies(market_data, self.run)
         return self.warehouse.anomalies.sync(fresh, self.affected_symbols)
 
     def _in_range(self, rows: DataFrame) -> DataFrame:
         return between_dates(rows, self.run.start, self.run.last_day)
 
+    def _affected_series(self, rows: DataFrame) -> DataFrame:
+        """A table holds few versions of a key, so the windows' shuffle can serve to pick them."""
+        return self.affected_symbols(self._in_range(rows)).repartition("symbol")
+
     def _affected_dates(self, rows: DataFrame) -> DataFrame:
         dated = rows.join(self._affected.select("symbol", "_since"), "symbol")
         return dated.where(F.col("date") >= F.col("_since")).drop("_since")
 
     def _bars(self) -> DataFrame:
-        stored = self.warehouse.bar_store.read(
-            lambda rows: self.affected_symbols(self._in_range(rows))
-        )
+        stored = self.warehouse.bar_store.read(self._affected_series)
         return stored.join(self._affected, "symbol").select(*BAR_KEY, "company", *OHLCV, "_since")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from barscope.jobs.concurrency import concurrently
 from barscope.operators import reports
 from barscope.storage import files
+from barscope.storage.parquet import write_parquet
 from barscope.storage.scratch import Counted
 from barscope.storage.sheets import read_sheet, write_sheet
 from barscope.storage.table import MissingTableError, no_rows
@@ -65,10 +66,8 @@ def run_report_job(warehouse: Warehouse, chart_symbols: int | None = None) -> di
 
     def write(name: str) -> int:
         dataset = Counted(builders[name]())
-        if name in SHEET_SCHEMAS:
-            write_sheet(dataset.rows, f"{version}/{name}")
-        else:
-            dataset.rows.write.parquet(f"{version}/{name}")
+        writer = write_sheet if name in SHEET_SCHEMAS else write_parquet
+        writer(dataset.rows, f"{version}/{name}")
         return dataset.count
 
     counts = concurrently(warehouse.spark, *[partial(write, name) for name in builders])

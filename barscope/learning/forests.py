@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 import barscope.settings
 from barscope.learning import forest_tasks, isolation
-from barscope.operators.quantiles import GROUP_SIZE
+from barscope.operators.quantiles import exact_quantiles
 from barscope.operators.series import DAILY, MARKET, Series
 from barscope.operators.statistics import standardize, with_aggregates, with_quantiles
 from barscope.settings import ForestSettings
@@ -53,15 +53,10 @@ def forest_flags(
     else:
         sized = _with_sizes(rows, series)
         forests = _fit(_sample(sized, series, settings), series, settings, with_cutoff=False)
-        if series.keys:
-            sized_forests = forests.withColumn("_size", F.col("train_rows"))
-            scores = _score_in_blocks(sized, sized_forests, series)
-        else:
-            scores = _score_everywhere(rows, forests)
-        scores = materialize(scores.select(*rows.columns, "forest_score"))
+        scores = _score_training_rows(sized, forests, series).select(*rows.columns, "forest_score")
         cutoff = {"cutoff": 1 - settings.contamination}
-        scored = with_quantiles(scores, "forest_score", cutoff, series).drop(GROUP_SIZE)
-    return _flagged(scored).drop("cutoff")
+        scored = with_quantiles(materialize(scores), "forest_score", cutoff, series)
+    return _flagged(scored).select(*rows.columns, "forest_score", "flag_iforest")
 
 
 def standardize_features(rows: DataFrame, series: Series = DAILY) -> DataFrame:
@@ -86,14 +81,24 @@ def fit_forests(
     settings: ForestSettings = ForestSettings(),
     min_rows: int = 1,
 ) -> DataFrame:
-    """One model per series of ``min_rows`` or more: ``train_rows``, ``cutoff`` and ``forest``.
-
-    The cutoff is exact, except that a series longer than the sample has the cutoff of the sample.
-    """
+    """One model per series of ``min_rows`` or more: ``train_rows``, ``cutoff`` and ``forest``."""
     settings = usable_settings(settings, rows)
     sized = _with_sizes(rows, series).where(F.col("_size") >= min_rows)
-    training = sized if series.bounded else _sample(sized, series, settings)
-    return _fit(training, series, settings, with_cutoff=True)
+    if series.bounded:
+        return _fit(sized, series, settings, with_cutoff=True)
+    models = materialize(_fit(_sample(sized, series, settings), series, settings, with_cutoff=True))
+
+    # A task that saw only a sample cannot know the cutoff of the whole series.
+    sampled = models.where(F.col("train_rows") > settings.rows_drawn)
+    if sampled.isEmpty():
+        return models
+    long_series = sized.where(F.col("_size") > settings.rows_drawn)
+    group = [*series.keys, "train_rows"]
+    scores = _score_training_rows(long_series, sampled, series).select(*group, "forest_score")
+    wanted = {"_exact": 1 - settings.contamination}
+    cutoffs = exact_quantiles(materialize(scores), "forest_score", group, wanted)
+    cutoff = F.coalesce("_exact", "cutoff").alias("cutoff")
+    return models.join(cutoffs, group, "left").select(*group, cutoff, "forest")
 
 
 def score_with_forests(rows: DataFrame, models: DataFrame, series: Series = DAILY) -> DataFrame:
@@ -138,8 +143,7 @@ def _row_hash(series: Series, seed: int, modulus: Column) -> Column:
 
 
 def _sample(sized: DataFrame, series: Series, settings: ForestSettings) -> DataFrame:
-    drawn_by_all_trees = settings.trees * settings.sample_size
-    return sized.where(_row_hash(series, settings.seed, F.col("_size")) < drawn_by_all_trees)
+    return sized.where(_row_hash(series, settings.seed, F.col("_size")) < settings.rows_drawn)
 
 
 def _fit(
@@ -153,6 +157,12 @@ def _fit(
     )
 
 
+def _score_training_rows(sized: DataFrame, models: DataFrame, series: Series) -> DataFrame:
+    if not series.keys:
+        return _score_everywhere(sized, models)
+    return _score_in_blocks(sized, models.withColumn("_size", F.col("train_rows")), series)
+
+
 def _score_groups(rows: DataFrame, models: DataFrame, keys: list[str]) -> DataFrame:
     # New aliases keep Spark from confusing the two sides when the models derive from the rows.
     own = [F.col(name).alias(name) for name in (*keys, "train_rows", "cutoff", "forest")]

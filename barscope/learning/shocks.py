@@ -34,6 +34,7 @@ INTERCEPT = "intercept"
 
 # The precision of the normal prior on each step's effect, which steadies it where events are few.
 PRIOR_PRECISION = 1.0
+SOLVER_STEPS = 30
 
 
 def fit_shock_model(labelled: DataFrame) -> DataFrame:
@@ -58,7 +59,10 @@ def fit_shock_model(labelled: DataFrame) -> DataFrame:
     else:
         features = F.array(*[(F.col(name) > level).cast("double") for name, level, _ in terms])
         solver = LogisticRegression(
-            weightCol="count", regParam=PRIOR_PRECISION / bars, standardization=False, tol=1e-4
+            weightCol="count",
+            regParam=PRIOR_PRECISION / bars,
+            standardization=False,
+            maxIter=SOLVER_STEPS,
         )
         fitted = solver.fit(cells.withColumn("features", array_to_vector(features)))
         weights = [(INTERCEPT, 0.0, fitted.intercept)] + [

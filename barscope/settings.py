@@ -40,6 +40,11 @@ class ForestSettings:
         if not 0 <= self.contamination <= 1:
             raise ValueError(f"contamination must be between 0 and 1, not {self.contamination}")
 
+    @property
+    def rows_drawn(self) -> int:
+        """The most rows of a series that all trees together ever look at."""
+        return self.trees * self.sample_size
+
 
 @dataclass(frozen=True)
 class Run:

@@ -57,7 +57,7 @@ def parse_downloads(downloads: DataFrame) -> DataFrame:
     only the others have a ``reason`` and the offending ``text``, which is the whole body for a bad
     file. Nothing in a body can raise an error.
     """
-    lines = _lines(downloads).withColumn("fields", F.split("text", ","))
+    lines = _lines(_on_all_cores(downloads)).withColumn("fields", F.split("text", ","))
     texts = {name: F.get("fields", F.col(f"{name}_at")) for name in HEADER_NAMES}
     typed = lines.withColumns({name: _typed(name, text) for name, text in texts.items()})
 
@@ -86,6 +86,14 @@ def parse_downloads(downloads: DataFrame) -> DataFrame:
     )
 
 
+def _on_all_cores(downloads: DataFrame) -> DataFrame:
+    """Parsing a text costs far more than moving it, so input in few partitions is spread first."""
+    cores = downloads.sparkSession.sparkContext.defaultParallelism
+    if downloads.isStreaming or downloads.rdd.getNumPartitions() >= cores:
+        return downloads
+    return downloads.repartition(cores, "file_id")
+
+
 def _lines(downloads: DataFrame) -> DataFrame:
     """The lines to parse, each with the places that its file's header gives to the columns."""
     header = F.col("header")

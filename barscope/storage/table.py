@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barscope.operators.changes import ACTION, DELETED, changes_between, latest_per_key
+from barscope.storage.parquet import write_parquet
 from barscope.storage.scratch import Counted
 from barscope.storage.versions import ADDITION, VERSION, VersionedFolder
 
@@ -58,6 +59,7 @@ class Table:
         self.schema = schema
         self.precedence = list(precedence)
         self.partition_by = list(partition_by)
+        self._known_schemas: dict[str, str] = {}
 
     def exists(self) -> bool:
         return bool(self.folder.live_versions())
@@ -73,7 +75,7 @@ class Table:
             if self.schema is None:
                 raise MissingTableError(f"no table has been stored at {self.folder.path}")
             return no_rows(self.spark, self.schema)
-        schema = self.schema or self.spark.read.parquet(versions[0]).drop(ACTION).schema.toDDL()
+        schema = self.schema or self._schema_of(versions[0])
         rows = self._scan(versions, f"{schema}, {ACTION} string")
         if scope:
             rows = scope(rows)
@@ -117,9 +119,17 @@ class Table:
         order = dict.fromkeys([*self.partition_by, *self.key])
         counted = Counted(rows.sortWithinPartitions(*order))
         version = self.folder.next_version()
-        counted.rows.write.parquet(version, partitionBy=self.partition_by)
+        write_parquet(counted.rows, version, self.partition_by)
+        self._known_schemas[version] = rows.drop(ACTION).schema.toDDL()
         return version, counted.count
 
+    def _schema_of(self, version: str) -> str:
+        """Finding out takes a Spark job, and a version never changes, so the answer is kept."""
+        if version not in self._known_schemas:
+            stored = self.spark.read.parquet(version)
+            self._known_schemas[version] = stored.drop(ACTION).schema.toDDL()
+        return self._known_schemas[version]
+
     def _scan(self, versions: Sequence[str], schema: str) -> DataFrame:
         reader = self.spark.read.schema(f"{schema}, {VERSION} int")
         return reader.option("basePath", self.folder.path).parquet(*versions)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -51,90 +52,90 @@ class Warehouse:
         names = sorted({*files.names_in(self.spark, self.root), *self.locations})
         return [version for name in names for version in self.folder(name).superseded_versions()]
 
-    @property
+    @cached_property
     def bar_store(self) -> Table:
         """The current version of every daily bar that the main feed has delivered."""
         schema = SCHEMAS["daily_bars"]
         return self.table("bar_store", BAR_KEY, schema=schema, precedence=DELIVERY_ORDER)
 
-    @property
+    @cached_property
     def downloaded_bars(self) -> Table:
         """Daily bars from CSV downloads, each with the file and line that supplied it."""
         return self.table("downloaded_bars", BAR_KEY, precedence=DOWNLOAD_ORDER)
 
-    @property
+    @cached_property
     def quarantined_lines(self) -> Table:
         """Downloaded files and lines that could not be read, with their text and the reason."""
         return self.table("quarantined_lines", ("file_id", "line_no"), precedence=("fetched_at",))
 
-    @property
+    @cached_property
     def accepted_bars(self) -> Table:
         return self.table("accepted_bars", ("bar_id",))
 
-    @property
+    @cached_property
     def quarantined_bars(self) -> Table:
         return self.table("quarantined_bars", ("bar_id",))
 
-    @property
+    @cached_property
     def market_data(self) -> Table:
         """The bars of the monitored symbols with their indicators."""
         return self.table("market_data", BAR_KEY)
 
-    @property
+    @cached_property
     def anomalies(self) -> Table:
         """The bars with two votes or more. Reads as empty before the first detection."""
         return self.table("anomalies", BAR_KEY, schema=ANOMALIES_SCHEMA)
 
-    @property
+    @cached_property
     def intraday_anomalies(self) -> Table:
         return self.table("intraday_anomalies", ("symbol", "bar_time", "tick_id"))
 
-    @property
+    @cached_property
     def forests(self) -> Table:
         """Each symbol's isolation forest, fitted on its past daily bars."""
         return self.table("forests", ("symbol",))
 
-    @property
+    @cached_property
     def shock_model(self) -> Table:
         return self.table("shock_model", ("signal", "above"))
 
-    @property
+    @cached_property
     def quote_board(self) -> Table:
         return self.table("quote_board", ("symbol",))
 
-    @property
+    @cached_property
     def arrivals(self) -> Table:
         """When each daily delivery came, by which repeats are recognised."""
         schema = "arrival_day date, bar_id bigint, delay_days int, arrival_month date"
         key = ("arrival_month", "arrival_day", "bar_id")
         return self.table("arrivals", key, schema=schema, partition_by=("arrival_month",))
 
-    @property
+    @cached_property
     def feed_lateness(self) -> Table:
         return self.table("feed_lateness", ("arrival_day",))
 
-    @property
+    @cached_property
     def ticks(self) -> Table:
         """Every intraday bar that has been streamed, once."""
         schema = f"{TICK_KEY_SCHEMA}, {OHLCV_SCHEMA}"
         return self.table("ticks", TICK_KEY, schema=schema, partition_by=("day",))
 
-    @property
+    @cached_property
     def tick_days(self) -> Table:
         """The days on which each symbol has intraday bars, with a lower bound of their number."""
         schema = "symbol string, day date, bars bigint"
         return self.table("tick_days", ("symbol", "day"), schema=schema, precedence=("bars",))
 
-    @property
+    @cached_property
     def hourly_bars(self) -> Table:
         return self.table("hourly_bars", ("symbol", "hour_start"))
 
-    @property
+    @cached_property
     def volume_spikes(self) -> Table:
         schema = f"{TICK_KEY_SCHEMA}, volume bigint, volume_ratio double"
         return self.table("volume_spikes", TICK_KEY, schema=schema)
 
-    @property
+    @cached_property
     def intraday_forests(self) -> Table:
         """Each symbol's latest forest, and the indexed number of bars when it was fitted."""
         schema = (
@@ -143,14 +144,14 @@ class Warehouse:
         )
         return self.table("intraday_forests", ("symbol",), schema=schema)
 
-    @property
+    @cached_property
     def forest_verdicts(self) -> Table:
-        """The forest's judgement of each streamed bar. That of the oldest forest stands."""
+        """The forest's judgement of each streamed bar."""
         schema = (
             f"{TICK_KEY_SCHEMA}, daily_return_pct double, forest_score double, train_rows bigint, "
-            "cutoff double, flag_iforest boolean, seniority bigint"
+            "cutoff double, flag_iforest boolean"
         )
-        return self.table("forest_verdicts", TICK_KEY, schema=schema, precedence=("seniority",))
+        return self.table("forest_verdicts", TICK_KEY, schema=schema)
 
     def outbox(self, run_at: datetime) -> VersionedFolder:
         """The alerts of the run at this time."""

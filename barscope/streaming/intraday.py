@@ -30,6 +30,8 @@ from barscope.streaming.tick_history import TickHistory
 # intervals, all refits together read each bar only a few times.
 REFIT_GROWTH = 1.5
 
+VERDICT_COLUMNS = ("forest_score", "train_rows", "cutoff", "flag_iforest")
+
 
 def keep_hourly_bars(deliveries: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep ``hourly_bars``. A late or repeated bar has its hour rolled up again, and no other."""
@@ -78,57 +80,43 @@ def keep_forest_verdicts(
     come before their symbol has enough history for a forest are judged when it gets its first.
     """
     history = TickHistory(warehouse)
-
-    def features_of(ticks: DataFrame) -> DataFrame:
-        columns = dict.fromkeys([*TICK_KEY, RETURN, *settings.features])
-        return engineer_features(ticks, INTRADAY).select(*columns)
-
-    def judge(features: DataFrame, forests: DataFrame) -> None:
-        scored = score_with_forests(features, forests, INTRADAY)
-        verdicts = scored.where(F.col("forest_score").isNotNull()).select(
-            *TICK_KEY, RETURN, "forest_score", "train_rows", "cutoff", "flag_iforest"
-        )
-        warehouse.forest_verdicts.merge(verdicts.withColumn("seniority", -F.col("train_rows")))
-
-    def score_arrivals(arrived: DataFrame) -> None:
-        ticks = history.ticks.read(history.reach(arrived, LOOKBACK).affected_days_with_context)
-        features = features_of(ticks).join(arrived, "tick_id", "left_semi")
-        judge(materialize(features), warehouse.intraday_forests.read())
-
-    def refit(due: GroupFigures) -> None:
-        ticks = history.ticks.read(lambda rows: due.attach_to(rows).where("indexed_bars > 0"))
-        features = materialize(features_of(ticks))
-        fitted = fit_forests(features, INTRADAY, settings, MIN_TRAINING_ROWS)
-        forests = materialize(fitted.join(due.figures, "symbol"))
-        # Verdicts go first: if the forests were stored and the batch then repeated, they would no
-        # longer be anyone's first.
-        if not forests.where("is_first").isEmpty():
-            judge(due.attach_to(features).where("is_first").select(*features.columns), forests)
-        warehouse.intraday_forests.merge(forests.drop("is_first"))
+    verdicts, forests = warehouse.forest_verdicts, warehouse.intraday_forests
+    columns = dict.fromkeys([*TICK_KEY, RETURN, *settings.features])
 
     def apply(batch: DataFrame) -> None:
-        arrived = history.add(batch)
-        if warehouse.intraday_forests.exists():
-            score_arrivals(arrived)
+        arrived_days = history.add(batch).select("symbol", "day")
         due = GroupFigures(_due_for_refit(warehouse), ["symbol"])
+        training_days = history.days.read().join(due.figures, "symbol").select("symbol", "day")
+        reach = history.reach(arrived_days.union(training_days), LOOKBACK)
+        ticks = history.ticks.read(reach.affected_days_with_context)
+        recomputed = engineer_features(ticks, INTRADAY).select(*columns)
+        features = materialize(reach.affected_days(recomputed))
+
+        latest = forests.read()
+        if due.groups:
+            training = due.attach_to(features).where("indexed_bars > 0")
+            fitted = fit_forests(training, INTRADAY, settings, MIN_TRAINING_ROWS)
+            refitted = materialize(fitted.join(due.figures, "symbol"))
+            latest = latest.unionByName(refitted.join(latest, "symbol", "left_anti"))
+
+        pending = features.join(verdicts.read(reach.affected_days), list(TICK_KEY), "left_anti")
+        scored = score_with_forests(pending, latest, INTRADAY).where("forest_score IS NOT NULL")
+        verdicts.merge(scored.select(*TICK_KEY, RETURN, *VERDICT_COLUMNS))
+        # Stored last, so that a batch that is repeated after a stop finds the same forests due.
         if due.groups:
-            refit(due)
+            forests.merge(refitted)
 
     return for_each_batch(deliveries, warehouse, "forest_verdicts", apply)
 
 
 def forest_alerts(warehouse: Warehouse) -> DataFrame:
     """The streamed bars that a forest has flagged, with the forest's cutoff and training size."""
-    flagged = warehouse.forest_verdicts.read().where("flag_iforest")
-    return flagged.drop("day", "flag_iforest", "seniority")
+    return warehouse.forest_verdicts.read().where("flag_iforest").drop("day", "flag_iforest")
 
 
 def _due_for_refit(warehouse: Warehouse) -> DataFrame:
-    now, then = F.col("indexed_bars"), F.col("_then")
+    now = F.col("indexed_bars")
     sizes = warehouse.tick_days.read().groupBy("symbol").agg(F.sum("bars").alias("indexed_bars"))
     fitted = warehouse.intraday_forests.read().select("symbol", now.alias("_then"))
-    return (
-        sizes.join(fitted, "symbol", "left")
-        .where(now > F.coalesce(then * REFIT_GROWTH, F.lit(MIN_TRAINING_ROWS)))
-        .select("symbol", now, then.isNull().alias("is_first"))
-    )
+    needed = F.coalesce(F.col("_then") * REFIT_GROWTH, F.lit(MIN_TRAINING_ROWS))
+    return sizes.join(fitted, "symbol", "left").where(now > needed).select("symbol", now)

@@ -56,10 +56,10 @@ class TickHistory:
         self.days.merge(arrived.groupBy("symbol", "day").agg(F.count("*").alias("bars")))
         return arrived
 
-    def reach(self, arrived: DataFrame, lookback: int) -> Reach:
-        """What must be recomputed after these bars, by windows that look ``lookback`` bars back."""
+    def reach(self, touched: DataFrame, lookback: int) -> Reach:
+        """What to recompute for these symbols and days, by windows of ``lookback`` earlier bars."""
         day, since = F.col("day"), F.col("_since")
-        earliest = arrived.groupBy("symbol").agg(F.min(day).alias("_since"))
+        earliest = touched.groupBy("symbol").agg(F.min(day).alias("_since"))
         nearer = Window.partitionBy("symbol").orderBy(day.desc())
         between = F.sum(F.when(day < since, F.col("bars"))).over(
             nearer.rowsBetween(Window.unboundedPreceding, -1)
