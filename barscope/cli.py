@@ -145,6 +145,12 @@ def query(it: Invocation) -> None:
     _deliver(named_queries()[it.args.name](it.spark, it.args.source), it.args)
 
 
+def list_queries() -> None:
+    """List the named queries."""
+    for name, function in named_queries().items():
+        print(f"{name:26}{function.__doc__}")
+
+
 def sql(it: Invocation) -> None:
     """Run SQL on the views market_data, daily_summary, symbol_stats and anomalies."""
     register_views(it.warehouse)
@@ -216,8 +222,9 @@ def build_parser() -> argparse.ArgumentParser:
     streams.add_argument("--landing", required=True, help="folder in which new files land")
     streams.add_argument("--files-per-batch", type=int)
     command("query", query, source, rows).add_argument(
-        "name", choices=named_queries(), metavar="NAME", help="one of %(choices)s"
+        "name", choices=named_queries(), metavar="NAME", help="see the command 'queries'"
     )
+    command("queries", list_queries)
     command("sql", sql, target, rows).add_argument("statement")
     command("superseded", superseded, target)
     return parser
@@ -225,6 +232,9 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
+    if args.action is list_queries:
+        list_queries()
+        return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("barscope").setLevel(logging.INFO)
     result = args.action(Invocation(build_session(master=args.master), args))

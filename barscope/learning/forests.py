@@ -143,7 +143,12 @@ def _row_hash(series: Series, seed: int, modulus: Column) -> Column:
 
 
 def _sample(sized: DataFrame, series: Series, settings: ForestSettings) -> DataFrame:
-    return sized.where(_row_hash(series, settings.seed, F.col("_size")) < settings.rows_drawn)
+    sample = sized.where(_row_hash(series, settings.seed, F.col("_size")) < settings.rows_drawn)
+    if not series.keys:
+        return sample
+    # Fitting costs by the series and not by the byte, so small partitions must not be coalesced.
+    partitions = int(sized.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sample.repartition(partitions, *series.keys)
 
 
 def _fit(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barscope.functions.dates import monday_of, utc_hour
 from barscope.functions.numeric import finite, percent_change
-from barscope.operators.changes import latest_per_key
+from barscope.operators.changes import hash_first, latest_per_key
 from barscope.operators.series import INTRADAY, WEEKLY
 from barscope.settings import Run
 from barscope.sources.tables import OHLCV, PRICES
@@ -36,7 +36,7 @@ def usable_deliveries(deliveries: DataFrame) -> DataFrame:
 
 def current_bars(deliveries: DataFrame) -> DataFrame:
     """One bar per symbol and date. The newest delivery replaces the whole bar, even with nulls."""
-    return latest_per_key(usable_deliveries(deliveries), BAR_KEY, DELIVERY_ORDER)
+    return latest_per_key(usable_deliveries(deliveries), hash_first(BAR_KEY), DELIVERY_ORDER)
 
 
 def distinct_ticks(deliveries: DataFrame, values: Sequence[str]) -> DataFrame:

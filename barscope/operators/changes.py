@@ -15,7 +15,17 @@ ACTION = "action"
 INSERTED, UPDATED, DELETED, KEPT = "inserted", "updated", "deleted", "kept"
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+def hash_first(key: Sequence[str]) -> list[Column | str]:
+    """The same key, in a form that sorts about a third faster but in no order that others can use.
+
+    Spark decides a comparison without reading the rows if their first sort values differ.
+    """
+    return [F.xxhash64(*key), *key]
+
+
+def latest_per_key(
+    rows: DataFrame, key: Sequence[Column | str], precedence: Sequence[str]
+) -> DataFrame:
     """Keep each key's row with the greatest ``precedence`` columns.
 
     Spark plans this as a group limit that also runs before the shuffle, so each input partition

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barscope.functions.dates import parse_iso_date
-from barscope.operators.bars import BAR_KEY, usable_deliveries, with_finite_prices
+from barscope.operators.bars import BAR_KEY, DELIVERY_ORDER, usable_deliveries, with_finite_prices
 from barscope.operators.changes import latest_per_key
 from barscope.operators.series import DAILY
 from barscope.sources.tables import OHLCV
@@ -17,11 +17,6 @@ MAIN, BACKUP = "main", "backup"
 CLOSE_TOLERANCE = 0.005
 
 
-def current_backup_bars(backup_lines: DataFrame) -> DataFrame:
-    """One bar per symbol and readable date; the line loaded last is current."""
-    return latest_per_key(usable_deliveries(_dated(backup_lines)), BAR_KEY, ["line_id"])
-
-
 def union_feeds(deliveries: DataFrame, backup_lines: DataFrame) -> DataFrame:
     """All rows of both feeds, matched by column name; a column that a feed lacks is null."""
 
@@ -34,11 +29,11 @@ def union_feeds(deliveries: DataFrame, backup_lines: DataFrame) -> DataFrame:
     return with_finite_prices(stacked).select(*shared, *sorted(set(stacked.columns) - set(shared)))
 
 
-def fall_back(main_bars: DataFrame, backup_bars: DataFrame) -> DataFrame:
+def fall_back(deliveries: DataFrame, backup_lines: DataFrame) -> DataFrame:
     """The main bar, or the backup bar where only that exists or has a close. Never a mixture."""
     only_backup_has_close = F.col("main.close").isNull() & F.col("backup.close").isNotNull()
     use_backup = F.col(MAIN).isNull() | only_backup_has_close
-    chosen = _side_by_side(main_bars, backup_bars).select(
+    chosen = _side_by_side(deliveries, backup_lines).select(
         *BAR_KEY,
         F.when(use_backup, BACKUP).otherwise(MAIN).alias("feed"),
         F.when(use_backup, F.col(BACKUP)).otherwise(F.col(MAIN)).alias("bar"),
@@ -46,7 +41,7 @@ def fall_back(main_bars: DataFrame, backup_bars: DataFrame) -> DataFrame:
     return chosen.select(*BAR_KEY, "feed", "bar.*")
 
 
-def reconcile(main_bars: DataFrame, backup_bars: DataFrame) -> DataFrame:
+def reconcile(deliveries: DataFrame, backup_lines: DataFrame) -> DataFrame:
     """The bars on which the feeds disagree, within the dates that the backup has of each symbol."""
     main, backup = F.col(MAIN), F.col(BACKUP)
     backup_date = F.when(backup.isNotNull(), F.col("date"))
@@ -62,8 +57,8 @@ def reconcile(main_bars: DataFrame, backup_bars: DataFrame) -> DataFrame:
         .when(~main["volume"].eqNullSafe(backup["volume"]), "volume_differs")
     )
     # The backup reaches back only weeks, so most of the main feed's history is never shuffled.
-    recent = main_bars.where(F.col("date") >= backup_bars.agg(F.min("date")).scalar())
-    compared = _side_by_side(recent, backup_bars).select(
+    recent = deliveries.where(F.col("date") >= _dated(backup_lines).agg(F.min("date")).scalar())
+    compared = _side_by_side(recent, backup_lines).select(
         *BAR_KEY,
         F.when(F.col("date").between(*span), finding).alias("finding"),
         main["close"].alias("main_close"),
@@ -78,7 +73,15 @@ def _dated(backup_lines: DataFrame) -> DataFrame:
     return backup_lines.withColumn("date", parse_iso_date("date"))
 
 
-def _side_by_side(main_bars: DataFrame, backup_bars: DataFrame) -> DataFrame:
-    """Both feeds are already partitioned by symbol and date, so this join shuffles nothing."""
-    main = main_bars.select(*BAR_KEY, F.struct(*OHLCV).alias(MAIN))
-    return main.join(backup_bars.select(*BAR_KEY, F.struct(*OHLCV).alias(BACKUP)), BAR_KEY, "full")
+def _side_by_side(deliveries: DataFrame, backup_lines: DataFrame) -> DataFrame:
+    """Each feed's current bar per symbol and date; in the backup, the line that was loaded last.
+
+    Picking them leaves both feeds partitioned and sorted by that key, so the join comes free.
+    """
+
+    def current(rows: DataFrame, feed: str, precedence: list[str]) -> DataFrame:
+        bars = latest_per_key(usable_deliveries(rows), BAR_KEY, precedence)
+        return bars.select(*BAR_KEY, F.struct(*OHLCV).alias(feed))
+
+    backup = current(_dated(backup_lines), BACKUP, ["line_id"])
+    return current(deliveries, MAIN, DELIVERY_ORDER).join(backup, BAR_KEY, "full")

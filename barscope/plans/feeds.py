@@ -44,14 +44,14 @@ def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars of the monitored symbols, from the backup feed where the main one has none."""
     market = Market(spark, data_dir)
-    bars = feeds.fall_back(market.bars(), feeds.current_backup_bars(market.table("backup_bars")))
+    bars = feeds.fall_back(market.table("daily_bars"), market.table("backup_bars"))
     return monitored(bars, market.table("watchlist")).drop("company")
 
 
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that only one feed has, or on whose close or volume the two differ."""
     market = Market(spark, data_dir)
-    return feeds.reconcile(market.bars(), feeds.current_backup_bars(market.table("backup_bars")))
+    return feeds.reconcile(market.table("daily_bars"), market.table("backup_bars"))
 
 
 def bar_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:

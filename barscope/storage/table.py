@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barscope.operators.changes import ACTION, DELETED, changes_between, latest_per_key
+from barscope.storage import files
 from barscope.storage.parquet import write_parquet
 from barscope.storage.scratch import Counted
-from barscope.storage.versions import ADDITION, VERSION, VersionedFolder
+from barscope.storage.versions import VERSION, VersionedFolder
 
-# Merges that may pile up before they are folded into one whole version.
-MAX_PENDING_MERGES = 16
+# The most versions that a read has to compare, and so the most stored rows that a key can have.
+MAX_LIVE_VERSIONS = 16
 
 Scope = Callable[[DataFrame], DataFrame]
 
@@ -38,7 +39,8 @@ class Table:
     ``precedence`` columns stands, or without them the one merged last.
 
     A table with a declared ``schema`` reads as empty until it is first written. One without takes
-    the columns it is given, and is an error to read before that.
+    the columns it is given, and is an error to read before that. ``partition_by`` names the first
+    columns of the key, if they are to be subfolders.
     """
 
     def __init__(
@@ -75,14 +77,7 @@ class Table:
             if self.schema is None:
                 raise MissingTableError(f"no table has been stored at {self.folder.path}")
             return no_rows(self.spark, self.schema)
-        schema = self.schema or self._schema_of(versions[0])
-        rows = self._scan(versions, f"{schema}, {ACTION} string")
-        if scope:
-            rows = scope(rows)
-        if len(versions) > 1:
-            rows = latest_per_key(rows, self.key, [*self.precedence, VERSION])
-        standing = rows.where(~F.col(ACTION).eqNullSafe(DELETED))
-        return standing.select(*StructType.fromDDL(schema).names)
+        return _without_deleted(self._latest(versions, scope))
 
     def replace(self, rows: DataFrame) -> int:
         """Make these rows the whole table, and return their number."""
@@ -97,11 +92,12 @@ class Table:
         """
         if self.precedence:
             rows = latest_per_key(rows, self.key, self.precedence)
+        live = self.folder.live_versions()
         version, count = self._write(rows)
-        if count or not self.exists():
-            self.folder.publish(version, ADDITION)
-        if len(self.folder.live_versions()) > MAX_PENDING_MERGES:
-            self.compact()
+        if count or not live:
+            self.folder.publish(version, live)
+            if len(live) >= MAX_LIVE_VERSIONS:
+                self._fold_newest([*live, version])
         return self._scan([version], rows.schema.toDDL()).select(*rows.columns)
 
     def sync(self, fresh: DataFrame, scope: Scope, tolerance: float = 0.0) -> DataFrame:
@@ -111,13 +107,34 @@ class Table:
 
     def compact(self) -> None:
         """Fold all merges into one version, after which a read is a plain scan again."""
-        self.replace(self.read())
+        self.replace(self.read().repartitionByRange(*self.key))
+
+    def _fold_newest(self, live: list[str]) -> None:
+        """Fold the newest versions into one, leaving alone any that is much larger than they are.
+
+        A row is then rewritten only a few times in its life, not once for every few merges.
+        """
+        sizes = [files.bytes_in(self.spark, version) for version in live]
+        kept = len(live) - 2
+        while kept and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
+            kept -= 1
+        if kept:
+            version, _ = self._write(self._latest(live[kept:]).repartitionByRange(*self.key))
+            self.folder.publish(version, live[:kept])
+        else:
+            self.compact()
+
+    def _latest(self, versions: Sequence[str], scope: Scope | None = None) -> DataFrame:
+        schema = f"{self.schema or self._schema_of(versions[0])}, {ACTION} string"
+        rows = self._scan(versions, schema)
+        if scope:
+            rows = scope(rows)
+        if len(versions) > 1:
+            rows = latest_per_key(rows, self.key, [*self.precedence, VERSION])
+        return rows.select(*StructType.fromDDL(schema).names)
 
     def _write(self, rows: DataFrame) -> tuple[str, int]:
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-        order = dict.fromkeys([*self.partition_by, *self.key])
-        counted = Counted(rows.sortWithinPartitions(*order))
+        counted = Counted(rows.sortWithinPartitions(*self.key))
         version = self.folder.next_version()
         write_parquet(counted.rows, version, self.partition_by)
         self._known_schemas[version] = rows.drop(ACTION).schema.toDDL()
@@ -133,3 +150,7 @@ class Table:
     def _scan(self, versions: Sequence[str], schema: str) -> DataFrame:
         reader = self.spark.read.schema(f"{schema}, {VERSION} int")
         return reader.option("basePath", self.folder.path).parquet(*versions)
+
+
+def _without_deleted(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(ACTION).eqNullSafe(DELETED)).drop(ACTION)

@@ -7,6 +7,9 @@ counts only once an empty marker file stands in it. One job at a time may write
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 from barscope.storage import files
@@ -14,9 +17,8 @@ from barscope.storage import files
 # Subfolders are named like partitions, so that Spark reads their number as this column.
 VERSION = "table_version"
 
-# Markers of a version that replaces all earlier ones, and of one that adds to them.
-WHOLE = "_WHOLE"
-ADDITION = "_ADDITION"
+# A marker is named after the version that its own adds to. With 0, it replaces all earlier ones.
+MARKER_PREFIX = "_PUBLISHED_ON_"
 
 
 class VersionedFolder:
@@ -28,17 +30,21 @@ class VersionedFolder:
         """A path for the next write. What a failed write left behind is skipped, not reused."""
         return self._path_of(max(self._numbers(), default=0) + 1)
 
-    def publish(self, version: str, marker: str = WHOLE) -> None:
-        files.create_marker(self.spark, f"{version}/{marker}")
+    def publish(self, version: str, on_top_of: Sequence[str] = ()) -> None:
+        """Make a written version count, alone or as an addition to the first live versions."""
+        below = _number_of(on_top_of[-1]) if on_top_of else 0
+        files.create_marker(self.spark, f"{version}/{MARKER_PREFIX}{below}")
 
     def live_versions(self) -> list[str]:
-        """The newest whole version and the additions published since, oldest first."""
-        live = []
-        for version in map(self._path_of, reversed(self._numbers())):
-            if files.exists(self.spark, f"{version}/{WHOLE}"):
-                return [version, *live]
-            if files.exists(self.spark, f"{version}/{ADDITION}"):
+        """The newest published version and those that it builds on, oldest first."""
+        live, below = [], math.inf
+        for number in reversed(self._numbers()):
+            if number > below:
+                continue
+            version = self._path_of(number)
+            if markers := files.names_in(self.spark, version, f"{MARKER_PREFIX}*"):
                 live.insert(0, version)
+                below = int(markers[0].removeprefix(MARKER_PREFIX))
         return live
 
     def current_version(self) -> str | None:
@@ -47,13 +53,16 @@ class VersionedFolder:
 
     def superseded_versions(self) -> list[str]:
         """Versions that no new reader will open, for the storage's retention policy to expire."""
-        versions = [self._path_of(number) for number in self._numbers()]
-        live = self.live_versions()
-        return versions[: versions.index(live[0])] if live else []
+        live = [_number_of(version) for version in self.live_versions()]
+        older = [number for number in self._numbers() if number < max(live, default=0)]
+        return [self._path_of(number) for number in older if number not in live]
 
     def _numbers(self) -> list[int]:
-        entries = (name.partition("=") for name in files.names_in(self.spark, self.path))
-        return sorted(int(number) for name, _, number in entries if name == VERSION)
+        return sorted(map(_number_of, files.names_in(self.spark, self.path, f"{VERSION}=*")))
 
     def _path_of(self, number: int) -> str:
         return f"{self.path}/{VERSION}={number:06d}"
+
+
+def _number_of(version: str) -> int:
+    return int(version.rpartition("=")[2])

@@ -15,7 +15,7 @@ from barscope.operators.ensemble import rule_votes
 from barscope.settings import Run
 from barscope.storage.scratch import Counted
 from barscope.storage.table import Scope, no_rows
-from barscope.storage.versions import ADDITION, VERSION
+from barscope.storage.versions import VERSION
 from barscope.storage.warehouse import Warehouse
 from barscope.streaming.runner import for_each_batch
 
@@ -64,7 +64,7 @@ class NoticeOutbox:
         version = self.folder.next_version()
         notices.rows.write.json(version)
         if notices.count:
-            self.folder.publish(version, ADDITION)
+            self.folder.publish(version, self.folder.live_versions())
         return notices.count
 
 

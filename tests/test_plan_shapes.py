@@ -8,6 +8,9 @@ import pytest
 
 from barscope.plans import detectors, feeds, intraday, prices, reports, steps, studies
 
+# The shuffle that picks the current version of each bar.
+BY_BAR = ["hash", "symbol", "date"]
+
 
 def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
@@ -16,7 +19,7 @@ def plan_of(rows) -> str:
 def shuffle_keys(plan: str) -> list[list[str]]:
     """The keys of each shuffle, from the last to the first."""
     shuffles = re.findall(r"\bExchange (\w+)(.*)", plan)
-    return [re.findall(r"(\w+)#\d+", keys) or [kind] for kind, keys in shuffles]
+    return [re.findall(r"(\w+)#\d+", re.sub(r"_w\d+", "hash", keys)) for _, keys in shuffles]
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +43,7 @@ def verbose(spark):
     ],
 )
 def test_all_work_on_a_daily_series_shares_one_shuffle(verbose, awkward_tables, query):
-    assert shuffle_keys(plan_of(query(verbose, awkward_tables))) == [["symbol"], ["symbol", "date"]]
+    assert shuffle_keys(plan_of(query(verbose, awkward_tables))) == [["symbol"], BY_BAR]
 
 
 def test_old_versions_are_dropped_before_the_first_shuffle(verbose, awkward_tables):
@@ -70,7 +73,7 @@ def test_a_large_watchlist_is_joined_without_another_shuffle_of_the_bars(spark,
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     plan = plan_of(detectors.rule_votes(session, awkward_tables))
     assert "Broadcast" not in plan
-    assert shuffle_keys(plan) == [["symbol"], ["symbol", "date"], ["symbol"]]
+    assert shuffle_keys(plan) == [["symbol"], BY_BAR, ["symbol"]]
 
 
 def test_the_two_feeds_meet_without_a_further_shuffle(verbose, awkward_tables):

@@ -90,7 +90,7 @@ def test_sync_writes_only_the_difference_within_its_scope(spark, prices):
 
 
 def test_merges_are_folded_into_one_version_in_time(spark, warehouse, prices, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_PENDING_MERGES", 2)
+    monkeypatch.setattr(table_module, "MAX_LIVE_VERSIONS", 2)
     prices.merge(rows(spark, a=1, b=1))
     prices.sync(rows(spark, a=2), lambda stored: stored)
     prices.merge(rows(spark, c=3))
@@ -99,6 +99,18 @@ def test_merges_are_folded_into_one_version_in_time(spark, warehouse, prices, mo
     assert [Path(path).is_dir() for path in warehouse.superseded_versions()] == [True] * 3
 
 
+def test_folding_small_merges_spares_a_large_version_and_keeps_deletions(spark, prices, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_LIVE_VERSIONS", 2)
+    many = {f"n{number}": number**0.5 for number in range(5000)}
+    prices.replace(rows(spark, gone=1, **many))
+    large = prices.folder.current_version()
+    prices.sync(rows(spark), lambda stored: stored.where("name = 'gone'"))
+    prices.merge(rows(spark, new=3))
+    assert prices.folder.live_versions()[:-1] == [large]
+    assert len(prices.folder.superseded_versions()) == 2
+    assert content(prices) == {**many, "new": 3}
+
+
 def test_a_table_can_be_kept_outside_the_warehouse(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "root"), {"prices": str(tmp_path / "a b")})
     warehouse.table("prices", ["name"]).replace(rows(spark, a=1))
