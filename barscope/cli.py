@@ -22,6 +22,7 @@ from barscope.jobs.views import register_views
 from barscope.plans.catalog import named_queries
 from barscope.session import build_session
 from barscope.settings import HISTORY_START, ForestSettings, Run, Thresholds, as_utc
+from barscope.sources.downloads import read_download_folder
 from barscope.sources.folder import SourceFolder
 from barscope.storage.warehouse import Warehouse
 from barscope.streaming import daily, intraday
@@ -133,10 +134,24 @@ def train(it: Invocation) -> object:
     return {"forests": models.train_forests(market_data, warehouse, before, it.run.forest)}
 
 
+def score(it: Invocation) -> None:
+    """Judge the later bars of the stored market_data by the stored forests and classifier."""
+    warehouse, since = it.warehouse, it.args.since
+    by_forests = models.score_by_stored_forests(warehouse.market_data.read(), warehouse, since)
+    scored = models.score_by_stored_shock_model(by_forests, warehouse, since)
+    verdicts = ("forest_score", "cutoff", "flag_iforest", "probability")
+    _deliver(scored.select("symbol", "date", *verdicts), it.args)
+
+
 def stream(it: Invocation) -> None:
-    """Bring a table up to date with the Parquet files in a landing folder."""
+    """Bring a table up to date with the files in a landing folder."""
     table, job, arguments = STREAMS[it.args.name]
-    rows = landed_rows(it.spark, it.args.landing, table, it.args.files_per_batch)
+    if not it.args.csv:
+        rows = landed_rows(it.spark, it.args.landing, table, it.args.files_per_batch)
+    elif table == "quote_files":
+        rows = read_download_folder(it.spark, it.args.landing, streaming=True)
+    else:
+        raise SystemExit("--csv applies only to the downloads stream")
     catch_up(job(rows, *arguments(it)))
 
 
@@ -217,10 +232,15 @@ def build_parser() -> argparse.ArgumentParser:
     command("train", train, source, target, run).add_argument(
         "--before", type=date.fromisoformat, required=True, help="learn from bars before this date"
     )
+    command("score", score, target, rows).add_argument(
+        "--since", type=date.fromisoformat, required=True, help="judge bars from this date on"
+    )
     streams = command("stream", stream, source, target, run)
     streams.add_argument("name", choices=STREAMS)
     streams.add_argument("--landing", required=True, help="folder in which new files land")
-    streams.add_argument("--files-per-batch", type=int)
+    layout = streams.add_mutually_exclusive_group()
+    layout.add_argument("--files-per-batch", type=int, help="default: all that have landed")
+    layout.add_argument("--csv", action="store_true", help="<symbol>.csv files land, not Parquet")
     command("query", query, source, rows).add_argument(
         "name", choices=named_queries(), metavar="NAME", help="see the command 'queries'"
     )

@@ -57,7 +57,7 @@ def zscore(value: Operand, mean: Operand, deviation: Operand) -> Column:
 
 
 def fences(q1: Operand, q3: Operand, multiplier: float) -> tuple[Column, Column]:
-    """The limits ``multiplier`` interquartile ranges below the first and above the third quartile."""
+    """The limits ``multiplier`` interquartile ranges beyond the two quartiles."""
     q1, q3 = operand(q1), operand(q3)
     reach = (q3 - q1) * multiplier
     return q1 - reach, q3 + reach

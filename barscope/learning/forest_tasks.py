@@ -72,7 +72,7 @@ def apply_forest(packed: dict, bars: pa.Table | pa.RecordBatch) -> np.ndarray:
 
 
 def with_columns(bars: pa.Table, added: dict) -> pa.Table:
-    """Extend a task's input into its result. Spark sends instants in its zone but wants UTC back."""
+    """Add columns to a task's input. Spark sends instants in its own zone but wants UTC back."""
     columns = {
         name: values.cast(UTC_INSTANT) if getattr(values.type, "tz", None) else values
         for name, values in zip(bars.column_names, bars.columns, strict=True)

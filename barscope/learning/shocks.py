@@ -74,7 +74,7 @@ def fit_shock_model(labelled: DataFrame) -> DataFrame:
 
 
 def with_shock_probability(features: DataFrame, model: DataFrame) -> DataFrame:
-    """Add the ``probability`` of an event. The model becomes an expression, so nothing is joined."""
+    """Add the ``probability`` of an event. The model becomes an expression and needs no join."""
     effects = [
         F.lit(weight) if signal == INTERCEPT else _is_above(signal, step) * weight
         for signal, step, weight in sorted(model.select("signal", "above", "weight").collect())

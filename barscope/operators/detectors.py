@@ -24,7 +24,7 @@ def zscore_flags(
     threshold: float = Thresholds.zscore,
     series: Series = DAILY,
 ) -> DataFrame:
-    """Add ``zscore``, and ``flag_zscore`` for values over ``threshold`` deviations from the mean."""
+    """Add ``zscore``, and ``flag_zscore`` beyond ``threshold`` deviations from the mean."""
     described = with_moments(rows, column, series)
     scored = described.withColumn("zscore", zscore(finite(column), "mean", "deviation"))
     flagged = scored.withColumn("flag_zscore", exceeds(F.abs("zscore"), threshold))
@@ -53,7 +53,7 @@ def with_fences(quartiles: DataFrame, multiplier: float = Thresholds.iqr_multipl
 
 
 def band_breach_flags(rows: DataFrame) -> DataFrame:
-    """Add ``flag_bb`` for closes outside the bands. Rows that lack a band column are not flagged."""
+    """Add ``flag_bb`` for closes outside the bands. Without band columns none is flagged."""
     has_bands = {"bb_lower", "bb_upper"} <= set(rows.columns)
     flag = outside("close", "bb_lower", "bb_upper") if has_bands else F.lit(False)
     return rows.withColumn("flag_bb", flag)
@@ -84,7 +84,7 @@ def point_in_time_zscore(
 ) -> DataFrame:
     """Compare what a run on each day would have flagged with what is flagged in hindsight.
 
-    ``zscore`` and ``flag_then`` use only the ``history`` values up to the row; ``flag_now`` uses all.
+    ``zscore`` and ``flag_then`` use the ``history`` values up to the row; ``flag_now`` uses all.
     """
     value, so_far = finite(column), DAILY.so_far
     running = {

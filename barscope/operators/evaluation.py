@@ -127,8 +127,8 @@ def band_basis_comparison(bars: DataFrame) -> DataFrame:
     """
     textbook = band_breach_flags(with_indicators(bars, band_basis="price"))
     marked = textbook.select(*bars.columns, F.col("flag_bb").alias("_textbook_flag"))
-    default = rule_votes(engineer_features(marked)).withColumnRenamed("severity", "default_severity")
-    regraded = grade(default.withColumn("flag_bb", F.col("_textbook_flag")), RULE_FLAGS)
+    swapped = {"default_severity": F.col("severity"), "flag_bb": F.col("_textbook_flag")}
+    regraded = grade(rule_votes(engineer_features(marked)).withColumns(swapped), RULE_FLAGS)
     moves = regraded.groupBy("default_severity", F.col("severity").alias("textbook_severity"))
     return moves.agg(F.count("*").alias("bars"))
 

@@ -10,33 +10,30 @@ from pyspark.sql import functions as F
 from barscope.storage.scratch import Counted, materialize
 
 # A key and a few numbers per row: some tens of megabytes at most.
-MAX_BROADCAST_GROUPS = 250_000
+MAX_BROADCAST_ROWS = 250_000
 
 
 class GroupFigures:
-    """One narrow row per group, computed once and counted, ready to be joined to large tables."""
+    """A few narrow rows per group, computed once and counted, to be joined to large tables."""
 
-    def __init__(
-        self, figures: DataFrame, keys: Sequence[str], max_broadcast: int = MAX_BROADCAST_GROUPS
-    ) -> None:
+    def __init__(self, figures: DataFrame, keys: Sequence[str]) -> None:
         counted = Counted(figures)
         self.figures = materialize(counted.rows)
-        self.groups = counted.count
+        self.count = counted.count
         self.keys = list(keys)
-        self.max_broadcast = max_broadcast
 
     def attach_to(self, rows: DataFrame) -> DataFrame:
         """Left-join the figures onto the rows.
 
-        Up to ``max_broadcast`` groups are broadcast. Beyond that, only as many of the largest
-        groups are, and the others go through a shuffle join, in which no group can then hold more
-        than one ``max_broadcast``-th of the rows.
+        Figures within the limit are broadcast. Beyond it, only those of so many of the largest
+        groups are, and the others go through a shuffle join. No group in that join can hold more
+        rows than the table's size divided by the limit.
         """
         keys = self.keys
-        if self.groups <= self.max_broadcast:
+        if self.count <= MAX_BROADCAST_ROWS:
             return rows.join(F.broadcast(self.figures), keys, "left")
         by_size = rows.groupBy(*keys).count().orderBy(F.desc("count"), *keys)
-        largest = by_size.limit(self.max_broadcast).select(*keys)
+        largest = by_size.limit(MAX_BROADCAST_ROWS).select(*keys)
         hot_figures = materialize(largest.join(self.figures, keys, "left"))
         hot = rows.join(F.broadcast(hot_figures), keys)
         rest = rows.join(F.broadcast(hot_figures.select(*keys)), keys, "left_anti")

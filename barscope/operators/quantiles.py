@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from barscope.functions.numeric import finite
-from barscope.storage.scratch import materialize
+from barscope.operators.joins import GroupFigures
 
 GROUP_SIZE = "group_size"
 
@@ -52,18 +52,20 @@ def exact_quantiles(
     positions = {name: (F.col(GROUP_SIZE) - 1) * share for name, share in quantiles.items()}
     ranks = [edge(position) for position in positions.values() for edge in (F.floor, F.ceil)]
 
-    targets = _bands_holding(values, keys, F.array_distinct(F.array(*ranks)))
+    kept = _bands_holding(values, keys, F.array_distinct(F.array(*ranks)))
     is_crowded = _is_unsettled() & (F.col("_cell.size") > max_to_sort)
     while True:
         progress = Observation()
-        targets = materialize(targets.observe(progress, F.count_if(is_crowded).alias("crowded")))
+        observed = kept.observe(progress, F.count_if(is_crowded).alias("crowded"))
+        cells = GroupFigures(observed, [*keys, "_band"])
+        is_inside = F.col("_value").between(F.col("_cell.low"), F.col("_cell.high"))
+        inside = cells.attach_to(values).where(_is_unsettled() & is_inside)
         if not progress.get["crowded"]:
             break
-        narrowed = _narrow(values, targets.where(is_crowded), keys)
-        targets = targets.where(~is_crowded).unionByName(narrowed)
+        kept = cells.figures.where(~is_crowded).unionByName(_narrow(inside.where(is_crowded), keys))
 
     picks = [_interpolate(position).alias(name) for name, position in positions.items()]
-    return _candidates(values, targets, keys).select(*keys, GROUP_SIZE, *picks)
+    return _candidates(inside, cells.figures, keys).select(*keys, GROUP_SIZE, *picks)
 
 
 def _band(value: Column) -> Column:
@@ -106,17 +108,11 @@ def _bands_holding(values: DataFrame, keys: Sequence[str], ranks: Column) -> Dat
     )
 
 
-def _values_in(values: DataFrame, targets: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Joining on the band too spreads a large group, should the targets be too many to broadcast."""
-    joined = values.join(targets, [*keys, "_band"])
-    return joined.where(F.col("_value").between(F.col("_cell.low"), F.col("_cell.high")))
-
-
-def _narrow(values: DataFrame, targets: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _narrow(inside: DataFrame, keys: Sequence[str]) -> DataFrame:
     target = [*keys, GROUP_SIZE, "_rank", "_band"]
     low, high = F.col("_cell.low"), F.col("_cell.high")
     finer = F.floor((F.col("_value") - low) / (high - low) * FINER_CELLS)
-    cells = _values_in(values, targets, keys).groupBy(*target, "_cell", finer).agg(_counted_cell())
+    cells = inside.groupBy(*target, "_cell", finer).agg(_counted_cell())
     listed = cells.groupBy(*target, "_cell").agg(
         F.sort_array(F.collect_list("_counted")).alias("_cells")
     )
@@ -124,14 +120,13 @@ def _narrow(values: DataFrame, targets: DataFrame, keys: Sequence[str]) -> DataF
     return listed.select(*target, kept.alias("_cell"))
 
 
-def _candidates(values: DataFrame, targets: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _candidates(inside: DataFrame, cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, the values of each kept cell as one list, sorted by wanted rank and value."""
-    unsettled = _values_in(values, targets.where(_is_unsettled()), keys)
-    settled = targets.where(~_is_unsettled()).withColumn("_value", F.col("_cell.low"))
+    settled = cells.where(~_is_unsettled()).withColumn("_value", F.col("_cell.low"))
     offset = F.when(_is_unsettled(), F.col("_cell.offset").cast("int")).otherwise(0)
     candidate = F.struct("_rank", "_value", offset.alias("_offset"))
     return (
-        unsettled.unionByName(settled)
+        inside.unionByName(settled)
         .groupBy(*keys, GROUP_SIZE)
         .agg(F.sort_array(F.collect_list(candidate)).alias("_candidates"))
     )

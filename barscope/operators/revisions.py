@@ -29,7 +29,7 @@ def revision_history(
     rows = usable_deliveries(deliveries).select(*BAR_KEY, *DELIVERY_ORDER, *OHLCV)
     counts = rows.groupBy(*BAR_KEY).count()
     crowded = GroupFigures(counts.where(F.col("count") > max_per_task), BAR_KEY)
-    if crowded.groups:
+    if crowded.count:
         marked = crowded.attach_to(rows)
         few = _versions_of_few(marked.where("count IS NULL").drop("count"))
         versions = few.unionByName(_versions_of_many(marked.where("count > 0").drop("count")))

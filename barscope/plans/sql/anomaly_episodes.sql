@@ -4,7 +4,8 @@ WITH anomalous AS (
     FROM $rule_votes
     QUALIFY is_anomaly
 ), numbered AS (
-    SELECT *, count(*) FILTER (follows IS NOT true) OVER (PARTITION BY symbol ORDER BY date) AS episode
+    SELECT *, count(*) FILTER (follows IS NOT true) OVER (
+        PARTITION BY symbol ORDER BY date) AS episode
     FROM anomalous
 )
 SELECT symbol, min(date) AS start_date, max(date) AS end_date, count(*) AS anomalies,

@@ -4,7 +4,7 @@ WITH starts AS (
     QUALIFY numbers IS DISTINCT FROM lag(numbers) OVER (
         PARTITION BY symbol, date ORDER BY received_at, bar_id)
 )
-SELECT symbol, date, (row_number() OVER bar)::INT AS version, bar_id, open, high, low, close, volume,
-       received_at AS valid_from, lead(received_at) OVER bar AS valid_to
+SELECT symbol, date, (row_number() OVER bar)::INT AS version, bar_id, open, high, low, close,
+       volume, received_at AS valid_from, lead(received_at) OVER bar AS valid_to
 FROM starts
 WINDOW bar AS (PARTITION BY symbol, date ORDER BY received_at, bar_id)

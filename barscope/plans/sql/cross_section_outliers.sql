@@ -1,5 +1,6 @@
 WITH quartiles AS (
-    SELECT *, quantile_cont(daily_return_pct, [0.25, 0.75]) OVER day AS q, count(*) OVER day AS peers
+    SELECT *, quantile_cont(daily_return_pct, [0.25, 0.75]) OVER day AS q,
+           count(*) OVER day AS peers
     FROM $defined_returns
     WINDOW day AS (PARTITION BY date)
 )

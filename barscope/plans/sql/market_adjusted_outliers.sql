@@ -1,5 +1,6 @@
 WITH paired AS (
-    SELECT *, median(daily_return_pct) OVER (PARTITION BY date) AS market_return FROM $defined_returns
+    SELECT *, median(daily_return_pct) OVER (PARTITION BY date) AS market_return
+    FROM $defined_returns
 ), lines AS (
     SELECT symbol, regr_slope(daily_return_pct, market_return) AS beta,
            regr_intercept(daily_return_pct, market_return) AS alpha

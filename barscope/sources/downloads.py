@@ -33,15 +33,18 @@ VOLUME_PATTERN = r"\A-?[0-9]+\z"
 
 OK, BAD_LINE, BAD_FILE = "ok", "bad_line", "bad_file"
 
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-def read_download_folder(spark: SparkSession, folder: str) -> DataFrame:
+
+def read_download_folder(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """Read files named ``<symbol>.csv``, at any depth, in the shape of the ``quote_files`` table.
 
-    A file's modification time stands for the time of the download.
+    A file's modification time stands for the time of the download. A stream reads each path once,
+    so a symbol's later downloads must land in new subfolders. Spark passes over files of zero
+    bytes, so unlike an empty body in the table, such a file is not reported as bad.
     """
-    files = spark.read.load(
-        folder, format="binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True
-    )
+    reader = (spark.readStream if streaming else spark.read).schema(FILE_SCHEMA)
+    files = reader.load(folder, "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True)
     return files.select(
         F.xxhash64("path").alias("file_id"),
         F.regexp_extract("path", r"([^/]*)\.csv\z", 1).alias("symbol"),

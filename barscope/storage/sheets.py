@@ -18,7 +18,7 @@ DIALECT = {
 }
 
 # Spark reads "" as null unless some other text is declared to mean null. This is a noncharacter.
-UNUSED_TEXT = "￿"
+UNUSED_TEXT = chr(0xFFFF)
 
 
 def write_sheet(rows: DataFrame, path: str) -> None:

@@ -151,7 +151,7 @@ class Warehouse:
             f"{TICK_KEY_SCHEMA}, daily_return_pct double, forest_score double, train_rows bigint, "
             "cutoff double, flag_iforest boolean"
         )
-        return self.table("forest_verdicts", TICK_KEY, schema=schema)
+        return self.table("forest_verdicts", TICK_KEY, schema=schema, partition_by=("day",))
 
     def outbox(self, run_at: datetime) -> VersionedFolder:
         """The alerts of the run at this time."""

@@ -93,7 +93,7 @@ def keep_forest_verdicts(
         features = materialize(reach.affected_days(recomputed))
 
         latest = forests.read()
-        if due.groups:
+        if due.count:
             training = due.attach_to(features).where("indexed_bars > 0")
             fitted = fit_forests(training, INTRADAY, settings, MIN_TRAINING_ROWS)
             refitted = materialize(fitted.join(due.figures, "symbol"))
@@ -103,7 +103,7 @@ def keep_forest_verdicts(
         scored = score_with_forests(pending, latest, INTRADAY).where("forest_score IS NOT NULL")
         verdicts.merge(scored.select(*TICK_KEY, RETURN, *VERDICT_COLUMNS))
         # Stored last, so that a batch that is repeated after a stop finds the same forests due.
-        if due.groups:
+        if due.count:
             forests.merge(refitted)
 
     return for_each_batch(deliveries, warehouse, "forest_verdicts", apply)

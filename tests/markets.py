@@ -172,8 +172,9 @@ def _awkward_deliveries(chance: random.Random, sessions: list[date]) -> list[tup
                 corrected = (*bar[:3], chance.choice((bar[3], bar[1], None)), bar[4])
                 later = chance.choice((arrival, evening(date(2025, 2, 20))))
                 rows.append((symbol, session, *corrected, later))
-    polled = [("PLAIN.NS", sessions[5], 99.0, 103.0, 98.0, 100.0 + n // 3 % 2, 5) for n in range(90)]
-    rows += [(*row, evening(sessions[5], -9 + n // 2 / 10)) for n, row in enumerate(polled)]
+    for poll in range(90):
+        unfinished = (99.0, 103.0, 98.0, 100.0 + poll // 3 % 2, 5)
+        rows.append(("PLAIN.NS", sessions[5], *unfinished, evening(sessions[5], poll // 20 - 9)))
     for odd_day in (None, date(2022, 12, 30), date(2024, 3, 2), date(2025, 12, 31)):
         rows.append(("PLAIN.NS", odd_day, *random_bars(chance, 1)[0], evening(sessions[40])))
     return _numbered_with_copies(chance, rows)

@@ -12,6 +12,8 @@ from barscope import cli
 from tests.comparing import assert_same_rows, stated
 from tests.markets import HEADER, day
 
+SPLIT = day(180)
+
 
 @pytest.fixture
 def run(spark, monkeypatch, capsys):
@@ -34,7 +36,8 @@ def test_from_a_folder_of_csv_files_to_alerts_and_sql(run, awkward_tables, tmp_p
     stored = json.loads(run("features", *source, *target, "--start", day(5)))
     assert stored == {"rows_read": 36, "symbols_read": 1, "rows_stored": 35}
     assert json.loads(run("detect", *target))["critical_anomalies"] == 1
-    assert json.loads(run("alerts", *target, "--run-at", "2025-03-10T07:00+01")) == {"alerts_sent": 1}
+    sent = run("alerts", *target, "--run-at", "2025-03-10T07:00+01")
+    assert json.loads(sent) == {"alerts_sent": 1}
     assert (tmp_path / "out/outbox/20250310T060000Z").is_dir()
     joined = "SELECT severity, trading_days FROM anomalies JOIN symbol_stats USING (symbol)"
     assert "|Critical|35" in run("sql", *target, joined)
@@ -46,6 +49,31 @@ def test_from_a_folder_of_csv_files_to_alerts_and_sql(run, awkward_tables, tmp_p
     assert json.loads(run("superseded", *target)) == first_versions
 
 
+def test_stored_models_judge_later_bars(run, awkward_tables, warehouse, tmp_path):
+    market_data = stated(awkward_tables, "market_data")
+    warehouse.market_data.replace(warehouse.spark.createDataFrame(market_data))
+    places = ("--source", awkward_tables, "--target", warehouse.root)
+    assert json.loads(run("train", *places, "--before", SPLIT)) == {"forests": 6}
+    run("score", "--target", warehouse.root, "--since", SPLIT, "--output", tmp_path / "rows")
+    scored = pq.read_table(tmp_path / "rows")
+    later = [date for date in market_data["date"].to_pylist() if date >= SPLIT]
+    assert scored.drop_null().num_rows == len(later)
+
+
+def test_csv_files_are_ingested_as_they_land(run, awkward_tables, warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    places = ("--source", awkward_tables, "--target", warehouse.root, "--landing", landing)
+    for close in (2, 3):
+        (landing / str(close)).mkdir(parents=True)
+        (landing / f"{close}/ONE.NS.csv").write_text(f"{HEADER}\n2024-01-02,1,4,1,{close},2,5")
+        run("stream", "downloads", "--csv", *places)
+        assert [row.close for row in warehouse.downloaded_bars.read().collect()] == [close]
+
+
+def test_the_named_queries_are_listed_with_what_they_return(run):
+    assert "rsi_zone_episodes         The stretches" in run("queries")
+
+
 def test_a_named_query_is_written_as_parquet(run, awkward_tables, tmp_path):
     run("query", "run_health", "--source", awkward_tables, "--output", tmp_path / "rows")
     assert_same_rows(pq.read_table(tmp_path / "rows"), stated(awkward_tables, "run_health"))

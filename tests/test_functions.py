@@ -28,7 +28,8 @@ def test_percentages_are_always_signed_and_never_grouped(spark):
 
 def test_only_the_literal_exchange_suffix_is_left_out_of_a_title(spark):
     symbols = ["LANS7.NS", "a.ns", "B.NS.NS", "C.QX"]
-    assert applied(spark, labels.display_symbol, "string", symbols) == ["LANS7", "a.ns", "B", "C.QX"]
+    titles = applied(spark, labels.display_symbol, "string", symbols)
+    assert titles == ["LANS7", "a.ns", "B", "C.QX"]
 
 
 def test_an_alert_message_names_the_move_and_the_score(spark):

@@ -58,7 +58,8 @@ def test_the_forest_adds_at_most_one_vote_to_the_rules(finished, awkward_tables)
     shared = [*RULE_FLAGS, "company", "close", "anomaly_direction"]
     assert stored[shared].equals(by_rules[shared])
     forest_flags = stored.groupby("symbol").flag_iforest.sum()
-    assert (forest_flags <= np.ceil(0.04 * votes.groupby("symbol").size())[forest_flags.index]).all()
+    quotas = np.ceil(0.04 * votes.groupby("symbol").size())
+    assert (forest_flags <= quotas[forest_flags.index]).all()
 
 
 def test_detection_stores_its_summaries(finished):
@@ -187,9 +188,8 @@ def test_ingest_stores_sorted_bars_and_quarantines_the_rest(source, warehouse, a
 def test_validation_reports_each_verdict_and_keeps_rejects_whole(source, warehouse, awkward_tables):
     expected = Counter(stated(awkward_tables, "validate_bars")["verdict"].to_pylist())
     assert run_validation_job(source, warehouse) == expected and len(expected) == 7
-    assert warehouse.quarantined_bars.read().drop("verdict", "copies").subtract(
-        source.table("daily_bars")
-    ).isEmpty()
+    rejects = warehouse.quarantined_bars.read().drop("verdict", "copies")
+    assert rejects.subtract(source.table("daily_bars")).isEmpty()
 
 
 def test_a_refresh_equals_a_full_run_and_repeating_it_changes_nothing(source, warehouse, finished):

@@ -170,7 +170,8 @@ def test_reasons_explain_exactly_the_forest_flags(spark, small_tables):
     assert (effects.idxmax(axis=1) == reasons.main_reason + "_effect").all()
 
     strangeness = np.abs(standardised(flags))
-    flags["strangest"] = np.array(["return", "volume", "range", "band_width"])[strangeness.argmax(1)]
+    names = np.array(["return", "volume", "range", "band_width"])
+    flags["strangest"] = names[strangeness.argmax(axis=1)]
     flags["stands_alone"] = np.diff(np.sort(strangeness))[:, -1] > 3
     both = flags[flags.flag_iforest].merge(reasons, on=["symbol", "date", "forest_score"])
     assert len(both) == len(reasons) == flags.flag_iforest.sum()

@@ -28,7 +28,8 @@ def test_a_missing_table_or_column_is_an_error(spark, tmp_path):
 
 
 def test_columns_are_matched_by_their_header_names(spark):
-    body = "Volume,Note,Close,Low,High,Open,Date\r\n\r\n9007199254740993,x,4,3,2.5,-1,2024-02-29\r\n"
+    header = "Volume,Note,Close,Low,High,Open,Date"
+    body = f"{header}\r\n\r\n9007199254740993,x,4,3,2.5,-1,2024-02-29\r\n"
     (row,) = parsed(spark, body).collect()
     assert (row.line_no, row.status, row.date) == (3, "ok", date(2024, 2, 29))
     assert (row.open, row.high, row.low, row.close) == (-1, 2.5, 3, 4)
@@ -73,3 +74,10 @@ def test_files_in_a_folder_are_named_after_their_symbol(spark, tmp_path):
     lines = parse_downloads(read_download_folder(spark, str(tmp_path))).where("status = 'ok'")
     assert column(lines, "symbol", "symbol") == ["A&B C+.NS", "A&B C+.NS", "^IDX"]
     assert lines.select("file_id").distinct().count() == 3
+
+
+def test_a_blank_file_in_a_folder_is_bad_but_one_of_zero_bytes_is_not_seen(spark, tmp_path):
+    (tmp_path / "BLANK.csv").write_text("\n")
+    (tmp_path / "ZERO.csv").touch()
+    lines = parse_downloads(read_download_folder(spark, str(tmp_path)))
+    assert lines.select("symbol", "status").collect() == [("BLANK", "bad_file")]

@@ -50,7 +50,7 @@ def test_replacing_leaves_no_old_row_and_disturbs_no_reader(spark, prices):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, prices):
     prices.replace(rows(spark, a=1))
     price = F.when(F.col("id") < 90, 1.0).otherwise(F.raise_error("made to fail"))
-    failing = spark.range(100).select(F.col("id").cast("string").alias("name"), price.alias("price"))
+    failing = spark.range(100).select(F.expr("string(id) AS name"), price.alias("price"))
     with pytest.raises(Exception, match="made to fail"):
         prices.replace(failing)
     assert content(prices) == {"a": 1}
@@ -99,7 +99,7 @@ def test_merges_are_folded_into_one_version_in_time(spark, warehouse, prices, mo
     assert [Path(path).is_dir() for path in warehouse.superseded_versions()] == [True] * 3
 
 
-def test_folding_small_merges_spares_a_large_version_and_keeps_deletions(spark, prices, monkeypatch):
+def test_folding_spares_a_large_version_and_keeps_deletions(spark, prices, monkeypatch):
     monkeypatch.setattr(table_module, "MAX_LIVE_VERSIONS", 2)
     many = {f"n{number}": number**0.5 for number in range(5000)}
     prices.replace(rows(spark, gone=1, **many))

@@ -64,7 +64,12 @@ STREAMS = {
     "quote_board": ("daily_bars", daily.keep_quote_board, False, "quote_board"),
     "feed_lateness": ("daily_bars", daily.keep_feed_lateness, False, "feed_lateness"),
     "hourly_bars": ("intraday_bars", intraday.keep_hourly_bars, False, "hourly_bars"),
-    "volume_spikes": ("intraday_bars", intraday.keep_volume_spikes, False, "intraday_volume_spikes"),
+    "volume_spikes": (
+        "intraday_bars",
+        intraday.keep_volume_spikes,
+        False,
+        "intraday_volume_spikes",
+    ),
 }
 
 
