@@ -209,6 +209,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser("barscope", description="Anomaly detection for market bars.")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    parser.add_argument(
+        "--conf",
+        action="append",
+        default=[],
+        type=_name_and_value,
+        metavar="NAME=VALUE",
+        help="a Spark setting, which also overrides this program's own",
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, action: Callable, *groups: argparse.ArgumentParser):
@@ -257,7 +265,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("barscope").setLevel(logging.INFO)
-    result = args.action(Invocation(build_session(master=args.master), args))
+    spark = build_session(master=args.master, conf=dict(args.conf))
+    result = args.action(Invocation(spark, args))
     if result is not None:
         print(json.dumps(asdict(result) if is_dataclass(result) else result))
 
@@ -265,7 +274,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _name_and_value(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
     if not separator:
-        raise argparse.ArgumentTypeError(f"expected NAME=PATH, not {text!r}")
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
     return name, value
 
 

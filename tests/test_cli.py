@@ -17,7 +17,7 @@ SPLIT = day(180)
 
 @pytest.fixture
 def run(spark, monkeypatch, capsys):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master, conf: spark)
 
     def printed_by(*arguments) -> str:
         cli.main([str(argument) for argument in arguments])
