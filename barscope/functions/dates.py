@@ -1,49 +1,46 @@
-"""Dates and instants. Days and hours are always UTC, whatever the session's time zone is."""
+"""Dates and instants in named columns. Days and hours are UTC in any session time zone."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barscope.functions.numeric import operand
-
 ISO_DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 
 
-def parse_iso_date(text: Column | str) -> Column:
+def parse_iso_date(text: str) -> Column:
     """A real date written exactly as YYYY-MM-DD, else null. A plain cast accepts far more."""
-    text = operand(text)
-    return F.when(text.rlike(ISO_DATE_PATTERN), text.try_cast("date"))
+    return F.when(F.rlike(text, F.lit(ISO_DATE_PATTERN)), F.col(text).try_cast("date"))
 
 
-def iso_date(day: Column | str) -> Column:
-    return operand(day).cast("string")
+def iso_date(day: str) -> Column:
+    return F.col(day).cast("string")
 
 
-def iso_month(day: Column | str) -> Column:
+def iso_month(day: str) -> Column:
     return F.substring_index(iso_date(day), "-", 2)
 
 
-def epoch_seconds(day: Column | str) -> Column:
+def epoch_seconds(day: str) -> Column:
     """Seconds from 1970 to the start of the day, as quote services expect in a request."""
     return F.unix_date(day).cast("long") * SECONDS_PER_DAY
 
 
-def utc_day(instant: Column | str) -> Column:
+def utc_day(instant: str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
-def utc_hour(instant: Column | str) -> Column:
+def utc_hour(instant: str) -> Column:
     hours = F.floor(F.unix_seconds(instant) / SECONDS_PER_HOUR)
     return F.timestamp_seconds(hours * SECONDS_PER_HOUR)
 
 
-def monday_of(day: Column | str) -> Column:
+def monday_of(day: str) -> Column:
     return F.date_sub(day, F.weekday(day))
 
 
-def month_number(day: Column | str) -> Column:
+def month_number(day: str) -> Column:
     """A number that rises by one with each calendar month."""
     return F.year(day) * 12 + F.month(day)

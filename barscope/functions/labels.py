@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from barscope.functions.dates import iso_date
-from barscope.functions.numeric import operand
 
 # The exchange suffix that chart titles leave out, and the formats of a score and of an alert.
 HOME_EXCHANGE_SUFFIX = ".NS"
@@ -14,19 +13,18 @@ SCORE_FORMAT = "%d/5"
 ALERT_FORMAT = "[%s] %s moved %s on %s. Anomaly score: %s — %s"
 
 
-def display_symbol(symbol: Column | str) -> Column:
+def display_symbol(symbol: str) -> Column:
     return F.replace(symbol, F.lit(HOME_EXCHANGE_SUFFIX), F.lit(""))
 
 
-def signed_percent(value: Column | str, places: int = 2) -> Column:
+def signed_percent(value: str, places: int = 2) -> Column:
     """Like ``+9.10%`` or ``-8.13%``. Zero, even a negative one, takes a plus; null stays null."""
-    value = operand(value)
-    return F.when(value.isNotNull(), F.format_string(f"%+.{places}f%%", value + 0.0))
+    without_negative_zero = F.try_add(value, F.lit(0.0))
+    return F.when(F.isnotnull(value), F.format_string(f"%+.{places}f%%", without_negative_zero))
 
 
-def score_label(score: Column | str) -> Column:
-    score = operand(score)
-    return F.when(score.isNotNull(), F.format_string(SCORE_FORMAT, score))
+def score_label(score: str) -> Column:
+    return F.when(F.isnotnull(score), F.format_string(SCORE_FORMAT, score))
 
 
 def alert_message() -> Column:

@@ -1,8 +1,11 @@
-"""Arithmetic that gives null for undefined results, and comparisons that ignore float noise."""
+"""Arithmetic that gives null for undefined results, and comparisons that ignore float noise.
 
-from __future__ import annotations
+An operand is a number or SQL text, such as ``"close"`` or ``"high - low"``, read as a double.
+A formula is handed to Spark in one piece. Built operator by operator, the detectors alone would
+take thousands of calls into the JVM, which a stream would repeat for every batch.
+"""
 
-import math
+from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,64 +13,73 @@ from pyspark.sql import functions as F
 # Values this close, relative to their size, are equal; a deviation below it is no deviation.
 TOLERANCE = 1e-9
 
-Operand = Column | str | float
+Operand = str | float
 
 
-def operand(value: Operand) -> Column:
-    """A column as it is, a name as that column, and a number as a literal."""
-    return F.col(value) if isinstance(value, str) else F.lit(value)
+def quoted(column: str) -> str:
+    """A column name as an operand, whatever characters it has."""
+    return "`" + column.replace("`", "``") + "`"
 
 
 def finite(value: Operand) -> Column:
-    """Null for NaN and the infinities. Spark orders NaN above infinity, so one test finds all."""
-    value = operand(value)
-    return F.when(F.abs(value) < math.inf, value)
+    """Null for NaN and the infinities."""
+    return F.expr(_finite(_double(value)))
 
 
 def ratio(numerator: Operand, denominator: Operand) -> Column:
     """The quotient, or null where it is undefined."""
-    return finite(F.try_divide(operand(numerator), operand(denominator)))
+    return F.expr(_ratio(numerator, denominator))
 
 
 def percent_change(value: Operand, base: Operand) -> Column:
-    return (ratio(value, base) - 1) * 100
+    return F.expr(f"100 * ({_ratio(value, base)} - 1)")
 
 
 def exceeds(value: Operand, limit: Operand) -> Column:
     """Whether ``value`` is above ``limit`` by more than noise. False if either is null or NaN."""
-    value, limit = operand(value), operand(limit)
-    noise = F.greatest(F.abs(value), F.abs(limit)) * TOLERANCE
-    return F.coalesce(value - limit > noise, F.lit(False))
+    return F.expr(_exceeds(value, limit))
 
 
 def outside(value: Operand, lower: Operand, upper: Operand) -> Column:
-    return exceeds(value, upper) | exceeds(lower, value)
+    return F.expr(f"{_exceeds(value, upper)} OR {_exceeds(lower, value)}")
 
 
-def differs(left: Column, right: Column, tolerance: float = TOLERANCE) -> Column:
+def differs(left: str, right: str, tolerance: float = TOLERANCE) -> Column:
     """Whether two numbers are further apart than the relative tolerance. Two nulls are equal."""
-    apart = F.abs(left - right) > F.greatest(F.abs(left), F.abs(right)) * tolerance
-    return F.coalesce(apart, left.isNull() != right.isNull())
+    apart = f"{_exceeds(left, right, tolerance)} OR {_exceeds(right, left, tolerance)}"
+    return F.expr(f"isnull({left}) != isnull({right}) OR {apart}")
 
 
 def zscore(value: Operand, mean: Operand, deviation: Operand) -> Column:
     """Distance from the mean in deviations; null where the values do not vary."""
-    deviation = operand(deviation)
-    return F.when(deviation >= TOLERANCE, F.try_divide(operand(value) - operand(mean), deviation))
-
-
-def fences(q1: Operand, q3: Operand, multiplier: float) -> tuple[Column, Column]:
-    """The limits ``multiplier`` interquartile ranges beyond the two quartiles."""
-    q1, q3 = operand(q1), operand(q3)
-    reach = (q3 - q1) * multiplier
-    return q1 - reach, q3 + reach
+    distance = _ratio(f"{_double(value)} - {_double(mean)}", deviation)
+    return F.expr(f"if({_double(deviation)} >= {TOLERANCE}, {distance}, NULL)")
 
 
 def round_half_even(value: Operand, places: int) -> Column:
     """Halves go to the even digit. Means of prices in cents often miss a half only by noise."""
     scale = 10**places
-    scaled = operand(value) * scale
-    nearest_half = F.rint(scaled * 2) / 2
-    snapped = F.when(F.abs(scaled - nearest_half) <= TOLERANCE * scale, nearest_half)
+    scaled = f"{_double(value)} * {scale}"
+    nearest_half = f"rint({scaled} * 2) / 2"
+    is_half = f"abs({scaled} - {nearest_half}) <= {_double(TOLERANCE * scale)}"
     # Adding zero turns a negative zero into a plain one.
-    return F.rint(snapped.otherwise(scaled)) / scale + 0.0
+    return F.expr(f"rint(if({is_half}, {nearest_half}, {scaled})) / {scale} + 0")
+
+
+def _double(value: Operand) -> str:
+    return f"double({value})" if isinstance(value, str) else f"double('{float(value)}')"
+
+
+def _finite(value: str) -> str:
+    # Spark orders NaN above infinity, so one test finds both.
+    return f"if(abs({value}) < double('Infinity'), {value}, NULL)"
+
+
+def _ratio(numerator: Operand, denominator: Operand) -> str:
+    return _finite(f"try_divide({_double(numerator)}, {_double(denominator)})")
+
+
+def _exceeds(value: Operand, limit: Operand, tolerance: float = TOLERANCE) -> str:
+    value, limit = _double(value), _double(limit)
+    noise = f"greatest(abs({value}), abs({limit})) * {_double(tolerance)}"
+    return f"coalesce({value} - {limit} > {noise}, false)"

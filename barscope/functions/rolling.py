@@ -3,31 +3,26 @@
 Spark's aggregates skip nulls and accept short frames, and it recomputes a sliding frame for every
 row. Counting the values of each frame would triple that work. Instead a missing value enters as
 NaN, which spoils exactly the frames that hold it, and the row number rules out the short ones.
+
+The value and the window are SQL text, such as ``"close"`` and ``"PARTITION BY a ORDER BY b"``.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
-
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barscope.functions.numeric import operand
-
 
-def rolling_mean(value: Column | str, rows: int, window: WindowSpec) -> Column:
-    return _over_full_frame(F.sum, value, rows, window) / rows
+def rolling_mean(value: str, rows: int, window: str) -> Column:
+    return F.expr(f"{_over_full_frame('sum', value, rows, window)} / {rows}")
 
 
-def rolling_deviation(value: Column | str, rows: int, window: WindowSpec) -> Column:
+def rolling_deviation(value: str, rows: int, window: str) -> Column:
     """The sample standard deviation."""
-    return _over_full_frame(F.stddev_samp, value, rows, window)
+    return F.expr(_over_full_frame("stddev_samp", value, rows, window))
 
 
-def _over_full_frame(
-    aggregate: Callable[[Column], Column], value: Column | str, rows: int, window: WindowSpec
-) -> Column:
-    filled = F.coalesce(operand(value), F.lit(math.nan))
-    result = aggregate(filled).over(window.rowsBetween(1 - rows, 0))
-    return F.when(F.row_number().over(window) >= rows, F.nanvl(result, F.lit(None)))
+def _over_full_frame(aggregate: str, value: str, rows: int, window: str) -> str:
+    filled = f"coalesce(double({value}), double('NaN'))"
+    result = f"{aggregate}({filled}) OVER ({window} ROWS {rows - 1} PRECEDING)"
+    return f"if(row_number() OVER ({window}) >= {rows}, nanvl({result}, NULL), NULL)"

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barscope.jobs.concurrency import concurrently
 from barscope.operators.bars import BAR_KEY, distinct_ticks
@@ -70,6 +69,6 @@ def run_intraday_detection_job(source: SourceFolder, warehouse: Warehouse, run:
     inputs = dict.fromkeys([*INTRADAY.keys, *INTRADAY.order, *RULE_INPUTS, *run.forest.features])
     stored = materialize(features.select(*inputs))
     graded = detect_anomalies(stored, INTRADAY, run.thresholds, run.forest, keep=["close"])
-    graded = graded.withColumn("rule_score", count_votes(map(F.col, RULE_FLAGS)))
+    graded = graded.withColumn("rule_score", count_votes(RULE_FLAGS))
     warehouse.intraday_anomalies.replace(graded.where("is_anomaly").drop("is_anomaly"))
     return graded

@@ -134,7 +134,7 @@ def _schema_with(rows: DataFrame, added: str) -> str:
 
 
 def _with_sizes(rows: DataFrame, series: Series) -> DataFrame:
-    return with_aggregates(rows, {"_size": F.count("*")}, series)
+    return with_aggregates(rows, {"_size": "count(*)"}, series)
 
 
 def _row_hash(series: Series, seed: int, modulus: Column) -> Column:

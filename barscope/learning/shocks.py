@@ -8,8 +8,6 @@ pass over the data, after which the solver iterates over a table of bounded size
 from __future__ import annotations
 
 import math
-import operator
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
@@ -17,7 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barscope.functions.numeric import finite, ratio
+from barscope.functions.numeric import finite, quoted, ratio
 from barscope.operators.indicators import RETURN
 from barscope.storage.scratch import materialize
 
@@ -44,7 +42,7 @@ def fit_shock_model(labelled: DataFrame) -> DataFrame:
     """
     signals = _signals()
     levels = [
-        reduce(operator.add, [_is_above(name, step) for step in steps]).alias(name)
+        F.expr(" + ".join(_is_above(name, step) for step in steps)).alias(name)
         for name, steps in STEPS.items()
     ]
     label = F.col("is_shock").cast("double").alias("label")
@@ -57,7 +55,7 @@ def fit_shock_model(labelled: DataFrame) -> DataFrame:
     if not shocks or shocks == bars:
         weights = [(INTERCEPT, 0.0, _smoothed_log_odds(shocks or 0, bars or 0))]
     else:
-        features = F.array(*[(F.col(name) > level).cast("double") for name, level, _ in terms])
+        features = F.array(*[F.expr(f"double({name} > {level})") for name, level, _ in terms])
         solver = LogisticRegression(
             weightCol="count",
             regParam=PRIOR_PRECISION / bars,
@@ -76,26 +74,26 @@ def fit_shock_model(labelled: DataFrame) -> DataFrame:
 def with_shock_probability(features: DataFrame, model: DataFrame) -> DataFrame:
     """Add the ``probability`` of an event. The model becomes an expression and needs no join."""
     effects = [
-        F.lit(weight) if signal == INTERCEPT else _is_above(signal, step) * weight
+        f"{weight}D * {1 if signal == INTERCEPT else _is_above(signal, step)}"
         for signal, step, weight in sorted(model.select("signal", "above", "weight").collect())
     ]
     signals = _signals()
-    probability = 1 / (1 + F.exp(-reduce(operator.add, effects)))
+    probability = F.expr(f"1 / (1 + exp(-({' + '.join(effects)})))")
     return features.withColumns(signals).withColumn("probability", probability).drop(*signals)
 
 
 def _signals() -> dict[str, Column]:
-    move = F.abs(finite(RETURN))
+    move = f"abs({RETURN})"
     return {
         "_volume_ratio": finite("volume_ratio"),
-        "_move_pct": move,
+        "_move_pct": finite(move),
         "_move_in_deviations": ratio(move, "volatility_20d"),
         "_range_pct": finite("daily_range_pct"),
     }
 
 
-def _is_above(signal: str, step: float) -> Column:
-    return F.when(F.col(f"_{signal}") > step, 1).otherwise(0)
+def _is_above(signal: str, step: float) -> str:
+    return f"if({quoted('_' + signal)} > {step}D, 1, 0)"
 
 
 def _smoothed_log_odds(shocks: float, bars: float) -> float:

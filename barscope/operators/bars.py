@@ -22,7 +22,7 @@ DELIVERY_ORDER = ["received_at", "bar_id"]
 
 
 def has_key() -> Column:
-    return F.col("symbol").isNotNull() & F.col("date").isNotNull()
+    return F.expr("symbol IS NOT NULL AND date IS NOT NULL")
 
 
 def with_finite_prices(bars: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def distinct_ticks(deliveries: DataFrame, values: Sequence[str]) -> DataFrame:
 
     Intraday bars are repeated but never corrected, so all rows of a ``tick_id`` are alike.
     """
-    placed = deliveries.where(F.col("symbol").isNotNull() & F.col("bar_time").isNotNull())
+    placed = deliveries.where("symbol IS NOT NULL AND bar_time IS NOT NULL")
     return with_finite_prices(placed.select("tick_id", "symbol", "bar_time", *values)).distinct()
 
 
@@ -89,7 +89,7 @@ def weekly_bars(bars: DataFrame) -> DataFrame:
         .groupBy("symbol", monday_of("date").alias("week_start"))
         .agg(*_rolled_up(F.col("date")))
     )
-    previous = F.lag("close").over(WEEKLY.window)
+    previous = f"lag(close) OVER ({WEEKLY.window_sql})"
     return weeks.withColumn("return_pct", percent_change("close", previous))
 
 

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barscope.functions.numeric import differs
+from barscope.functions.numeric import differs, quoted
 
 ACTION = "action"
 INSERTED, UPDATED, DELETED, KEPT = "inserted", "updated", "deleted", "kept"
@@ -48,16 +48,16 @@ def changes_between(
 
     def changed(name: str) -> Column:
         if types[name] == "double":
-            return differs(before[name], after[name], tolerance)
+            return differs(f"_before.{quoted(name)}", f"_after.{quoted(name)}", tolerance)
         return ~before[name].eqNullSafe(after[name])
 
+    is_updated = reduce(operator.or_, map(changed, types)) if tolerance else before != after
     action = (
-        F.when(before.isNull(), INSERTED)
-        .when(after.isNull(), DELETED)
-        .when(reduce(operator.or_, map(changed, types)) if tolerance else before != after, UPDATED)
+        F.when(before.isNull(), INSERTED).when(after.isNull(), DELETED).when(is_updated, UPDATED)
     )
-    pairs = new.select(*key, F.struct(*types).alias("_after")).join(
-        old.select(*key, F.struct(*types).alias("_before")), list(key), "full"
+    values = F.expr(f"struct({', '.join(map(quoted, types))})")
+    pairs = new.select(*key, values.alias("_after")).join(
+        old.select(*key, values.alias("_before")), list(key), "full"
     )
     changes = pairs.select(*key, "_after.*", action.alias(ACTION)).where(F.col(ACTION).isNotNull())
-    return changes.select(*new.columns, ACTION)
+    return changes.selectExpr(*map(quoted, new.columns), ACTION)

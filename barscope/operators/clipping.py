@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from barscope.functions.numeric import TOLERANCE, finite
+from barscope.functions.numeric import TOLERANCE, finite, quoted
 from barscope.operators.bars import BAR_KEY
 from barscope.operators.indicators import RETURN
 from barscope.settings import Thresholds
@@ -42,6 +42,6 @@ def sigma_clipped_outliers(
         numbered = series.append_column("round_no", pa.array(removed_in))
         return numbered.append_column("zscore", pa.array(scores)).filter(removed_in > 0)
 
-    rows = bars.select(*BAR_KEY, column).where(finite(column).isNotNull())
+    rows = bars.select(*BAR_KEY, column).where(finite(quoted(column)).isNotNull())
     schema = f"{rows.schema.toDDL()}, round_no int, zscore double"
     return rows.groupBy("symbol").applyInArrow(clip, schema)

@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barscope.functions.numeric import TOLERANCE, exceeds, ratio
+from barscope.functions.numeric import TOLERANCE, ratio
 from barscope.operators.bars import BAR_KEY
 from barscope.operators.detectors import iqr_flags, zscore_flags
 from barscope.operators.ensemble import is_alert
 from barscope.operators.indicators import BULLISH, RETURN
 from barscope.operators.quantiles import exact_quantiles
 from barscope.operators.series import DAILY, MARKET, SESSION
-from barscope.operators.statistics import with_aggregates, with_moments, with_quantiles
+from barscope.operators.statistics import with_aggregates, with_quantiles
 from barscope.settings import Thresholds
 from barscope.storage.scratch import materialize
 
@@ -52,29 +52,25 @@ def market_adjusted_outliers(
     The market's return is the day's median. Each symbol's returns are regressed on it, and a bar
     is kept if its ``residual`` is over ``threshold`` deviations of the symbol's residuals.
     """
-    own, market = F.col(RETURN), F.col("market_return")
     stored = materialize(returns.select(*BAR_KEY, RETURN))
     paired = with_quantiles(stored, RETURN, {"market_return": 0.5}, SESSION)
     moments = {
-        "_returns": F.count(own),
-        "_own_mean": F.avg(own),
-        "_market_mean": F.avg(market),
-        "_market_variance": F.var_samp(market),
-        "_covariance": F.covar_samp(own, market),
+        "_returns": f"count({RETURN})",
+        "_own_mean": f"avg({RETURN})",
+        "_market_mean": "avg(market_return)",
+        "_market_variance": "var_samp(market_return)",
+        "_covariance": f"covar_samp({RETURN}, market_return)",
     }
-    expected = F.col("_own_mean") + F.col("beta") * (market - F.col("_market_mean"))
+    residual = F.expr(f"{RETURN} - _own_mean - beta * (market_return - _market_mean)")
     residuals = (
         with_aggregates(paired, moments, DAILY)
         .where((F.col("_returns") >= min_returns) & (F.sqrt("_market_variance") >= TOLERANCE))
         .withColumn("beta", ratio("_covariance", "_market_variance"))
-        .withColumn("residual", own - expected)
-    )
-    deviation = F.col("deviation")
-    return (
-        with_moments(residuals, "residual", DAILY)
-        .where((deviation >= TOLERANCE) & exceeds(F.abs("residual"), deviation * threshold))
-        .select(*BAR_KEY, RETURN, "market_return", "beta", "residual")
+        .withColumn("residual", residual)
     )
+    # Residuals have a mean of zero, so their z-score is their size in deviations.
+    outliers = zscore_flags(residuals, "residual", threshold).where("flag_zscore")
+    return outliers.select(*BAR_KEY, RETURN, "market_return", "beta", "residual")
 
 
 def market_breadth(graded: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barscope.functions.numeric import exceeds, fences, finite, outside, zscore
+from barscope.functions.numeric import exceeds, finite, outside, quoted, zscore
 from barscope.operators.indicators import RETURN
 from barscope.operators.quantiles import GROUP_SIZE
 from barscope.operators.series import DAILY, Series
@@ -26,8 +26,8 @@ def zscore_flags(
 ) -> DataFrame:
     """Add ``zscore``, and ``flag_zscore`` beyond ``threshold`` deviations from the mean."""
     described = with_moments(rows, column, series)
-    scored = described.withColumn("zscore", zscore(finite(column), "mean", "deviation"))
-    flagged = scored.withColumn("flag_zscore", exceeds(F.abs("zscore"), threshold))
+    scored = described.withColumn("zscore", zscore(quoted(column), "mean", "deviation"))
+    flagged = scored.withColumn("flag_zscore", exceeds("abs(zscore)", threshold))
     return flagged.drop("mean", "deviation")
 
 
@@ -42,13 +42,19 @@ def iqr_flags(
     ``peers`` is the number of values from which the quartiles were taken.
     """
     fenced = with_fences(with_quantiles(rows, column, QUARTILES, series), multiplier)
-    flag = outside(column, "lower_fence", "upper_fence")
-    flagged = fenced.withColumns({"peers": F.col(GROUP_SIZE), "flag_iqr": flag})
-    return flagged.drop(GROUP_SIZE, *QUARTILES)
+    flag = outside(quoted(column), "lower_fence", "upper_fence")
+    flagged = fenced.withColumn("flag_iqr", flag).drop("peers", *QUARTILES)
+    return flagged.withColumnRenamed(GROUP_SIZE, "peers")
+
+
+def fences(multiplier: float) -> tuple[str, str]:
+    """SQL for the limits ``multiplier`` interquartile ranges beyond ``q1`` and ``q3``."""
+    reach = f"{float(multiplier)}D * (q3 - q1)"
+    return f"q1 - {reach}", f"q3 + {reach}"
 
 
 def with_fences(quartiles: DataFrame, multiplier: float = Thresholds.iqr_multiplier) -> DataFrame:
-    lower, upper = fences(*QUARTILES, multiplier)
+    lower, upper = map(F.expr, fences(multiplier))
     return quartiles.withColumns({"lower_fence": lower, "upper_fence": upper})
 
 
@@ -76,7 +82,7 @@ def contamination_cut(
     Tied scores are flagged together or not at all.
     """
     cut = with_quantiles(rows, column, {"cutoff": 1 - share}, series)
-    return cut.withColumn("flagged", exceeds(column, "cutoff")).drop(GROUP_SIZE)
+    return cut.withColumn("flagged", exceeds(quoted(column), "cutoff")).drop(GROUP_SIZE)
 
 
 def point_in_time_zscore(
@@ -86,7 +92,7 @@ def point_in_time_zscore(
 
     ``zscore`` and ``flag_then`` use the ``history`` values up to the row; ``flag_now`` uses all.
     """
-    value, so_far = finite(column), DAILY.so_far
+    value, so_far = finite(quoted(column)), DAILY.so_far
     running = {
         "history": F.count(value).over(so_far),
         "mean": F.avg(value).over(so_far),
@@ -96,7 +102,7 @@ def point_in_time_zscore(
         zscore_flags(rows, column, threshold)
         .withColumnRenamed("flag_zscore", "flag_now")
         .withColumns(running)
-        .withColumn("zscore", zscore(value, "mean", "deviation"))
-        .withColumn("flag_then", exceeds(F.abs("zscore"), threshold))
+        .withColumn("zscore", zscore(quoted(column), "mean", "deviation"))
+        .withColumn("flag_then", exceeds("abs(zscore)", threshold))
         .drop("mean", "deviation")
     )

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable, Sequence
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barscope.functions.numeric import finite
+from barscope.functions.numeric import exceeds, quoted
 from barscope.learning.forests import forest_flags
 from barscope.operators import detectors
 from barscope.operators.indicators import RETURN
@@ -42,7 +40,7 @@ def rule_flags(
         .transform(detectors.band_breach_flags)
         .transform(detectors.volume_spike_flags, thresholds.volume_ratio)
     )
-    return flagged.select(*dict.fromkeys([*features.columns, *RULE_FLAGS]))
+    return flagged.drop(*set(flagged.columns) - {*features.columns, *RULE_FLAGS})
 
 
 def rule_votes(
@@ -67,23 +65,25 @@ def detect_anomalies(
     flagged = rule_flags(features, series, thresholds)
     if keep is not None:
         needed = {*series.keys, *series.order, *keep, RETURN, *forest.features, *RULE_FLAGS}
-        flagged = flagged.select(*[name for name in flagged.columns if name in needed])
+        flagged = flagged.drop(*set(flagged.columns) - needed)
     return grade(forest_flags(flagged, series, forest), ALL_FLAGS)
 
 
-def count_votes(flags: Iterable[Column]) -> Column:
-    return reduce(operator.add, [flag.cast("int") for flag in flags])
+def count_votes(flags: Iterable[str]) -> Column:
+    """The number of true flags, each a column or a condition in SQL."""
+    return F.expr(" + ".join(f"if({flag}, 1, 0)" for flag in flags))
 
 
 def grade(flagged: DataFrame, flags: Sequence[str] = ALL_FLAGS) -> DataFrame:
     """Add ``anomaly_score``, ``is_anomaly``, ``severity`` and ``anomaly_direction``."""
-    score, move = F.col("anomaly_score"), finite(RETURN)
+    severities = " ".join(f"WHEN {votes} THEN '{name}'" for votes, name in enumerate(SEVERITIES))
+    direction = F.when(exceeds(RETURN, 0), RISE).when(exceeds(0, RETURN), FALL)
     grades = {
-        "is_anomaly": score >= ANOMALY_VOTES,
-        "severity": F.coalesce(F.get(F.lit(list(SEVERITIES)), score), F.lit(SEVERITIES[0])),
-        "anomaly_direction": F.when(move > 0, RISE).when(move < 0, FALL).otherwise(UNCHANGED),
+        "is_anomaly": F.col("anomaly_score") >= ANOMALY_VOTES,
+        "severity": F.expr(f"CASE anomaly_score {severities} ELSE '{SEVERITIES[0]}' END"),
+        "anomaly_direction": direction.otherwise(UNCHANGED),
     }
-    return flagged.withColumn("anomaly_score", count_votes(map(F.col, flags))).withColumns(grades)
+    return flagged.withColumn("anomaly_score", count_votes(map(quoted, flags))).withColumns(grades)
 
 
 def is_alert() -> Column:

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import itertools
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barscope.functions.numeric import exceeds, fences, outside, ratio
+from barscope.functions.numeric import exceeds, outside, ratio
 from barscope.operators.bars import BAR_KEY
-from barscope.operators.detectors import QUARTILES, band_breach_flags, zscore_flags
+from barscope.operators.detectors import QUARTILES, band_breach_flags, fences, zscore_flags
 from barscope.operators.ensemble import (
     ALL_FLAGS,
     ANOMALY_VOTES,
@@ -45,8 +46,8 @@ def detector_agreement(graded: DataFrame) -> DataFrame:
         )
         for a, b in itertools.combinations(sorted(flags), 2)
     ]
-    either = F.col("both_flag") + F.col("only_a") + F.col("only_b")
-    return _rows_of_totals(graded, pairs).withColumn("jaccard", ratio("both_flag", either))
+    jaccard = ratio("both_flag", "both_flag + only_a + only_b")
+    return _rows_of_totals(graded, pairs).withColumn("jaccard", jaccard)
 
 
 def detector_recall(graded: DataFrame, known_shocks: DataFrame) -> DataFrame:
@@ -77,8 +78,8 @@ def threshold_sweep(
     flags it, and only the counts of those few patterns are repeated for every setting.
     """
     tests = {
-        "z_threshold": (z_thresholds, lambda limit: exceeds(F.abs("zscore"), limit)),
-        "iqr_multiplier": (iqr_multipliers, lambda m: outside(RETURN, *fences(*QUARTILES, m))),
+        "z_threshold": (z_thresholds, lambda limit: exceeds("abs(zscore)", limit)),
+        "iqr_multiplier": (iqr_multipliers, lambda m: outside(RETURN, *fences(m))),
         "volume_threshold": (volume_thresholds, lambda limit: exceeds("volume_ratio", limit)),
     }
     strictest = [
@@ -89,16 +90,14 @@ def threshold_sweep(
     patterns = described.groupBy("symbol", "flag_bb", *strictest).count()
 
     mixes = itertools.product(*[sorted(set(values)) for values, _ in tests.values()])
-    settings = F.array(
-        *[
-            F.struct(*[F.lit(float(v)).alias(name) for name, v in zip(tests, mix, strict=True)])
-            for mix in mixes
-        ]
+    settings = F.from_json(
+        F.lit(json.dumps([dict(zip(tests, mix, strict=True)) for mix in mixes])),
+        f"array<struct<{', '.join(f'{name}: double' for name in tests)}>>",
     )
-    flags = [F.coalesce(F.col(name) <= F.col(f"_{name}"), F.lit(False)) for name in tests]
+    flags = ["flag_bb", *[f"{name} <= _{name}" for name in tests]]
     per_symbol = (
         patterns.select("*", F.inline(settings))
-        .withColumn("anomaly_score", count_votes([F.col("flag_bb"), *flags]))
+        .withColumn("anomaly_score", count_votes(flags))
         .where(F.col("anomaly_score") >= ANOMALY_VOTES)
         .groupBy("symbol", *tests)
         .agg(

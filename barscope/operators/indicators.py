@@ -9,10 +9,10 @@ from __future__ import annotations
 from functools import partial
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barscope.functions.numeric import exceeds, percent_change, ratio
+from barscope.functions.numeric import exceeds, percent_change, quoted, ratio
 from barscope.functions.rolling import rolling_deviation, rolling_mean
 from barscope.operators.bars import with_finite_prices
 from barscope.operators.series import DAILY, Series, along
@@ -78,22 +78,19 @@ def with_indicators(
     """
     if band_basis not in BAND_SOURCES:
         raise ValueError(f"band_basis must be one of {list(BAND_SOURCES)}, not {band_basis!r}")
-    compute = partial(_indicators, band_deviation=F.col(BAND_SOURCES[band_basis]))
+    compute = partial(_indicators, band_deviation=BAND_SOURCES[band_basis])
     computed = along(with_finite_prices(bars), series, LOOKBACK, compute)
-    return computed.select(*[name for name in bars.columns if name not in INDICATORS], *INDICATORS)
+    passed_through = [quoted(name) for name in bars.columns if name not in INDICATORS]
+    return computed.selectExpr(*passed_through, *INDICATORS)
 
 
 def drop_null_returns(bars: DataFrame) -> DataFrame:
-    return bars.where(F.col(RETURN).isNotNull())
+    return bars.where(F.isnotnull(RETURN))
 
 
 def returns(bars: DataFrame, series: Series = DAILY) -> DataFrame:
     """The bars that have a return on the preceding close, with that return in percent."""
-
-    def compute(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return _with_return(rows, window).drop("_previous")
-
-    return drop_null_returns(along(bars, series, 1, compute))
+    return drop_null_returns(along(bars, series, 1, _with_return).drop("_previous"))
 
 
 def padded_returns(bars: DataFrame) -> DataFrame:
@@ -110,42 +107,41 @@ def padded_returns(bars: DataFrame) -> DataFrame:
 def with_volume_ratio(bars: DataFrame, series: Series = DAILY) -> DataFrame:
     """Add the mean volume of the last 20 bars, this one included, and the volume's ratio to it."""
 
-    def compute(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        averaged = rows.withColumn("volume_ma20", rolling_mean("volume", VOLUME_BARS, window))
+    def compute(rows: DataFrame, bounded: Series) -> DataFrame:
+        mean = rolling_mean("volume", VOLUME_BARS, bounded.window_sql)
+        averaged = rows.withColumn("volume_ma20", mean)
         return averaged.withColumn("volume_ratio", ratio("volume", "volume_ma20"))
 
     return along(bars, series, VOLUME_BARS - 1, compute)
 
 
-def _with_return(bars: DataFrame, window: WindowSpec) -> DataFrame:
-    lagged = bars.withColumn("_previous", F.lag("close").over(window))
+def _with_return(bars: DataFrame, series: Series) -> DataFrame:
+    lagged = bars.withColumn("_previous", F.expr(f"lag(close) OVER ({series.window_sql})"))
     return lagged.withColumn(RETURN, percent_change("close", "_previous"))
 
 
-def _indicators(bars: DataFrame, window: WindowSpec, band_deviation: Column) -> DataFrame:
-    previous, middle = F.col("_previous"), F.col("ma_20")
-    move = F.col("close") - previous
+def _indicators(bars: DataFrame, series: Series, band_deviation: str) -> DataFrame:
+    window = series.window_sql
     rolling = {
         **{f"ma_{size}": rolling_mean("close", size, window) for size in MOVING_AVERAGE_BARS},
         "volatility_20d": rolling_deviation(RETURN, VOLATILITY_BARS, window),
         "volume_ma20": rolling_mean("volume", VOLUME_BARS, window),
         "_price_deviation": rolling_deviation("close", VOLATILITY_BARS, window),
         # Unlike greatest(), these keep an unknown move unknown.
-        "_gain": rolling_mean(F.when(move < 0, 0.0).otherwise(move), RSI_BARS, window),
-        "_loss": rolling_mean(F.when(move > 0, 0.0).otherwise(-move), RSI_BARS, window),
+        "_gain": rolling_mean("if(close < _previous, 0, close - _previous)", RSI_BARS, window),
+        "_loss": rolling_mean("if(close > _previous, 0, _previous - close)", RSI_BARS, window),
     }
-    upper = middle + band_deviation * BAND_DEVIATIONS
-    lower = middle - band_deviation * BAND_DEVIATIONS
-    strength = F.col("_gain") / (F.col("_loss") + RSI_LOSS_FLOOR)
+    upper = f"ma_20 + {BAND_DEVIATIONS} * {band_deviation}"
+    lower = f"ma_20 - {BAND_DEVIATIONS} * {band_deviation}"
     derived = {
-        "log_return": F.ln(ratio("close", previous)),
-        "bb_upper": upper,
-        "bb_lower": lower,
-        "bb_width": ratio(upper - lower, middle),
-        "rsi_14": 100 - 100 / (1 + strength),
+        "log_return": F.ln(ratio("close", "_previous")),
+        "bb_upper": F.expr(upper),
+        "bb_lower": F.expr(lower),
+        "bb_width": ratio(f"({upper}) - ({lower})", "ma_20"),
+        "rsi_14": F.expr(f"100 - 100 / (1 + _gain / (_loss + {RSI_LOSS_FLOOR}))"),
         "volume_ratio": ratio("volume", "volume_ma20"),
-        "daily_range_pct": ratio(F.col("high") - F.col("low"), "close") * 100,
-        "gap_pct": ratio(F.col("open") - previous, previous) * 100,
-        "trend_signal": F.when(exceeds("ma_5", middle), BULLISH).otherwise(BEARISH),
+        "daily_range_pct": ratio("100 * (high - low)", "close"),
+        "gap_pct": ratio("100 * (open - _previous)", "_previous"),
+        "trend_signal": F.when(exceeds("ma_5", "ma_20"), BULLISH).otherwise(BEARISH),
     }
-    return _with_return(bars, window).withColumns(rolling).withColumns(derived)
+    return _with_return(bars, series).withColumns(rolling).withColumns(derived)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barscope.functions.numeric import quoted
 from barscope.storage.scratch import Counted, materialize
 
 # A key and a few numbers per row: some tens of megabytes at most.
@@ -25,15 +26,20 @@ class GroupFigures:
     def attach_to(self, rows: DataFrame) -> DataFrame:
         """Left-join the figures onto the rows.
 
-        Figures within the limit are broadcast. Beyond it, only those of so many of the largest
-        groups are, and the others go through a shuffle join. No group in that join can hold more
-        rows than the table's size divided by the limit.
+        Up to a limit of n figures, all are broadcast. Beyond it, only those of the groups with over
+        one n-th of the rows are, of which there must be fewer than n. The other groups are too
+        small to skew the shuffle join that they go through.
         """
+        added = [name for name in self.figures.columns if name not in self.keys]
+        return self._join(rows).selectExpr(*map(quoted, [*rows.columns, *added]))
+
+    def _join(self, rows: DataFrame) -> DataFrame:
         keys = self.keys
         if self.count <= MAX_BROADCAST_ROWS:
             return rows.join(F.broadcast(self.figures), keys, "left")
-        by_size = rows.groupBy(*keys).count().orderBy(F.desc("count"), *keys)
-        largest = by_size.limit(MAX_BROADCAST_ROWS).select(*keys)
+        sizes = rows.groupBy(*keys).count()
+        is_hot = F.col("count") > sizes.agg(F.sum("count") / MAX_BROADCAST_ROWS).scalar()
+        largest = sizes.where(is_hot).select(*keys)
         hot_figures = materialize(largest.join(self.figures, keys, "left"))
         hot = rows.join(F.broadcast(hot_figures), keys)
         rest = rows.join(F.broadcast(hot_figures.select(*keys)), keys, "left_anti")

@@ -16,10 +16,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from barscope.functions.numeric import finite
+from barscope.functions.numeric import finite, quoted
 from barscope.operators.joins import GroupFigures
 
 GROUP_SIZE = "group_size"
@@ -31,6 +31,12 @@ FINER_CELLS = 16_384
 # Below the natural logarithm of the smallest positive double.
 LEAST_LOG = -746
 
+# A cell has the least and the greatest of its values, and their number. Once it is kept for a rank,
+# it also has the offset of that rank among them.
+COUNTED_CELL = "struct(min(_value) AS low, max(_value) AS high, count(*) AS size) AS _counted"
+SORTED_CELLS = "sort_array(collect_list(_counted)) AS _cells"
+UNSETTLED = "_cell.low < _cell.high"
+
 
 def exact_quantiles(
     rows: DataFrame,
@@ -44,98 +50,91 @@ def exact_quantiles(
     Quantile p is interpolated linearly at the zero-based position p * (n - 1). Rows with a null
     key belong to no group. ``rows`` is read more than once, so it should be cheap to scan.
     """
+    if not all(0 <= share <= 1 for share in quantiles.values()):
+        raise ValueError(f"quantiles must be between 0 and 1: {dict(quantiles)}")
     values = (
-        rows.select(*keys, finite(F.col(column).cast("double")).alias("_value"))
+        rows.select(*keys, finite(quoted(column)).alias("_value"))
         .dropna()
-        .withColumn("_band", _band(F.col("_value")))
+        .withColumn("_band", F.expr(_band("_value")))
     )
-    positions = {name: (F.col(GROUP_SIZE) - 1) * share for name, share in quantiles.items()}
-    ranks = [edge(position) for position in positions.values() for edge in (F.floor, F.ceil)]
+    positions = {name: f"({GROUP_SIZE} - 1) * {float(p)}D" for name, p in quantiles.items()}
+    ranks = ", ".join(f"floor({position}), ceil({position})" for position in positions.values())
 
-    kept = _bands_holding(values, keys, F.array_distinct(F.array(*ranks)))
-    is_crowded = _is_unsettled() & (F.col("_cell.size") > max_to_sort)
+    kept = _bands_holding(values, keys, ranks)
+    is_crowded = F.expr(f"{UNSETTLED} AND _cell.size > {max_to_sort}")
     while True:
         progress = Observation()
         observed = kept.observe(progress, F.count_if(is_crowded).alias("crowded"))
         cells = GroupFigures(observed, [*keys, "_band"])
-        is_inside = F.col("_value").between(F.col("_cell.low"), F.col("_cell.high"))
-        inside = cells.attach_to(values).where(_is_unsettled() & is_inside)
+        inside = cells.attach_to(values).where("_value BETWEEN _cell.low AND _cell.high")
         if not progress.get["crowded"]:
             break
         kept = cells.figures.where(~is_crowded).unionByName(_narrow(inside.where(is_crowded), keys))
 
-    picks = [_interpolate(position).alias(name) for name, position in positions.items()]
-    return _candidates(inside, cells.figures, keys).select(*keys, GROUP_SIZE, *picks)
-
-
-def _band(value: Column) -> Column:
-    """A band number that never falls as the value rises."""
-    magnitude = F.floor((F.ln(F.abs(value)) - LEAST_LOG) * BANDS_PER_LOG_UNIT)
-    return F.coalesce((F.signum(value) * magnitude).cast("int"), F.lit(0))
-
-
-def _is_unsettled() -> Column:
-    return F.col("_cell.low") < F.col("_cell.high")
-
-
-def _counted_cell() -> Column:
-    bounds = F.min("_value").alias("low"), F.max("_value").alias("high")
-    return F.struct(*bounds, F.count("*").alias("size")).alias("_counted")
-
-
-def _cell_holding(cells: Column, rank: Column) -> Column:
-    """Walk the sorted cells up to the one with this rank, and note the rank's offset within it."""
+    picks = [f"{_interpolate(position)} AS {quoted(name)}" for name, position in positions.items()]
+    return _candidates(inside, cells.figures, keys).select(*keys, GROUP_SIZE, *map(F.expr, picks))
 
-    def step(found: Column, cell: Column) -> Column:
-        further = cell.withField("offset", found["offset"] - found["size"])
-        return F.when(found["offset"] < found["size"], found).otherwise(further)
 
-    start = F.expr("named_struct('low', 0D, 'high', 0D, 'size', 0L)").withField("offset", rank)
-    return F.aggregate(cells, start, step)
-
-
-def _bands_holding(values: DataFrame, keys: Sequence[str], ranks: Column) -> DataFrame:
-    bands = values.groupBy(*keys, "_band").agg(_counted_cell())
-    groups = bands.groupBy(*keys).agg(
-        F.sum("_counted.size").alias(GROUP_SIZE),
-        F.sort_array(F.collect_list("_counted")).alias("_cells"),
-    )
+def _bands_holding(values: DataFrame, keys: Sequence[str], ranks: str) -> DataFrame:
     return (
-        groups.where(F.col(GROUP_SIZE) > 0)
-        .withColumn("_rank", F.explode(ranks))
-        .withColumn("_cell", _cell_holding(F.col("_cells"), F.col("_rank")))
-        .select(*keys, GROUP_SIZE, "_rank", _band(F.col("_cell.low")).alias("_band"), "_cell")
+        values.groupBy(*keys, "_band")
+        .agg(F.expr(COUNTED_CELL))
+        .groupBy(*keys)
+        .agg(F.expr(f"sum(_counted.size) AS {GROUP_SIZE}"), F.expr(SORTED_CELLS))
+        .where(f"{GROUP_SIZE} > 0")
+        .selectExpr("*", f"explode(array_distinct(array({ranks}))) AS _rank")
+        .selectExpr("*", f"{_cell_holding('_rank')} AS _cell")
+        .selectExpr("*", f"{_band('_cell.low')} AS _band")
+        .drop("_cells")
     )
 
 
 def _narrow(inside: DataFrame, keys: Sequence[str]) -> DataFrame:
-    target = [*keys, GROUP_SIZE, "_rank", "_band"]
-    low, high = F.col("_cell.low"), F.col("_cell.high")
-    finer = F.floor((F.col("_value") - low) / (high - low) * FINER_CELLS)
-    cells = inside.groupBy(*target, "_cell", finer).agg(_counted_cell())
-    listed = cells.groupBy(*target, "_cell").agg(
-        F.sort_array(F.collect_list("_counted")).alias("_cells")
+    wanted = [*keys, GROUP_SIZE, "_rank", "_band", "_cell"]
+    finer = F.expr(f"floor((_value - _cell.low) / (_cell.high - _cell.low) * {FINER_CELLS})")
+    return (
+        inside.groupBy(*wanted, finer)
+        .agg(F.expr(COUNTED_CELL))
+        .groupBy(*wanted)
+        .agg(F.expr(SORTED_CELLS))
+        .withColumn("_cell", F.expr(_cell_holding("_cell.offset")))
+        .drop("_cells")
     )
-    kept = _cell_holding(F.col("_cells"), F.col("_cell.offset"))
-    return listed.select(*target, kept.alias("_cell"))
 
 
 def _candidates(inside: DataFrame, cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group, the values of each kept cell as one list, sorted by wanted rank and value."""
-    settled = cells.where(~_is_unsettled()).withColumn("_value", F.col("_cell.low"))
-    offset = F.when(_is_unsettled(), F.col("_cell.offset").cast("int")).otherwise(0)
-    candidate = F.struct("_rank", "_value", offset.alias("_offset"))
+    """Per group, the values of all kept cells as one list, sorted by wanted rank and value."""
+    settled = cells.where(f"NOT {UNSETTLED}").selectExpr("*", "_cell.low AS _value")
+    candidate = f"struct(_rank, _value, if({UNSETTLED}, int(_cell.offset), 0) AS _offset)"
     return (
-        inside.unionByName(settled)
+        inside.where(UNSETTLED)
+        .unionByName(settled)
         .groupBy(*keys, GROUP_SIZE)
-        .agg(F.sort_array(F.collect_list(candidate)).alias("_candidates"))
+        .agg(F.expr(f"sort_array(collect_list({candidate})) AS _candidates"))
     )
 
 
-def _interpolate(position: Column) -> Column:
-    def value_at(rank: Column) -> Column:
-        own = F.filter("_candidates", lambda candidate: candidate["_rank"] == rank)
-        return own[own[0]["_offset"]]["_value"]
+def _band(value: str) -> str:
+    """A band number that never falls as the value rises."""
+    magnitude = f"floor((ln(abs({value})) - {LEAST_LOG}) * {BANDS_PER_LOG_UNIT})"
+    return f"coalesce(int(signum({value}) * {magnitude}), 0)"
+
+
+def _cell_holding(rank: str) -> str:
+    """Walk the sorted cells up to the one with this rank."""
+    return f"""aggregate(
+        _cells,
+        struct(0D AS low, 0D AS high, 0L AS size, {rank} AS offset),
+        (found, cell) -> if(
+            found.offset < found.size,
+            found,
+            struct(cell.low, cell.high, cell.size, found.offset - found.size AS offset)))"""
+
+
+def _interpolate(position: str) -> str:
+    def value_at(rank: str) -> str:
+        own = f"filter(_candidates, candidate -> candidate._rank = {rank})"
+        return f"{own}[{own}[0]._offset]._value"
 
-    below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-    return below + (above - below) * (position - F.floor(position))
+    below, above = value_at(f"floor({position})"), value_at(f"ceil({position})")
+    return f"{below} + ({above} - {below}) * ({position} - floor({position}))"

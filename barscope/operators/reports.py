@@ -107,12 +107,12 @@ def volatility_ranking(market_data: DataFrame) -> DataFrame:
 def symbol_stats_sheet(market_data: DataFrame) -> DataFrame:
     """Price, return, volatility and volume statistics per symbol, rounded to two places."""
     measures = {
-        "avg_close": F.avg("close"),
-        "min_close": F.min("close"),
-        "max_close": F.max("close"),
-        "avg_daily_return": F.avg(RETURN),
-        "avg_volatility": F.avg("volatility_20d"),
-        "avg_volume_ratio": F.avg("volume_ratio"),
+        "avg_close": "avg(close)",
+        "min_close": "min(close)",
+        "max_close": "max(close)",
+        "avg_daily_return": f"avg({RETURN})",
+        "avg_volatility": "avg(volatility_20d)",
+        "avg_volume_ratio": "avg(volume_ratio)",
     }
     rounded = [round_half_even(value, 2).alias(name) for name, value in measures.items()]
     return market_data.groupBy("symbol").agg(F.count("close").alias("trading_days"), *rounded)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barscope.operators.bars import BAR_KEY, DELIVERY_ORDER, usable_deliveries
@@ -39,17 +39,17 @@ def revision_history(
     return versions.select(*BAR_KEY, "version", "bar_id", *OHLCV, valid_from, "valid_to")
 
 
-def _first_of_each_version(rows: DataFrame, window: WindowSpec) -> DataFrame:
+def _first_of_each_version(rows: DataFrame, series: Series) -> DataFrame:
     """Copies of a delivery are neighbours with equal numbers, so they drop out here as well."""
     numbers = F.struct(*OHLCV)
-    marked = rows.withColumn("_repeats", numbers.eqNullSafe(F.lag(numbers).over(window)))
+    marked = rows.withColumn("_repeats", numbers.eqNullSafe(F.lag(numbers).over(series.window)))
     return marked.where(~F.col("_repeats")).drop("_repeats")
 
 
 def _versions_of_few(rows: DataFrame) -> DataFrame:
     window = FEW_DELIVERIES.window
     spans = {"version": F.row_number().over(window), "valid_to": F.lead("received_at").over(window)}
-    return _first_of_each_version(rows, window).withColumns(spans)
+    return _first_of_each_version(rows, FEW_DELIVERIES).withColumns(spans)
 
 
 def _versions_of_many(rows: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def _versions_of_many(rows: DataFrame) -> DataFrame:
         *BAR_KEY, (position - 1).alias("position"), F.col("received_at").alias("valid_to")
     )
     return (
-        with_aggregates(numbered, {"_first": F.min(position)}, MANY_DELIVERIES)
+        with_aggregates(numbered, {"_first": "min(position)"}, MANY_DELIVERIES)
         .join(successors, [*BAR_KEY, "position"], "left")
         .withColumn("version", (position - F.col("_first") + 1).cast("int"))
         .drop("position", "_first")

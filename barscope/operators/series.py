@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from barscope.functions.numeric import quoted
 from barscope.operators.ordering import with_position
 
 
@@ -27,10 +28,15 @@ class Series:
 
     @property
     def window(self) -> WindowSpec:
-        if not self.bounded:
-            raise ValueError("a window over an unbounded series would run in a single task")
+        self._require_bound()
         return Window.partitionBy(*self.keys).orderBy(*self.order)
 
+    @property
+    def window_sql(self) -> str:
+        self._require_bound()
+        keys, order = (", ".join(map(quoted, names)) for names in (self.keys, self.order))
+        return f"PARTITION BY {keys} ORDER BY {order}"
+
     @property
     def so_far(self) -> WindowSpec:
         return self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -40,6 +46,10 @@ class Series:
         """All rows of the series, in order, so that sums come out the same on every run."""
         return self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
+    def _require_bound(self) -> None:
+        if not self.bounded:
+            raise ValueError("a window over an unbounded series would run in a single task")
+
 
 # Once only the current version of each bar is left, a symbol has at most one row per day: the
 # calendar bounds the series, however many deliveries the symbol had.
@@ -56,21 +66,20 @@ def along(
     rows: DataFrame,
     series: Series,
     lookback: int,
-    compute: Callable[[DataFrame, WindowSpec], DataFrame],
+    compute: Callable[[DataFrame, Series], DataFrame],
 ) -> DataFrame:
-    """Apply ``compute(rows, window)``, which may look up to ``lookback`` rows back in a series.
+    """Apply ``compute``, which needs a bounded series and looks up to ``lookback`` rows back.
 
     Unbounded series are cut into blocks by position, since no span of time limits their rows.
     Each block borrows copies of the last rows of the block before it, so the result is exactly
     that of one window over the whole series.
     """
     if series.bounded:
-        return compute(rows, series.window)
+        return compute(rows, series)
     size = max(series.block_rows, lookback)
     numbered = with_position(rows, [*series.keys, *series.order], "_position", start=0)
-    home = F.expr(f"_position div {size}")
-    is_borrowed = F.col("_position") % size >= size - lookback
-    blocks = F.when(is_borrowed, F.array(home, home + 1)).otherwise(F.array(home))
-    window = Window.partitionBy("_block", *series.keys).orderBy("_position")
-    computed = compute(numbered.withColumn("_block", F.explode(blocks)), window)
-    return computed.where(F.col("_block") == home).drop("_block", "_position")
+    home = f"_position div {size}"
+    blocks = F.expr(f"sequence({home}, (_position + {lookback}) div {size})")
+    within_block = Series(("_block", *series.keys), ("_position",), bounded=True)
+    computed = compute(numbered.withColumn("_block", F.explode(blocks)), within_block)
+    return computed.where(f"_block = {home}").drop("_block", "_position")

@@ -50,9 +50,9 @@ def split_false_alarms(
 
     A ``false_alarm`` is flagged only as delivered, and a ``hidden`` outlier only as adjusted.
     """
-    closes = {"raw_return": F.col("close"), "adjusted_return": F.col("close") * F.col("factor")}
+    closes = {"raw_return": "close", "adjusted_return": "close * factor"}
     returns = {
-        name: percent_change(close, F.lag(close).over(DAILY.window))
+        name: percent_change(close, f"lag({close}) OVER ({DAILY.window_sql})")
         for name, close in closes.items()
     }
     affected = bars.join(splits, "symbol", "left_semi")

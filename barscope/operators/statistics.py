@@ -9,28 +9,31 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barscope.functions.numeric import finite, zscore
+from barscope.functions.numeric import finite, quoted, zscore
 from barscope.operators.joins import attach
 from barscope.operators.quantiles import GROUP_SIZE, exact_quantiles
 from barscope.operators.series import Series
 
 
-def with_aggregates(rows: DataFrame, aggregates: Mapping[str, Column], series: Series) -> DataFrame:
-    """Add aggregates that keep a fixed-size state, such as counts, means and deviations."""
+def with_aggregates(rows: DataFrame, aggregates: Mapping[str, str], series: Series) -> DataFrame:
+    """Add SQL aggregates that keep a fixed-size state, such as counts, means and deviations."""
     if series.bounded:
-        whole = series.whole
-        return rows.withColumns({name: value.over(whole) for name, value in aggregates.items()})
-    named = [value.alias(name) for name, value in aggregates.items()]
+        whole = f"{series.window_sql} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+        return rows.withColumns(
+            {name: F.expr(f"{value} OVER ({whole})") for name, value in aggregates.items()}
+        )
+    named = [F.expr(value).alias(name) for name, value in aggregates.items()]
     return attach(rows, rows.groupBy(*series.keys).agg(*named), series.keys)
 
 
 def with_moments(rows: DataFrame, column: str, series: Series) -> DataFrame:
     """Add the series' ``mean`` and sample ``deviation``."""
-    value = finite(column)
-    return with_aggregates(rows, {"mean": F.avg(value), "deviation": F.stddev_samp(value)}, series)
+    valued = rows.withColumn("_value", finite(quoted(column)))
+    moments = {"mean": "avg(_value)", "deviation": "stddev_samp(_value)"}
+    return with_aggregates(valued, moments, series).drop("_value")
 
 
 def with_quantiles(
@@ -39,10 +42,11 @@ def with_quantiles(
     """Add exact, linearly interpolated quantiles, and the number of values as ``group_size``."""
     if not series.bounded:
         return attach(rows, exact_quantiles(rows, column, series.keys, quantiles), series.keys)
-    value = finite(column)
-    aggregates = {GROUP_SIZE: F.count(value), "_all": F.percentile(value, list(quantiles.values()))}
-    picks = {name: F.col("_all")[index] for index, name in enumerate(quantiles)}
-    return with_aggregates(rows, aggregates, series).withColumns(picks).drop("_all")
+    valued = rows.withColumn("_value", finite(quoted(column)))
+    shares = ", ".join(f"{float(share)}D" for share in quantiles.values())
+    aggregates = {GROUP_SIZE: "count(_value)", "_all": f"percentile(_value, array({shares}))"}
+    picks = {name: F.get("_all", index) for index, name in enumerate(quantiles)}
+    return with_aggregates(valued, aggregates, series).withColumns(picks).drop("_value", "_all")
 
 
 def standardize(rows: DataFrame, names: Mapping[str, str], series: Series) -> DataFrame:
@@ -52,14 +56,14 @@ def standardize(rows: DataFrame, names: Mapping[str, str], series: Series) -> Da
     skipped. Missing values count as 0, and a column that does not vary becomes all 0.
     """
     values = {
-        scaled: F.coalesce(finite(column), F.lit(0.0))
+        scaled: F.coalesce(finite(quoted(column)), F.lit(0.0))
         for column, scaled in names.items()
         if column in rows.columns
     }
-    means = {f"_mean_{name}": F.avg(name) for name in values}
-    deviations = {f"_deviation_{name}": F.stddev_pop(name) for name in values}
+    means = {f"_mean_{name}": f"avg({quoted(name)})" for name in values}
+    deviations = {f"_deviation_{name}": f"stddev_pop({quoted(name)})" for name in values}
     scores = {
-        name: F.coalesce(zscore(name, mean, deviation), F.lit(0.0))
+        name: F.coalesce(zscore(*map(quoted, (name, mean, deviation))), F.lit(0.0))
         for name, mean, deviation in zip(values, means, deviations, strict=True)
     }
     described = with_aggregates(rows.withColumns(values), means | deviations, series)

@@ -6,31 +6,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barscope.functions.numeric import exceeds, percent_change, ratio
+from barscope.functions.rolling import rolling_deviation
 from barscope.operators.bars import BAR_KEY
-from barscope.operators.series import DAILY
+from barscope.operators.calendar import sessions
+from barscope.operators.ensemble import rule_votes
+from barscope.operators.indicators import RETURN, engineer_features
+from barscope.operators.series import DAILY, SESSION
+from barscope.operators.splits import with_split_factor
+from barscope.operators.statistics import with_aggregates
 from barscope.operators.trends import changed, with_stretch_number
+from barscope.storage.scratch import materialize
 
+BAD_PRINT_FACTOR = 3.0
+FROZEN_BARS = 5
 
-def bad_prints(bars: DataFrame, min_factor: float = 3.0) -> DataFrame:
+# A day is market-wide if this share of all symbols, and at least so many, have an anomaly on it.
+MARKET_WIDE_SHARE = 0.2
+MARKET_WIDE_ANOMALIES = 3
+
+
+def bad_prints(bars: DataFrame, min_factor: float = BAD_PRINT_FACTOR) -> DataFrame:
     """Closes more than ``min_factor`` times above, or below, both of their neighbours.
 
     A real move or a split lasts, while a slipped decimal point is gone the next day. It causes two
     false anomalies, and inflates the deviation that all the symbol's other days are judged by.
     Closes that are missing or not positive are skipped.
     """
-    close, before, after = F.col("close"), F.col("previous_close"), F.col("next_close")
-    neighbours = {
-        "previous_close": F.lag(close).over(DAILY.window),
-        "next_close": F.lead(close).over(DAILY.window),
-    }
-    too_high = exceeds(close, before * min_factor) & exceeds(close, after * min_factor)
-    too_low = exceeds(before, close * min_factor) & exceeds(after, close * min_factor)
-    factor = ratio(close, F.sqrt(before * after)).alias("factor")
-    suspects = bars.where(close > 0).withColumns(neighbours).where(too_high | too_low)
-    return suspects.select(*BAR_KEY, before, close, after, factor)
+    factor = ratio("close", "sqrt(previous_close * next_close)").alias("factor")
+    suspects = _with_print_check(bars, min_factor).where("is_bad_print")
+    return suspects.select(*BAR_KEY, "previous_close", "close", "next_close", factor)
 
 
-def frozen_prices(bars: DataFrame, min_bars: int = 5) -> DataFrame:
+def frozen_prices(bars: DataFrame, min_bars: int = FROZEN_BARS) -> DataFrame:
     """Runs of ``min_bars`` or more bars with the same close, and the move that ended each.
 
     A halted share or a stuck feed shrinks the bands to nothing, so that the first move afterwards
@@ -46,8 +53,57 @@ def frozen_prices(bars: DataFrame, min_bars: int = 5) -> DataFrame:
             F.max("date").alias("end_date"),
             F.count("*").alias("bars"),
             F.sum("volume").alias("volume"),
-            percent_change(F.max_by("_next", "date"), "close").alias("next_return_pct"),
+            percent_change("max_by(_next, date)", "close").alias("next_return_pct"),
         )
         .where(F.col("bars") >= min_bars)
         .select("symbol", "start_date", "end_date", "bars", "close", "volume", "next_return_pct")
     )
+
+
+def triage_anomalies(bars: DataFrame, splits: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The anomalies of the rule vote, each with the first of these causes that applies.
+
+    - ``bad_price``: this close or the preceding one is a bad print, or is not positive.
+    - ``split``: shares were split since the preceding bar.
+    - ``stale_price``: sessions are missing before the bar, or the price had been frozen.
+    - ``market_wide``: many symbols have an anomaly that day.
+    - ``own_event``: none of those, so this is the kind that deserves an analyst's time.
+    """
+    window = DAILY.window
+    dated = bars.join(F.broadcast(sessions(calendar).select("date", "session")), "date", "left")
+    checked = _with_print_check(with_split_factor(dated, splits), BAD_PRINT_FACTOR).withColumns(
+        {
+            "_is_bad": F.expr("is_bad_print OR close <= 0"),
+            "_is_frozen": rolling_deviation("close", FROZEN_BARS, DAILY.window_sql) == 0,
+        }
+    )
+    skips_sessions = F.col("session") - F.lag("session").over(window) > 1
+    own_cause = (
+        F.when(F.col("_is_bad") | F.lag("_is_bad").over(window), "bad_price")
+        .when(F.col("factor") != F.lag("factor").over(window), "split")
+        .when(skips_sessions | F.lag("_is_frozen").over(window), "stale_price")
+    )
+    facts = (*BAR_KEY, RETURN, "anomaly_score", "severity")
+    graded = rule_votes(engineer_features(checked.withColumn("cause", own_cause)))
+    stored = materialize(graded.select(*facts, "is_anomaly", "cause"))
+
+    counts = {"_anomalies": "count_if(is_anomaly)", "_share": "avg(int(is_anomaly))"}
+    is_market_wide = F.expr(
+        f"_share >= {MARKET_WIDE_SHARE} AND _anomalies >= {MARKET_WIDE_ANOMALIES}"
+    )
+    cause = F.coalesce("cause", F.when(is_market_wide, "market_wide").otherwise("own_event"))
+    anomalies = with_aggregates(stored, counts, SESSION).where("is_anomaly")
+    return anomalies.select(*facts, cause.alias("cause"))
+
+
+def _with_print_check(bars: DataFrame, min_factor: float) -> DataFrame:
+    nearest_positive = f"(if(close > 0, close, NULL)) IGNORE NULLS OVER ({DAILY.window_sql})"
+    neighbours = {
+        "previous_close": F.expr(f"lag{nearest_positive}"),
+        "next_close": F.expr(f"lead{nearest_positive}"),
+    }
+    is_enclosed = F.expr("close > 0 AND previous_close IS NOT NULL AND next_close IS NOT NULL")
+    too_high = exceeds("close / greatest(previous_close, next_close)", min_factor)
+    too_low = exceeds("try_divide(least(previous_close, next_close), close)", min_factor)
+    is_bad_print = is_enclosed & (too_high | too_low)
+    return bars.withColumns(neighbours).withColumn("is_bad_print", is_bad_print)

@@ -142,13 +142,13 @@ def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each date text of the backup feed is read: as a date, ISO text and epoch seconds."""
-    lines, day = Market(spark, data_dir).table("backup_bars"), parse_iso_date("date")
+    lines = Market(spark, data_dir).table("backup_bars").withColumn("day", parse_iso_date("date"))
     return lines.select(
         "line_id",
         F.col("date").alias("written"),
-        day.alias("day"),
-        iso_date(day).alias("iso_text"),
-        epoch_seconds(day).alias("epoch_seconds"),
+        "day",
+        iso_date("day").alias("iso_text"),
+        epoch_seconds("day").alias("epoch_seconds"),
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barscope.operators import cross_market, evaluation, follow_up, splits
+from barscope.operators import cross_market, evaluation, follow_up, splits, suspects
 from barscope.plans.market import Market
 
 
@@ -20,6 +20,14 @@ def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return follow_up.anomaly_episodes(Market(spark, data_dir).votes())
 
 
+def anomaly_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each anomaly's likely cause: a bad or stale price, a split, the market or its own event."""
+    market = Market(spark, data_dir)
+    standing = splits.standing_splits(market.table("share_splits"))
+    calendar = market.table("trading_calendar")
+    return suspects.triage_anomalies(market.monitored_bars(), standing, calendar)
+
+
 def post_anomaly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """What prices did 1, 5 and 20 bars after an anomaly, by severity and direction."""
     return follow_up.post_anomaly_returns(Market(spark, data_dir).votes())

@@ -6,9 +6,6 @@ one column order to all files and cannot number lines, so the texts are split wi
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +21,10 @@ HEADER_NAMES = {
     "volume": "Volume",
     "adj_close": "Adj Close",
 }
-REQUIRED_NAMES = list(HEADER_NAMES.values())[:-1]
+REQUIRED_NAMES = tuple(HEADER_NAMES.values())[:-1]
 
 # How a download writes a missing number, a price and a volume.
-MISSING_NUMBER = ["", "null"]
+MISSING_NUMBER = ("", "null")
 PRICE_PATTERN = r"\A-?[0-9]+(\.[0-9]+)?\z"
 VOLUME_PATTERN = r"\A-?[0-9]+\z"
 
@@ -60,32 +57,31 @@ def parse_downloads(downloads: DataFrame) -> DataFrame:
     only the others have a ``reason`` and the offending ``text``, which is the whole body for a bad
     file. Nothing in a body can raise an error.
     """
-    lines = _lines(_on_all_cores(downloads)).withColumn("fields", F.split("text", ","))
-    texts = {name: F.get("fields", F.col(f"{name}_at")) for name in HEADER_NAMES}
-    typed = lines.withColumns({name: _typed(name, text) for name, text in texts.items()})
-
-    unreadable = [
-        F.col(name).isNull() & ~text.isin(MISSING_NUMBER)
-        for name, text in texts.items()
-        if name != "date"
-    ]
-    reason = (
-        F.when(F.col("file_fault").isNotNull(), F.col("file_fault"))
-        .when(F.size("fields") != F.col("width"), "wrong number of fields")
-        .when(F.col("date").isNull(), "unreadable date")
-        .when(reduce(operator.or_, unreadable), "unreadable number")
-    )
-    is_ok = F.col("reason").isNull()
-    status = F.when(is_ok, OK).when(F.col("file_fault").isNull(), BAD_LINE).otherwise(BAD_FILE)
-    return typed.withColumn("reason", reason).select(
-        "file_id",
-        "line_no",
-        "symbol",
-        status.alias("status"),
-        *[F.when(is_ok, F.col(name)).alias(name) for name in HEADER_NAMES],
-        "fetched_at",
-        "reason",
-        F.when(~is_ok, F.col("text")).alias("text"),
+    numbers = [name for name in HEADER_NAMES if name != "date"]
+    texts = {f"{name}_text": F.expr(f"get(fields, {name}_at)") for name in HEADER_NAMES}
+    values = {"date": parse_iso_date("date_text"), **{name: _number(name) for name in numbers}}
+    unreadable = [f"{name} IS NULL AND {name}_text NOT IN {MISSING_NUMBER}" for name in numbers]
+    reason = f"""
+        CASE WHEN file_fault IS NOT NULL THEN file_fault
+             WHEN size(fields) != width THEN 'wrong number of fields'
+             WHEN date IS NULL THEN 'unreadable date'
+             WHEN {" OR ".join(unreadable)} THEN 'unreadable number' END"""
+    return (
+        _lines(_on_all_cores(downloads))
+        .withColumn("fields", F.split("text", ","))
+        .withColumns(texts)
+        .withColumns(values)
+        .withColumn("reason", F.expr(reason))
+        .selectExpr(
+            "file_id",
+            "index + 1 AS line_no",
+            "symbol",
+            f"nvl2(file_fault, '{BAD_FILE}', nvl2(reason, '{BAD_LINE}', '{OK}')) AS status",
+            *[f"if(reason IS NULL, {name}, NULL) AS {name}" for name in HEADER_NAMES],
+            "fetched_at",
+            "reason",
+            "if(reason IS NULL, NULL, text) AS text",
+        )
     )
 
 
@@ -99,34 +95,23 @@ def _on_all_cores(downloads: DataFrame) -> DataFrame:
 
 def _lines(downloads: DataFrame) -> DataFrame:
     """The lines to parse, each with the places that its file's header gives to the columns."""
-    header = F.col("header")
-    file_fault = (
-        F.when(F.coalesce(F.octet_length("body"), F.lit(0)) == 0, "empty file")
-        .when(F.size(F.array_except(F.lit(REQUIRED_NAMES), header)) > 0, "header lacks a column")
-        .when(F.size(F.array_distinct(header)) < F.size(header), "header repeats a column")
-    )
-    places = {
-        f"{name}_at": (F.array_position(header, heading) - 1).cast("int")
+    file_fault = f"""
+        CASE WHEN body IS NULL OR body = '' THEN 'empty file'
+             WHEN size(array_except(array{REQUIRED_NAMES}, header)) > 0 THEN 'header lacks a column'
+             WHEN size(array_distinct(header)) < size(header) THEN 'header repeats a column' END"""
+    places = [
+        f"int(array_position(header, '{heading}')) - 1 AS {name}_at"
         for name, heading in HEADER_NAMES.items()
-    }
-    files = (
-        downloads.withColumn("lines", F.split("body", r"\r?\n"))
-        .withColumn("header", F.split(F.col("lines")[0], ","))
-        .withColumns({"file_fault": file_fault, "width": F.size(header), **places})
-    )
-    is_bad_file = F.col("file_fault").isNotNull()
-    pieces = F.when(is_bad_file, F.array("body")).otherwise(F.col("lines"))
+    ]
     return (
-        files.select("*", F.posexplode(pieces).alias("index", "text"))
-        .where(is_bad_file | ((F.col("index") > 0) & (F.col("text") != "")))
-        .withColumn("line_no", F.col("index") + 1)
-        .drop("body", "lines", "header", "index")
+        downloads.withColumn("lines", F.split("body", r"\r?\n"))
+        .selectExpr("*", "split(lines[0], ',') AS header")
+        .selectExpr("*", f"{file_fault} AS file_fault", "size(header) AS width", *places)
+        .selectExpr("*", "posexplode(if(file_fault IS NULL, lines, array(body))) AS (index, text)")
+        .where("file_fault IS NOT NULL OR (index > 0 AND text != '')")
     )
 
 
-def _typed(name: str, text: Column) -> Column:
-    if name == "date":
-        return parse_iso_date(text)
-    if name == "volume":
-        return F.when(text.rlike(VOLUME_PATTERN), text.try_cast("bigint"))
-    return F.when(text.rlike(PRICE_PATTERN), text.try_cast("double"))
+def _number(name: str) -> Column:
+    pattern, kind = (VOLUME_PATTERN, "bigint") if name == "volume" else (PRICE_PATTERN, "double")
+    return F.expr(f"if({name}_text RLIKE r'{pattern}', try_cast({name}_text AS {kind}), NULL)")

@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barscope.functions.numeric import quoted
 from barscope.operators.changes import ACTION, DELETED, changes_between, latest_per_key
 from barscope.storage import files
 from barscope.storage.parquet import write_parquet
@@ -26,9 +26,7 @@ class MissingTableError(FileNotFoundError):
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so joins with it cost nothing."""
-    fields = StructType.fromDDL(schema)
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-    return spark.range(1).select(*nulls).limit(0)
+    return spark.createDataFrame([], schema).limit(0)
 
 
 class Table:
@@ -98,7 +96,7 @@ class Table:
             self.folder.publish(version, live)
             if len(live) >= MAX_LIVE_VERSIONS:
                 self._fold_newest([*live, version])
-        return self._scan([version], rows.schema.toDDL()).select(*rows.columns)
+        return self._scan([version], rows.schema.toDDL())
 
     def sync(self, fresh: DataFrame, scope: Scope, tolerance: float = 0.0) -> DataFrame:
         """Make the rows within ``scope`` equal to ``fresh``, and return what that changed."""
@@ -125,13 +123,12 @@ class Table:
             self.compact()
 
     def _latest(self, versions: Sequence[str], scope: Scope | None = None) -> DataFrame:
-        schema = f"{self.schema or self._schema_of(versions[0])}, {ACTION} string"
-        rows = self._scan(versions, schema)
-        if scope:
-            rows = scope(rows)
+        schema = self.schema or self._schema_of(versions[0])
+        stored = self._scan(versions, f"{schema}, {ACTION} string, {VERSION} int")
+        rows = scope(stored).selectExpr(*map(quoted, stored.columns)) if scope else stored
         if len(versions) > 1:
             rows = latest_per_key(rows, self.key, [*self.precedence, VERSION])
-        return rows.select(*StructType.fromDDL(schema).names)
+        return rows.drop(VERSION)
 
     def _write(self, rows: DataFrame) -> tuple[str, int]:
         counted = Counted(rows.sortWithinPartitions(*self.key))
@@ -148,9 +145,10 @@ class Table:
         return self._known_schemas[version]
 
     def _scan(self, versions: Sequence[str], schema: str) -> DataFrame:
-        reader = self.spark.read.schema(f"{schema}, {VERSION} int")
-        return reader.option("basePath", self.folder.path).parquet(*versions)
+        """Spark moves the columns that come from folder names to the end; this undoes that."""
+        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
+        return reader.parquet(*versions).selectExpr(*map(quoted, StructType.fromDDL(schema).names))
 
 
 def _without_deleted(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col(ACTION).eqNullSafe(DELETED)).drop(ACTION)
+    return rows.where(f"{ACTION} IS DISTINCT FROM '{DELETED}'").drop(ACTION)

@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from datetime import UTC, date, datetime
 
-from pyspark.sql import functions as F
-
 from barscope.functions import dates, labels, numeric
 from tests.markets import frame
 
 
 def applied(spark, function, kind, values):
     rows = frame(spark, [(value,) for value in values], f"x {kind}")
-    return rows.select(function(F.col("x"))).toArrow().column(0).to_pylist()
+    return rows.select(function("x")).toArrow().column(0).to_pylist()
 
 
 def test_halves_round_to_the_even_digit_even_when_noise_hides_them(spark):
