@@ -24,10 +24,10 @@ from barscope.session import build_session
 from barscope.settings import HISTORY_START, ForestSettings, Run, Thresholds, as_utc
 from barscope.sources.downloads import read_download_folder
 from barscope.sources.folder import SourceFolder
-from barscope.storage.warehouse import Warehouse
 from barscope.streaming import daily, intraday
 from barscope.streaming.notices import send_alert_notices
 from barscope.streaming.runner import catch_up, landed_rows
+from barscope.warehouse import Warehouse
 
 
 class Invocation:

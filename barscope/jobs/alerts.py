@@ -8,7 +8,7 @@ from barscope.operators.alerts import alert_payloads
 from barscope.settings import Run
 from barscope.storage.scratch import Counted
 from barscope.storage.table import no_rows
-from barscope.storage.warehouse import Warehouse
+from barscope.warehouse import Warehouse
 
 # The JSON keys of an alert, and the column that the one with an awkward name is read into.
 ALERT_SCHEMA = (

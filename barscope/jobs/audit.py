@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barscope.sources.tables import SCHEMAS
 from barscope.storage import files
 from barscope.storage.table import no_rows
-from barscope.storage.warehouse import Warehouse
+from barscope.warehouse import Warehouse
 
 
 class AuditLog:

@@ -15,7 +15,7 @@ from barscope.jobs.report import run_report_job
 from barscope.operators.run_health import FAILED, SUCCESS
 from barscope.settings import Run
 from barscope.sources.folder import SourceFolder
-from barscope.storage.warehouse import Warehouse
+from barscope.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 

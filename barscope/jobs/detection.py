@@ -24,7 +24,7 @@ from barscope.settings import Run
 from barscope.sources.folder import SourceFolder
 from barscope.sources.tables import OHLCV
 from barscope.storage.scratch import materialize
-from barscope.storage.warehouse import Warehouse
+from barscope.warehouse import Warehouse
 
 
 @dataclass(frozen=True)

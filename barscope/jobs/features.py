@@ -15,7 +15,7 @@ from barscope.operators.indicators import drop_null_returns, with_indicators
 from barscope.operators.series import DAILY
 from barscope.settings import Run
 from barscope.sources.folder import SourceFolder
-from barscope.storage.warehouse import Warehouse
+from barscope.warehouse import Warehouse
 
 
 @dataclass(frozen=True)

@@ -19,7 +19,7 @@ from barscope.operators.series import DAILY
 from barscope.settings import Run
 from barscope.sources.tables import OHLCV
 from barscope.storage.scratch import materialize
-from barscope.storage.warehouse import Warehouse
+from barscope.warehouse import Warehouse
 
 
 def store_deliveries(deliveries: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -46,8 +46,9 @@ def upsert_bars(deliveries: DataFrame, warehouse: Warehouse) -> DataFrame:
 class Refresh:
     """The consequences of ``arrived`` bars, which ``store_deliveries`` has already stored.
 
-    Only symbols with such a bar are recomputed. ``bar_store`` must hold their whole history, and
-    after a change of the watchlist or of the start date the feature job has to run instead.
+    Only symbols with such a bar are recomputed. ``bar_store`` must hold their whole history. Bars
+    that were unlisted or out of range when they arrived are not looked at again on their own; to
+    bring them in, refresh with all of ``bar_store`` as the arrived bars.
     """
 
     def __init__(

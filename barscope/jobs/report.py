@@ -14,7 +14,7 @@ from barscope.storage.parquet import write_parquet
 from barscope.storage.scratch import Counted
 from barscope.storage.sheets import read_sheet, write_sheet
 from barscope.storage.table import MissingTableError, no_rows
-from barscope.storage.warehouse import Warehouse
+from barscope.warehouse import Warehouse
 
 CHART_SCHEMAS = {
     "price_history": (

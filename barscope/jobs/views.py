@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from barscope.storage.warehouse import Warehouse
+from barscope.warehouse import Warehouse
 
 DAILY_SUMMARY_SQL = """
 SELECT symbol, company, date, close, daily_return_pct, rsi_14, volatility_20d, volume_ratio,

@@ -144,11 +144,12 @@ def _row_hash(series: Series, seed: int, modulus: Column) -> Column:
 
 def _sample(sized: DataFrame, series: Series, settings: ForestSettings) -> DataFrame:
     sample = sized.where(_row_hash(series, settings.seed, F.col("_size")) < settings.rows_drawn)
-    if not series.keys:
-        return sample
-    # Fitting costs by the series and not by the byte, so small partitions must not be coalesced.
-    partitions = int(sized.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return sample.repartition(partitions, *series.keys)
+    return _spread(sample, *series.keys) if series.keys else sample
+
+
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are few bytes but much work, so that Spark must not coalesce them."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def _fit(
@@ -187,11 +188,11 @@ def _score_in_blocks(sized: DataFrame, sized_models: DataFrame, series: Series)
     relayed_blocks = F.sequence(relay, F.least(relay + COPIES_PER_RELAY, blocks) - 1)
     copies = (
         sized_models.withColumn("_relay", F.explode(relays))
-        .repartition(*series.keys, relay)
+        .transform(_spread, *series.keys, "_relay")
         .withColumn("_block", F.explode(relayed_blocks))
     )
-    spread = sized.withColumn("_block", _row_hash(series, 0, blocks)).drop("_size")
-    return _score_groups(spread, copies, [*series.keys, "_block"]).drop("_block")
+    in_blocks = sized.withColumn("_block", _row_hash(series, 0, blocks)).drop("_size")
+    return _score_groups(in_blocks, copies, [*series.keys, "_block"]).drop("_block")
 
 
 def _score_everywhere(rows: DataFrame, single_model: DataFrame) -> DataFrame:

@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. None of them knows where the data is stored."""
+"""Transformations from DataFrames to DataFrames.
+
+Those on daily series are lazy. Those on unbounded groups run Spark jobs when they are called, and
+keep their intermediate results in the cluster's shared folder.
+"""

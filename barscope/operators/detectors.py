@@ -15,6 +15,7 @@ from barscope.operators.series import DAILY, Series
 from barscope.operators.statistics import with_moments, with_quantiles
 from barscope.settings import ForestSettings, Thresholds
 
+MOMENTS = ("series_mean", "series_deviation")
 QUARTILES = {"q1": 0.25, "q3": 0.75}
 
 
@@ -26,9 +27,9 @@ def zscore_flags(
 ) -> DataFrame:
     """Add ``zscore``, and ``flag_zscore`` beyond ``threshold`` deviations from the mean."""
     described = with_moments(rows, column, series)
-    scored = described.withColumn("zscore", zscore(quoted(column), "mean", "deviation"))
+    scored = described.withColumn("zscore", zscore(quoted(column), *MOMENTS))
     flagged = scored.withColumn("flag_zscore", exceeds("abs(zscore)", threshold))
-    return flagged.drop("mean", "deviation")
+    return flagged.drop(*MOMENTS)
 
 
 def iqr_flags(
@@ -95,14 +96,14 @@ def point_in_time_zscore(
     value, so_far = finite(quoted(column)), DAILY.so_far
     running = {
         "history": F.count(value).over(so_far),
-        "mean": F.avg(value).over(so_far),
-        "deviation": F.stddev_samp(value).over(so_far),
+        "series_mean": F.avg(value).over(so_far),
+        "series_deviation": F.stddev_samp(value).over(so_far),
     }
     return (
         zscore_flags(rows, column, threshold)
         .withColumnRenamed("flag_zscore", "flag_now")
         .withColumns(running)
-        .withColumn("zscore", zscore(quoted(column), "mean", "deviation"))
+        .withColumn("zscore", zscore(quoted(column), *MOMENTS))
         .withColumn("flag_then", exceeds("abs(zscore)", threshold))
-        .drop("mean", "deviation")
+        .drop(*MOMENTS)
     )

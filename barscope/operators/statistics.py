@@ -30,9 +30,9 @@ def with_aggregates(rows: DataFrame, aggregates: Mapping[str, str], series: Seri
 
 
 def with_moments(rows: DataFrame, column: str, series: Series) -> DataFrame:
-    """Add the series' ``mean`` and sample ``deviation``."""
+    """Add the ``series_mean`` and the sample ``series_deviation``."""
     valued = rows.withColumn("_value", finite(quoted(column)))
-    moments = {"mean": "avg(_value)", "deviation": "stddev_samp(_value)"}
+    moments = {"series_mean": "avg(_value)", "series_deviation": "stddev_samp(_value)"}
     return with_aggregates(valued, moments, series).drop("_value")
 
 

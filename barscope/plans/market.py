@@ -15,7 +15,7 @@ from barscope.operators.indicators import engineer_features, returns, with_indic
 from barscope.settings import HISTORY_START, Run, as_utc
 from barscope.sources.folder import SourceFolder
 from barscope.storage.scratch import scratch_folder
-from barscope.storage.warehouse import Warehouse
+from barscope.warehouse import Warehouse
 
 # The dates that named queries work with, so that they give the same answer on any day. Each is a
 # session setting, and can be changed like any other.

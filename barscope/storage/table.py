@@ -87,6 +87,7 @@ class Table:
         """Insert or update the rows, delete those whose ``action`` says so, and return them.
 
         Merging the same rows again changes nothing, so a stopped merge can simply be repeated.
+        Unless the table has a ``precedence``, the rows must not repeat a key.
         """
         if self.precedence:
             rows = latest_per_key(rows, self.key, self.precedence)

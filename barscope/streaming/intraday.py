@@ -22,9 +22,9 @@ from barscope.operators.joins import GroupFigures
 from barscope.operators.series import INTRADAY
 from barscope.settings import ForestSettings, Thresholds
 from barscope.storage.scratch import materialize
-from barscope.storage.warehouse import TICK_KEY, Warehouse
 from barscope.streaming.runner import for_each_batch
 from barscope.streaming.tick_history import TickHistory
+from barscope.warehouse import TICK_KEY, Warehouse
 
 # A forest is fitted again once its symbol's history has grown by this factor. With growing
 # intervals, all refits together read each bar only a few times.
@@ -37,20 +37,9 @@ def keep_hourly_bars(deliveries: DataFrame, warehouse: Warehouse) -> DataStreamW
     """Keep ``hourly_bars``. A late or repeated bar has its hour rolled up again, and no other."""
     history = TickHistory(warehouse)
 
-    def with_hour(ticks: DataFrame) -> DataFrame:
-        return ticks.withColumn("_hour", utc_hour("bar_time"))
-
     def apply(batch: DataFrame) -> None:
-        arrived = history.add(batch)
-        hours = with_hour(arrived).groupBy("day", "symbol", "_hour").count()
-        touched = GroupFigures(hours, ["day", "symbol", "_hour"])
-        days = [row["day"] for row in touched.figures.select("day").distinct().collect()]
-
-        def touched_hours(ticks: DataFrame) -> DataFrame:
-            marked = touched.attach_to(with_hour(ticks.where(F.col("day").isin(days))))
-            return marked.where(F.col("count").isNotNull())
-
-        warehouse.hourly_bars.merge(hourly_bars(history.ticks.read(touched_hours)))
+        ticks = history.alongside(history.store(batch), utc_hour("bar_time"))
+        warehouse.hourly_bars.merge(hourly_bars(ticks))
 
     return for_each_batch(deliveries, warehouse, "hourly_bars", apply)
 
@@ -94,7 +83,7 @@ def keep_forest_verdicts(
 
         latest = forests.read()
         if due.count:
-            training = due.attach_to(features).where("indexed_bars > 0")
+            training = due.attach_to(features).where("history_bars > 0")
             fitted = fit_forests(training, INTRADAY, settings, MIN_TRAINING_ROWS)
             refitted = materialize(fitted.join(due.figures, "symbol"))
             latest = latest.unionByName(refitted.join(latest, "symbol", "left_anti"))
@@ -115,8 +104,8 @@ def forest_alerts(warehouse: Warehouse) -> DataFrame:
 
 
 def _due_for_refit(warehouse: Warehouse) -> DataFrame:
-    now = F.col("indexed_bars")
-    sizes = warehouse.tick_days.read().groupBy("symbol").agg(F.sum("bars").alias("indexed_bars"))
+    now = F.col("history_bars")
+    sizes = warehouse.tick_days.read().groupBy("symbol").agg(F.sum("bars").alias("history_bars"))
     fitted = warehouse.intraday_forests.read().select("symbol", now.alias("_then"))
     needed = F.coalesce(F.col("_then") * REFIT_GROWTH, F.lit(MIN_TRAINING_ROWS))
     return sizes.join(fitted, "symbol", "left").where(now > needed).select("symbol", now)

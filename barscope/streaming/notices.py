@@ -16,8 +16,8 @@ from barscope.settings import Run
 from barscope.storage.scratch import Counted
 from barscope.storage.table import Scope, no_rows
 from barscope.storage.versions import VERSION
-from barscope.storage.warehouse import Warehouse
 from barscope.streaming.runner import for_each_batch
+from barscope.warehouse import Warehouse
 
 RAISED, AMENDED, WITHDRAWN = "raised", "amended", "withdrawn"
 

@@ -5,14 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from barscope.functions.dates import utc_day
 from barscope.operators.bars import distinct_ticks
 from barscope.operators.joins import GroupFigures
 from barscope.sources.tables import OHLCV
-from barscope.storage.warehouse import Warehouse
+from barscope.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -45,16 +45,31 @@ class TickHistory:
         self.ticks = warehouse.ticks
         self.days = warehouse.tick_days
 
+    def store(self, deliveries: DataFrame) -> DataFrame:
+        """Store a batch and return its distinct bars."""
+        placed = distinct_ticks(deliveries, OHLCV).withColumn("day", utc_day("bar_time"))
+        return self.ticks.merge(placed)
+
+    def alongside(self, arrived: DataFrame, period: Column) -> DataFrame:
+        """All stored bars that share a symbol and a period, of at most a day, with one of these."""
+        group = ["day", "symbol", "_period"]
+        overall = Observation()
+        periods = arrived.withColumn("_period", period).groupBy(*group).count()
+        touched = GroupFigures(periods.observe(overall, F.min("day").alias("day")), group)
+
+        def in_those_periods(ticks: DataFrame) -> DataFrame:
+            recent = ticks.where(F.col("day") >= (overall.get["day"] or date.max))
+            return touched.attach_to(recent.withColumn("_period", period)).where("count > 0")
+
+        return self.ticks.read(in_those_periods)
+
     def add(self, deliveries: DataFrame) -> DataFrame:
-        """Store a batch and return its distinct bars.
+        """Store a batch, count the bars of the days that it touches, and return those counts.
 
-        The index keeps the most bars that any one batch had for a symbol and day. Unlike a sum,
-        that is not inflated by repeats, so the day is sure to hold at least so many.
+        Counting again, instead of adding, keeps repeated bars and batches from inflating them.
         """
-        placed = distinct_ticks(deliveries, OHLCV).withColumn("day", utc_day("bar_time"))
-        arrived = self.ticks.merge(placed)
-        self.days.merge(arrived.groupBy("symbol", "day").agg(F.count("*").alias("bars")))
-        return arrived
+        days = self.alongside(self.store(deliveries), F.col("day")).groupBy("symbol", "day")
+        return self.days.merge(days.agg(F.count("*").alias("bars")))
 
     def reach(self, touched: DataFrame, lookback: int) -> Reach:
         """What to recompute for these symbols and days, by windows of ``lookback`` earlier bars."""

@@ -122,9 +122,9 @@ class Warehouse:
 
     @cached_property
     def tick_days(self) -> Table:
-        """The days on which each symbol has intraday bars, with a lower bound of their number."""
+        """The number of intraday bars that each symbol has on each day."""
         schema = "symbol string, day date, bars bigint"
-        return self.table("tick_days", ("symbol", "day"), schema=schema, precedence=("bars",))
+        return self.table("tick_days", ("symbol", "day"), schema=schema)
 
     @cached_property
     def hourly_bars(self) -> Table:
@@ -137,10 +137,10 @@ class Warehouse:
 
     @cached_property
     def intraday_forests(self) -> Table:
-        """Each symbol's latest forest, and the indexed number of bars when it was fitted."""
+        """Each symbol's latest forest, and the length of its history when it was fitted."""
         schema = (
             f"symbol string, train_rows bigint, cutoff double, forest {FOREST_TYPE}, "
-            "indexed_bars bigint"
+            "history_bars bigint"
         )
         return self.table("intraday_forests", ("symbol",), schema=schema)
 

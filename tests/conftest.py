@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from barscope.session import build_session
-from barscope.storage.warehouse import Warehouse
+from barscope.warehouse import Warehouse
 from tests import markets
 
 

@@ -29,7 +29,7 @@ from barscope.plans import jobs
 from barscope.settings import Run
 from barscope.sources.folder import SourceFolder
 from barscope.storage.table import MissingTableError
-from barscope.storage.warehouse import Warehouse
+from barscope.warehouse import Warehouse
 from tests.comparing import assert_same_rows, column, stated
 
 RUN = Run(at=datetime(2025, 3, 10, 6, tzinfo=UTC))

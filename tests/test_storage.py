@@ -12,7 +12,7 @@ from barscope.storage import table as table_module
 from barscope.storage.scratch import materialize, shared_folder
 from barscope.storage.sheets import read_sheet, write_sheet
 from barscope.storage.table import MissingTableError
-from barscope.storage.warehouse import Warehouse
+from barscope.warehouse import Warehouse
 from tests.comparing import assert_same_rows
 from tests.markets import frame
 

@@ -16,11 +16,12 @@ from barscope.jobs.detection import find_anomalies
 from barscope.plans.market import Market
 from barscope.settings import Run
 from barscope.sources.tables import SCHEMAS, read_table
-from barscope.storage.warehouse import Warehouse
+from barscope.storage.table import MissingTableError
 from barscope.streaming import daily, intraday
 from barscope.streaming.notices import NoticeOutbox, send_alert_notices
 from barscope.streaming.runner import catch_up, landed_rows
 from barscope.streaming.tick_history import TickHistory
+from barscope.warehouse import Warehouse
 from tests.comparing import assert_same_rows, column, stated
 from tests.markets import arrow_table, day, evening, frame
 
@@ -139,6 +140,12 @@ def test_a_correction_removes_the_last_anomaly_of_a_symbol(warehouse, monitoring
     assert warehouse.market_data.read().count() == 29
 
 
+def test_a_stream_refuses_market_data_whose_bars_it_does_not_have(spark, warehouse, monitoring):
+    warehouse.market_data.replace(frame(spark, QUIET_MONTH, SCHEMAS["daily_bars"]))
+    with pytest.raises(MissingTableError, match="bar_store"):
+        Feed(warehouse, "daily_bars", daily.keep_market_data, *monitoring)
+
+
 def test_an_alert_is_raised_amended_and_withdrawn_exactly_once(warehouse, monitoring, monkeypatch):
     outbox = NoticeOutbox(warehouse)
     monkeypatch.setattr(warehouse, "folder", lambda name: outbox.folder)
@@ -171,9 +178,11 @@ def test_a_late_bar_withdraws_a_spike_whose_window_spans_many_days(warehouse):
 
 def test_a_batch_reads_only_the_days_that_its_windows_need(spark, warehouse):
     history = TickHistory(warehouse)
-    history.add(frame(spark, [tick(n, n // 10) for n in range(60)], SCHEMAS["intraday_bars"]))
-    arrived = history.add(frame(spark, [tick(99, 5)], SCHEMAS["intraday_bars"]))
-    needed = history.ticks.read(history.reach(arrived, lookback=19).affected_days_with_context)
+    ticks = [tick(number, number // 10) for number in range(60)]
+    for batch in (ticks[::2], ticks[1::2] + ticks[:4], [tick(99, 5)]):
+        touched = history.add(frame(spark, batch, SCHEMAS["intraday_bars"]))
+    assert column(history.days.read(), "bars", "day") == [10, 10, 10, 10, 10, 11]
+    needed = history.ticks.read(history.reach(touched, lookback=19).affected_days_with_context)
     assert set(column(needed, "day")) == {day(3), day(4), day(5)}
 
 
