@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +18,12 @@ def parse_iso_date(text: str) -> Column:
     return F.when(F.rlike(text, F.lit(ISO_DATE_PATTERN)), F.col(text).try_cast("date"))
 
 
+def is_one_of(day: str, days: Iterable[date]) -> Column:
+    """A filter that reaches the scan, built in one call however many days there are."""
+    literals = ", ".join(f"DATE '{value}'" for value in sorted(days))
+    return F.expr(f"{day} IN ({literals or 'NULL'})")
+
+
 def iso_date(day: str) -> Column:
     return F.col(day).cast("string")
 

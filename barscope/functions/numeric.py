@@ -32,7 +32,7 @@ def ratio(numerator: Operand, denominator: Operand) -> Column:
 
 
 def percent_change(value: Operand, base: Operand) -> Column:
-    return F.expr(f"100 * ({_ratio(value, base)} - 1)")
+    return finite(f"100 * (try_divide({_double(value)}, {_double(base)}) - 1)")
 
 
 def exceeds(value: Operand, limit: Operand) -> Column:

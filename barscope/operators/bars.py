@@ -104,12 +104,12 @@ def _named(bars: DataFrame) -> DataFrame:
 
 
 def _rolled_up(order: Column) -> list[Column]:
-    """The aggregates that make one bar of many. Each skips nulls on its own."""
+    """The aggregates that make one bar of many. Each skips nulls; an overflow gives null."""
     return [
         F.count("*").alias("bars"),
         F.min_by("open", F.when(F.col("open").isNotNull(), order)).alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
         F.max_by("close", F.when(F.col("close").isNotNull(), order)).alias("close"),
-        F.sum("volume").alias("volume"),
+        F.try_sum("volume").alias("volume"),
     ]

@@ -12,7 +12,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barscope.functions.numeric import exceeds, percent_change, quoted, ratio
+from barscope.functions.numeric import exceeds, finite, percent_change, quoted, ratio
 from barscope.functions.rolling import rolling_deviation, rolling_mean
 from barscope.operators.bars import with_finite_prices
 from barscope.operators.series import DAILY, Series, along
@@ -134,9 +134,10 @@ def _indicators(bars: DataFrame, series: Series, band_deviation: str) -> DataFra
     upper = f"ma_20 + {BAND_DEVIATIONS} * {band_deviation}"
     lower = f"ma_20 - {BAND_DEVIATIONS} * {band_deviation}"
     derived = {
+        **{name: finite(name) for name in rolling if name in INDICATORS},
         "log_return": F.ln(ratio("close", "_previous")),
-        "bb_upper": F.expr(upper),
-        "bb_lower": F.expr(lower),
+        "bb_upper": finite(upper),
+        "bb_lower": finite(lower),
         "bb_width": ratio(f"({upper}) - ({lower})", "ma_20"),
         "rsi_14": F.expr(f"100 - 100 / (1 + _gain / (_loss + {RSI_LOSS_FLOOR}))"),
         "volume_ratio": ratio("volume", "volume_ma20"),

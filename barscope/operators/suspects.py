@@ -52,7 +52,7 @@ def frozen_prices(bars: DataFrame, min_bars: int = FROZEN_BARS) -> DataFrame:
             F.min("date").alias("start_date"),
             F.max("date").alias("end_date"),
             F.count("*").alias("bars"),
-            F.sum("volume").alias("volume"),
+            F.try_sum("volume").alias("volume"),
             percent_change("max_by(_next, date)", "close").alias("next_return_pct"),
         )
         .where(F.col("bars") >= min_bars)

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from barscope.functions.dates import utc_day
+from barscope.functions.dates import is_one_of, utc_day
 from barscope.operators.bars import distinct_ticks
 from barscope.operators.joins import GroupFigures
 from barscope.sources.tables import OHLCV
@@ -55,10 +55,10 @@ class TickHistory:
         group = ["day", "symbol", "_period"]
         overall = Observation()
         periods = arrived.withColumn("_period", period).groupBy(*group).count()
-        touched = GroupFigures(periods.observe(overall, F.min("day").alias("day")), group)
+        touched = GroupFigures(periods.observe(overall, F.collect_set("day").alias("days")), group)
 
         def in_those_periods(ticks: DataFrame) -> DataFrame:
-            recent = ticks.where(F.col("day") >= (overall.get["day"] or date.max))
+            recent = ticks.where(is_one_of("day", overall.get["days"]))
             return touched.attach_to(recent.withColumn("_period", period)).where("count > 0")
 
         return self.ticks.read(in_those_periods)

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from barscope.operators.bars import weekly_bars
 from barscope.operators.indicators import (
     INDICATORS,
     RETURN,
@@ -94,6 +95,13 @@ def test_a_zero_close_gives_nulls_and_no_error(spark):
     assert (row[RETURN], row.log_return, row.daily_range_pct) == (-100, None, None)
 
 
+def test_absurd_numbers_give_nulls_and_no_error(spark):
+    bars = series(spark, [*RAMP, 1e308, 1e308, 1.0, 1e200], [2**63 - 1] * 64)
+    numbers = with_indicators(bars).select(*INDICATORS[:-1]).collect()
+    assert all(value is None or math.isfinite(value) for row in numbers for value in row)
+    assert column(weekly_bars(bars), "volume", "week_start")[-2:] == [None, 2**63 - 1]
+
+
 def test_padding_keeps_the_move_after_a_blank_bar(spark):
     padded = padded_returns(series(spark, [100.0, None, 110.0, 121.0]))
     assert column(padded, RETURN, "date") == pytest.approx([0, 10, 10])
