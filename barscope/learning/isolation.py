@@ -63,31 +63,39 @@ def fit(points: np.ndarray, trees: int, sample_size: int, seed: int) -> Forest:
         return (keys >> point_bits) & (grid_size - 1)
 
     for _ in range(_depth(sample_size)):
-        first, last, sizes = edges[:-1], edges[1:] - 1, np.diff(edges)
-        feature = random.integers(dimensions, size=len(sizes))
-        nodes = (first << node_shift).repeat(sizes)
-        keys = nodes | tags.take((feature * count).repeat(sizes) + members)
+        first, last = edges[:-1], edges[1:] - 1
+        sizes = edges[1:] - first
+        # The whole part of one random number picks the feature, and the rest places the cut.
+        draws = _evenly_spread(random, len(sizes)) * dimensions
+        feature = draws.astype(np.int64)
+        fractions = draws - feature
+        places = (feature * count).repeat(sizes)
+        places += members
+        keys = tags.ravel()[places]
+        keys |= (first << node_shift).repeat(sizes)
         keys.reshape(trees, sample_size).sort()
 
-        is_flat = coordinate(keys[first] ^ keys[last]) == 0
-        stuck = np.flatnonzero(is_flat & is_new & (sizes > 1))
+        low, high = coordinate(keys[first]), coordinate(keys[last])
+        stuck = np.flatnonzero((low == high) & is_new & (sizes > 1))
         if len(stuck):
-            offsets = np.cumsum(sizes[stuck]) - sizes[stuck]
-            slots = (first[stuck] - offsets).repeat(sizes[stuck]) + np.arange(sizes[stuck].sum())
-            feature[stuck] = _varying_feature(random, coordinates[:, members[slots]], offsets)
-            retagged = tags[feature[stuck].repeat(sizes[stuck]), members[slots]]
-            keys[slots] = np.sort(nodes[slots] | retagged)
+            starts, lengths = first[stuck], sizes[stuck]
+            offsets = lengths.cumsum() - lengths
+            slots = (starts - offsets).repeat(lengths) + np.arange(lengths.sum())
+            feature[stuck] = _varying_feature(random, coordinates.take(members[slots], 1), offsets)
+            retagged = tags[feature[stuck].repeat(lengths), members[slots]]
+            keys[slots] = np.sort((starts << node_shift).repeat(lengths) | retagged)
+            low[stuck], high[stuck] = coordinate(keys[starts]), coordinate(keys[last[stuck]])
 
-        low, high = coordinate(keys[first]), coordinate(keys[last])
         splits = is_new & (low < high)
-        cuts = low + ((high - low) * random.random(len(sizes))).astype(np.int64)
-        features.append(np.where(splits, feature, LEAF).compress(is_new))
-        values.append(np.where(splits, cuts, sizes).compress(is_new))
+        cuts = low + ((high - low) * fractions).astype(np.int64)
+        new = np.flatnonzero(is_new)
+        features.append(np.where(splits, feature, LEAF)[new])
+        values.append(np.where(splits, cuts, sizes)[new])
 
         least_right_key = (first << node_shift) | ((cuts + 1) << point_bits)
         middles = keys.searchsorted(least_right_key.compress(splits))
         edges, is_new = np.sort(np.concatenate([edges, middles])), splits.repeat(1 + splits)
-        members = keys & ((1 << point_bits) - 1)
+        members = np.bitwise_and(keys, (1 << point_bits) - 1, out=keys)
     values.append(np.diff(edges)[is_new])
     features.append(np.full(len(values[-1]), LEAF))
 
@@ -133,6 +141,14 @@ def _deal_samples(random: np.random.Generator, count: int, trees: int, size: int
     return decks[:, : hands * size].ravel()[: trees * size]
 
 
+def _evenly_spread(random: np.random.Generator, count: int) -> np.ndarray:
+    """Uniform numbers, one from each of ``count`` equal parts of [0, 1), in random order.
+
+    Each tree is as random as ever, but luck cannot make the forest as a whole neglect a feature.
+    """
+    return (random.permutation(count) + random.random(count)) / count
+
+
 def _varying_feature(
     random: np.random.Generator, coordinates: np.ndarray, starts: np.ndarray
 ) -> np.ndarray:
@@ -142,7 +158,10 @@ def _varying_feature(
 
 
 class _Level(NamedTuple):
-    """One level's splits, by place in the level and in the forest, and the trees that have some."""
+    """One level's splits, and the trees that have some.
+
+    ``places`` counts the left children of the level above first, and then its right children.
+    """
 
     places: np.ndarray
     nodes: np.ndarray
@@ -166,7 +185,8 @@ def _layout(forest: Forest) -> tuple[list[_Level], np.ndarray]:
         path_length_at[addresses[leaves] << (depth - level)] = level + unfinished.take(leaf_sizes)
         per_tree = np.bincount(addresses[splits] >> level)
         trees = np.flatnonzero(per_tree)
-        levels.append(_Level(splits, offset + splits, trees, (per_tree.cumsum() - per_tree)[trees]))
+        places = (splits >> 1) + (splits & 1) * (len(addresses) // 2) if level else splits
+        levels.append(_Level(places, offset + splits, trees, (per_tree.cumsum() - per_tree)[trees]))
         offset += len(addresses)
         addresses = (2 * addresses[splits]).repeat(2)
         addresses[1::2] += 1
@@ -181,12 +201,13 @@ def _leaves_reached(forest: Forest, levels: list[_Level], coordinates: np.ndarra
     turns = np.zeros((forest.trees, count), np.min_scalar_type(2 ** len(levels) - 1))
     for level in levels:
         arrived = arrived.take(level.places, axis=0)
-        left = arrived & point_sets.take(left_set_of[level.nodes], axis=0)
-        right = arrived ^ left
+        sides = np.empty((2, *arrived.shape), arrived.dtype)
+        np.bitwise_and(arrived, point_sets.take(left_set_of[level.nodes], axis=0), out=sides[0])
+        right = np.bitwise_xor(arrived, sides[0], out=sides[1])
         turned = np.bitwise_or.reduceat(right, level.first_of_tree).view(np.uint8)
         turns += turns
         turns[level.trees] |= np.unpackbits(turned, axis=1, count=count, bitorder="little")
-        arrived = np.hstack([left, right]).reshape(-1, point_sets.shape[1])
+        arrived = sides.reshape(-1, point_sets.shape[1])
     return (np.arange(forest.trees) << len(levels))[:, None] + turns
 
 
