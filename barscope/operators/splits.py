@@ -55,7 +55,8 @@ def split_false_alarms(
         name: percent_change(close, f"lag({close}) OVER ({DAILY.window_sql})")
         for name, close in closes.items()
     }
-    affected = bars.join(splits, "symbol", "left_semi")
+    # Spark would move a semi-join down to the raw deliveries, where one symbol can be a hot key.
+    affected = bars.join(splits.select("symbol").distinct(), "symbol")
     rows = with_split_factor(affected, splits).withColumns(returns)
     for name in returns:
         rows = zscore_flags(rows, name, threshold).withColumnRenamed("flag_zscore", f"{name}_flag")

@@ -25,7 +25,7 @@ from barscope.jobs.refresh import Refresh, store_deliveries, upsert_bars
 from barscope.jobs.report import read_report, run_report_job
 from barscope.operators.ensemble import RULE_FLAGS
 from barscope.operators.reports import anomaly_listing
-from barscope.plans import jobs
+from barscope.plans import detectors, jobs, streams
 from barscope.settings import Run
 from barscope.sources.folder import SourceFolder
 from barscope.storage.table import MissingTableError
@@ -161,6 +161,63 @@ def test_a_rerun_replaces_the_tables_and_sends_all_alerts_again(spark, awkward_t
     assert second.outbox_rows == finished.result.alerts_sent
 
 
+@pytest.mark.parametrize("query", [jobs.detection_job, streams.incremental_refresh])
+def test_the_named_queries_return_the_stored_anomalies(spark, awkward_tables, finished, query):
+    assert_same_rows(query(spark, awkward_tables), finished.anomalies, tolerance=0)
+
+
+def test_grading_every_bar_marks_exactly_the_stored_anomalies(spark, awkward_tables, finished):
+    graded = detectors.detect_anomalies(spark, awkward_tables).toArrow()
+    assert graded.drop_null().num_rows == finished.result.rows_processed
+    anomalies = graded.filter(graded["is_anomaly"]).drop_columns("is_anomaly")
+    assert_same_rows(anomalies, finished.anomalies.select(*anomalies.column_names), tolerance=0)
+
+
+def test_the_alert_query_has_an_alert_for_each_severe_anomaly(spark, awkward_tables, finished):
+    alerts = jobs.alert_job(spark, awkward_tables).select("symbol", "date", "score").collect()
+    severe = [row for row in finished.anomalies.collect() if row.anomaly_score >= 3]
+    expected = [(row.symbol, str(row.date), f"{row.anomaly_score}/5") for row in severe]
+    assert sorted(alerts) == sorted(expected)
+
+
+def test_the_report_query_counts_each_dataset_by_symbol(spark, awkward_tables, finished):
+    bars = stated(awkward_tables, "market_data")["symbol"].to_pylist()
+    anomalies = finished.anomalies.select("symbol", "severity").collect()
+    symbols_by_dataset = {
+        "price_history": bars,
+        "return_histogram": list(set(bars)) * 40,
+        "return_sigma_bands": set(bars),
+        "volatility_ranking": set(bars),
+        "symbol_stats_report": set(bars),
+        "anomaly_timeline": [row.symbol for row in anomalies],
+        "anomaly_listing": [row.symbol for row in anomalies],
+        "severity_counts": [row.symbol for row in set(anomalies)],
+    }
+    expected = Counter((name, s) for name, symbols in symbols_by_dataset.items() for s in symbols)
+    rows = jobs.report_job(spark, awkward_tables).collect()
+    assert {(row.dataset, row.symbol): row.row_count for row in rows} == expected
+
+
+def test_a_report_before_any_detection_has_only_the_price_datasets(spark, awkward_tables):
+    bars = stated(awkward_tables, "market_data")["symbol"]
+    symbols = len(bars.unique())
+    counts = dict(jobs.report_without_anomalies(spark, awkward_tables).collect())
+    assert {name: count for name, count in counts.items() if count} == {
+        "price_history": len(bars),
+        "return_histogram": 40 * symbols,
+        "return_sigma_bands": symbols,
+        "volatility_ranking": symbols,
+        "symbol_stats_report": symbols,
+    }
+
+
+def test_the_whole_job_adds_one_row_to_the_earlier_runs(spark, source, finished):
+    audit = jobs.full_job(spark, source.path)
+    assert_same_rows(audit.where("run_id <> 12"), source.table("job_runs").drop("duration_s"))
+    added = column(audit.where("run_id = 12"), "anomalies_found")
+    assert added == [finished.result.anomalies_found]
+
+
 def test_detection_needs_features_but_alerts_do_not_need_anomalies(warehouse):
     with pytest.raises(MissingTableError):
         run_detection_job(warehouse, RUN)

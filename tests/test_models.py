@@ -25,6 +25,17 @@ SPLIT = date(2024, 7, 1)
 FEW_TREES = ForestSettings(trees=5, sample_size=32)
 
 
+@pytest.fixture(params=["awkward_tables", "small_tables"])
+def few_symbols(request):
+    """For the tests that grow a slow, plain forest for every symbol."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["awkward_tables", "medium_tables"])
+def tables(request):
+    return request.getfixturevalue(request.param)
+
+
 def beside(result, folder, statement="market_data", key=("symbol", "date")) -> pd.DataFrame:
     """A result next to the statement's rows, of which it must have every one exactly once."""
     rows, known = result.toArrow().to_pandas(), stated(folder, statement).to_pandas()
@@ -45,7 +56,8 @@ def standardised(rows: pd.DataFrame) -> np.ndarray:
     return (centred / deviations).where(deviations >= 1e-9, 0).to_numpy()
 
 
-def assert_keeps_the_laws_of_a_forest(rows: pd.DataFrame) -> None:
+def extreme_rows_of_a_true_forest(rows: pd.DataFrame) -> pd.DataFrame:
+    """Check scores and flags against the plain forest; return the rows beyond 8 deviations."""
     assert rows.forest_score.between(0, 1, inclusive="right").all()
     assert rows.flag_iforest.equals(rows.groupby("symbol").forest_score.transform(top_share))
     long = [series for _, series in rows.groupby("symbol") if len(series) >= 200]
@@ -53,7 +65,7 @@ def assert_keeps_the_laws_of_a_forest(rows: pd.DataFrame) -> None:
     plain_flags = np.concatenate([top_share(scores) for scores in plain])
     assert_agrees(ours.forest_score, ours.flag_iforest, np.concatenate(plain), plain_flags)
     extreme = (np.abs(standardised(ours)) > 8).any(axis=1)
-    assert ours.flag_iforest[extreme].sum() >= 0.9 * extreme.sum()
+    return ours.assign(plain_flag=plain_flags)[extreme]
 
 
 def test_features_are_standardised_per_symbol(spark, awkward_tables):
@@ -62,22 +74,31 @@ def test_features_are_standardised_per_symbol(spark, awkward_tables):
     np.testing.assert_allclose(scaled, standardised(rows), atol=1e-9)
 
 
-def test_each_symbol_gets_a_true_isolation_forest(spark, small_tables):
-    assert_keeps_the_laws_of_a_forest(
-        beside(models.isolation_forest(spark, small_tables), small_tables)
-    )
+def test_each_symbol_gets_a_true_isolation_forest(spark, few_symbols):
+    rows = beside(models.isolation_forest(spark, few_symbols), few_symbols)
+    extreme = extreme_rows_of_a_true_forest(rows)
+    assert extreme.flag_iforest.sum() >= 0.9 * len(extreme)
 
 
-def test_each_intraday_series_gets_a_true_isolation_forest(spark, medium_tables):
-    graded = intraday.intraday_detection_job(spark, medium_tables)
-    rows = beside(graded, medium_tables, "intraday_features", ["tick_id"])
-    assert_keeps_the_laws_of_a_forest(rows)
+def graded_ticks(spark, folder) -> pd.DataFrame:
+    """The intraday job's rows, once their rule scores have been checked."""
+    graded = intraday.intraday_detection_job(spark, folder)
+    rows = beside(graded, folder, "intraday_features", ["tick_id"])
     assert (rows.anomaly_score == rows.rule_score + rows.flag_iforest).all()
-    by_rules = stated(medium_tables, "intraday_rule_votes").to_pandas()
-    ours = rows[rows.rule_score >= 2]
-    assert set(zip(ours.tick_id, ours.rule_score)) == set(
-        zip(by_rules.tick_id, by_rules.anomaly_score)
-    )
+    by_rules = stated(folder, "intraday_rule_votes").to_pandas().set_index("tick_id")
+    ours = rows[rows.rule_score >= 2].set_index("tick_id")
+    assert ours.rule_score.to_dict() == by_rules.anomaly_score.to_dict()
+    return rows
+
+
+def test_each_intraday_series_gets_a_true_isolation_forest(spark, medium_tables):
+    extreme = extreme_rows_of_a_true_forest(graded_ticks(spark, medium_tables))
+    assert extreme.flag_iforest.sum() >= 0.9 * len(extreme)
+
+
+def test_with_more_faults_than_flags_the_same_ones_are_left_out(spark, awkward_tables):
+    extreme = extreme_rows_of_a_true_forest(graded_ticks(spark, awkward_tables))
+    assert extreme.flag_iforest.equals(extreme.plain_flag) and not extreme.plain_flag.all()
 
 
 def test_partitioning_row_order_and_other_symbols_change_no_score(spark, awkward_tables):
@@ -116,8 +137,8 @@ def test_a_series_longer_than_the_sample_is_sampled_throughout(spark):
     assert not ((flagged > 3000) & (flagged < 57_000)).any()
 
 
-def test_the_pooled_forest_judges_all_symbols_on_one_scale(spark, small_tables):
-    rows = beside(models.pooled_isolation_forest(spark, small_tables), small_tables)
+def test_the_pooled_forest_judges_all_symbols_on_one_scale(spark, few_symbols):
+    rows = beside(models.pooled_isolation_forest(spark, few_symbols), few_symbols)
     plain = plain_scores(standardised(rows))
     assert rows.flag_iforest.equals(top_share(rows.forest_score))
     assert_agrees(rows.forest_score, rows.flag_iforest, plain, top_share(plain))
@@ -133,11 +154,9 @@ def test_a_stored_forest_scores_like_a_fresh_one(spark, awkward_tables, warehous
     assert_same_rows(from_storage.select(*fresh.columns), fresh, tolerance=0)
 
 
-@pytest.mark.parametrize("tables", ["small_tables", "awkward_tables"])
-def test_new_bars_are_scored_by_forests_of_the_past(spark, request, tables):
-    folder = request.getfixturevalue(tables)
-    known = stated(folder, "market_data").to_pandas()
-    scored = models.forest_score_new_bars(spark, folder).toArrow().to_pandas()
+def test_new_bars_are_scored_by_forests_of_the_past(spark, few_symbols):
+    known = stated(few_symbols, "market_data").to_pandas()
+    scored = models.forest_score_new_bars(spark, few_symbols).toArrow().to_pandas()
     rows = known.merge(scored, on=["symbol", "date"], validate="one_to_one")
     assert len(scored) == len(rows) == (known.date >= SPLIT).sum()
 
@@ -162,9 +181,9 @@ def test_a_series_without_a_forest_keeps_its_rows_unflagged(spark, awkward_table
     assert (row.forest_score, row.cutoff, row.flag_iforest) == (None, None, False)
 
 
-def test_reasons_explain_exactly_the_forest_flags(spark, small_tables):
-    flags = beside(models.isolation_forest(spark, small_tables), small_tables)
-    reasons = models.forest_flag_reasons(spark, small_tables).toArrow().to_pandas()
+def test_reasons_explain_exactly_the_forest_flags(spark, few_symbols):
+    flags = beside(models.isolation_forest(spark, few_symbols), few_symbols)
+    reasons = models.forest_flag_reasons(spark, few_symbols).toArrow().to_pandas()
     effects = reasons.filter(like="_effect")
     np.testing.assert_allclose(effects.sum(axis=1), reasons.forest_score - reasons.typical_score)
     assert (effects.idxmax(axis=1) == reasons.main_reason + "_effect").all()
@@ -227,9 +246,9 @@ def assert_is_a_good_clustering(rows: pd.DataFrame) -> None:
         assert ours.min(axis=1).sum() <= 1.05 * spread_around(points, centres).min(axis=1).sum()
 
 
-def test_symbols_fall_into_three_converged_groups(spark, medium_tables):
-    rows = models.symbol_clusters(spark, medium_tables).toArrow().sort_by("symbol").to_pandas()
-    known = stated(medium_tables, "market_data").to_pandas()
+def test_symbols_fall_into_three_converged_groups(spark, tables):
+    rows = models.symbol_clusters(spark, tables).toArrow().sort_by("symbol").to_pandas()
+    known = stated(tables, "market_data").to_pandas()
     medians = known.groupby("symbol")[list(peer_groups.TRAITS)].median().dropna()
     expected = (medians - medians.mean()) / medians.std(ddof=0)
     np.testing.assert_allclose(rows[peer_groups.AXES], expected, atol=1e-8)
@@ -261,20 +280,20 @@ def assert_rank_is_close(estimate: float, values: pd.Series, share: float) -> No
     assert (values <= estimate + 1e-12).mean() >= share - slack
 
 
-def test_estimated_return_quantiles_are_close_in_rank(spark, medium_tables):
-    known = stated(medium_tables, "defined_returns").to_pandas()
+def test_estimated_return_quantiles_are_close_in_rank(spark, tables):
+    known = stated(tables, "defined_returns").to_pandas()
     periods = dict(list(known.daily_return_pct.groupby(known.date.astype(str).str[:7])))
     periods["all"] = known.daily_return_pct
-    rows = prices.approx_return_quantiles(spark, medium_tables).collect()
+    rows = prices.approx_return_quantiles(spark, tables).collect()
     assert {row.period: row.n for row in rows} == {name: len(xs) for name, xs in periods.items()}
     for row in rows:
         for percent in (1, 25, 50, 75, 99):
             assert_rank_is_close(row[f"p{percent:02}"], periods[row.period], percent / 100)
 
 
-def test_estimated_fences_count_their_outliers_exactly(spark, medium_tables):
-    symbols = stated(medium_tables, "intraday_features").to_pandas().groupby("symbol")
-    rows = intraday.approx_iqr_fences(spark, medium_tables).collect()
+def test_estimated_fences_count_their_outliers_exactly(spark, tables):
+    symbols = stated(tables, "intraday_features").to_pandas().groupby("symbol")
+    rows = intraday.approx_iqr_fences(spark, tables).collect()
     assert {row.symbol: row.n for row in rows} == symbols.size().to_dict()
     for row in rows:
         moves = symbols.get_group(row.symbol).daily_return_pct
@@ -284,16 +303,16 @@ def test_estimated_fences_count_their_outliers_exactly(spark, medium_tables):
         assert row.outliers == (~moves.between(row.lower_fence, row.upper_fence)).sum()
 
 
-def test_estimated_distinct_counts_are_within_a_few_percent(spark, medium_tables):
+def test_estimated_distinct_counts_are_within_a_few_percent(spark, tables):
     exact = run_sql(
-        medium_tables,
+        tables,
         """SELECT coalesce(month, 'all') AS period, count(*) AS raw_rows,
                   count(DISTINCT symbol) AS symbols, count(DISTINCT (symbol, date)) AS bars
            FROM (SELECT *, strftime(received_at, '%Y-%m') AS month FROM daily_bars)
            WHERE symbol IS NOT NULL AND date IS NOT NULL
            GROUP BY ROLLUP (month) ORDER BY period""",
     )
-    ours = feeds.approx_ingest_summary(spark, medium_tables).toArrow().sort_by("period")
+    ours = feeds.approx_ingest_summary(spark, tables).toArrow().sort_by("period")
     assert_same_rows(ours.select(["period", "raw_rows"]), exact.select(["period", "raw_rows"]))
     for name in ("symbols", "bars"):
         np.testing.assert_allclose(ours[name], exact[name], rtol=0.03)
