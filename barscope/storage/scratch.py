@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from barscope.storage import files
@@ -42,6 +42,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``materialize`` the rows, and compute the named aggregates over them in the same pass."""
+    observation = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return materialize(rows.observe(observation, *named)), observation.get
+
+
 class Counted:
     """Rows that count themselves while they are written, which saves a second pass."""
 
