@@ -39,14 +39,19 @@ class Groups:
         is_large = F.col("group.members") > self.totals["members"] / MAX_BROADCAST_GROUPS
         large = groups.where(is_large).withColumnRenamed("group", "large_group")
         settled = F.col("large_group").isNotNull() | F.col("key").isNull()
+        marked = keyed.join(F.broadcast(large), "key", "left")
         return (
-            keyed.join(F.broadcast(large), "key", "left")
-            .withColumn("salt", F.when(settled, F.spark_partition_id()).otherwise(-1))
-            .join(groups.where(~is_large).withColumn("salt", F.lit(-1)), ["key", "salt"], "left")
+            _salted(marked, F.when(settled, F.spark_partition_id()).otherwise(-1))
+            .join(_salted(groups.where(~is_large), F.lit(-1)), "key", "left")
             .select(*rows.columns, F.coalesce("large_group", "group").alias("group"))
         )
 
 
+def _salted(rows: DataFrame, salt: Column) -> DataFrame:
+    """The salt goes into the key, since Spark would not shuffle by a constant join column."""
+    return rows.withColumn("key", F.struct("key", salt.alias("salt")))
+
+
 def with_running_total(
     rows: DataFrame, value: str, within: str, order: Sequence[Column | str]
 ) -> DataFrame:
