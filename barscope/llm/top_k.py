@@ -90,8 +90,8 @@ def top_inner_products(
             )
         )
 
-    unbounded = {"shard": F.lit(0).cast("long"), "floor": F.lit(-math.inf)}
-    found = materialize(search(asking.withColumns(unbounded)))
+    first_visits = asking.withColumns({"shard": F.lit(0).cast("long"), "floor": F.lit(-math.inf)})
+    found = materialize(search(first_visits.where(F.lit(totals["last"] is not None))))
     if totals["last"]:
         floor = F.when(F.count("*") == k, F.min("score").cast("double")).alias("floor")
         visits = (
