@@ -106,15 +106,16 @@ def train_toxicity_model(
     """Learn from two tables of ``doc_id`` and ``text``; ``prior`` is the second's toxic share.
 
     Ids only draw the sample. A null text is empty, and a repeated row counts as often as it occurs.
-    If either table is empty, the model gives every text 0.
+    If either table is empty, or no feature sets the toxic texts apart, every text will score 0.
     """
     if not 0 < prior < 1:
         raise ValueError("the class prior must lie strictly between 0 and 1")
     toxic_count, in_toxic = _document_frequencies(toxic, None)
     candidates = np.flatnonzero(in_toxic > 1).astype(np.int32)
     unlabelled_count, in_unlabelled = _document_frequencies(unlabelled, candidates)
+    untaught = ToxicityModel(candidates[:0], np.empty(0), -np.inf)
     if not toxic_count or not unlabelled_count:
-        return ToxicityModel(candidates[:0], np.empty(0), -np.inf)
+        return untaught
 
     # A feature that only toxic texts have is 1 / prior times as common among them as overall. Its
     # cautious share of that lift scales it, so that the penalty falls on the weakly attested.
@@ -123,7 +124,9 @@ def train_toxicity_model(
     evidence = (((roots - COUNT_MARGIN) ** 2 / expected - 1) / (1 / prior - 1)).clip(0, 1)
     best = np.argsort(-evidence * roots, kind="stable")[: training.features]
     chosen = np.sort(best[evidence[best] > 0])
-    model = ToxicityModel(candidates[chosen], evidence[chosen] / evidence.max(initial=1e-9), 0.0)
+    if not len(chosen):
+        return untaught
+    model = ToxicityModel(candidates[chosen], evidence[chosen] / evidence.max(), 0.0)
 
     samples = [
         _sample(toxic, toxic_count, training.toxic_rows, model, training.seed),
