@@ -12,8 +12,8 @@ from barscope.settings import ForestSettings
 
 # How a fitted forest is held in one column. The node arrays are packed, little-endian.
 FOREST_TYPE = (
-    "struct<features: array<string>, trees: bigint, sample_size: bigint, origin: array<double>, "
-    "steps_per_unit: array<double>, node_features: binary, node_values: binary>"
+    "struct<features: array<string>, trees: bigint, sample_size: bigint, "
+    "node_features: binary, node_values: binary>"
 )
 
 UTC_INSTANT = pa.timestamp("us", "UTC")
@@ -38,10 +38,8 @@ def fit_series(
         "features": list(settings.features),
         "trees": forest.trees,
         "sample_size": forest.sample_size,
-        "origin": forest.origin,
-        "steps_per_unit": forest.steps_per_unit,
         "node_features": forest.node_features.tobytes(),
-        "node_values": forest.node_values.astype("<i4").tobytes(),
+        "node_values": forest.node_values.astype("<f8").tobytes(),
     }
     packed = pa.StructArray.from_arrays([[value] for value in fields.values()], list(fields))
     model = {"cutoff": pa.array([cutoff], pa.float64()), "forest": packed}
@@ -63,10 +61,8 @@ def apply_forest(packed: dict, bars: pa.Table | pa.RecordBatch) -> np.ndarray:
     forest = isolation.Forest(
         packed["trees"],
         packed["sample_size"],
-        np.array(packed["origin"]),
-        np.array(packed["steps_per_unit"]),
         np.frombuffer(packed["node_features"], np.int8),
-        np.frombuffer(packed["node_values"], "<i4"),
+        np.frombuffer(packed["node_values"], "<f8"),
     )
     return isolation.score(forest, points_of(bars, packed["features"]))
 

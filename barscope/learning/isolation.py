@@ -6,7 +6,7 @@ array operations per level and not a Python call per node.
 
 Points are matrices with one row per feature and one column per bar. A cut falls evenly between a
 node's extremes, so it makes no difference how a feature is shifted or stretched: the forest is that
-of the standardised features, although it works on a fine grid of integers.
+of the standardised features, although it cuts the values as they are.
 """
 
 from __future__ import annotations
@@ -18,20 +18,17 @@ import numpy as np
 
 LEAF = -1
 LEAST_DEVIATION = 1e-9
-GRID_BITS = 30
 POINTS_PER_PASS = 1024
 
 
 class Forest(NamedTuple):
     """The nodes of all trees, level after level; a split's two children are neighbours.
 
-    A node holds its feature and its cut on the grid, or ``LEAF`` and its number of sampled points.
+    A node holds its feature and its cut, or ``LEAF`` and its number of sampled points.
     """
 
     trees: int
     sample_size: int
-    origin: np.ndarray
-    steps_per_unit: np.ndarray
     node_features: np.ndarray
     node_values: np.ndarray
 
@@ -39,29 +36,28 @@ class Forest(NamedTuple):
 def fit(points: np.ndarray, trees: int, sample_size: int, seed: int) -> Forest:
     """Grow a forest that depends on the points and the seed, but not on the points' order.
 
-    Each sampled point is one integer that holds its node, its coordinate on that node's feature
-    and its own number. Sorting those lays every node out as a run from its least coordinate to its
-    greatest, and a cut then divides the run in two.
+    Each sampled point is one integer that holds its node and its rank by that node's feature.
+    Sorting those lays every node out as a run from its least value to its greatest, and a cut then
+    divides the run in two.
     """
     points = points[:, np.lexsort(points)]
     dimensions, count = points.shape
     sample_size = min(sample_size, count)
-    point_bits, node_shift = count.bit_length(), 63 - (trees * sample_size).bit_length()
-    grid_size = 1 << min(GRID_BITS, node_shift - point_bits)
+    with np.errstate(over="ignore", invalid="ignore"):
+        points = np.where(points.std(axis=1, keepdims=True) < LEAST_DEVIATION, 0.0, points)
 
-    origin, varies = points.min(axis=1), points.std(axis=1) >= LEAST_DEVIATION
-    steps_per_unit = varies * (grid_size - 1) / np.maximum(np.ptp(points, axis=1), LEAST_DEVIATION)
-    coordinates = _on_grid(points, origin, steps_per_unit)
-    tags = (coordinates.astype(np.int64) << point_bits) | np.arange(count)
+    # Ranks run on from one feature to the next, so a rank tells both the point and its value.
+    rank_bits = points.size.bit_length()
+    key_type = np.int32 if sample_size << rank_bits < 2**31 else np.int64
+    order = np.argsort(points, axis=1, kind="stable")
+    point_at, value_at = order.ravel(), np.take_along_axis(points, order, axis=1).ravel()
+    ranks = (np.argsort(order, axis=1) + count * np.arange(dimensions)[:, None]).astype(key_type)
 
     random = np.random.default_rng(seed)
     members = _deal_samples(random, count, trees, sample_size)
     edges, is_new = np.arange(trees + 1) * sample_size, np.ones(trees, bool)
     features, values = [], []
 
-    def coordinate(keys: np.ndarray) -> np.ndarray:
-        return (keys >> point_bits) & (grid_size - 1)
-
     for _ in range(_depth(sample_size)):
         first, last = edges[:-1], edges[1:] - 1
         sizes = edges[1:] - first
@@ -71,36 +67,40 @@ def fit(points: np.ndarray, trees: int, sample_size: int, seed: int) -> Forest:
         fractions = draws - feature
         places = (feature * count).repeat(sizes)
         places += members
-        keys = tags.ravel()[places]
-        keys |= (first << node_shift).repeat(sizes)
+        keys = ranks.ravel()[places]
+        keys |= (first % sample_size << rank_bits).astype(key_type).repeat(sizes)
         keys.reshape(trees, sample_size).sort()
+        ranked = np.bitwise_and(keys, (1 << rank_bits) - 1, out=places)
 
-        low, high = coordinate(keys[first]), coordinate(keys[last])
+        low, high = value_at[ranked[first]], value_at[ranked[last]]
         stuck = np.flatnonzero((low == high) & is_new & (sizes > 1))
         if len(stuck):
             starts, lengths = first[stuck], sizes[stuck]
             offsets = lengths.cumsum() - lengths
             slots = (starts - offsets).repeat(lengths) + np.arange(lengths.sum())
-            feature[stuck] = _varying_feature(random, coordinates.take(members[slots], 1), offsets)
-            retagged = tags[feature[stuck].repeat(lengths), members[slots]]
-            keys[slots] = np.sort((starts << node_shift).repeat(lengths) | retagged)
-            low[stuck], high[stuck] = coordinate(keys[starts]), coordinate(keys[last[stuck]])
+            feature[stuck] = _varying_feature(random, points.take(members[slots], 1), offsets)
+            reranked = ranks[feature[stuck].repeat(lengths), members[slots]]
+            nodes = (starts << rank_bits).repeat(lengths)
+            ranked[slots] = np.sort(nodes | reranked) - nodes
+            low[stuck], high[stuck] = value_at[ranked[starts]], value_at[ranked[last[stuck]]]
 
         splits = is_new & (low < high)
-        cuts = low + ((high - low) * fractions).astype(np.int64)
+        cuts = low * (1 - fractions) + high * fractions
+        # Rounding must not leave either side of a cut empty.
+        cuts = np.where((low <= cuts) & (cuts < high), cuts, low)
         new = np.flatnonzero(is_new)
         features.append(np.where(splits, feature, LEAF)[new])
         values.append(np.where(splits, cuts, sizes)[new])
 
-        least_right_key = (first << node_shift) | ((cuts + 1) << point_bits)
-        middles = keys.searchsorted(least_right_key.compress(splits))
+        goes_left = value_at[ranked] <= cuts.repeat(sizes)
+        middles = np.flatnonzero(goes_left[:-1] > goes_left[1:]) + 1
         edges, is_new = np.sort(np.concatenate([edges, middles])), splits.repeat(1 + splits)
-        members = np.bitwise_and(keys, (1 << point_bits) - 1, out=keys)
+        members = point_at[ranked]
     values.append(np.diff(edges)[is_new])
     features.append(np.full(len(values[-1]), LEAF))
 
-    packed = np.concatenate(features).astype(np.int8), np.concatenate(values).astype(np.int32)
-    return Forest(trees, sample_size, origin, steps_per_unit, *packed)
+    packed = np.concatenate(features).astype(np.int8), np.concatenate(values).astype(np.float64)
+    return Forest(trees, sample_size, *packed)
 
 
 def score(forest: Forest, points: np.ndarray) -> np.ndarray:
@@ -108,9 +108,8 @@ def score(forest: Forest, points: np.ndarray) -> np.ndarray:
     count = points.shape[1]
     if forest.sample_size < 2 or count == 0:
         return np.full(count, 0.5)
-    coordinates = _on_grid(points, forest.origin, forest.steps_per_unit)
     levels, path_length_at = _layout(forest)
-    passes = np.array_split(coordinates, math.ceil(count / POINTS_PER_PASS), axis=1)
+    passes = np.array_split(points, math.ceil(count / POINTS_PER_PASS), axis=1)
     lengths = [
         path_length_at.take(_leaves_reached(forest, levels, part)).mean(axis=0, dtype=np.float64)
         for part in passes
@@ -118,11 +117,6 @@ def score(forest: Forest, points: np.ndarray) -> np.ndarray:
     return np.exp2(-np.concatenate(lengths) / _expected_path(np.array(forest.sample_size)))
 
 
-def _on_grid(points: np.ndarray, origin: np.ndarray, steps_per_unit: np.ndarray) -> np.ndarray:
-    steps = np.rint((points - origin[:, None]) * steps_per_unit[:, None])
-    return np.ascontiguousarray(np.clip(steps, 0, 2**GRID_BITS), np.int32)
-
-
 def _depth(sample_size: int) -> int:
     return math.ceil(math.log2(sample_size))
 
@@ -181,7 +175,7 @@ def _layout(forest: Forest) -> tuple[list[_Level], np.ndarray]:
     for level in range(depth + 1):
         is_leaf = forest.node_features[offset : offset + len(addresses)] == LEAF
         leaves, splits = np.flatnonzero(is_leaf), np.flatnonzero(~is_leaf)
-        leaf_sizes = forest.node_values[offset + leaves]
+        leaf_sizes = forest.node_values[offset + leaves].astype(np.intp)
         path_length_at[addresses[leaves] << (depth - level)] = level + unfinished.take(leaf_sizes)
         per_tree = np.bincount(addresses[splits] >> level)
         trees = np.flatnonzero(per_tree)
