@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import math
 import operator
-from functools import reduce
+from functools import partial, reduce
 
-import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barscope.jobs.concurrency import concurrently
+from barscope.learning.convergence import GIVE_UP_AFTER, require_convergence
 from barscope.operators.series import Series
 from barscope.operators.statistics import standardize
-from barscope.storage.scratch import materialize
+from barscope.storage.scratch import materialize_with
 
 # The indicators whose medians describe a symbol, and the names of their standardised values.
 TRAITS = {
@@ -22,79 +26,47 @@ TRAITS = {
 AXES = list(TRAITS.values())
 ALL_SYMBOLS = Series((), ("symbol",))
 
-SEED_POINTS = 4096
-STARTS = 20
-MAX_STEPS = 200
+STARTS = 12
 SETTLED_DISTANCE = 1e-9
+POINTS_PER_TASK = 250_000
 
 
 def symbol_clusters(market_data: DataFrame, groups: int = 3, seed: int = 42) -> DataFrame:
     """Each symbol's standardised traits and its ``cluster``, numbered by rising volatility.
 
-    k-means depends on its start, and trying many starts on all symbols would take hundreds of
-    passes. So the starts compete on a weighted sample of fixed size, and only the winner is
-    iterated over all symbols. There are fewer groups only if there are fewer distinct points.
+    k-means depends on its start, so several are run to convergence on all symbols, and the one with
+    the lowest cost wins. There are fewer groups only if there are fewer distinct points.
     """
     medians = market_data.groupBy("symbol").agg(*[F.median(name).alias(name) for name in TRAITS])
-    points = standardize(materialize(medians.dropna()), TRAITS, ALL_SYMBOLS).select("symbol", *AXES)
-    sample, weights = _weighted_sample(points, seed)
-    if not len(sample):
+    described, totals = materialize_with(medians.dropna(), symbols=F.count("*"))
+    points = standardize(described, TRAITS, ALL_SYMBOLS).select("symbol", *AXES)
+    if not totals["symbols"]:
         return points.withColumn("cluster", F.lit(0))
 
-    random = np.random.default_rng(seed)
-    starts = [_settle_start(sample, weights, groups, random) for _ in range(STARTS)]
-    centres = min(starts, key=lambda start: weights @ _distances(sample, start).min(axis=1))
-    for _ in range(MAX_STEPS):
-        means = points.groupBy(_nearest(centres)).agg(*map(F.avg, AXES)).collect()
-        previous = centres.copy()
-        for cluster, *mean in means:
-            centres[cluster] = mean
-        if np.abs(centres - previous).max() <= SETTLED_DISTANCE:
-            break
-    return points.withColumn("cluster", _nearest(np.array(sorted(centres.tolist()))))
-
-
-def _squared_distance(centre: np.ndarray) -> Column:
-    gaps = [F.col(axis) - float(value) for axis, value in zip(AXES, centre, strict=True)]
-    return reduce(operator.add, [gap * gap for gap in gaps])
+    # A start is drawn partition by partition, so their layout must follow from the symbols alone.
+    tasks = math.ceil(totals["symbols"] / POINTS_PER_TASK)
+    ordered = points.repartition(tasks, "symbol").sortWithinPartitions("symbol")
+    vectors = ordered.select(array_to_vector(F.array(*AXES)).alias("features")).persist()
+    try:
+        starts = [partial(_settle, vectors, groups, seed + number) for number in range(STARTS)]
+        _, centres = min(concurrently(points.sparkSession, *starts))
+    finally:
+        vectors.unpersist()
+    return points.withColumn("cluster", _nearest(centres))
 
 
-def _nearest(centres: np.ndarray) -> Column:
-    distances = F.array(*map(_squared_distance, centres))
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+def _settle(vectors: DataFrame, groups: int, seed: int) -> tuple[float, list[list[float]]]:
+    """The cost and the sorted centres at which one start comes to rest."""
+    model = KMeans(k=groups, seed=seed, tol=SETTLED_DISTANCE, maxIter=GIVE_UP_AFTER).fit(vectors)
+    require_convergence("k-means", model.summary.numIter)
+    return model.summary.trainingCost, sorted(centre.tolist() for centre in model.clusterCenters())
+
 
+def _squared_distance(centre: list[float]) -> Column:
+    gaps = [F.col(axis) - value for axis, value in zip(AXES, centre, strict=True)]
+    return reduce(operator.add, [gap * gap for gap in gaps])
 
-def _weighted_sample(points: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """A priority sample that favours far points, since a few of them can deserve their own group.
 
-    A point's weight is the number of symbols that it stands for.
-    """
-    importance = _squared_distance(np.zeros(len(AXES))) + len(AXES)
-    chance = (F.pmod(F.xxhash64(F.lit(seed), "symbol"), F.lit(2**32)) + 1) / 2**32
-    ranked = points.withColumns({"importance": importance, "priority": importance / chance})
-    top = ranked.orderBy(F.desc("priority"), "symbol").limit(SEED_POINTS + 1).collect()
-    threshold = top.pop()["priority"] if len(top) > SEED_POINTS else 0.0
-    weights = [max(1.0, threshold / row["importance"]) for row in top]
-    return np.array([[row[axis] for axis in AXES] for row in top]), np.array(weights)
-
-
-def _distances(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((sample[:, None] - centres) ** 2).sum(axis=2)
-
-
-def _settle_start(
-    sample: np.ndarray, weights: np.ndarray, groups: int, random: np.random.Generator
-) -> np.ndarray:
-    """Draw centres as k-means++ does, then move them until the sample's groups stop changing."""
-    centres, odds = sample[:0], weights
-    while len(centres) < groups and odds.any():
-        centres = np.vstack([centres, random.choice(sample, p=odds / odds.sum())])
-        odds = weights * _distances(sample, centres).min(axis=1)
-    members = None
-    for _ in range(MAX_STEPS):
-        previous, members = members, _distances(sample, centres).argmin(axis=1)
-        if np.array_equal(previous, members):
-            break
-        for group in np.unique(members):
-            centres[group] = np.average(sample, axis=0, weights=weights * (members == group))
-    return centres
+def _nearest(centres: list[list[float]]) -> Column:
+    distances = F.array(*map(_squared_distance, centres))
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

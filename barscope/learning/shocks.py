@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barscope.functions.numeric import finite, quoted, ratio
+from barscope.learning.convergence import GIVE_UP_AFTER, require_convergence
 from barscope.operators.indicators import RETURN
 from barscope.storage.scratch import materialize
 
@@ -32,7 +33,6 @@ INTERCEPT = "intercept"
 
 # The precision of the normal prior on each step's effect, which steadies it where events are few.
 PRIOR_PRECISION = 1.0
-SOLVER_STEPS = 30
 
 
 def fit_shock_model(labelled: DataFrame) -> DataFrame:
@@ -60,9 +60,10 @@ def fit_shock_model(labelled: DataFrame) -> DataFrame:
             weightCol="count",
             regParam=PRIOR_PRECISION / bars,
             standardization=False,
-            maxIter=SOLVER_STEPS,
+            maxIter=GIVE_UP_AFTER,
         )
         fitted = solver.fit(cells.withColumn("features", array_to_vector(features)))
+        require_convergence("the event classifier", fitted.summary.totalIterations)
         weights = [(INTERCEPT, 0.0, fitted.intercept)] + [
             (name, step, float(weight))
             for (name, _, step), weight in zip(terms, fitted.coefficients, strict=True)

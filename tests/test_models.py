@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barscope.jobs.models import score_by_stored_shock_model, train_shock_model
-from barscope.learning import forests, peer_groups
+from barscope.learning import convergence, forests, peer_groups, shocks
 from barscope.operators.series import DAILY, INTRADAY, MARKET
 from barscope.plans import feeds, intraday, models, prices
 from barscope.settings import ForestSettings
@@ -260,15 +260,35 @@ def traits(spark, points):
     return frame(spark, [(f"S{number}", *point) for number, point in enumerate(points)], schema)
 
 
-def test_a_few_far_symbols_get_their_group_although_only_a_sample_seeds_it(spark, monkeypatch):
-    monkeypatch.setattr(peer_groups, "SEED_POINTS", 60)
-    centres = np.repeat([0.0, 7.0, 300.0], [2000, 1500, 3])[:, None]
+def test_a_few_far_symbols_among_thousands_get_their_group(spark, monkeypatch):
+    monkeypatch.setattr(peer_groups, "POINTS_PER_TASK", 2000)
+    centres = np.repeat([0.0, 7.0, 300.0], [3000, 2500, 3])[:, None]
     points = centres + np.random.default_rng(1).normal(size=(len(centres), 3))
     rows = peer_groups.symbol_clusters(traits(spark, points)).toArrow().to_pandas()
-    assert rows.groupby("cluster").size().tolist() == [2000, 1500, 3]
+    assert rows.groupby("cluster").size().tolist() == [3000, 2500, 3]
     assert_is_a_good_clustering(rows)
 
 
+def test_a_fit_that_does_not_converge_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(convergence, "GIVE_UP_AFTER", 1)
+    with pytest.raises(convergence.NotConvergedError, match="k-means"):
+        peer_groups.symbol_clusters(traits(spark, [(number, 1, 1) for number in range(9)]))
+
+
+def test_the_event_classifier_ends_where_its_gradient_vanishes(spark):
+    draw = np.random.default_rng(4)
+    signals = draw.lognormal([0.5, 0.5, 0, 1], 0.7, (20_000, 4))
+    is_shock = draw.random(len(signals)) < signals[:, 0] * signals[:, 2] / 60
+    rows = pd.DataFrame(signals, columns=shocks.SHOCK_INPUTS).assign(is_shock=is_shock)
+    labelled = spark.createDataFrame(rows)
+    model = shocks.fit_shock_model(labelled)
+    scored = shocks.with_shock_probability(labelled, model).toArrow().to_pandas()
+    errors = scored.probability - scored.is_shock
+    assert abs(errors.sum()) < 0.1
+    for step, weight in model.where("signal = 'volume_ratio'").select("above", "weight").collect():
+        assert abs(errors[scored.volume_ratio > step].sum() + shocks.PRIOR_PRECISION * weight) < 0.1
+
+
 def test_two_distinct_points_make_two_groups(spark):
     rows = peer_groups.symbol_clusters(traits(spark, [(5, 1, 1), (1, 1, 1), (5, 1, 1)])).collect()
     assert {row.symbol: row.cluster for row in rows} == {"S0": 1, "S1": 0, "S2": 1}
