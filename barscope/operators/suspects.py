@@ -18,6 +18,12 @@ from barscope.operators.trends import changed, with_stretch_number
 from barscope.storage.scratch import materialize
 
 BAD_PRINT_FACTOR = 3.0
+
+# The closes around a bad print agree within this factor. The level is the median of so many closes
+# on either side.
+NEIGHBOUR_FACTOR = 1.5
+LEVEL_BARS = 5
+
 FROZEN_BARS = 5
 
 # A day is market-wide if this share of all symbols, and at least so many, have an anomaly on it.
@@ -26,10 +32,11 @@ MARKET_WIDE_ANOMALIES = 3
 
 
 def bad_prints(bars: DataFrame, min_factor: float = BAD_PRINT_FACTOR) -> DataFrame:
-    """Closes more than ``min_factor`` times above, or below, both of their neighbours.
+    """Closes more than ``min_factor`` times above, or below, two neighbours that agree.
 
     A real move or a split lasts, while a slipped decimal point is gone the next day. It causes two
     false anomalies, and inflates the deviation that all the symbol's other days are judged by.
+    The close must be as far from the local level too, which spares a good one between two bad ones.
     Closes that are missing or not positive are skipped.
     """
     factor = ratio("close", "sqrt(previous_close * next_close)").alias("factor")
@@ -97,13 +104,18 @@ def triage_anomalies(bars: DataFrame, splits: DataFrame, calendar: DataFrame) ->
 
 
 def _with_print_check(bars: DataFrame, min_factor: float) -> DataFrame:
-    nearest_positive = f"(if(close > 0, close, NULL)) IGNORE NULLS OVER ({DAILY.window_sql})"
+    positive, window = "(if(close > 0, close, NULL))", DAILY.window_sql
+    around = f"{window} ROWS BETWEEN {LEVEL_BARS} PRECEDING AND {LEVEL_BARS} FOLLOWING"
     neighbours = {
-        "previous_close": F.expr(f"lag{nearest_positive}"),
-        "next_close": F.expr(f"lead{nearest_positive}"),
+        "previous_close": F.expr(f"lag{positive} IGNORE NULLS OVER ({window})"),
+        "next_close": F.expr(f"lead{positive} IGNORE NULLS OVER ({window})"),
+        "_near": F.expr(f"sort_array(collect_list{positive} OVER ({around}))"),
     }
+    level = "get(_near, int((size(_near) - 1) / 2)) / 2 + get(_near, int(size(_near) / 2)) / 2"
+    lower, upper = "least(previous_close, next_close)", "greatest(previous_close, next_close)"
     is_enclosed = F.expr("close > 0 AND previous_close IS NOT NULL AND next_close IS NOT NULL")
-    too_high = exceeds("close / greatest(previous_close, next_close)", min_factor)
-    too_low = exceeds("try_divide(least(previous_close, next_close), close)", min_factor)
-    is_bad_print = is_enclosed & (too_high | too_low)
-    return bars.withColumns(neighbours).withColumn("is_bad_print", is_bad_print)
+    is_back = ~exceeds(f"{upper} / {lower}", NEIGHBOUR_FACTOR)
+    too_high = exceeds(f"close / greatest({upper}, {level})", min_factor)
+    too_low = exceeds(f"try_divide(least({lower}, {level}), close)", min_factor)
+    is_bad_print = is_enclosed & is_back & (too_high | too_low)
+    return bars.withColumns(neighbours).withColumn("is_bad_print", is_bad_print).drop("_near")
