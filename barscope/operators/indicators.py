@@ -54,19 +54,21 @@ LOOKBACK = max(MOVING_AVERAGE_BARS) - 1
 BandBasis = Literal["returns", "price"]
 BAND_SOURCES = {"returns": "volatility_20d", "price": "_price_deviation"}
 
+Fill = Literal["pad"] | None
+
 
 def engineer_features(
-    bars: DataFrame, series: Series = DAILY, band_basis: BandBasis = "returns"
+    bars: DataFrame, series: Series = DAILY, band_basis: BandBasis = "returns", fill: Fill = None
 ) -> DataFrame:
     """Add all indicators, then drop the bars without a return, such as the first of a series.
 
     The dropped bars still count in the windows of the bars after them.
     """
-    return drop_null_returns(with_indicators(bars, series, band_basis))
+    return drop_null_returns(with_indicators(bars, series, band_basis, fill))
 
 
 def with_indicators(
-    bars: DataFrame, series: Series = DAILY, band_basis: BandBasis = "returns"
+    bars: DataFrame, series: Series = DAILY, band_basis: BandBasis = "returns", fill: Fill = None
 ) -> DataFrame:
     """Add all indicators to every bar. Other columns pass through.
 
@@ -74,11 +76,16 @@ def with_indicators(
     a dear share they are narrow and often breached; the grades are calibrated to that. With
     ``band_basis="price"`` they are the textbook bands, from the deviation of the closes.
 
+    With ``fill="pad"`` the return, and through it the volatility and the bands, take a missing close
+    to be the last known one. Nothing else is filled. This needs a bounded series.
+
     Selecting a few indicators afterwards is cheap: Spark drops the windows that are not needed.
     """
     if band_basis not in BAND_SOURCES:
         raise ValueError(f"band_basis must be one of {list(BAND_SOURCES)}, not {band_basis!r}")
-    compute = partial(_indicators, band_deviation=BAND_SOURCES[band_basis])
+    if fill not in (None, "pad") or (fill and not series.bounded):
+        raise ValueError(f"fill must be None, or 'pad' for a bounded series, not {fill!r}")
+    compute = partial(_indicators, band_deviation=BAND_SOURCES[band_basis], fill=fill)
     computed = along(with_finite_prices(bars), series, LOOKBACK, compute)
     passed_through = [quoted(name) for name in bars.columns if name not in INDICATORS]
     return computed.selectExpr(*passed_through, *INDICATORS)
@@ -115,12 +122,16 @@ def with_volume_ratio(bars: DataFrame, series: Series = DAILY) -> DataFrame:
     return along(bars, series, VOLUME_BARS - 1, compute)
 
 
-def _with_return(bars: DataFrame, series: Series) -> DataFrame:
-    lagged = bars.withColumn("_previous", F.expr(f"lag(close) OVER ({series.window_sql})"))
-    return lagged.withColumn(RETURN, percent_change("close", "_previous"))
+def _with_return(bars: DataFrame, series: Series, fill: Fill = None) -> DataFrame:
+    window = series.window_sql
+    lagged = bars.withColumn("_previous", F.expr(f"lag(close) OVER ({window})"))
+    if not fill:
+        return lagged.withColumn(RETURN, percent_change("close", "_previous"))
+    known = lagged.withColumn("_known", F.expr(f"lag(close) IGNORE NULLS OVER ({window})"))
+    return known.withColumn(RETURN, percent_change("coalesce(close, _known)", "_known"))
 
 
-def _indicators(bars: DataFrame, series: Series, band_deviation: str) -> DataFrame:
+def _indicators(bars: DataFrame, series: Series, band_deviation: str, fill: Fill) -> DataFrame:
     window = series.window_sql
     rolling = {
         **{f"ma_{size}": rolling_mean("close", size, window) for size in MOVING_AVERAGE_BARS},
@@ -139,10 +150,10 @@ def _indicators(bars: DataFrame, series: Series, band_deviation: str) -> DataFra
         "bb_upper": finite(upper),
         "bb_lower": finite(lower),
         "bb_width": ratio(f"({upper}) - ({lower})", "ma_20"),
-        "rsi_14": F.expr(f"100 - 100 / (1 + _gain / (_loss + {RSI_LOSS_FLOOR}))"),
+        "rsi_14": finite(f"100 - 100 / (1 + _gain / (_loss + {RSI_LOSS_FLOOR}))"),
         "volume_ratio": ratio("volume", "volume_ma20"),
         "daily_range_pct": ratio("100 * (high - low)", "close"),
         "gap_pct": ratio("100 * (open - _previous)", "_previous"),
         "trend_signal": F.when(exceeds("ma_5", "ma_20"), BULLISH).otherwise(BEARISH),
     }
-    return _with_return(bars, series).withColumns(rolling).withColumns(derived)
+    return _with_return(bars, series, fill).withColumns(rolling).withColumns(derived)
