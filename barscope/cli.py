@@ -8,24 +8,29 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, is_dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barscope.jobs import models
 from barscope.jobs.alerts import run_alert_job
+from barscope.jobs.cleaning import run_clean_detection_job
 from barscope.jobs.daily import run_daily_job
 from barscope.jobs.detection import run_detection_job, run_intraday_detection_job
 from barscope.jobs.features import run_feature_job, run_feature_job_from_csv
-from barscope.jobs.ingest import run_ingest_job, run_validation_job
+from barscope.jobs.ingest import merge_downloads, run_ingest_job, run_validation_job
+from barscope.jobs.refresh import refresh_anomalies, refresh_market_data
 from barscope.jobs.report import run_report_job
-from barscope.jobs.views import register_views
+from barscope.jobs.views import open_for_sql
 from barscope.plans.catalog import named_queries
 from barscope.session import build_session
 from barscope.settings import HISTORY_START, ForestSettings, Run, Thresholds, as_utc
-from barscope.sources.downloads import read_download_folder
+from barscope.sources.downloads import empty_downloads, read_download_folder
 from barscope.sources.folder import SourceFolder
+from barscope.sources.tables import SCHEMAS
+from barscope.storage.table import no_rows
 from barscope.streaming import daily, intraday
-from barscope.streaming.notices import send_alert_notices
+from barscope.streaming.notices import announce_alerts, send_alert_notices
 from barscope.streaming.runner import catch_up, landed_rows
 from barscope.warehouse import Warehouse
 
@@ -60,6 +65,15 @@ class Invocation:
     def monitoring(self) -> tuple[DataFrame, Warehouse, Run]:
         return self.source.table("watchlist"), self.warehouse, self.run
 
+    @property
+    def feature_job(self) -> Callable:
+        args = self.args
+        if not (args.from_csv or args.csv_folder):
+            return partial(run_feature_job, fill=args.fill, keep_bars=args.keep_bars)
+        if args.keep_bars:
+            raise SystemExit("--keep-bars applies only to the main feed")
+        return partial(run_feature_job_from_csv, fill=args.fill)
+
 
 # For each stream, the raw table that lands, the job, and its arguments after the streamed rows.
 STREAMS = {
@@ -82,10 +96,17 @@ STREAMS = {
     ),
 }
 
+# What a stream does when nothing has landed, since the watchlist and the day may have changed.
+IDLE_STEPS = {
+    "market-data": refresh_market_data,
+    "anomalies": refresh_anomalies,
+    "alert-notices": announce_alerts,
+}
+
 
 def run_daily(it: Invocation) -> object:
     """Run indicators, detection, report and alerts, and audit the run."""
-    return run_daily_job(it.source, it.warehouse, it.run)
+    return run_daily_job(it.source, it.warehouse, it.run, feature_job=it.feature_job)
 
 
 def ingest(it: Invocation) -> object:
@@ -100,9 +121,7 @@ def validate(it: Invocation) -> object:
 
 def features(it: Invocation) -> object:
     """Replace market_data with the indicators of the monitored symbols."""
-    from_csv = it.args.from_csv or it.args.csv_folder
-    job = run_feature_job_from_csv if from_csv else run_feature_job
-    return job(it.source, it.warehouse, it.run)
+    return it.feature_job(it.source, it.warehouse, it.run)
 
 
 def detect(it: Invocation) -> object:
@@ -110,6 +129,12 @@ def detect(it: Invocation) -> object:
     return run_detection_job(it.warehouse, it.run)
 
 
+def detect_clean(it: Invocation) -> object:
+    """Replace market_data and the anomalies from validated, repaired and split-adjusted bars."""
+    graded = run_clean_detection_job(it.source, it.warehouse, it.run)
+    return {"anomalies": graded.where("is_anomaly").count()}
+
+
 def detect_intraday(it: Invocation) -> object:
     """Replace the anomalies of the intraday bars."""
     run_intraday_detection_job(it.source, it.warehouse, it.run)
@@ -152,7 +177,10 @@ def stream(it: Invocation) -> None:
         rows = read_download_folder(it.spark, it.args.landing, streaming=True)
     else:
         raise SystemExit("--csv applies only to the downloads stream")
-    catch_up(job(rows, *arguments(it)))
+    if not catch_up(job(rows, *arguments(it))) and it.args.name in IDLE_STEPS:
+        IDLE_STEPS[it.args.name](no_rows(it.spark, SCHEMAS[table]), *it.monitoring)
+    if it.args.csv:
+        merge_downloads(empty_downloads(it.spark, it.args.landing), *it.monitoring)
 
 
 def query(it: Invocation) -> None:
@@ -167,9 +195,8 @@ def list_queries() -> None:
 
 
 def sql(it: Invocation) -> None:
-    """Run SQL on the views market_data, daily_summary, symbol_stats and anomalies."""
-    register_views(it.warehouse)
-    it.warehouse.anomalies.read().createOrReplaceTempView("anomalies")
+    """Run SQL on market_data, daily_summary, symbol_stats, anomalies and job_runs."""
+    open_for_sql(it.warehouse)
     _deliver(it.spark.sql(it.args.statement), it.args)
 
 
@@ -181,7 +208,15 @@ def superseded(it: Invocation) -> object:
 def build_parser() -> argparse.ArgumentParser:
     source = argparse.ArgumentParser(add_help=False)
     source.add_argument("--source", required=True, help="folder of the raw Parquet tables")
-    source.add_argument("--csv-folder", help="folder of <symbol>.csv files, instead of quote_files")
+    source.set_defaults(csv_folder=None)
+
+    csv = argparse.ArgumentParser(add_help=False)
+    csv.add_argument("--csv-folder", help="folder of <symbol>.csv files, instead of quote_files")
+
+    bars = argparse.ArgumentParser(add_help=False, parents=[csv])
+    bars.add_argument("--from-csv", action="store_true", help="use downloads, not the main feed")
+    bars.add_argument("--fill", choices=["pad"], help="carry missing closes forward in returns")
+    bars.add_argument("--keep-bars", action="store_true", help="store bars for streams to go on")
 
     target = argparse.ArgumentParser(add_help=False)
     target.add_argument("--target", required=True, help="folder under which results are stored")
@@ -195,7 +230,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
 
     run = argparse.ArgumentParser(add_help=False)
-    run.add_argument("--run-at", type=as_utc, default=Run().at, help="ISO time; default: now")
+    run.add_argument("--run-at", type=as_utc, help="ISO time; default: now")
     run.add_argument("--start", type=date.fromisoformat, default=HISTORY_START, help="first date")
     run.add_argument("--end", type=date.fromisoformat, help="last date; default: day of the run")
     run.add_argument("--z-threshold", type=float, default=Thresholds.zscore)
@@ -225,13 +260,12 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    command("run", run_daily, source, target, run)
-    command("ingest", ingest, source, target, run)
+    command("run", run_daily, source, bars, target, run)
+    command("ingest", ingest, source, csv, target, run)
     command("validate", validate, source, target)
-    command("features", features, source, target, run).add_argument(
-        "--from-csv", action="store_true", help="use the downloads instead of the main feed"
-    )
+    command("features", features, source, bars, target, run)
     command("detect", detect, target, run)
+    command("detect-clean", detect_clean, source, target, run)
     command("detect-intraday", detect_intraday, source, target, run)
     command("report", report, target).add_argument(
         "--chart-symbols", type=int, help="chart the prices of only the first so many symbols"

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from barscope.jobs.alerts import run_alert_job
 from barscope.jobs.audit import AuditLog
 from barscope.jobs.detection import run_detection_job
-from barscope.jobs.features import run_feature_job
+from barscope.jobs.features import FeatureResult, run_feature_job
 from barscope.jobs.report import run_report_job
 from barscope.operators.run_health import FAILED, SUCCESS
 from barscope.settings import Run
@@ -37,17 +37,19 @@ def run_daily_job(
     warehouse: Warehouse,
     run: Run,
     before_stage: Callable[[str], None] = log_stage,
+    feature_job: Callable[[SourceFolder, Warehouse, Run], FeatureResult] = run_feature_job,
 ) -> DailyResult:
     """Run the four stages in turn and audit the outcome. An error is audited and raised again.
 
     Each stage publishes its output whole or not at all, and depends only on the source and on what
     is stored, so after a failure the job is simply started again. ``before_stage`` is told of each
-    stage, and can stop the run by raising an error.
+    stage, and can stop the run by raising an error. ``feature_job`` chooses where the bars come
+    from, such as ``run_feature_job_from_csv`` for downloads.
     """
     audit, started = AuditLog(warehouse), time.monotonic()
     try:
         before_stage("features")
-        rows = run_feature_job(source, warehouse, run).rows_stored
+        rows = feature_job(source, warehouse, run).rows_stored
         before_stage("detection")
         anomalies = run_detection_job(warehouse, run).anomalies
         before_stage("report")

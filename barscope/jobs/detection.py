@@ -41,11 +41,13 @@ def find_anomalies(market_data: DataFrame, run: Run) -> DataFrame:
 
 
 def run_detection_job(warehouse: Warehouse, run: Run) -> DetectionResult:
-    """Replace ``anomalies`` from the stored ``market_data``, even if none is found.
+    """Replace ``anomalies`` from the stored ``market_data``, even if none is found."""
+    return store_anomalies(find_anomalies(warehouse.market_data.read(), run), warehouse)
 
-    The summaries ``anomaly_counts``, ``severity_counts`` and ``critical_anomalies`` are stored too.
-    """
-    found = warehouse.anomalies.replace(find_anomalies(warehouse.market_data.read(), run))
+
+def store_anomalies(records: DataFrame, warehouse: Warehouse) -> DetectionResult:
+    """Replace ``anomalies``, ``anomaly_counts``, ``severity_counts`` and ``critical_anomalies``."""
+    found = warehouse.anomalies.replace(records)
     anomalies = warehouse.anomalies.read()
 
     def store(name: str, key: list[str], rows: DataFrame) -> int:

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from barscope.jobs.ingest import run_ingest_job
+from barscope.jobs.refresh import KEPT_BARS, note_batch_run, store_deliveries
 from barscope.jobs.views import register_views
-from barscope.operators.bars import bars_of_run
+from barscope.operators.bars import arrived_for, bars_of_run
 from barscope.operators.downloads import DOWNLOAD_ORDER
-from barscope.operators.indicators import drop_null_returns, with_indicators
+from barscope.operators.indicators import Fill, drop_null_returns, with_indicators
 from barscope.operators.series import DAILY
 from barscope.settings import Run
 from barscope.sources.folder import SourceFolder
@@ -25,29 +26,49 @@ class FeatureResult:
     rows_stored: int
 
 
-def run_feature_job(source: SourceFolder, warehouse: Warehouse, run: Run) -> FeatureResult:
-    """Replace ``market_data`` from the deliveries of the main feed."""
-    bars = bars_of_run(source.table("daily_bars"), source.table("watchlist"), run)
-    return store_market_data(bars, warehouse)
+def run_feature_job(
+    source: SourceFolder, warehouse: Warehouse, run: Run, fill: Fill = None, keep_bars: bool = False
+) -> FeatureResult:
+    """Replace ``market_data`` from the deliveries of the main feed.
+
+    With ``keep_bars`` they are also merged into ``bar_store``, from which a refresh can carry on.
+    A warehouse that has that table keeps it in step in any case.
+    """
+    deliveries = source.table("daily_bars")
+    bars = bars_of_run(deliveries, source.table("watchlist"), run)
+    origin = "the main feed"
+    if keep_bars or warehouse.bar_store.exists():
+        # Noted first, since these bars must not go unseen if the job stops after storing them.
+        note_batch_run(warehouse)
+        store_deliveries(arrived_for(deliveries, run), warehouse)
+        origin = KEPT_BARS
+    return store_market_data(bars, warehouse, "padded closes" if fill else origin, fill)
 
 
-def run_feature_job_from_csv(source: SourceFolder, warehouse: Warehouse, run: Run) -> FeatureResult:
+def run_feature_job_from_csv(
+    source: SourceFolder, warehouse: Warehouse, run: Run, fill: Fill = None
+) -> FeatureResult:
     """Ingest the CSV downloads and replace ``market_data`` from them, keeping ``adj_close``."""
     run_ingest_job(source, warehouse, run)
-    return store_market_data(warehouse.downloaded_bars.read().drop(*DOWNLOAD_ORDER), warehouse)
+    bars = warehouse.downloaded_bars.read().drop(*DOWNLOAD_ORDER)
+    return store_market_data(bars, warehouse, "downloads", fill)
 
 
-def store_market_data(bars: DataFrame, warehouse: Warehouse) -> FeatureResult:
+def store_market_data(
+    bars: DataFrame, warehouse: Warehouse, origin: str, fill: Fill = None
+) -> FeatureResult:
     """Store the indicators of bars that are unique per symbol and date, and refresh the views.
 
     All counts are taken on the way through, so the bars are computed only once.
     """
     read = Observation()
+    marked = bars.withColumn("_is_first", F.row_number().over(DAILY.window) == 1)
     indicators = (
-        with_indicators(bars.withColumn("_is_first", F.row_number().over(DAILY.window) == 1))
+        with_indicators(marked, fill=fill)
         .observe(read, F.count("*").alias("rows"), F.count_if("_is_first").alias("symbols"))
         .drop("_is_first")
     )
-    stored = warehouse.market_data.replace(drop_null_returns(indicators))
+    note_batch_run(warehouse, origin)
+    stored = warehouse.market_data.replace(drop_null_returns(indicators), spread=False)
     register_views(warehouse)
     return FeatureResult(read.get["rows"], read.get["symbols"], stored)

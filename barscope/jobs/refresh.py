@@ -1,33 +1,43 @@
 """Bring the stored tables up to date with some new deliveries, without rebuilding them.
 
-What has to be recomputed is always derived from the deliveries themselves, and what is written is
-the difference to the stored rows. A refresh that stopped halfway is therefore finished by running
-it again, and one that had finished changes nothing the second time.
+A refresh ends with what a batch run would make of all deliveries so far. What it recomputes follows
+from its deliveries, and from how its watchlist and dates differ from those of the last refresh that
+finished. One that stopped halfway is therefore finished by running it again.
 """
 
 from __future__ import annotations
 
+from datetime import date
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barscope.jobs.detection import find_anomalies
-from barscope.jobs.views import register_views
+from barscope.jobs.history import PERIOD_KEY, History
 from barscope.operators.bars import BAR_KEY, between_dates, monitored, usable_deliveries
-from barscope.operators.changes import ACTION, INSERTED, KEPT, UPDATED
+from barscope.operators.changes import ACTION, INSERTED, KEPT, UPDATED, changes_between
 from barscope.operators.indicators import LOOKBACK, engineer_features
-from barscope.operators.series import DAILY
 from barscope.settings import Run
 from barscope.sources.tables import OHLCV
-from barscope.storage.scratch import materialize
+from barscope.storage import files
+from barscope.storage.scratch import materialize_with
+from barscope.storage.shelves import BUCKET, is_in, symbol_bucket
+from barscope.storage.table import MissingTableError, Scope, no_rows
 from barscope.warehouse import Warehouse
 
+# What a batch run must have built ``market_data`` from, for a refresh to carry on from there.
+KEPT_BARS = "kept bars"
+
+BASIS_SCHEMA = "symbol string, company string, last_day date, terms string"
+
 
 def store_deliveries(deliveries: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge deliveries into ``bar_store``, where an older version never replaces a newer one.
 
     Returns the newest of these deliveries for each symbol and date.
     """
-    return warehouse.bar_store.merge(usable_deliveries(deliveries))
+    return History.daily(warehouse).add(usable_deliveries(deliveries))
 
 
 def upsert_bars(deliveries: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -43,64 +53,161 @@ def upsert_bars(deliveries: DataFrame, warehouse: Warehouse) -> DataFrame:
     return compared.withColumn(ACTION, action).drop("_before")
 
 
+def refresh_market_data(
+    deliveries: DataFrame,
+    watchlist: DataFrame,
+    warehouse: Warehouse,
+    run: Run,
+    tolerance: float = 0.0,
+) -> DataFrame:
+    """Take in the deliveries, which may be none, and return how that changed ``market_data``."""
+    require_history(warehouse)
+    refresh = Refresh(deliveries, watchlist, warehouse, run, "market_data")
+    changes = refresh.update_market_data(tolerance)
+    refresh.finish()
+    return changes
+
+
+def refresh_anomalies(
+    deliveries: DataFrame, watchlist: DataFrame, warehouse: Warehouse, run: Run
+) -> DataFrame:
+    """Refresh ``market_data`` and the five-vote ``anomalies``, and return the latter's changes."""
+    require_history(warehouse)
+    settings = (run.thresholds, run.forest)
+    refresh = Refresh(deliveries, watchlist, warehouse, run, "market_data", settings)
+    refresh.update_market_data()
+    changes = refresh.update_anomalies()
+    refresh.finish()
+    return changes
+
+
+def note_batch_run(warehouse: Warehouse, origin: str | None = None) -> None:
+    """Record that a batch run is about to change the tables, so that no refresh trusts its basis.
+
+    ``origin`` says what ``market_data`` is built from after it, if that changes.
+    """
+    notes = warehouse.folder("batch_runs")
+    version = notes.next_version()
+    files.write_text(warehouse.spark, f"{version}/origin", origin or _origin(warehouse))
+    notes.publish(version)
+
+
+def require_history(warehouse: Warehouse) -> None:
+    """Recomputing from other bars than those of the stored rows would wipe those rows out."""
+    has_bars = _origin(warehouse) == KEPT_BARS and warehouse.bar_store.exists()
+    if warehouse.market_data.exists() and not has_bars:
+        raise MissingTableError(
+            "market_data was not built from bar_store; run the feature job on the main feed, with "
+            "keep_bars and without fill, or stream all deliveries into a new warehouse"
+        )
+
+
+def _origin(warehouse: Warehouse) -> str:
+    note = warehouse.folder("batch_runs").current_version()
+    return files.read_text(warehouse.spark, f"{note}/origin") if note else KEPT_BARS
+
+
 class Refresh:
-    """The consequences of ``arrived`` bars, which ``store_deliveries`` has already stored.
+    """Stores some deliveries, and works out what of an ``output`` has to be recomputed.
 
-    Only symbols with such a bar are recomputed. ``bar_store`` must hold their whole history. Bars
-    that were unlisted or out of range when they arrived are not looked at again on their own; to
-    bring them in, refresh with all of ``bar_store`` as the arrived bars.
+    The basis of an output is the watchlist and last day that it was last finished with. A symbol
+    that was added, dropped or renamed since counts as if all its bars had arrived, and so do the
+    bars between the two last days. Everything is recomputed if there is no basis, or if a batch
+    run, the first day or the ``settings`` have changed the terms on which it was made.
     """
 
     def __init__(
-        self, arrived: DataFrame, watchlist: DataFrame, warehouse: Warehouse, run: Run
+        self,
+        deliveries: DataFrame,
+        watchlist: DataFrame,
+        warehouse: Warehouse,
+        run: Run,
+        output: str,
+        settings: object = None,
     ) -> None:
-        self.warehouse = warehouse
-        self.run = run
-        earliest = self._in_range(arrived).groupBy("symbol").agg(F.min("date").alias("_since"))
-        self._affected = materialize(monitored(earliest, watchlist))
+        self.warehouse, self.run = warehouse, run
+        self._watchlist = watchlist.select("symbol", "company").dropna(subset=["symbol"])
+        self._history = History.daily(warehouse)
+        self._basis = warehouse.table(f"{output}_basis", ["symbol"], schema=BASIS_SCHEMA)
+        batch_runs = len(warehouse.folder("batch_runs").published_versions())
+        self._terms = repr((batch_runs, run.start, settings))
+
+        arrived = self._history.periods_of(store_deliveries(deliveries, warehouse))
+        last = self._basis.read().first()
+        self._touched, self._has_basis = None, False
+        if last and last.terms == self._terms:
+            shifted = self._shifted_periods(last.last_day)
+            self._has_basis = shifted is None
+            self._touched = arrived if shifted is None else arrived.union(shifted)
+        if last and not self._has_basis:
+            # Until this refresh finishes, the output fits neither the old basis nor the new one.
+            self._basis.replace(no_rows(warehouse.spark, BASIS_SCHEMA))
 
     def affected_symbols(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._affected, "symbol", "left_semi")
+        if self._touched is None:
+            return rows
+        symbols, found = self._symbols
+        nearby = rows.where(is_in(found["buckets"])) if BUCKET in rows.columns else rows
+        return nearby.join(symbols, "symbol", "left_semi")
 
     def features(self) -> DataFrame:
         """The indicator rows of the affected symbols, over their whole history."""
-        return engineer_features(self._bars()).drop("_since")
+        return self._features(self.affected_symbols)
 
     def update_market_data(self, tolerance: float = 0.0) -> DataFrame:
         """Insert, update and delete rows of ``market_data``, and return those changes.
 
-        A bar changes no earlier row, and later ones look back only so far. So each symbol is
-        recomputed from its earliest new bar on, from just enough bars before it.
+        A bar changes no earlier row, and later ones look back only so far. So just the months
+        within that reach are recomputed, and no others are read.
         """
-        since = F.col("_since")
-        last_dependant = F.lead("date", LOOKBACK).over(DAILY.window)
-        marked = self._bars().withColumn("_needed", F.coalesce(last_dependant, since) >= since)
-        recomputed = engineer_features(marked.where("_needed").drop("_needed"))
-        fresh = recomputed.where(F.col("date") >= since).drop("_since")
-        changes = self.warehouse.market_data.sync(fresh, self._affected_dates, tolerance)
-        register_views(self.warehouse)
-        return changes
+        table = self.warehouse.market_data
+        if self._touched is not None:
+            reach = self._history.reach(self._touched, LOOKBACK)
+            fresh = reach.affected(self._features(reach.with_context))
+            return table.sync(fresh, reach.affected, tolerance)
+        fresh = self.features()
+        before = table.read() if table.exists() else no_rows(table.spark, fresh.schema.toDDL())
+        table.replace(fresh)
+        return changes_between(before, table.read(), BAR_KEY, tolerance)
 
     def update_anomalies(self) -> DataFrame:
         """Bring ``anomalies`` into line with the stored ``market_data``, and return the changes.
 
         Detectors use statistics of the whole series, so all of an affected symbol is judged anew.
         """
-        market_data = self.warehouse.market_data.read(self._affected_series)
+        market_data = self.warehouse.market_data.read(self._as_series(self.affected_symbols))
         fresh = find_anomalies(market_data, self.run)
         return self.warehouse.anomalies.sync(fresh, self.affected_symbols)
 
-    def _in_range(self, rows: DataFrame) -> DataFrame:
-        return between_dates(rows, self.run.start, self.run.last_day)
-
-    def _affected_series(self, rows: DataFrame) -> DataFrame:
+    def finish(self) -> None:
+        """Record the basis, once the output is up to date."""
+        if not self._has_basis:
+            facts = {"last_day": F.lit(self.run.last_day), "terms": F.lit(self._terms)}
+            self._basis.replace(self._watchlist.withColumns(facts))
+
+    def _shifted_periods(self, previous_last_day: date) -> DataFrame | None:
+        """The periods that the new basis treats differently, or None if it is the old one."""
+        listed = self._basis.read().select("symbol", "company")
+        relisted, found = materialize_with(
+            changes_between(listed, self._watchlist, ["symbol"]), symbols=F.count("*")
+        )
+        early, late = sorted([previous_last_day, self.run.last_day])
+        if not found["symbols"] and early == late:
+            return None
+        is_between = F.lit(early < late) & (F.col("last") > early) & (F.col("period") <= late)
+        months = self._history.index.read().join(relisted, "symbol", "left")
+        return months.where(F.col(ACTION).isNotNull() | is_between).select(*PERIOD_KEY)
+
+    @cached_property
+    def _symbols(self) -> tuple[DataFrame, dict]:
+        symbols = self._touched.select("symbol").distinct()
+        return materialize_with(symbols, buckets=F.collect_set(symbol_bucket()))
+
+    def _as_series(self, scope: Scope) -> Scope:
         """A table holds few versions of a key, so the windows' shuffle can serve to pick them."""
-        return self.affected_symbols(self._in_range(rows)).repartition("symbol")
-
-    def _affected_dates(self, rows: DataFrame) -> DataFrame:
-        dated = rows.join(self._affected.select("symbol", "_since"), "symbol")
-        return dated.where(F.col("date") >= F.col("_since")).drop("_since")
+        start, end = self.run.start, self.run.last_day
+        return lambda rows: scope(between_dates(rows, start, end)).repartition("symbol")
 
-    def _bars(self) -> DataFrame:
-        stored = self.warehouse.bar_store.read(self._affected_series)
-        return stored.join(self._affected, "symbol").select(*BAR_KEY, "company", *OHLCV, "_since")
+    def _features(self, scope: Scope) -> DataFrame:
+        bars = monitored(self.warehouse.bar_store.read(self._as_series(scope)), self._watchlist)
+        return engineer_features(bars.select(*BAR_KEY, "company", *OHLCV))

@@ -1,7 +1,10 @@
-"""SQL views over the stored ``market_data`` table."""
+"""SQL views over the stored tables."""
 
 from __future__ import annotations
 
+from pyspark.sql import SparkSession
+
+from barscope.jobs.audit import AuditLog
 from barscope.warehouse import Warehouse
 
 DAILY_SUMMARY_SQL = """
@@ -30,10 +33,26 @@ VIEWS = {"daily_summary": DAILY_SUMMARY_SQL, "symbol_stats": SYMBOL_STATS_SQL}
 
 
 def register_views(warehouse: Warehouse) -> None:
-    """Point ``market_data``, ``daily_summary`` and ``symbol_stats`` at the table as it is now.
+    """Define the session's views ``market_data``, ``daily_summary`` and ``symbol_stats``.
 
-    The views belong to the session. Every job that changes the table calls this again.
+    After ``REFRESH TABLE`` on any of them, all show what any session has published last.
     """
-    warehouse.market_data.read().createOrReplaceTempView("market_data")
+    warehouse.market_data.follow().createOrReplaceTempView("market_data")
     for name, statement in VIEWS.items():
         warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {statement}")
+
+
+def open_for_sql(warehouse: Warehouse) -> None:
+    """Define those views and ``anomalies`` and ``job_runs``, for a session that only reads.
+
+    A table that has never been stored reads as empty until the warehouse is opened again.
+    """
+    register_views(warehouse)
+    warehouse.anomalies.follow().createOrReplaceTempView("anomalies")
+    AuditLog(warehouse).read().createOrReplaceTempView("job_runs")
+
+
+def refresh_views(spark: SparkSession) -> None:
+    """Move on to the last results. The audit goes first, so it names no run that is not seen."""
+    for name in ("job_runs", "anomalies", "market_data"):
+        spark.catalog.refreshTable(name)

@@ -68,11 +68,16 @@ def with_company(bars: DataFrame, watchlist: DataFrame) -> DataFrame:
     return _named(bars.join(watchlist, "symbol", "left"))
 
 
+def arrived_for(deliveries: DataFrame, run: Run) -> DataFrame:
+    """The daily deliveries that had arrived in time for the run."""
+    if run.received_before is None:
+        return deliveries
+    return deliveries.where(F.col("received_at") < run.received_before)
+
+
 def seen_by_run(deliveries: DataFrame, run: Run) -> DataFrame:
-    """The daily deliveries within the run's dates that had arrived in time for it."""
-    if run.received_before is not None:
-        deliveries = deliveries.where(F.col("received_at") < run.received_before)
-    return between_dates(deliveries, run.start, run.last_day)
+    """Those of them that lie within the run's dates."""
+    return between_dates(arrived_for(deliveries, run), run.start, run.last_day)
 
 
 def bars_of_run(deliveries: DataFrame, watchlist: DataFrame, run: Run) -> DataFrame:

@@ -29,6 +29,11 @@ def union_feeds(deliveries: DataFrame, backup_lines: DataFrame) -> DataFrame:
     return with_finite_prices(stacked).select(*shared, *sorted(set(stacked.columns) - set(shared)))
 
 
+def current_backup_bars(backup_lines: DataFrame) -> DataFrame:
+    """For each symbol and valid date, the line that was loaded last."""
+    return latest_per_key(usable_deliveries(_dated(backup_lines)), BAR_KEY, ["line_id"])
+
+
 def fall_back(deliveries: DataFrame, backup_lines: DataFrame) -> DataFrame:
     """The main bar, or the backup bar where only that exists or has a close. Never a mixture."""
     only_backup_has_close = F.col("main.close").isNull() & F.col("backup.close").isNotNull()
@@ -74,14 +79,13 @@ def _dated(backup_lines: DataFrame) -> DataFrame:
 
 
 def _side_by_side(deliveries: DataFrame, backup_lines: DataFrame) -> DataFrame:
-    """Each feed's current bar per symbol and date; in the backup, the line that was loaded last.
+    """Each feed's current bar per symbol and date.
 
     Picking them leaves both feeds partitioned and sorted by that key, so the join comes free.
     """
 
-    def current(rows: DataFrame, feed: str, precedence: list[str]) -> DataFrame:
-        bars = latest_per_key(usable_deliveries(rows), BAR_KEY, precedence)
+    def packed(bars: DataFrame, feed: str) -> DataFrame:
         return bars.select(*BAR_KEY, F.struct(*OHLCV).alias(feed))
 
-    backup = current(_dated(backup_lines), BACKUP, ["line_id"])
-    return current(deliveries, MAIN, DELIVERY_ORDER).join(backup, BAR_KEY, "full")
+    main = packed(latest_per_key(usable_deliveries(deliveries), BAR_KEY, DELIVERY_ORDER), MAIN)
+    return main.join(packed(current_backup_bars(backup_lines), BACKUP), BAR_KEY, "full")

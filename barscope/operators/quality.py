@@ -21,6 +21,12 @@ VALID = "valid"
 
 def judge_deliveries(deliveries: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each delivery once and unchanged, with its number of ``copies`` and its first fault."""
+    judged = with_verdict(deliveries, calendar)
+    return judged.groupBy(*judged.columns).agg(F.count("*").alias("copies"))
+
+
+def with_verdict(deliveries: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Add each row's ``verdict``: its first fault, or ``valid``."""
     gaps = [finite(name).isNull() for name in PRICES] + [F.col("volume").isNull()]
     low, high = F.col("low"), F.col("high")
     verdict = (
@@ -34,8 +40,7 @@ def judge_deliveries(deliveries: DataFrame, calendar: DataFrame) -> DataFrame:
     )
     # The calendar has one row per day, whatever the size of the market.
     dated = deliveries.join(F.broadcast(calendar.select("date", "is_open")), "date", "left")
-    judged = dated.withColumn("verdict", verdict).groupBy(*deliveries.columns, "verdict")
-    return judged.agg(F.count("*").alias("copies"))
+    return dated.select(*deliveries.columns, verdict.alias("verdict"))
 
 
 def ingest_summary(deliveries: DataFrame) -> DataFrame:

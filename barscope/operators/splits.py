@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,11 +38,11 @@ def with_split_factor(bars: DataFrame, splits: DataFrame) -> DataFrame:
     return joined.select(*bars.columns, F.coalesce("factor", F.lit(1.0)).alias("factor"))
 
 
-def adjust_for_splits(bars: DataFrame, splits: DataFrame) -> DataFrame:
+def adjust_for_splits(bars: DataFrame, splits: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Prices and volumes in today's shares. Nothing is rounded, so turnover is unchanged."""
     prices = [(F.col(name) * F.col("factor")).alias(name) for name in PRICES]
     volume = ratio("volume", "factor").alias("volume")
-    return with_split_factor(bars, splits).select(*BAR_KEY, "factor", *prices, volume)
+    return with_split_factor(bars, splits).select(*BAR_KEY, *keep, "factor", *prices, volume)
 
 
 def split_false_alarms(

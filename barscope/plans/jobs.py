@@ -12,18 +12,44 @@ from pyspark.sql import functions as F
 from barscope.functions.numeric import TOLERANCE
 from barscope.jobs.alerts import read_alerts, run_alert_job
 from barscope.jobs.audit import AuditLog
+from barscope.jobs.cleaning import run_clean_detection_job
 from barscope.jobs.daily import run_daily_job
 from barscope.jobs.detection import run_detection_job
-from barscope.jobs.features import run_feature_job, run_feature_job_from_csv, store_market_data
+from barscope.jobs.features import run_feature_job, run_feature_job_from_csv
 from barscope.jobs.ingest import run_ingest_job
-from barscope.jobs.refresh import Refresh, store_deliveries, upsert_bars
+from barscope.jobs.refresh import (
+    refresh_anomalies,
+    refresh_market_data,
+    store_deliveries,
+    upsert_bars,
+)
 from barscope.jobs.report import read_report, run_report_job
-from barscope.operators.bars import BAR_KEY, between_dates, monitored
+from barscope.jobs.views import open_for_sql, refresh_views
+from barscope.operators.bars import BAR_KEY, monitored
 from barscope.operators.changes import ACTION
 from barscope.operators.downloads import DOWNLOAD_ORDER
+from barscope.operators.ensemble import ALERT_VOTES, ANOMALY_VOTES, RULE_FLAGS, count_votes
 from barscope.operators.indicators import RETURN
 from barscope.plans.market import Market
-from barscope.sources.tables import OHLCV
+from barscope.settings import Run
+from barscope.sources.tables import OHLCV, SCHEMAS
+from barscope.storage.scratch import materialize, scratch_folder
+from barscope.storage.table import no_rows
+from barscope.warehouse import Warehouse
+
+SYMBOL_OVERVIEW_SQL = """
+SELECT (SELECT max(run_id) FROM job_runs) AS run_id,
+       symbol,
+       (SELECT max_by(rows_processed, run_id) FROM job_runs) AS rows_processed,
+       (SELECT count(*) FROM job_runs) AS audit_rows,
+       trading_days, last_date, last_close, coalesce(anomaly_rows, 0) AS anomaly_rows
+FROM symbol_stats
+JOIN (
+    SELECT symbol, max(date) AS last_date, max_by(close, date) AS last_close
+    FROM daily_summary GROUP BY symbol
+) USING (symbol)
+LEFT JOIN (SELECT symbol, count(*) AS anomaly_rows FROM anomalies GROUP BY symbol) USING (symbol)
+"""
 
 
 def ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +64,13 @@ def feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return after_features(spark, data_dir).warehouse.market_data.read()
 
 
+def feature_job_padded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``market_data`` with returns that carry a missing close forward, so that no row is lost."""
+    market = Market(spark, data_dir)
+    run_feature_job(market.source, market.warehouse, market.run, fill="pad")
+    return market.warehouse.market_data.read()
+
+
 def feature_job_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """``market_data`` built from the CSV downloads, with their adjusted close carried along."""
     market = Market(spark, data_dir)
@@ -50,6 +83,14 @@ def detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return after_detection(spark, data_dir).warehouse.anomalies.read()
 
 
+def clean_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The votes on every bar, once faulty bars are replaced or removed and splits are undone."""
+    market = Market(spark, data_dir)
+    graded = run_clean_detection_job(market.source, market.warehouse, market.run)
+    grades = (count_votes(RULE_FLAGS).alias("rule_score"), "flag_iforest", "anomaly_score")
+    return graded.select(*BAR_KEY, "feed", "close", RETURN, "volume_ratio", *grades, "severity")
+
+
 def report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows that each of the report's eight datasets holds for each symbol."""
     warehouse = after_detection(spark, data_dir).warehouse
@@ -90,13 +131,28 @@ def full_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.read().drop("duration_s")
 
 
+def full_job_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit row of the whole daily job on the CSV downloads, beside what it left in storage."""
+    market = Market(spark, data_dir)
+    warehouse, audit = market.warehouse, continued_audit(market)
+    run_daily_job(market.source, warehouse, market.run, feature_job=run_feature_job_from_csv)
+    anomalies, rule_score = warehouse.anomalies.read(), count_votes(RULE_FLAGS)
+    stored = {
+        "quarantined": monitored(warehouse.quarantined_lines.read(), market.table("watchlist")),
+        "rule_anomalies": anomalies.where(rule_score >= ANOMALY_VOTES),
+        "rule_alerts": anomalies.where(rule_score >= ALERT_VOTES),
+        "outbox_rows": read_alerts(warehouse, market.run),
+        "listed_rows": read_report(warehouse)["anomaly_listing"],
+    }
+    return last_run_beside(audit, stored)
+
+
 def daily_rerun_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit rows of the previous and the current run, beside what each left in storage."""
     market = Market(spark, data_dir)
     warehouse, audit = market.warehouse, continued_audit(market)
-    previous_run = replace(market.run_on_earlier_deliveries, at=market.previous_run_at)
     audited = []
-    for run in (previous_run, market.run):
+    for run in (market.previous_run, market.run):
         run_daily_job(market.source, warehouse, run)
         stored = {
             "market_data_rows": warehouse.market_data.read(),
@@ -107,6 +163,48 @@ def daily_rerun_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union(audited)
 
 
+def sql_reader_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a SQL reader in another session sees of each symbol after each of two daily runs."""
+    market = Market(spark, data_dir)
+    continued_audit(market)
+    reader, seen = spark.newSession(), scratch_folder(spark, "seen")
+    for run in (market.previous_run, market.run):
+        run_daily_job(market.source, market.warehouse, run)
+        if run == market.previous_run:
+            open_for_sql(Warehouse(reader, market.warehouse.root))
+        else:
+            refresh_views(reader)
+        reader.sql(SYMBOL_OVERVIEW_SQL).write.parquet(seen, mode="append")
+    return spark.read.parquet(seen)
+
+
+def refresh_catch_up_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's stored rows as refreshes and a batch run alternate and the watchlist changes."""
+    market = Market(spark, data_dir)
+    warehouse, deliveries = market.warehouse, market.table("daily_bars")
+    backed_up = market.table("backup_bars").select("symbol").dropna().distinct()
+    first_watchlist = materialize(backed_up.withColumn("company", F.col("symbol")))
+    first, last = market.run_at("firstRunAt"), market.run_at("laterRunAt")
+    states = []
+
+    early = deliveries.where(F.col("received_at") < first.at)
+    refresh_anomalies(early, first_watchlist, warehouse, first)
+    states.append(_stored_per_symbol(warehouse, first))
+
+    source = replace(market.source, stand_ins={"watchlist": first_watchlist})
+    run_feature_job(source, warehouse, market.previous_run)
+    run_detection_job(warehouse, market.previous_run)
+    states.append(_stored_per_symbol(warehouse, market.previous_run))
+
+    _, later = market.earlier_and_later_deliveries()
+    refresh_anomalies(later, first_watchlist, warehouse, market.run)
+    states.append(_stored_per_symbol(warehouse, market.run))
+
+    nothing = no_rows(spark, SCHEMAS["daily_bars"])
+    refresh_anomalies(nothing, market.table("watchlist"), warehouse, last)
+    return _union([*states, _stored_per_symbol(warehouse, last)])
+
+
 def bar_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar store after the deliveries since the previous run, and what they did to each bar."""
     market = Market(spark, data_dir)
@@ -121,12 +219,8 @@ def market_data_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     market = Market(spark, data_dir)
     warehouse, watchlist, run = market.warehouse, market.table("watchlist"), market.run
     earlier, later = market.earlier_and_later_deliveries()
-    first_load = between_dates(store_deliveries(earlier, warehouse), run.start, run.last_day)
-    bars = monitored(first_load, watchlist).select(*BAR_KEY, "company", *OHLCV)
-    store_market_data(bars, warehouse)
-
-    refresh = Refresh(store_deliveries(later, warehouse), watchlist, warehouse, run)
-    changes = refresh.update_market_data(TOLERANCE)
+    refresh_market_data(earlier, watchlist, warehouse, run)
+    changes = refresh_market_data(later, watchlist, warehouse, run, TOLERANCE)
     return changes.select(*BAR_KEY, ACTION, "close", RETURN, "ma_50", "volume_ratio")
 
 
@@ -154,5 +248,18 @@ def last_run_beside(audit: AuditLog, stored: dict[str, DataFrame]) -> DataFrame:
     return audit.read().orderBy(F.desc("run_id")).limit(1).drop("duration_s").withColumns(counts)
 
 
+def _stored_per_symbol(warehouse: Warehouse, run: Run) -> DataFrame:
+    bars = warehouse.market_data.read().select(*BAR_KEY, "ma_50")
+    anomalies = warehouse.anomalies.read().select("symbol", count_votes(RULE_FLAGS).alias("votes"))
+    rows = bars.unionByName(anomalies, allowMissingColumns=True)
+    return rows.groupBy(F.lit(run.last_day).alias("run_date"), "symbol").agg(
+        F.count("date").alias("market_data_rows"),
+        F.max("date").alias("last_date"),
+        F.avg("ma_50").alias("avg_ma_50"),
+        F.count("votes").alias("anomaly_rows"),
+        F.count_if(F.col("votes") >= ANOMALY_VOTES).alias("rule_anomalies"),
+    )
+
+
 def _union(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, frame: stacked.unionByName(frame), frames)

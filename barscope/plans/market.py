@@ -22,6 +22,8 @@ from barscope.warehouse import Warehouse
 DEFAULT_DATES = {
     "spark.barscope.runAt": "2025-03-10T06:00:00",
     "spark.barscope.previousRunAt": "2025-02-01T06:00:00",
+    "spark.barscope.firstRunAt": "2025-01-01T06:00:00",
+    "spark.barscope.laterRunAt": "2025-12-31T06:00:00",
     "spark.barscope.historyStart": HISTORY_START.isoformat(),
     "spark.barscope.lastSession": "2025-02-28",
     "spark.barscope.trainBefore": "2024-07-01",
@@ -39,8 +41,11 @@ class Market:
 
     @property
     def run(self) -> Run:
-        start = date.fromisoformat(self._setting("historyStart"))
-        return Run(at=as_utc(self._setting("runAt")), start=start)
+        return self.run_at("runAt")
+
+    @property
+    def previous_run(self) -> Run:
+        return replace(self.run_at("previousRunAt"), received_before=self.previous_run_at)
 
     @property
     def previous_run_at(self) -> datetime:
@@ -61,6 +66,10 @@ class Market:
         """Models learn from the bars before this day, and judge the others."""
         return date.fromisoformat(self._setting("trainBefore"))
 
+    def run_at(self, setting: str) -> Run:
+        start = date.fromisoformat(self._setting("historyStart"))
+        return Run(at=as_utc(self._setting(setting)), start=start)
+
     def table(self, name: str) -> DataFrame:
         return self.source.table(name)
 

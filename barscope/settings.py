@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime
 
 HISTORY_START = date(2023, 1, 1)
@@ -15,6 +16,10 @@ def as_utc(moment: datetime | str) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def wall_clock() -> datetime:
+    return datetime.now(UTC).replace(microsecond=0)
+
+
 @dataclass(frozen=True)
 class Thresholds:
     """Limits of the rule detectors. A bar is flagged only when it is strictly beyond one."""
@@ -53,17 +58,22 @@ class Run:
     ``at`` stamps anomalies, alerts and the audit row. Bars dated ``start`` through ``end`` are
     used; ``end`` defaults to the day of the run. ``received_before`` hides later deliveries, which
     reproduces what an earlier run saw.
+
+    Without ``at`` the time comes from the ``clock``, which a stream reads again for each batch.
     """
 
-    at: datetime = field(default_factory=lambda: datetime.now(UTC).replace(microsecond=0))
+    at: datetime | None = None
     start: date = HISTORY_START
     end: date | None = None
     received_before: datetime | None = None
     thresholds: Thresholds = Thresholds()
     forest: ForestSettings = ForestSettings()
+    clock: Callable[[], datetime] | None = None
 
     def __post_init__(self) -> None:
-        object.__setattr__(self, "at", as_utc(self.at))
+        if self.at is None and self.clock is None:
+            object.__setattr__(self, "clock", wall_clock)
+        object.__setattr__(self, "at", as_utc(self.at or self.clock()))
         if self.received_before is not None:
             object.__setattr__(self, "received_before", as_utc(self.received_before))
         if self.last_day < self.start:
@@ -72,3 +82,7 @@ class Run:
     @property
     def last_day(self) -> date:
         return self.end or self.at.date()
+
+    def now(self) -> Run:
+        """This run at the present time, unless its time is fixed."""
+        return replace(self, at=self.clock()) if self.clock else self

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barscope.functions.dates import parse_iso_date
+from barscope.storage import files
 
 # The header name under which a download holds each column. All but the last are required.
 HEADER_NAMES = {
@@ -37,17 +38,21 @@ def read_download_folder(spark: SparkSession, folder: str, streaming: bool = Fal
     """Read files named ``<symbol>.csv``, at any depth, in the shape of the ``quote_files`` table.
 
     A file's modification time stands for the time of the download. A stream reads each path once,
-    so a symbol's later downloads must land in new subfolders. Spark passes over files of zero
-    bytes, so unlike an empty body in the table, such a file is not reported as bad.
+    so a symbol's later downloads must land in new subfolders. It also passes over files of zero
+    bytes, which ``empty_downloads`` finds.
     """
     reader = (spark.readStream if streaming else spark.read).schema(FILE_SCHEMA)
-    files = reader.load(folder, "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True)
-    return files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.regexp_extract("path", r"([^/]*)\.csv\z", 1).alias("symbol"),
-        F.col("modificationTime").alias("fetched_at"),
-        F.col("content").cast("string").alias("body"),
-    )
+    landed = reader.load(folder, "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True)
+    downloads = _as_downloads(landed)
+    return downloads if streaming else downloads.union(empty_downloads(spark, folder))
+
+
+def empty_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of zero bytes, which Spark lists but gives no row for, with an empty body."""
+    found = files.empty_files(spark, folder, ".csv")
+    listed = spark.createDataFrame(found, "path string, millis bigint").limit(len(found))
+    times = "timestamp_millis(millis) AS modificationTime"
+    return _as_downloads(listed.selectExpr("path", times, "'' AS content"))
 
 
 def parse_downloads(downloads: DataFrame) -> DataFrame:
@@ -85,6 +90,15 @@ def parse_downloads(downloads: DataFrame) -> DataFrame:
     )
 
 
+def _as_downloads(landed: DataFrame) -> DataFrame:
+    return landed.select(
+        F.xxhash64("path").alias("file_id"),
+        F.regexp_extract("path", r"([^/]*)\.csv\z", 1).alias("symbol"),
+        F.col("modificationTime").alias("fetched_at"),
+        F.col("content").cast("string").alias("body"),
+    )
+
+
 def _on_all_cores(downloads: DataFrame) -> DataFrame:
     """Parsing a text costs far more than moving it, so input in few partitions is spread first."""
     cores = downloads.sparkSession.sparkContext.defaultParallelism

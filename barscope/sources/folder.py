@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,13 +16,17 @@ class SourceFolder:
     """A folder of raw tables. Nothing is opened until a table is asked for.
 
     With ``csv_folder``, downloads are the CSV files there and not the ``quote_files`` table.
+    ``stand_ins`` take the place of the folder's tables of the same names.
     """
 
     spark: SparkSession
     path: str
     csv_folder: str | None = None
+    stand_ins: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
+        if name in self.stand_ins:
+            return self.stand_ins[name]
         return read_table(self.spark, self.path, name)
 
     def downloads(self) -> DataFrame:

@@ -6,6 +6,7 @@ They go through the session's Hadoop file system, so a path means here what it m
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -35,19 +36,54 @@ def bytes_in(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, which appears at once or not at all. Fails if it is already there."""
+def empty_files(spark: SparkSession, folder: str, suffix: str) -> list[tuple[str, int]]:
+    """The path and time in milliseconds of each visible file of zero bytes, at any depth."""
+    file_system, location = _resolve(spark, folder)
+    found = []
+    for entry in file_system.listStatus(location):
+        is_folder = entry.isDirectory()
+        if not is_folder and entry.getLen():
+            continue
+        path = entry.getPath().toString()
+        if path.rpartition("/")[2].startswith(("_", ".")):
+            continue
+        if is_folder:
+            found += empty_files(spark, path, suffix)
+        elif path.endswith(suffix):
+            found.append((path, entry.getModificationTime()))
+    return found
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears whole or not at all. Fails if it is already there."""
     file_system, location = _resolve(spark, path)
-    file_system.create(location, False).close()
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    _, draft = _resolve(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if not file_system.rename(draft, location):
+        raise OSError(f"could not create {path}")
 
 
-def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a folder with a new random name, which lasts until the application ends."""
-    folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
-    file_system, location = _resolve(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return folder
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+class TemporaryFolder:
+    """A folder with a new random name, which lasts until it is released or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self._file_system, self._location = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def release(self) -> None:
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +15,8 @@ from barscope.storage.parquet import write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names. Only a single-machine session may go without one."""
@@ -26,8 +31,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder on shared storage that lasts as long as the application."""
-    return files.create_temporary_folder(spark, shared_folder(spark), f"barscope-{purpose}")
+    """A new, empty folder on shared storage, which lasts as long as the scope or the application."""
+    folder = files.TemporaryFolder(spark, shared_folder(spark), f"barscope-{purpose}")
+    if scope := _SCOPE.get():
+        scope.callback(folder.release)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release on leaving the scratch folders that were made within, and no others."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barscope.functions.numeric import quoted
@@ -37,8 +38,8 @@ class Table:
     ``precedence`` columns stands, or without them the one merged last.
 
     A table with a declared ``schema`` reads as empty until it is first written. One without takes
-    the columns it is given, and is an error to read before that. ``partition_by`` names the first
-    columns of the key, if they are to be subfolders.
+    the columns it is given, and is an error to read before that. ``folders`` spreads the rows
+    over subfolders, by texts computed from the key that only the scope of a read gets to see.
     """
 
     def __init__(
@@ -49,16 +50,16 @@ class Table:
         *,
         schema: str | None = None,
         precedence: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
+        folders: Mapping[str, Column] | None = None,
+        max_versions: int | None = None,
     ) -> None:
-        if partition_by and not schema:
-            raise ValueError("a partitioned table needs a declared schema")
         self.spark = spark
         self.folder = VersionedFolder(spark, path)
         self.key = list(key)
         self.schema = schema
         self.precedence = list(precedence)
-        self.partition_by = list(partition_by)
+        self.folders = dict(folders or {})
+        self.max_versions = max_versions
         self._known_schemas: dict[str, str] = {}
 
     def exists(self) -> bool:
@@ -77,9 +78,32 @@ class Table:
             return no_rows(self.spark, self.schema)
         return _without_deleted(self._latest(versions, scope))
 
-    def replace(self, rows: DataFrame) -> int:
-        """Make these rows the whole table, and return their number."""
-        version, count = self._write(rows)
+    def follow(self) -> DataFrame:
+        """The table for a view, which ``REFRESH TABLE`` moves on to what was published last.
+
+        The log picks the versions when a query runs, and is listed first by a refresh, so no
+        unfinished version shows. Of the two halves, the one that does not apply reads nothing.
+        """
+        versions = self.folder.live_versions()
+        if not versions:
+            return self.read()
+        log = self.folder.live_numbers()
+        stored = self._scan([self.folder.path], self._stored_schema(versions[0]))
+
+        def live_if(condition: str) -> DataFrame:
+            numbers = log.where(condition).selectExpr(f"explode(live) AS {VERSION}")
+            return F.broadcast(numbers).join(stored, VERSION)
+
+        merged = latest_per_key(live_if("size(live) > 1"), self.key, [*self.precedence, VERSION])
+        return _without_deleted(live_if("size(live) = 1").union(merged).drop(VERSION, *self.folders))
+
+    def replace(self, rows: DataFrame, spread: bool = True) -> int:
+        """Make these rows the whole table, and return their number.
+
+        Without ``spread`` all rows go to one subfolder, which saves a shuffle and many files. No
+        scope may then select by the folders until the table has been replaced again.
+        """
+        version, count = self._write(rows, spread)
         self.folder.publish(version)
         return count
 
@@ -95,7 +119,7 @@ class Table:
         version, count = self._write(rows)
         if count or not live:
             self.folder.publish(version, live)
-            if len(live) >= MAX_LIVE_VERSIONS:
+            if len(live) >= (self.max_versions or MAX_LIVE_VERSIONS):
                 self._fold_newest([*live, version])
         return self._scan([version], rows.schema.toDDL())
 
@@ -124,25 +148,34 @@ class Table:
             self.compact()
 
     def _latest(self, versions: Sequence[str], scope: Scope | None = None) -> DataFrame:
-        schema = self.schema or self._schema_of(versions[0])
-        stored = self._scan(versions, f"{schema}, {ACTION} string, {VERSION} int")
+        stored = self._scan(versions, self._stored_schema(versions[0]))
         rows = scope(stored).selectExpr(*map(quoted, stored.columns)) if scope else stored
         if len(versions) > 1:
             rows = latest_per_key(rows, self.key, [*self.precedence, VERSION])
-        return rows.drop(VERSION)
+        return rows.drop(VERSION, *self.folders)
 
-    def _write(self, rows: DataFrame) -> tuple[str, int]:
-        counted = Counted(rows.sortWithinPartitions(*self.key))
+    def _write(self, rows: DataFrame, spread: bool = True) -> tuple[str, int]:
         version = self.folder.next_version()
-        write_parquet(counted.rows, version, self.partition_by)
+        if spread and self.folders:
+            # Unlike a plain repartition, this splits a subfolder that has many of the rows.
+            placed = rows.withColumns(self.folders).hint("rebalance", *self.folders)
+            counted = Counted(placed.sortWithinPartitions(*self.folders, *self.key))
+            write_parquet(counted.rows, version, list(self.folders))
+        else:
+            counted = Counted(rows.sortWithinPartitions(*self.key))
+            write_parquet(counted.rows, version + "".join(f"/{name}=all" for name in self.folders))
         self._known_schemas[version] = rows.drop(ACTION).schema.toDDL()
         return version, counted.count
 
+    def _stored_schema(self, version: str) -> str:
+        hidden = [f"{ACTION} string", f"{VERSION} int", *(f"{name} string" for name in self.folders)]
+        return ", ".join([self.schema or self._schema_of(version), *hidden])
+
     def _schema_of(self, version: str) -> str:
         """Finding out takes a Spark job, and a version never changes, so the answer is kept."""
         if version not in self._known_schemas:
             stored = self.spark.read.parquet(version)
-            self._known_schemas[version] = stored.drop(ACTION).schema.toDDL()
+            self._known_schemas[version] = stored.drop(ACTION, *self.folders).schema.toDDL()
         return self._known_schemas[version]
 
     def _scan(self, versions: Sequence[str], schema: str) -> DataFrame:

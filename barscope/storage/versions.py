@@ -2,54 +2,55 @@
 
 Spark's overwrite mode deletes the old files before the new ones exist, so a failed run would
 destroy what the last good one stored. Here each write goes to the next numbered subfolder and
-counts only once an empty marker file stands in it. One job at a time may write to a folder.
+counts only once a small file in the folder's log names it. One job at a time may write to a folder.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from barscope.storage import files
 
 # Subfolders are named like partitions, so that Spark reads their number as this column.
 VERSION = "table_version"
 
-# A marker is named after the version that its own adds to. With 0, it replaces all earlier ones.
-MARKER_PREFIX = "_PUBLISHED_ON_"
-
 
 class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
+        # An entry is named after its version, and lists the versions that were live with it.
+        self._log = f"{path}/_log/published"
 
     def next_version(self) -> str:
         """A path for the next write. What a failed write left behind is skipped, not reused."""
-        return self._path_of(max(self._numbers(), default=0) + 1)
+        return self._path_of(max([0, *self._numbers(), *self._published()]) + 1)
 
     def publish(self, version: str, on_top_of: Sequence[str] = ()) -> None:
-        """Make a written version count, alone or as an addition to the first live versions."""
-        below = _number_of(on_top_of[-1]) if on_top_of else 0
-        files.create_marker(self.spark, f"{version}/{MARKER_PREFIX}{below}")
+        """Make a written version count, alone or as an addition to the given ones."""
+        live = [_number_of(path) for path in (*on_top_of, version)]
+        files.write_text(self.spark, f"{self._log}/{live[-1]:06d}", ",".join(map(str, live)))
 
     def live_versions(self) -> list[str]:
         """The newest published version and those that it builds on, oldest first."""
-        live, below = [], math.inf
-        for number in reversed(self._numbers()):
-            if number > below:
-                continue
-            version = self._path_of(number)
-            if markers := files.names_in(self.spark, version, f"{MARKER_PREFIX}*"):
-                live.insert(0, version)
-                below = int(markers[0].removeprefix(MARKER_PREFIX))
-        return live
+        if not (published := self._published()):
+            return []
+        entry = files.read_text(self.spark, f"{self._log}/{published[-1]:06d}")
+        return [self._path_of(int(number)) for number in entry.split(",")]
+
+    def live_numbers(self) -> DataFrame:
+        """The same as one row with the array ``live``, which a refresh of the frame renews."""
+        entries = self.spark.read.text(self._log)
+        numbers = entries.selectExpr("cast(split(value, ',') AS array<int>) AS live")
+        return numbers.selectExpr("max_by(live, array_max(live)) AS live")
+
+    def published_versions(self) -> list[str]:
+        return [self._path_of(number) for number in self._published()]
 
     def current_version(self) -> str | None:
-        live = self.live_versions()
-        return live[-1] if live else None
+        return next(reversed(self.published_versions()), None)
 
     def superseded_versions(self) -> list[str]:
         """Versions that no new reader will open, for the storage's retention policy to expire."""
@@ -57,6 +58,9 @@ class VersionedFolder:
         older = [number for number in self._numbers() if number < max(live, default=0)]
         return [self._path_of(number) for number in older if number not in live]
 
+    def _published(self) -> list[int]:
+        return sorted(map(int, files.names_in(self.spark, self._log, "[0-9]*")))
+
     def _numbers(self) -> list[int]:
         return sorted(map(_number_of, files.names_in(self.spark, self.path, f"{VERSION}=*")))
 

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from barscope.functions.dates import utc_hour
+from barscope.functions.dates import utc_day
+from barscope.jobs.history import PERIOD_KEY, History
 from barscope.jobs.models import MIN_TRAINING_ROWS
 from barscope.learning.forests import fit_forests, score_with_forests
-from barscope.operators.bars import hourly_bars
+from barscope.operators.bars import distinct_ticks, hourly_bars
 from barscope.operators.detectors import volume_spike_flags
 from barscope.operators.indicators import (
     LOOKBACK,
@@ -21,9 +22,9 @@ from barscope.operators.indicators import (
 from barscope.operators.joins import GroupFigures
 from barscope.operators.series import INTRADAY
 from barscope.settings import ForestSettings, Thresholds
+from barscope.sources.tables import OHLCV
 from barscope.storage.scratch import materialize
 from barscope.streaming.runner import for_each_batch
-from barscope.streaming.tick_history import TickHistory
 from barscope.warehouse import TICK_KEY, Warehouse
 
 # A forest is fitted again once its symbol's history has grown by this factor. With growing
@@ -35,10 +36,10 @@ VERDICT_COLUMNS = ("forest_score", "train_rows", "cutoff", "flag_iforest")
 
 def keep_hourly_bars(deliveries: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep ``hourly_bars``. A late or repeated bar has its hour rolled up again, and no other."""
-    history = TickHistory(warehouse)
+    history = History.intraday(warehouse)
 
     def apply(batch: DataFrame) -> None:
-        ticks = history.alongside(history.store(batch), utc_hour("bar_time"))
+        ticks = history.alongside(history.bars.merge(_ticks(batch)))
         warehouse.hourly_bars.merge(hourly_bars(ticks))
 
     return for_each_batch(deliveries, warehouse, "hourly_bars", apply)
@@ -48,14 +49,14 @@ def keep_volume_spikes(
     deliveries: DataFrame, warehouse: Warehouse, threshold: float = Thresholds.volume_ratio
 ) -> DataStreamWriter:
     """Keep ``volume_spikes``. A late bar may add or withdraw spikes among the bars after it."""
-    history = TickHistory(warehouse)
+    history = History.intraday(warehouse)
 
     def apply(batch: DataFrame) -> None:
-        reach = history.reach(history.add(batch), VOLUME_BARS - 1)
-        ticks = history.ticks.read(reach.affected_days_with_context).select(*TICK_KEY, "volume")
+        reach = history.reach(history.periods_of(history.add(_ticks(batch))), VOLUME_BARS - 1)
+        ticks = history.bars.read(reach.with_context).select(*TICK_KEY, "volume")
         flagged = volume_spike_flags(with_volume_ratio(ticks, INTRADAY), threshold)
         spikes = flagged.where("flag_volume").select(*TICK_KEY, "volume", "volume_ratio")
-        warehouse.volume_spikes.sync(reach.affected_days(spikes), reach.affected_days)
+        warehouse.volume_spikes.sync(reach.affected(spikes), reach.affected)
 
     return for_each_batch(deliveries, warehouse, "volume_spikes", apply)
 
@@ -67,33 +68,36 @@ def keep_forest_verdicts(
 
     The first verdict on a bar is final, so an alert is neither repeated nor withdrawn. Bars that
     come before their symbol has enough history for a forest are judged when it gets its first.
+    That forest has learned from them, which ``in_sample`` says.
     """
-    history = TickHistory(warehouse)
+    history = History.intraday(warehouse)
     verdicts, forests = warehouse.forest_verdicts, warehouse.intraday_forests
     columns = dict.fromkeys([*TICK_KEY, RETURN, *settings.features])
 
     def apply(batch: DataFrame) -> None:
-        arrived_days = history.add(batch).select("symbol", "day")
+        arrived = history.periods_of(history.add(_ticks(batch)))
         due = GroupFigures(_due_for_refit(warehouse), ["symbol"])
-        training_days = history.days.read().join(due.figures, "symbol").select("symbol", "day")
-        reach = history.reach(arrived_days.union(training_days), LOOKBACK)
-        ticks = history.ticks.read(reach.affected_days_with_context)
+        training_hours = history.index.read().join(due.figures, "symbol").select(*PERIOD_KEY)
+        reach = history.reach(arrived.union(training_hours), LOOKBACK)
+        ticks = history.bars.read(reach.with_context)
         recomputed = engineer_features(ticks, INTRADAY).select(*columns)
-        features = materialize(reach.affected_days(recomputed))
+        features = materialize(reach.affected(recomputed))
 
-        latest = forests.read()
+        latest = forests.read().where("train_rows > 0").drop("history_bars")
         if due.count:
             training = due.attach_to(features).where("history_bars > 0")
-            fitted = fit_forests(training, INTRADAY, settings, MIN_TRAINING_ROWS)
-            refitted = materialize(fitted.join(due.figures, "symbol"))
-            latest = latest.unionByName(refitted.join(latest, "symbol", "left_anti"))
+            fitted = materialize(fit_forests(training, INTRADAY, settings, MIN_TRAINING_ROWS))
+            latest = latest.unionByName(fitted.join(latest, "symbol", "left_anti"))
 
-        pending = features.join(verdicts.read(reach.affected_days), list(TICK_KEY), "left_anti")
+        pending = features.join(verdicts.read(reach.affected), list(TICK_KEY), "left_anti")
         scored = score_with_forests(pending, latest, INTRADAY).where("forest_score IS NOT NULL")
-        verdicts.merge(scored.select(*TICK_KEY, RETURN, *VERDICT_COLUMNS))
-        # Stored last, so that a batch that is repeated after a stop finds the same forests due.
+        in_sample = F.coalesce("is_first", F.lit(False)).alias("in_sample")
+        verdicts.merge(due.attach_to(scored).select(*TICK_KEY, RETURN, *VERDICT_COLUMNS, in_sample))
+        # Stored last, so that a batch that is repeated after a stop finds the same forests due. A
+        # first attempt that found too few returns is stored too, or every batch would repeat it.
         if due.count:
-            forests.merge(refitted)
+            attempts = fitted.join(due.figures, "symbol", "right")
+            forests.merge(attempts.where("is_first OR train_rows > 0").drop("is_first"))
 
     return for_each_batch(deliveries, warehouse, "forest_verdicts", apply)
 
@@ -103,9 +107,14 @@ def forest_alerts(warehouse: Warehouse) -> DataFrame:
     return warehouse.forest_verdicts.read().where("flag_iforest").drop("day", "flag_iforest")
 
 
+def _ticks(deliveries: DataFrame) -> DataFrame:
+    return distinct_ticks(deliveries, OHLCV).withColumn("day", utc_day("bar_time"))
+
+
 def _due_for_refit(warehouse: Warehouse) -> DataFrame:
     now = F.col("history_bars")
-    sizes = warehouse.tick_days.read().groupBy("symbol").agg(F.sum("bars").alias("history_bars"))
-    fitted = warehouse.intraday_forests.read().select("symbol", now.alias("_then"))
+    sizes = warehouse.tick_hours.read().groupBy("symbol").agg(F.sum("bars").alias("history_bars"))
+    tried = warehouse.intraday_forests.read().select("symbol", "train_rows", now.alias("_then"))
     needed = F.coalesce(F.col("_then") * REFIT_GROWTH, F.lit(MIN_TRAINING_ROWS))
-    return sizes.join(fitted, "symbol", "left").where(now > needed).select("symbol", now)
+    due = sizes.join(tried, "symbol", "left").where(now > needed)
+    return due.select("symbol", now, F.isnull("train_rows").alias("is_first"))

@@ -7,48 +7,52 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from barscope.functions.labels import alert_message
-from barscope.jobs.refresh import Refresh, store_deliveries
+from barscope.jobs.refresh import Refresh
 from barscope.operators.alerts import alerting_bars
 from barscope.operators.bars import BAR_KEY
-from barscope.operators.changes import ACTION, DELETED, INSERTED, changes_between, latest_per_key
+from barscope.operators.changes import ACTION, DELETED, INSERTED, changes_between
 from barscope.operators.ensemble import rule_votes
 from barscope.settings import Run
+from barscope.storage import files
 from barscope.storage.scratch import Counted
 from barscope.storage.table import Scope, no_rows
 from barscope.storage.versions import VERSION
-from barscope.streaming.runner import for_each_batch
+from barscope.streaming.daily import Watchlist, monitor
 from barscope.warehouse import Warehouse
 
 RAISED, AMENDED, WITHDRAWN = "raised", "amended", "withdrawn"
 
-NOTICE_SCHEMA = (
-    "notice string, symbol string, date date, anomaly_score int, severity string, "
-    f"anomaly_direction string, daily_return_pct double, message string, {VERSION} int"
+ALERT_SCHEMA = (
+    "symbol string, date date, anomaly_score int, severity string, anomaly_direction string, "
+    "daily_return_pct double"
 )
+NOTICE_SCHEMA = f"notice string, {ALERT_SCHEMA}, message string, {VERSION} int"
+
+# Stands in a folder of notices once the table of standing alerts reflects them.
+APPLIED = "_APPLIED"
 
 
 class NoticeOutbox:
-    """JSON notices in numbered folders that are never rewritten.
+    """JSON notices in numbered folders that are never rewritten, and the alerts that they leave.
 
-    The outbox is also the only memory of what was sent. Publishing a folder therefore sends its
-    notices and records that in one step, and a repeated batch finds nothing left to say.
+    Publishing a folder sends its notices. They are then applied to the table of standing alerts,
+    at the latest before that is next read, so a repeated batch finds nothing left to say. A batch
+    reads no older notices, and at most two versions of the table.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.spark = warehouse.spark
         self.folder = warehouse.folder("alert_notices")
+        self.standing = warehouse.table("standing_alerts", BAR_KEY, schema=ALERT_SCHEMA, max_versions=2)
 
     def notices(self) -> DataFrame:
         """All notices so far; ``table_version`` gives the order in which they were sent."""
-        versions = self.folder.live_versions()
-        if not versions:
-            return no_rows(self.spark, NOTICE_SCHEMA)
-        return self.spark.read.option("basePath", self.folder.path).json(versions, NOTICE_SCHEMA)
+        return self._read(self.folder.live_versions())
 
     def standing_alerts(self, scope: Scope | None = None) -> DataFrame:
-        """The alerts that hold by each bar's last notice. A withdrawal has no score."""
-        notices = scope(self.notices()) if scope else self.notices()
-        return alerting_bars(latest_per_key(notices, BAR_KEY, [VERSION]))
+        """The alerts that hold by each bar's last notice."""
+        self._apply_newest()
+        return self.standing.read(scope)
 
     def announce(self, alerts: DataFrame, scope: Scope) -> int:
         """Send the notices that make these the standing alerts in ``scope``; return how many."""
@@ -65,21 +69,40 @@ class NoticeOutbox:
         notices.rows.write.json(version)
         if notices.count:
             self.folder.publish(version, self.folder.live_versions())
+            self._apply_newest()
         return notices.count
 
+    def _apply_newest(self) -> None:
+        newest = self.folder.current_version()
+        if newest and not files.exists(self.spark, f"{newest}/{APPLIED}"):
+            action = F.when(F.col("notice") == WITHDRAWN, DELETED)
+            changes = self._read([newest]).withColumn(ACTION, action)
+            self.standing.merge(changes.drop("notice", "message", VERSION))
+            files.write_text(self.spark, f"{newest}/{APPLIED}", "")
 
-def send_alert_notices(
+    def _read(self, versions: list[str]) -> DataFrame:
+        if not versions:
+            return no_rows(self.spark, NOTICE_SCHEMA)
+        return self.spark.read.option("basePath", self.folder.path).json(versions, NOTICE_SCHEMA)
+
+
+def announce_alerts(
     deliveries: DataFrame, watchlist: DataFrame, warehouse: Warehouse, run: Run
-) -> DataStreamWriter:
-    """After each batch, announce every bar that starts or stops alerting, or whose alert changed.
+) -> int:
+    """Announce every bar that starts or stops alerting, or whose alert changed; return how many.
 
     Only the four rules vote here. A forest is fitted anew with each bar, and its borderline flags
     would raise and withdraw alerts for no reason in the data.
     """
+    refresh = Refresh(deliveries, watchlist, warehouse, run, "alert_notices", run.thresholds)
+    alerts = alerting_bars(rule_votes(refresh.features(), thresholds=run.thresholds))
+    sent = NoticeOutbox(warehouse).announce(alerts, refresh.affected_symbols)
+    refresh.finish()
+    return sent
 
-    def apply(batch: DataFrame) -> None:
-        refresh = Refresh(store_deliveries(batch, warehouse), watchlist, warehouse, run)
-        alerts = alerting_bars(rule_votes(refresh.features(), thresholds=run.thresholds))
-        NoticeOutbox(warehouse).announce(alerts, refresh.affected_symbols)
 
-    return for_each_batch(deliveries, warehouse, "alert_notices", apply)
+def send_alert_notices(
+    deliveries: DataFrame, watchlist: Watchlist, warehouse: Warehouse, run: Run
+) -> DataStreamWriter:
+    """``announce_alerts`` after each batch."""
+    return monitor(deliveries, watchlist, warehouse, run, "alert_notices", announce_alerts)

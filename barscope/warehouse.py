@@ -8,11 +8,13 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+from barscope.functions.dates import iso_month
 from barscope.learning.forest_tasks import FOREST_TYPE
 from barscope.operators.bars import BAR_KEY, DELIVERY_ORDER
 from barscope.operators.downloads import DOWNLOAD_ORDER
 from barscope.sources.tables import OHLCV_SCHEMA, SCHEMAS
 from barscope.storage import files
+from barscope.storage.shelves import BY_DAY, BY_MONTH
 from barscope.storage.table import Table
 from barscope.storage.versions import VersionedFolder
 
@@ -55,8 +57,14 @@ class Warehouse:
     @cached_property
     def bar_store(self) -> Table:
         """The current version of every daily bar that the main feed has delivered."""
-        schema = SCHEMAS["daily_bars"]
-        return self.table("bar_store", BAR_KEY, schema=schema, precedence=DELIVERY_ORDER)
+        options = {"schema": SCHEMAS["daily_bars"], "precedence": DELIVERY_ORDER}
+        return self.table("bar_store", BAR_KEY, folders=BY_MONTH.folders(), **options)
+
+    @cached_property
+    def bar_months(self) -> Table:
+        """The number and last date of the stored bars of each symbol in each month."""
+        schema = "symbol string, period date, bars bigint, last date"
+        return self.table("bar_months", ("symbol", "period"), schema=schema)
 
     @cached_property
     def downloaded_bars(self) -> Table:
@@ -76,10 +84,15 @@ class Warehouse:
     def quarantined_bars(self) -> Table:
         return self.table("quarantined_bars", ("bar_id",))
 
+    @cached_property
+    def rejected_bars(self) -> Table:
+        """The current bars of either feed that cleaning has set aside, with their verdict."""
+        return self.table("rejected_bars", (*BAR_KEY, "feed"))
+
     @cached_property
     def market_data(self) -> Table:
         """The bars of the monitored symbols with their indicators."""
-        return self.table("market_data", BAR_KEY)
+        return self.table("market_data", BAR_KEY, folders=BY_MONTH.folders())
 
     @cached_property
     def anomalies(self) -> Table:
@@ -106,9 +119,9 @@ class Warehouse:
     @cached_property
     def arrivals(self) -> Table:
         """When each daily delivery came, by which repeats are recognised."""
-        schema = "arrival_day date, bar_id bigint, delay_days int, arrival_month date"
-        key = ("arrival_month", "arrival_day", "bar_id")
-        return self.table("arrivals", key, schema=schema, partition_by=("arrival_month",))
+        schema = "arrival_day date, bar_id bigint, delay_days int"
+        folders = {"arrival_month": iso_month("arrival_day")}
+        return self.table("arrivals", ("arrival_day", "bar_id"), schema=schema, folders=folders)
 
     @cached_property
     def feed_lateness(self) -> Table:
@@ -118,13 +131,13 @@ class Warehouse:
     def ticks(self) -> Table:
         """Every intraday bar that has been streamed, once."""
         schema = f"{TICK_KEY_SCHEMA}, {OHLCV_SCHEMA}"
-        return self.table("ticks", TICK_KEY, schema=schema, partition_by=("day",))
+        return self.table("ticks", TICK_KEY, schema=schema, folders=BY_DAY.folders())
 
     @cached_property
-    def tick_days(self) -> Table:
-        """The number of intraday bars that each symbol has on each day."""
-        schema = "symbol string, day date, bars bigint"
-        return self.table("tick_days", ("symbol", "day"), schema=schema)
+    def tick_hours(self) -> Table:
+        """The number and last time of the intraday bars of each symbol in each hour."""
+        schema = "symbol string, period timestamp, bars bigint, last timestamp"
+        return self.table("tick_hours", ("symbol", "period"), schema=schema)
 
     @cached_property
     def hourly_bars(self) -> Table:
@@ -133,11 +146,11 @@ class Warehouse:
     @cached_property
     def volume_spikes(self) -> Table:
         schema = f"{TICK_KEY_SCHEMA}, volume bigint, volume_ratio double"
-        return self.table("volume_spikes", TICK_KEY, schema=schema)
+        return self.table("volume_spikes", TICK_KEY, schema=schema, folders=BY_DAY.folders())
 
     @cached_property
     def intraday_forests(self) -> Table:
-        """Each symbol's latest forest, and the length of its history when it was fitted."""
+        """Each symbol's latest forest, if it has one, and its number of bars at that attempt."""
         schema = (
             f"symbol string, train_rows bigint, cutoff double, forest {FOREST_TYPE}, "
             "history_bars bigint"
@@ -149,9 +162,9 @@ class Warehouse:
         """The forest's judgement of each streamed bar."""
         schema = (
             f"{TICK_KEY_SCHEMA}, daily_return_pct double, forest_score double, train_rows bigint, "
-            "cutoff double, flag_iforest boolean"
+            "cutoff double, flag_iforest boolean, in_sample boolean"
         )
-        return self.table("forest_verdicts", TICK_KEY, schema=schema, partition_by=("day",))
+        return self.table("forest_verdicts", TICK_KEY, schema=schema, folders=BY_DAY.folders())
 
     def outbox(self, run_at: datetime) -> VersionedFolder:
         """The alerts of the run at this time."""

@@ -9,8 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from barscope import cli
-from tests.comparing import assert_same_rows, stated
-from tests.markets import HEADER, day
+from barscope.jobs.audit import AuditLog
+from tests.comparing import assert_same_rows, column, stated
+from tests.markets import HEADER, day, evening, write_tables
 
 SPLIT = day(180)
 
@@ -86,3 +87,31 @@ def test_a_stream_catches_up_with_its_landing_folder(run, awkward_tables, wareho
     places = ("--source", awkward_tables, "--target", warehouse.root, "--landing", landing)
     run("stream", "quote-board", *places)
     assert_same_rows(warehouse.quote_board.read(), stated(awkward_tables, "quote_board"))
+
+
+def test_one_command_goes_from_csv_files_to_alerts_and_is_audited(run, warehouse, tmp_path):
+    lines = [f"{day(n)},100,100,100,100,100,1000" for n in range(30)]
+    (tmp_path / "csv" / "later").mkdir(parents=True)
+    jump = f"{day(30)},100,150,100,150,150,9000"
+    (tmp_path / "csv" / "AAA.csv").write_text("\n".join([HEADER, *lines, jump]))
+    (tmp_path / "csv" / "later" / "AAA.csv").touch()
+    source = write_tables(tmp_path / "raw", {"watchlist": [("AAA", None)]})
+    command = ["run", "--source", source, "--target", warehouse.root, "--csv-folder"]
+
+    run(*command, tmp_path / "csv")
+    with pytest.raises(Exception, match="absent"):
+        run(*command, tmp_path / "absent")
+    done, failed = sorted(AuditLog(warehouse).read().collect())
+    assert (done.status, done.rows_processed, done.notes) == ("SUCCESS", 30, "1 alerts sent")
+    assert (failed.run_id, failed.status) == (2, "FAILED")
+    assert column(warehouse.quarantined_lines.read(), "status") == ["bad_file"]
+    assert "FAILED" in run("sql", "--target", warehouse.root, "SELECT min(status) FROM job_runs")
+
+
+def test_a_stream_takes_in_an_early_bar_although_nothing_has_landed(run, warehouse, tmp_path):
+    bars = [(n, "AAA", day(n), 1.0, 1.0, 1.0, 1.0, 5, evening(day(0))) for n in range(3)]
+    source = write_tables(tmp_path / "raw", {"watchlist": [("AAA", None)], "daily_bars": bars})
+    places = ["--source", source, "--target", warehouse.root, "--landing", f"{source}/daily_*"]
+    for number in (1, 2):
+        run("stream", "market-data", *places, "--run-at", day(number))
+        assert warehouse.market_data.read().count() == number

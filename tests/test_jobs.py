@@ -21,7 +21,7 @@ from barscope.jobs.daily import run_daily_job
 from barscope.jobs.detection import run_detection_job
 from barscope.jobs.features import run_feature_job
 from barscope.jobs.ingest import run_ingest_job, run_validation_job
-from barscope.jobs.refresh import Refresh, store_deliveries, upsert_bars
+from barscope.jobs.refresh import refresh_market_data, upsert_bars
 from barscope.jobs.report import read_report, run_report_job
 from barscope.operators.ensemble import RULE_FLAGS
 from barscope.operators.reports import anomaly_listing
@@ -254,8 +254,7 @@ def test_a_refresh_equals_a_full_run_and_repeating_it_changes_nothing(source, wa
     is_later = F.col("received_at") >= datetime(2025, 2, 1, tzinfo=UTC)
 
     def refresh(part):
-        changes = Refresh(store_deliveries(part, warehouse), watchlist, warehouse, RUN)
-        return set(column(changes.update_market_data(), "action"))
+        return set(column(refresh_market_data(part, watchlist, warehouse, RUN), "action"))
 
     assert refresh(deliveries.where(~is_later)) == {"inserted"}
     assert refresh(deliveries.where(is_later)) == {"inserted", "updated", "deleted"}

@@ -17,6 +17,7 @@ STATEMENT_NAMES = {
     "ingest_job": "ingested_bars",
     "feature_job": "market_data",
     "feature_job_from_csv": "market_data_from_csv",
+    "feature_job_padded": "padded_market_data",
     "stream_market_data": "market_data",
     "stream_csv_ingest": "downloaded_bars",
     "stream_latest_quote": "quote_board",
@@ -36,6 +37,7 @@ ROWS_WITHOUT_INPUT = {
     "ingest_summary": 1,
     "run_metrics": 1,
     "full_job": 1,
+    "full_job_from_csv": 1,
     "daily_rerun_job": 2,
     "detector_agreement": 6,
     "detector_recall": 6,

@@ -76,8 +76,11 @@ def test_files_in_a_folder_are_named_after_their_symbol(spark, tmp_path):
     assert lines.select("file_id").distinct().count() == 3
 
 
-def test_a_blank_file_in_a_folder_is_bad_but_one_of_zero_bytes_is_not_seen(spark, tmp_path):
+def test_blank_files_and_those_of_zero_bytes_in_a_folder_are_bad(spark, tmp_path):
     (tmp_path / "BLANK.csv").write_text("\n")
-    (tmp_path / "ZERO.csv").touch()
+    (tmp_path / "monday").mkdir()
+    for name in ("ZERO.csv", "monday/A&B C.csv", "notes.txt", ".hidden.csv"):
+        (tmp_path / name).touch()
     lines = parse_downloads(read_download_folder(spark, str(tmp_path)))
-    assert lines.select("symbol", "status").collect() == [("BLANK", "bad_file")]
+    found = lines.dropna(subset=["fetched_at"]).select("symbol", "line_no", "status").collect()
+    assert sorted(found) == [(symbol, 1, "bad_file") for symbol in ("A&B C", "BLANK", "ZERO")]

@@ -13,17 +13,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from barscope.jobs.detection import find_anomalies
+from barscope.jobs.history import History
+from barscope.plans import streams
 from barscope.plans.market import Market
 from barscope.settings import Run
 from barscope.sources.tables import SCHEMAS, read_table
+from barscope.storage import files
+from barscope.storage.scratch import shared_folder
 from barscope.storage.table import MissingTableError
 from barscope.streaming import daily, intraday
-from barscope.streaming.notices import NoticeOutbox, send_alert_notices
+from barscope.streaming.notices import ALERT_SCHEMA, NoticeOutbox, send_alert_notices
 from barscope.streaming.runner import catch_up, landed_rows
-from barscope.streaming.tick_history import TickHistory
 from barscope.warehouse import Warehouse
 from tests.comparing import assert_same_rows, column, stated
-from tests.markets import arrow_table, day, evening, frame
+from tests.markets import arrow_table, day, evening, frame, write_tables
+from tests.warehouses import assert_equals_a_batch_run, spoil_other_shelves
 
 RUN = Run(at=datetime(2025, 3, 10, 6, tzinfo=UTC))
 
@@ -36,11 +40,16 @@ class Feed:
         self.folder.mkdir()
         self.writer = job(landed_rows(warehouse.spark, str(self.folder), table), *arguments)
 
+    def land(self, rows):
+        rows = rows if isinstance(rows, pa.Table) else arrow_table(rows, SCHEMAS[self.table])
+        name, draft = f"{len(list(self.folder.iterdir()))}.parquet", self.folder / ".draft"
+        pq.write_table(rows, draft)
+        draft.rename(self.folder / name)
+
     def deliver(self, rows=()):
         """Land the rows, if any, and let the job catch up."""
         if len(rows):
-            rows = rows if isinstance(rows, pa.Table) else arrow_table(rows, SCHEMAS[self.table])
-            pq.write_table(rows, self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
+            self.land(rows)
         catch_up(self.writer)
 
 
@@ -162,6 +171,34 @@ def test_an_alert_is_raised_amended_and_withdrawn_exactly_once(warehouse, monito
     assert outbox.standing_alerts().isEmpty()
 
 
+def test_the_outbox_reads_no_more_files_after_twenty_batches_than_after_two(spark, warehouse):
+    outbox, opened = NoticeOutbox(warehouse), []
+    for number in range(20):
+        alert = frame(spark, [("AAA", day(number), 3, "High", "Neutral", 0.0)], ALERT_SCHEMA)
+        assert outbox.announce(alert, lambda rows: rows.where(rows.date >= day(number))) == 1
+        opened.append(outbox.standing_alerts().inputFiles())
+    assert len(opened[-1]) <= len(opened[1]) and not any(".json" in name for name in opened[-1])
+    assert outbox.standing_alerts().count() == outbox.notices().count() == 20
+
+
+def test_a_stream_left_running_moves_on_with_the_clock_and_the_watchlist(warehouse, monitoring):
+    now, listed = [evening(day(29))], [monitoring[0]]
+    run = Run(clock=lambda: now[0])
+    feed = Feed(warehouse, "daily_bars", daily.keep_anomalies, lambda: listed[0], warehouse, run)
+    rows = [*QUIET_MONTH, bar(30, 30, 150.0, 9000), bar(31, 31, 150.0)]
+    query = feed.writer.start()
+    try:
+        feed.land(rows[:-1])
+        query.processAllAvailable()
+        assert warehouse.market_data.read().count() == 29
+        now[0], listed[0] = evening(day(31)), listed[0].selectExpr("symbol", "'Renamed' AS company")
+        feed.land(rows[-1:])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_equals_a_batch_run(warehouse, rows, listed[0], Run(at=now[0]))
+
+
 def tick(tick_id, day_number, volume=100, close=10.0):
     moment = evening(day(day_number)) + timedelta(seconds=tick_id)
     return (tick_id, "AAA", moment, close, close, close, close, volume, moment)
@@ -176,14 +213,46 @@ def test_a_late_bar_withdraws_a_spike_whose_window_spans_many_days(warehouse):
     assert column(warehouse.volume_spikes.read(), "tick_id") == [25]
 
 
-def test_a_batch_reads_only_the_days_that_its_windows_need(spark, warehouse):
-    history = TickHistory(warehouse)
-    ticks = [tick(number, number // 10) for number in range(60)]
-    for batch in (ticks[::2], ticks[1::2] + ticks[:4], [tick(99, 5)]):
-        touched = history.add(frame(spark, batch, SCHEMAS["intraday_bars"]))
-    assert column(history.days.read(), "bars", "day") == [10, 10, 10, 10, 10, 11]
-    needed = history.ticks.read(history.reach(touched, lookback=19).affected_days_with_context)
-    assert set(column(needed, "day")) == {day(3), day(4), day(5)}
+def test_a_batch_reads_only_the_shelves_that_its_windows_need(spark, warehouse):
+    history = History.intraday(warehouse)
+    ticks = [tick(number, number // 10) for number in range(200)]
+    others = [(1000 + n, f"S{n % 9}", *tick(n, n // 10)[2:]) for n in range(200)]
+    for batch in (ticks[::2] + others, ticks[1::2] + ticks[:4], [tick(300, 5), tick(301, 19)]):
+        arrived = history.add(intraday._ticks(frame(spark, batch, SCHEMAS["intraday_bars"])))
+    counts = column(history.index.read().where("symbol = 'AAA'"), "bars", "period")
+    assert counts == [10 + (number in (5, 19)) for number in range(20)]
+
+    reach = history.reach(history.periods_of(arrived), lookback=19)
+    days = {day(number) for number in (3, 4, 5, 6, 7, 17, 18, 19)}
+    assert spoil_other_shelves(history.bars, "AAA", days) > 50
+    assert set(column(history.bars.read(reach.with_context), "day")) == days
+    assert set(column(history.bars.read(reach.affected), "day")) == set(map(day, (5, 6, 7, 19)))
+
+
+def test_scratch_folders_do_not_pile_up(spark, warehouse):
+    feed = Feed(warehouse, "intraday_bars", intraday.keep_hourly_bars, warehouse)
+    before = set(files.names_in(spark, shared_folder(spark)))
+    for number in range(10):
+        feed.deliver([tick(number, number)])
+        assert set(files.names_in(spark, shared_folder(spark))) == before
+    assert warehouse.hourly_bars.read().count() == 10
+
+
+def test_a_symbol_with_too_few_returns_is_not_due_again_until_it_has_grown(warehouse):
+    feed = Feed(warehouse, "intraday_bars", intraday.keep_forest_verdicts, warehouse)
+    feed.deliver([tick(number, 0, close=None) for number in range(60)])
+    (attempt,) = warehouse.intraday_forests.read().collect()
+    assert (attempt.train_rows, attempt.history_bars) == (None, 60)
+    assert intraday._due_for_refit(warehouse).isEmpty()
+
+
+def test_replayed_forest_alerts_say_whether_the_forest_had_seen_them(spark, tmp_path):
+    # Three days make three batches. All bars are alike, but for a jump on the first and the last.
+    ticks = [tick(n, n // 300, close={150: 20.0, 750: 20.0}.get(n, 10.0)) for n in range(900)]
+    alerts = streams.stream_forest_alerts(spark, write_tables(tmp_path, {"intraday_bars": ticks}))
+    jumps = alerts.where("daily_return_pct != 0").select("tick_id", "in_sample", "train_rows")
+    expected = [(150, True, 299), (151, True, 299), (750, False, 599), (751, False, 599)]
+    assert sorted(jumps.collect()) == expected
 
 
 def test_bars_are_judged_once_by_the_forest_that_was_current_when_they_came(warehouse):
