@@ -189,7 +189,8 @@ class Merger:
         size, ranks = len(piece), self._ranks
         # For the token that starts at a byte: where it ends, or 0, and where the one before starts.
         ends, before = [*range(1, size + 1), 0], list(range(-1, size))
-        heap = [(ranks[p], at, at + 2) for at in range(size - 1) if (p := piece[at : at + 2]) in ranks]
+        pairs = (piece[at : at + 2] for at in range(size - 1))
+        heap = [(ranks[pair], at, at + 2) for at, pair in enumerate(pairs) if pair in ranks]
         heapq.heapify(heap)
         while heap:
             _, start, end = heapq.heappop(heap)

@@ -118,7 +118,8 @@ class IndexReader:
             yield file, int(offset), int(length)
 
     def _read_directory(self, shard: str) -> list[list[str]]:
-        return [line.split("\t") for line in self._folder.read(f"{shard}.idx").decode().splitlines()]
+        lines = self._folder.read(f"{shard}.idx").decode().splitlines()
+        return [line.split("\t") for line in lines]
 
     def _read_block(self, shard: str, offset: int, length: int) -> list[str]:
         block = self._folder.read(f"{shard}.cdx.gz", offset, length)

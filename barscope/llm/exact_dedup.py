@@ -54,7 +54,7 @@ def find_exact_copies(
     """Group the rows whose ``text`` is the same without the ``ignored`` ASCII characters.
 
     Returns per row ``doc_id``, the ``keep_id`` of the row that stays, ``group_size``, ``kept``, the
-    ``text_sha256`` of the normalised text and ``row_key``; other input columns are left out. The row
+    ``text_sha256`` of the normalised text and ``row_key``; other columns are left out. The row
     with the most characters stays, then that with the smallest id, null last. Exactly one row of a
     group is kept, even if it is repeated. A null text is empty, and an empty table gives no rows.
 

@@ -82,7 +82,8 @@ def train_language_model(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The last column counts the documents.
         totals = np.zeros((len(numbers), width + 1), np.int64)
-        decoded = ((numbers[lang], text.decode(errors="replace")) for lang, text in tuples_of(batches))
+        pairs = tuples_of(batches)
+        decoded = ((numbers[lang], text.decode(errors="replace")) for lang, text in pairs)
         usable = (row for row in decoded if LETTER.search(row[1]))
         for block in gathered(usable, lambda row: len(row[1])):
             starts = np.array([number for number, _ in block]) * (width + 1)
@@ -122,7 +123,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         best, score = np.full(len(texts), len(log_priors)), np.zeros(len(texts))
         known = [row for row, text in enumerate(texts) if LETTER.search(text)]
         if known and len(log_priors):
-            joint = _log_likelihoods([texts[row] for row in known], hasher, matrix.value) + log_priors
+            lettered = [texts[row] for row in known]
+            joint = _log_likelihoods(lettered, hasher, matrix.value) + log_priors
             best[known] = joint.argmax(axis=1)
             score[known] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
         return pa.StructArray.from_arrays([pa.array(names).take(best), score], ["lang", "score"])

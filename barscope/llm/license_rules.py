@@ -113,7 +113,8 @@ FAMILIES = {
 
 # What may stand between the name of a licence and its version number.
 BEFORE_VERSION = (
-    r"(?: license)?(?: as published by the free software foundation)?(?: either)? ?(?:version |v ?)?"
+    r"(?: license)?(?: as published by the free software foundation)?(?: either)?"
+    r" ?(?:version |v ?)?"
 )
 
 

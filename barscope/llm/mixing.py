@@ -43,7 +43,7 @@ def plan_mix(
     goes to the others, and if all are full the mix stays short.
 
     Returns per row ``doc_id``, ``size`` in words, ``source_size``, the source's ``target``, the
-    words ``taken``, ``copies``, ``source`` and ``row_key``; other input columns are left out. A null
+    words ``taken``, ``copies``, ``source`` and ``row_key``; other columns are left out. A null
     text has no words, null is a source like any other, and a source without a positive weight gets
     nothing. Repeated rows and null ids are documents of their own. Documents of equal size are
     lined up by a seeded hash of the id, so reruns agree. An empty table gives no rows.
@@ -90,7 +90,8 @@ def _weighed_sources(sized: DataFrame, weights: Weights) -> DataFrame:
         pairs = [(source, float(weight)) for source, weight in weights.items()]
         weights = sized.sparkSession.createDataFrame(pairs, "source string, weight double")
     key = F.struct("source").alias("key")
-    sizes = sized.groupBy(key).agg(F.count("*").alias("members"), F.sum("size").alias("source_size"))
+    words = F.sum("size").alias("source_size")
+    sizes = sized.groupBy(key).agg(F.count("*").alias("members"), words)
     positive = weights.where("weight > 0").groupBy(key).agg(F.sum("weight").alias("weight"))
     return sizes.join(positive, "key", "left").fillna(0, ["weight"])
 

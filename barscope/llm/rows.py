@@ -49,4 +49,5 @@ def repeat_rows(docs: DataFrame, decisions: DataFrame, copies: Column) -> DataFr
 
 
 def _repeated(rows: DataFrame, times: Column) -> DataFrame:
-    return rows.select("row", F.explode(F.array_repeat(F.lit(0), times.cast("int")))).select("row.*")
+    copies = F.explode(F.array_repeat(F.lit(0), times.cast("int")))
+    return rows.select("row", copies).select("row.*")

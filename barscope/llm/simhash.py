@@ -28,7 +28,7 @@ from barscope.storage.scratch import materialize
 BITS = 64
 HASH_SEED = 42
 
-# About the most fingerprints that are verified together. Larger buckets are split, and lose no link.
+# About the most fingerprints that are verified together. Larger buckets are split without loss.
 BUCKET_SIZE = 1024
 
 # Buckets up to this size are verified all at once, and larger ones one by one.
@@ -99,7 +99,9 @@ def fingerprint(text: Column | str, shingle_words: int = 4) -> Column:
     return map_texts(fingerprints, text, "long")
 
 
-def near_links(fingerprints: DataFrame, max_distance: int, bucket_size: int = BUCKET_SIZE) -> DataFrame:
+def near_links(
+    fingerprints: DataFrame, max_distance: int, bucket_size: int = BUCKET_SIZE
+) -> DataFrame:
     """Links ``a``-``b`` that connect distinct fingerprints just as all near pairs would.
 
     A crowded bucket is narrowed: with the bits dealt into ``max_distance + 1`` stripes, a near pair
@@ -118,7 +120,7 @@ def near_links(fingerprints: DataFrame, max_distance: int, bucket_size: int = BU
     def under(rows: DataFrame, masks: Column) -> DataFrame:
         return rows.select(value, F.explode(masks).alias("mask"))
 
-    # A variant stands for two values of its segment, so it is crowded only if one of them is common.
+    # A variant stands for two values of its segment, so it is crowded only if one is common.
     common = (
         fingerprints.select(value, F.posexplode(_longs(map(_mask, segments))))
         .groupBy("pos", value.bitwiseAND(F.col("col")).alias("fingerprint"))
@@ -175,7 +177,7 @@ def _shingle_hashes(text: bytes, size: int) -> Iterator[np.ndarray]:
 
 
 def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """Link the fingerprints within each run of one ``place``. A block's last run waits for its end."""
+    """Link the fingerprints in each run of one ``place``. A block's last run waits for its end."""
     places = values = np.empty(0, np.int64)
     for block in gathered(batches, lambda batch: batch.nbytes):
         places = np.concatenate([places, *(batch["place"].to_numpy() for batch in block)])
@@ -190,7 +192,8 @@ def _spanning_links(places: np.ndarray, values: np.ndarray, max_distance: int) -
     _, starts, sizes = np.unique(places, return_index=True, return_counts=True)
     pairs = [np.empty((2, 0), np.uint64)]
 
-    ends, rows = np.repeat(starts + sizes, sizes), np.flatnonzero(np.repeat(sizes <= SMALL_BUCKET, sizes))
+    ends = np.repeat(starts + sizes, sizes)
+    rows = np.flatnonzero(np.repeat(sizes <= SMALL_BUCKET, sizes))
     for step in range(1, SMALL_BUCKET):
         rows = rows[rows + step < ends[rows]]
         near = rows[np.bitwise_count(values[rows] ^ values[rows + step]) <= max_distance]

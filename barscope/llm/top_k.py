@@ -94,10 +94,11 @@ def top_inner_products(
     found = materialize(search(first_visits.where(F.lit(totals["last"] is not None))))
     if totals["last"]:
         floor = F.when(F.count("*") == k, F.min("score").cast("double")).alias("floor")
+        later_shards = F.sequence(F.lit(1).cast("long"), F.lit(totals["last"]))
         visits = (
             asking.join(found.groupBy("query").agg(floor), "query", "left")
             .fillna(-math.inf, ["floor"])
-            .withColumn("shard", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(totals["last"]))))
+            .withColumn("shard", F.explode(later_shards))
             .join(shards, "shard")
             .where(F.col("length") * F.col("longest") * (1 + SLACK) >= F.col("floor"))
         )
@@ -183,7 +184,7 @@ class ShardIndex:
         return best
 
     def _outline(self, vectors: np.ndarray) -> np.ndarray:
-        """The leading coordinates and the length of the rest: outlines multiply to an upper bound."""
+        """The leading coordinates and the length of the rest. Two multiply to an upper bound."""
         head = vectors @ self._head.T
         rest = np.linalg.norm(vectors - head @ self._head, axis=1)
         return np.column_stack([head, rest, math.sqrt(SLACK) * np.linalg.norm(vectors, axis=1)])
@@ -194,5 +195,5 @@ class ShardIndex:
         step = max(1, (1 << 19) // queries.shape[1])
         for start in range(0, len(rows), step):
             part = slice(start, start + step)
-            products[part] = np.einsum("ij,ij->i", queries[rows[part]], self._vectors[columns[part]])
+            products[part] = np.vecdot(queries[rows[part]], self._vectors[columns[part]])
         return products

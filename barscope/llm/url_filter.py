@@ -46,7 +46,7 @@ class Rule(NamedTuple):
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], links: DataFrame) -> DataFrame:
     """Add ``host``, ``path``, the longest fitting ``rule``, ``verdict`` and ``blocked_alias``.
 
-    ``links`` holds redirects and canonical links as ``url`` and ``target``: those of ``page_links``,
+    ``links`` has redirects and canonical links as ``url`` and ``target``: those of ``page_links``,
     of a crawl log, or both. Their ends need not be pages. A page's own rule always decides, so an
     allowed URL stays allowed among blocked aliases. A page without a rule is blocked if a rule
     blocks one of its aliases, the smallest of which is ``blocked_alias``, and is allowed otherwise.
@@ -110,7 +110,9 @@ def _targets(base: str, tags: Sequence[str]) -> Iterator[str]:
 
 def _part(url: Column | str, number: int) -> Column:
     part = F.coalesce(F.regexp_extract(url, HOST_PATH_QUERY, number), F.lit(""))
-    return F.translate(part, string.ascii_uppercase, string.ascii_lowercase) if number == 1 else part
+    if number > 1:
+        return part
+    return F.translate(part, string.ascii_uppercase, string.ascii_lowercase)
 
 
 def _address(url: Column | str) -> Column:

@@ -98,7 +98,7 @@ def write_archive(
 class Archive:
     """A written archive.
 
-    Look-ups return ``page_id``, ``url``, ``record_type``, ``refers_to`` and ``payload`` once for each
+    Look-ups return ``page_id``, ``url``, ``record_type``, ``refers_to`` and ``payload`` for each
     record that a distinct request matches. A revisit comes with its response's payload. A request
     that matches nothing gives no row, and damaged bytes raise ``CorruptArchiveError``.
     """

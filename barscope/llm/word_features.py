@@ -24,7 +24,7 @@ POWERS = np.cumprod(np.full(64, SPREAD))
 
 
 class Counts(NamedTuple):
-    """How often each bucket occurs in each text, sorted by text, and the texts' numbers of words."""
+    """How often each bucket occurs in each text, sorted by text, and the words in each text."""
 
     rows: np.ndarray
     buckets: np.ndarray
@@ -57,7 +57,8 @@ def _parts(texts: Sequence[bytes]) -> Iterator[tuple[int, str]]:
     for row, text in enumerate(texts):
         for stretch in stretches(text, WINDOW):
             for start in range(0, len(stretch), 2 * WINDOW):
-                yield row, stretch[start : start + 2 * WINDOW].decode(errors="replace").lower() + " "
+                part = stretch[start : start + 2 * WINDOW].decode(errors="replace")
+                yield row, f"{part.lower()} "
 
 
 def _hash_words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

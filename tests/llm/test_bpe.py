@@ -22,7 +22,8 @@ def ranks_in(name: str) -> dict[bytes, int]:
 
 
 def library(ranks) -> tiktoken.Encoding:
-    return tiktoken.Encoding("t", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    pattern = bpe.SPLIT_PATTERN
+    return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 @settings(deadline=None)
@@ -62,14 +63,16 @@ def test_odd_texts_round_trip(spark, name):
     ranks = ranks_in(name)
     docs = with_clashing_columns(frame(spark, enumerate(texts)))
     rows = sorted(decode_tokens(encode_texts(docs, ranks), ranks).collect())
-    assert [row.token_ids for row in rows] == library(ranks).encode_ordinary_batch([t or "" for t in texts])
+    expected = library(ranks).encode_ordinary_batch([text or "" for text in texts])
+    assert [row.token_ids for row in rows] == expected
     assert [(row.decoded.decode(), row.key) for row in rows] == [(t or "", "mine") for t in texts]
 
 
 def test_lists_that_cannot_be_decoded_give_null(spark):
     lists = [[104, 105], None, [], [104, None], [104, 256], [-1], [255]]
     rows = decode_tokens(frame(spark, enumerate(lists), "n int, token_ids array<int>"), BYTES)
-    assert [row.decoded for row in sorted(rows.collect())] == [b"hi", None, b"", *[None] * 3, b"\xff"]
+    decoded = [row.decoded for row in sorted(rows.collect())]
+    assert decoded == [b"hi", None, b"", None, None, None, b"\xff"]
 
 
 def test_an_empty_table_gives_no_rows(spark):

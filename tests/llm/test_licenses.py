@@ -14,10 +14,16 @@ BSD = """/* Copyright (c) 2020 Example Ltd. All rights reserved.
  * 2. Redistributions in binary form must reproduce the above copyright
  *    notice, this list of conditions and the following disclaimer.
 """
-ADVERTISING = " * 3. All advertising materials mentioning features or use of this software say so.\n"
-ENDORSEMENT = " * 4. No name may be used to endorse or promote products derived from this software.\n"
-MIT_GRANT = "Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software. "
-MIT_NOTICE = "The above copyright notice and this permission notice shall be included in all copies. "
+ADVERTISING = " * 3. All advertising materials mentioning features or use of this software say so. "
+ENDORSEMENT = (
+    " * 4. No name may be used to endorse or promote products derived from this software.\n"
+)
+MIT_GRANT = """# Permission is hereby granted, free of charge, to any person obtaining a copy
+# of this software.
+"""
+MIT_NOTICE = (
+    "The above copyright notice and this permission notice shall be included in all copies. "
+)
 AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
 
 NOTICES = {
@@ -64,7 +70,8 @@ STORED_LINES = {
 def test_notices_are_recognised_by_their_sentences_and_their_order(spark, options):
     rows = scan_licenses(frame(spark, enumerate(NOTICES)), **options).collect()
     assert {row.text: row.licenses for row in rows} == NOTICES
-    assert all((row.license, row.license_category) == (None, None) for row in rows if not row.licenses)
+    unlicensed = {(row.license, row.license_category) for row in rows if not row.licenses}
+    assert unlicensed == {(None, None)}
 
 
 def test_the_licence_lines_of_the_corpus_are_found_in_one_native_pass(spark, medium_tables):

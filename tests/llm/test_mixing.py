@@ -41,9 +41,12 @@ def assert_meets_targets(rows, weights):
 
 def test_the_corpus_is_mixed_natively_to_its_targets(spark, medium_tables, monkeypatch):
     plans, write = [], scratch.write_parquet
-    monkeypatch.setattr(
-        scratch, "write_parquet", lambda rows, path: plans.append(plan_of(rows)) or write(rows, path)
-    )
+
+    def write_and_note(rows, path):
+        plans.append(plan_of(rows))
+        write(rows, path)
+
+    monkeypatch.setattr(scratch, "write_parquet", write_and_note)
     mix = queries.source_mix(spark, medium_tables)
     assert not any(word in "".join([*plans, plan_of(mix)]) for word in ("Python", "Arrow", "RDD"))
 

@@ -14,7 +14,8 @@ from tests.llm.corpora import frame, plain_components, prose, stored_rows, with_
 def plain_fingerprint(text: str | None, size: int = 4) -> int:
     words = (text or "").encode().lower().split()
     starts = range(max(len(words) - size + 1, bool(words)))
-    hashes = np.array([xxhash.xxh64(b" ".join(words[at : at + size]), 42).intdigest() for at in starts], "u8")
+    shingles = [b" ".join(words[at : at + size]) for at in starts]
+    hashes = np.array([xxhash.xxh64(shingle, 42).intdigest() for shingle in shingles], np.uint64)
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
@@ -32,7 +33,7 @@ def test_the_corpus_is_grouped_as_by_comparing_all_pairs(spark, medium_tables):
     docs = sorted(stored_rows(medium_tables, "documents"), key=lambda doc: doc["doc_id"])
     ids, values = [doc["doc_id"] for doc in docs], [plain_fingerprint(doc["text"]) for doc in docs]
     first = plain_components(range(len(docs)), near_pairs(values, 4))
-    expected = [(ids[n], f"{value:016x}", ids[first[n]], first[n] == n) for n, value in enumerate(values)]
+    expected = [(ids[n], f"{values[n]:016x}", ids[first[n]], first[n] == n) for n in sorted(first)]
     assert sorted(queries.near_copies(spark, medium_tables).collect()) == expected
 
 
@@ -41,7 +42,8 @@ def test_fingerprints_of_odd_and_very_long_texts(spark, size):
     texts = [None, "", " \n", "One", "A\x0bb  É d", "a b c d", "a b c d e", "a b " * 9]
     texts += [prose(1, 150_000), "a" + " " * 600_000 + "b", "x" * 600_000 + " b c d e"]
     rows = frame(spark, enumerate(texts)).select("doc_id", fingerprint("text", size)).collect()
-    assert [value % 2**64 for _, value in sorted(rows)] == [plain_fingerprint(t, size) for t in texts]
+    expected = [plain_fingerprint(text, size) for text in texts]
+    assert [value % 2**64 for _, value in sorted(rows)] == expected
 
 
 @pytest.mark.parametrize(("distance", "bucket_size"), [(4, 1024), (4, 24), (1, 24), (7, 1024)])

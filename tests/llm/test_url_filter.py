@@ -35,7 +35,8 @@ def plain_verdict(url: str | None) -> tuple:
     rest = re.split("[?#]", (url or "").partition("://")[2])[0]
     host = rest.partition("/")[0]
     host, path = host.encode().lower().decode(), rest[len(host) :]
-    fitting = [r for r in URL_RULES if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+    of_host = [rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}")]
+    fitting = [rule for rule in of_host if path.startswith(rule.path)]
     rule = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
     return host, path, rule and rule.host + rule.path, rule.verdict if rule else "allow"
 
@@ -47,14 +48,16 @@ def judged(spark, urls, links=(), rules=URL_RULES) -> list:
 
 def test_the_stored_pages_get_the_verdict_of_their_longest_rule(spark, medium_tables):
     expected = {p["page_id"]: plain_verdict(p["url"]) for p in stored_rows(medium_tables, "pages")}
-    assert {row[0]: row[1:5] for row in queries.url_verdicts(spark, medium_tables).collect()} == expected
+    rows = queries.url_verdicts(spark, medium_tables).collect()
+    assert {row[0]: row[1:5] for row in rows} == expected
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 100])
 def test_odd_and_repeated_urls(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(url_filter, "MAX_BROADCAST_RULES", broadcast_limit)
     rows = judged(spark, ODD_URLS * 2)
-    assert [(r.host, r.path, r.rule, r.verdict) for r in rows] == list(map(plain_verdict, ODD_URLS * 2))
+    expected = list(map(plain_verdict, ODD_URLS * 2))
+    assert [(row.host, row.path, row.rule, row.verdict) for row in rows] == expected
     assert {(row.address, row["odd.name"]) for row in rows} == {("mine", "mine")}
 
 
