@@ -34,10 +34,12 @@ def run_clean_detection_job(source: SourceFolder, warehouse: Warehouse, run: Run
     valid = judged.where(is_valid).withColumn("_is_main", F.col("feed") == MAIN)
     chosen = latest_per_key(valid.repartition("symbol"), BAR_KEY, ["_is_main"])
     splits = standing_splits(source.table("share_splits"))
-    store_market_data(adjust_for_splits(chosen, splits, ["company", "feed"]), warehouse, "cleaned bars")
+    restated = adjust_for_splits(chosen, splits, keep=["company", "feed"])
+    store_market_data(restated, warehouse, "cleaned bars")
 
     market_data, keep = warehouse.market_data.read(), [*RECORD_FACTS, "feed"]
-    graded = materialize(detect_anomalies(market_data, DAILY, run.thresholds, run.forest, keep=keep))
+    votes = detect_anomalies(market_data, DAILY, run.thresholds, run.forest, keep=keep)
+    graded = materialize(votes)
     store_anomalies(anomaly_records(graded, run.at), warehouse)
     return graded
 
@@ -45,7 +47,8 @@ def run_clean_detection_job(source: SourceFolder, warehouse: Warehouse, run: Run
 def _both_feeds(source: SourceFolder, run: Run) -> DataFrame:
     """Backup bars have no time of arrival, and so cannot be dated after it."""
     main = current_bars(seen_by_run(source.table("daily_bars"), run))
-    backup = between_dates(current_backup_bars(source.table("backup_bars")), run.start, run.last_day)
+    backup = current_backup_bars(source.table("backup_bars"))
+    backup = between_dates(backup, run.start, run.last_day)
     stacked = main.select(*BAR_KEY, F.lit(MAIN).alias("feed"), *OHLCV, "received_at").unionByName(
         backup.select(*BAR_KEY, F.lit(BACKUP).alias("feed"), *OHLCV), allowMissingColumns=True
     )

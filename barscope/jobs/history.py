@@ -16,7 +16,7 @@ PERIOD_KEY = ["symbol", "period"]
 
 
 class Reach:
-    """Periods of symbols: those in which results can change, and the context that they look back on.
+    """Periods of symbols: those in which results can change, and the context before them.
 
     Both methods can serve as the scope of a table read, which then opens only the shelves it needs.
     """
@@ -47,7 +47,7 @@ class Reach:
 
 @dataclass(frozen=True)
 class History:
-    """A shelved table of ``bars``, and an ``index`` of their number in each period of each symbol."""
+    """A shelved table of ``bars``, and an ``index`` of their number per symbol and period."""
 
     bars: Table
     index: Table
@@ -90,7 +90,8 @@ class History:
         """
         marks = touched.select(*PERIOD_KEY).distinct().withColumn("_touched", F.lit(True))
         series = self.index.read(lambda rows: rows.join(marks, "symbol", "left_semi"))
-        rising, falling = (f"OVER (PARTITION BY symbol ORDER BY period {way})" for way in ("", "DESC"))
+        rising = "OVER (PARTITION BY symbol ORDER BY period)"
+        falling = "OVER (PARTITION BY symbol ORDER BY period DESC)"
         periods = (
             series.join(marks, PERIOD_KEY, "left")
             .withColumn("_end", F.expr(f"sum(bars) {rising}"))

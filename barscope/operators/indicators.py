@@ -76,8 +76,8 @@ def with_indicators(
     a dear share they are narrow and often breached; the grades are calibrated to that. With
     ``band_basis="price"`` they are the textbook bands, from the deviation of the closes.
 
-    With ``fill="pad"`` the return, and through it the volatility and the bands, take a missing close
-    to be the last known one. Nothing else is filled. This needs a bounded series.
+    With ``fill="pad"`` the return, and through it the volatility and the bands, take a missing
+    close to be the last known one. Nothing else is filled. This needs a bounded series.
 
     Selecting a few indicators afterwards is cheap: Spark drops the windows that are not needed.
     """

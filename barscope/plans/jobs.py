@@ -179,7 +179,7 @@ def sql_reader_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_catch_up_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's stored rows as refreshes and a batch run alternate and the watchlist changes."""
+    """Each symbol's stored rows as refreshes and a batch run alternate and the list changes."""
     market = Market(spark, data_dir)
     warehouse, deliveries = market.warehouse, market.table("daily_bars")
     backed_up = market.table("backup_bars").select("symbol").dropna().distinct()

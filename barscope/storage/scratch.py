@@ -31,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder on shared storage, which lasts as long as the scope or the application."""
+    """A new, empty folder on shared storage that lasts as long as the scope or the application."""
     folder = files.TemporaryFolder(spark, shared_folder(spark), f"barscope-{purpose}")
     if scope := _SCOPE.get():
         scope.callback(folder.release)

@@ -95,7 +95,8 @@ class Table:
             return F.broadcast(numbers).join(stored, VERSION)
 
         merged = latest_per_key(live_if("size(live) > 1"), self.key, [*self.precedence, VERSION])
-        return _without_deleted(live_if("size(live) = 1").union(merged).drop(VERSION, *self.folders))
+        standing = live_if("size(live) = 1").union(merged)
+        return _without_deleted(standing.drop(VERSION, *self.folders))
 
     def replace(self, rows: DataFrame, spread: bool = True) -> int:
         """Make these rows the whole table, and return their number.
@@ -168,8 +169,8 @@ class Table:
         return version, counted.count
 
     def _stored_schema(self, version: str) -> str:
-        hidden = [f"{ACTION} string", f"{VERSION} int", *(f"{name} string" for name in self.folders)]
-        return ", ".join([self.schema or self._schema_of(version), *hidden])
+        texts = [f"{name} string" for name in (ACTION, *self.folders)]
+        return ", ".join([self.schema or self._schema_of(version), *texts, f"{VERSION} int"])
 
     def _schema_of(self, version: str) -> str:
         """Finding out takes a Spark job, and a version never changes, so the answer is kept."""

@@ -43,7 +43,8 @@ class NoticeOutbox:
     def __init__(self, warehouse: Warehouse) -> None:
         self.spark = warehouse.spark
         self.folder = warehouse.folder("alert_notices")
-        self.standing = warehouse.table("standing_alerts", BAR_KEY, schema=ALERT_SCHEMA, max_versions=2)
+        options = {"schema": ALERT_SCHEMA, "max_versions": 2}
+        self.standing = warehouse.table("standing_alerts", BAR_KEY, **options)
 
     def notices(self) -> DataFrame:
         """All notices so far; ``table_version`` gives the order in which they were sent."""

@@ -68,7 +68,8 @@ def test_an_added_symbol_gets_its_history_and_a_dropped_one_goes(warehouse, deli
     rows = [row for symbol in "ABC" for row in history(symbol, range(40))]
     refresh_anomalies(delivered(rows), listed("A", "B"), warehouse, RUN)
     changes = refresh_anomalies(delivered([]), listed("B", "C"), warehouse, RUN)
-    assert set(changes.select("symbol", "action").collect()) == {("A", "deleted"), ("C", "inserted")}
+    actions = set(changes.select("symbol", "action").collect())
+    assert actions == {("A", "deleted"), ("C", "inserted")}
     assert_equals_a_batch_run(warehouse, rows, listed("B", "C"), RUN)
 
 

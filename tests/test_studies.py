@@ -15,8 +15,8 @@ from tests.markets import day, evening, series, write_tables
 
 def deliveries(symbol: str, closes: dict[int, float], busy_days=()) -> list[tuple]:
     return [
-        (number, symbol, day(number), *[close] * 4, 9000 if number in busy_days else 1000, evening(day(number)))
-        for number, close in closes.items()
+        (n, symbol, day(n), *[close] * 4, 9000 if n in busy_days else 1000, evening(day(n)))
+        for n, close in closes.items()
     ]
 
 

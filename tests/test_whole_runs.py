@@ -42,7 +42,8 @@ def test_cleaning_repairs_removes_and_restates_bars(spark, warehouse, tmp_path):
     # A flat price of 100 that a split halves on day 20, and one true jump on day 35.
     bars = [bar(n, 100.0, 1000) if n < 20 else bar(n, 50.0, 2000) for n in range(35)]
     bars += [bar(35, 75.0, 20_000), *(bar(n, -1.0, later_hours=1) for n in (5, 6, 7))]
-    backup = [(n, str(day(n)), *[close] * 4, 1000, "AAA", None) for n, close in {4: 7, 5: 100, 6: 0}.items()]
+    closes = {4: 7.0, 5: 100.0, 6: 0.0}
+    backup = [(n, str(day(n)), *[close] * 4, 1000, "AAA", None) for n, close in closes.items()]
     tables = {
         "daily_bars": bars,
         "backup_bars": backup,
@@ -56,7 +57,8 @@ def test_cleaning_repairs_removes_and_restates_bars(spark, warehouse, tmp_path):
     assert set(graded) == {day(n) for n in range(1, 36) if n not in (6, 7, 10)}
     assert [when for when, row in graded.items() if row.feed == "backup"] == [day(5)]
     assert Counter(row.close for row in graded.values()) == {50: 31, 75: 1}
-    assert warehouse.anomalies.read().select("date", "severity").collect() == [(day(35), "Critical")]
+    (anomaly,) = warehouse.anomalies.read().collect()
+    assert (anomaly.date, anomaly.severity) == (day(35), "Critical")
     assert set(warehouse.rejected_bars.read().select("date", "feed", "verdict").collect()) == {
         *((day(n), "main", "bad_sign") for n in (5, 6, 7)),
         (day(6), "backup", "bad_sign"),
@@ -90,10 +92,12 @@ def test_a_view_follows_what_another_session_publishes_and_nothing_else(spark, w
 
 def test_the_reader_sees_each_of_two_runs_whole(spark, awkward_tables):
     rows = jobs.sql_reader_job(spark, awkward_tables).toArrow().to_pandas()
-    runs = rows.groupby(["run_id", "audit_rows", "rows_processed"], as_index=False).trading_days.sum()
+    audited = ["run_id", "audit_rows", "rows_processed"]
+    runs = rows.groupby(audited, as_index=False).trading_days.sum()
     assert list(zip(runs.run_id, runs.audit_rows)) == [(12, 7), (13, 8)]
     assert runs.trading_days.tolist() == runs.rows_processed.tolist()
-    assert runs.trading_days[0] < runs.trading_days[1] == stated(awkward_tables, "market_data").num_rows
+    earlier, later = runs.trading_days
+    assert earlier < later == stated(awkward_tables, "market_data").num_rows
 
 
 def test_the_audit_row_of_a_run_on_downloads_matches_what_it_stored(spark, small_tables):
@@ -110,5 +114,6 @@ def test_alternating_runs_end_like_one_batch_run_on_the_last_day(spark, awkward_
     later.conf.set("spark.barscope.runAt", "2025-12-31T06:00:00")
     batch = jobs.after_detection(later, awkward_tables).warehouse
     last = [row for row in states if row.run_date == date(2025, 12, 31)]
-    for name, table in {"market_data_rows": batch.market_data, "anomaly_rows": batch.anomalies}.items():
-        assert Counter({row.symbol: row[name] for row in last}) == Counter(column(table.read(), "symbol"))
+    for name, table in [("market_data_rows", batch.market_data), ("anomaly_rows", batch.anomalies)]:
+        expected = Counter(column(table.read(), "symbol"))
+        assert Counter({row.symbol: row[name] for row in last}) == expected
