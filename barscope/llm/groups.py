@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from barscope.storage.scratch import materialize, materialize_with
 
-# A key and a few short values per group: some tens of megabytes at most.
 MAX_BROADCAST_GROUPS = 100_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 class Groups:
@@ -20,33 +20,40 @@ class Groups:
     """
 
     def __init__(self, groups: DataFrame, **aggregates: Column) -> None:
-        self.table, self.totals = materialize_with(
-            groups, groups=F.count("*"), members=F.sum("members"), **aggregates
-        )
+        sums = {"groups": F.count("*"), "members": F.sum("members"), "room": F.sum(_room(groups))}
+        self.table, self.totals = materialize_with(groups, **sums, **aggregates)
 
     def attach_to(self, rows: DataFrame, key: Column | str) -> DataFrame:
         """Add each row's group as the struct ``group``; null if its key is null or has none.
 
-        Up to a limit of n groups, all are broadcast. Beyond it only those with over one n-th of
-        all members are, of which there must be fewer than n. Their rows, and those without a key,
-        are then salted, so that the shuffle join for the others meets small groups only.
+        All groups are broadcast if there is room for them. Otherwise only those are whose share of
+        the members exceeds the share of the room that they take, so they must fit. Their rows, and
+        those without a key, are then salted, and the shuffle join meets small groups only.
         """
         keyed = rows.withColumn("key", F.col(key) if isinstance(key, str) else key)
-        groups = self.table.select("key", F.struct(*self.table.drop("key").columns).alias("group"))
-        if self.totals["groups"] <= MAX_BROADCAST_GROUPS:
-            return keyed.join(F.broadcast(groups), "key", "left").select(*rows.columns, "group")
-
-        is_large = F.col("group.members") > self.totals["members"] / MAX_BROADCAST_GROUPS
-        large = groups.where(is_large).withColumnRenamed("group", "large_group")
+        packed = ["key", F.struct(*self.table.drop("key").columns).alias("group")]
+        if (self.totals["room"] or 0) <= 1:
+            groups = F.broadcast(self.table.select(*packed))
+            return keyed.join(groups, "key", "left").select(*rows.columns, "group")
+
+        is_large = F.col("members") / self.totals["members"] > _room(self.table)
+        large = self.table.where(is_large).select(*packed).toDF("key", "large_group")
+        small = self.table.where(~is_large).select(*packed)
         settled = F.col("large_group").isNotNull() | F.col("key").isNull()
         marked = keyed.join(F.broadcast(large), "key", "left")
         return (
             _salted(marked, F.when(settled, F.spark_partition_id()).otherwise(-1))
-            .join(_salted(groups.where(~is_large), F.lit(-1)), "key", "left")
+            .join(_salted(small, F.lit(-1)), "key", "left")
             .select(*rows.columns, F.coalesce("large_group", "group").alias("group"))
         )
 
 
+def _room(groups: DataFrame) -> Column:
+    """The share of a broadcast that a row takes up, by number or by its length as text."""
+    share = f"octet_length(string(struct({', '.join(groups.columns)}))) / {MAX_BROADCAST_BYTES}"
+    return F.expr(f"greatest({share}, 1 / {MAX_BROADCAST_GROUPS})")
+
+
 def _salted(rows: DataFrame, salt: Column) -> DataFrame:
     """The salt goes into the key, since Spark would not shuffle by a constant join column."""
     return rows.withColumn("key", F.struct("key", salt.alias("salt")))

@@ -17,7 +17,7 @@ from barscope.llm.blocks import stretches
 from barscope.llm.components import connected_components, smallest_reachable
 from barscope.llm.groups import Groups, with_running_total
 from barscope.llm.rows import repeat_rows, row_key
-from tests.llm.corpora import frame, plain_components, with_clashing_columns
+from tests.llm.corpora import frame, plain_components, plan_of, with_clashing_columns
 
 
 @given(st.text("ab \n").map(str.encode), st.integers(1, 5))
@@ -49,6 +49,16 @@ def test_a_hot_group_and_rows_without_a_key_are_spread_over_the_shuffle(spark, m
     assert max(Counter(row[0] for row in placed).values()) < 2000
 
 
+def test_few_groups_are_not_broadcast_if_they_are_wide(spark, monkeypatch):
+    monkeypatch.setattr(groups, "MAX_BROADCAST_BYTES", 1000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    names = ["short", "long" * 500]
+    known = Groups(frame(session, [(name, 1) for name in names], "key string, members long"))
+    joined = known.attach_to(frame(session, enumerate(names)), "text")
+    assert "SortMergeJoin" in plan_of(joined) and joined.where("group.members = 1").count() == 2
+
+
 def test_running_totals_follow_the_order_within_each_group(spark, either_join):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
