@@ -104,10 +104,14 @@ class Archive:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._uri = files.qualified(spark, path)
+        self._spark, self._uri = spark, files.qualified(spark, path)
         shards = spark.read.schema(from_arrow_schema(capture_index.SHARD)).parquet(f"{path}/shards")
         self._shards = spark.sparkContext.broadcast(sorted(map(tuple, shards.collect())))
 
+    def pages(self) -> DataFrame:
+        """All records."""
+        return self._fetch(self._spark.range(1, numPartitions=1), lambda _: "")
+
     def captures(self, requests: DataFrame) -> DataFrame:
         """The records with these ``page_id`` and ``url``."""
         return self._fetch(requests.select(F.col("page_id").cast("long"), "url"), capture_key)
