@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barscope.llm import exact_dedup, mixing, queries, simhash, toxicity
 from barscope.session import build_session
-from barscope.storage.scratch import materialize
+from barscope.storage.scratch import materialize, scratch_folder, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,12 +52,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each result as Parquet."""
-    docs = queries.read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, and read the result from ``target``.
+
+    Each stage's result is stored as Parquet in the shared folder, so a lost executor repeats no
+    earlier stage. All but the last are released at the end; that stays there without a ``target``.
+    """
+    target = target or f"{scratch_folder(spark, 'corpus')}/tokens"
+    *earlier, last = (stage for _, stage in STAGES)
+    with scratch_scope():
+        docs = queries.read_corpus_table(spark, sf_dir, "documents")
+        for stage in earlier:
+            docs = materialize(stage(spark, docs, sf_dir))
+        last(spark, docs, sf_dir).write.parquet(target)
+    return spark.read.parquet(target)
 
 
 def main() -> None:
@@ -65,7 +73,7 @@ def main() -> None:
     parser.add_argument("corpus", help="folder of documents.parquet and labels.parquet")
     parser.add_argument("target", help="new folder for the token ids")
     options = parser.parse_args()
-    run(build_session("barscope-corpus"), options.corpus).write.parquet(options.target)
+    run(build_session("barscope-corpus"), options.corpus, options.target)
 
 
 if __name__ == "__main__":
