@@ -11,7 +11,7 @@ from barscope.jobs.concurrency import concurrently
 from barscope.operators import reports
 from barscope.storage import files
 from barscope.storage.parquet import write_parquet
-from barscope.storage.scratch import Counted
+from barscope.storage.scratch import Counted, scratch_scope
 from barscope.storage.sheets import read_sheet, write_sheet
 from barscope.storage.table import MissingTableError, no_rows
 from barscope.warehouse import Warehouse
@@ -49,30 +49,43 @@ def run_report_job(warehouse: Warehouse, chart_symbols: int | None = None) -> di
     to the first so many symbols.
     """
     market_data, anomalies = warehouse.market_data.read(), warehouse.anomalies.read()
-    builders: dict[str, Callable[[], DataFrame]] = {
-        "price_history": partial(reports.price_history, market_data, anomalies, chart_symbols),
-        "return_histogram": partial(reports.return_histogram, market_data),
-        "return_sigma_bands": partial(reports.return_sigma_bands, market_data),
-        "anomaly_timeline": partial(reports.anomaly_timeline, anomalies),
-        "volatility_ranking": partial(reports.volatility_ranking, market_data),
-        "symbol_stats_report": partial(reports.symbol_stats_sheet, market_data),
-    }
-    if not anomalies.isEmpty():
-        builders["anomaly_listing"] = partial(reports.anomaly_listing, anomalies)
-        builders["severity_counts"] = partial(reports.severity_counts, anomalies)
-
-    report = warehouse.folder("report")
-    version = report.next_version()
+    spark, report = warehouse.spark, warehouse.folder("report")
+    version, counts = report.next_version(), {}
 
-    def write(name: str) -> int:
-        dataset = Counted(builders[name]())
+    def write(name: str, build: Callable[..., DataFrame], *inputs: DataFrame) -> None:
+        dataset = Counted(build(*inputs))
         writer = write_sheet if name in SHEET_SCHEMAS else write_parquet
         writer(dataset.rows, f"{version}/{name}")
-        return dataset.count
+        counts[name] = dataset.count
+
+    def write_numbered(summary: reports.SymbolSummary) -> None:
+        panels, lanes, ranking = summary.numbered()
+        if chart_symbols is not None:
+            panels = panels.where(panels.panel < chart_symbols)
+        concurrently(
+            spark,
+            partial(write, "price_history", reports.price_panels, market_data, anomalies, panels),
+            partial(write, "anomaly_timeline", reports.anomaly_lanes, anomalies, lanes),
+            partial(write, "volatility_ranking", lambda: ranking),
+        )
+
+    def write_summarised() -> None:
+        summary = reports.SymbolSummary(market_data, anomalies)
+        steps = [
+            partial(write_numbered, summary),
+            partial(write, "return_sigma_bands", summary.return_sigma_bands),
+            partial(write, "symbol_stats_report", summary.sheet),
+        ]
+        if summary.has_anomalies:
+            steps.append(partial(write, "anomaly_listing", reports.anomaly_listing, anomalies))
+            steps.append(partial(write, "severity_counts", reports.severity_counts, anomalies))
+        concurrently(spark, *steps)
 
-    counts = concurrently(warehouse.spark, *[partial(write, name) for name in builders])
+    with scratch_scope():
+        histogram = partial(write, "return_histogram", reports.return_histogram, market_data)
+        concurrently(spark, write_summarised, histogram)
     report.publish(version)
-    return dict(zip(builders, counts, strict=True))
+    return {name: counts[name] for name in CHART_SCHEMAS | SHEET_SCHEMAS if name in counts}
 
 
 def read_report(warehouse: Warehouse) -> dict[str, DataFrame]:

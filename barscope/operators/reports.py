@@ -11,7 +11,7 @@ from barscope.operators.bars import BAR_KEY
 from barscope.operators.ensemble import ANOMALY_VOTES, SEVERITIES, is_alert
 from barscope.operators.indicators import RETURN, drop_null_returns
 from barscope.operators.ordering import with_position
-from barscope.storage.scratch import materialize
+from barscope.storage.scratch import materialize, materialize_with
 
 HISTOGRAM_BINS = 40
 SIGMA_BAND_DEVIATIONS = 2
@@ -27,6 +27,61 @@ LISTING_COLUMNS = (
     "anomaly_direction",
 )
 
+# What the per-symbol datasets are made of. The sheet rounds all but the first of its measures.
+RETURN_MEASURES = {
+    "bars": f"count({RETURN})",
+    "mean_return": f"avg({RETURN})",
+    "return_deviation": f"stddev_samp({RETURN})",
+}
+SHEET_MEASURES = {
+    "trading_days": "count(close)",
+    "avg_close": "avg(close)",
+    "min_close": "min(close)",
+    "max_close": "max(close)",
+    "avg_daily_return": f"avg({RETURN})",
+    "avg_volatility": "avg(volatility_20d)",
+    "avg_volume_ratio": "avg(volume_ratio)",
+}
+
+
+class SymbolSummary:
+    """Everything that a whole report needs per symbol, from one pass over the bars."""
+
+    def __init__(self, market_data: DataFrame, anomalies: DataFrame) -> None:
+        rows = market_data.withColumn("_is_bar", F.lit(True)).unionByName(
+            anomalies.selectExpr("symbol", "false AS _is_bar"), allowMissingColumns=True
+        )
+        kinds = {"has_bars": "bool_or(_is_bar)", "has_anomalies": "bool_or(NOT _is_bar)"}
+        self._symbols, self._counts = materialize_with(
+            _measure(rows, RETURN_MEASURES | SHEET_MEASURES | kinds),
+            panels=F.count_if("has_bars"),
+            lanes=F.count_if("has_anomalies"),
+        )
+        self.has_anomalies = self._counts["lanes"] > 0
+
+    def return_sigma_bands(self) -> DataFrame:
+        return _sigma_bands(self._symbols)
+
+    def sheet(self) -> DataFrame:
+        return _sheet(self._symbols.where("has_bars"))
+
+    def numbered(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The panels, the lanes and the volatility ranking: three lists, sorted as one."""
+        entries = self._symbols.selectExpr(
+            "symbol",
+            "stack(3, 0, has_bars, NULL, 1, has_anomalies, NULL, 2, has_bars, avg_volatility) "
+            "AS (list, is_listed, avg_volatility)",
+        )
+        order = ["list", F.desc_nulls_last("avg_volatility"), "symbol"]
+        placed = with_position(entries.where("is_listed"), order, start=0)
+        panels, lanes, ranking = (placed.where(f"list = {number}") for number in range(3))
+        first_lane, first_rank = self._counts["panels"], sum(self._counts.values())
+        return (
+            panels.selectExpr("symbol", "int(position) AS panel"),
+            lanes.selectExpr("symbol", f"int(position - {first_lane}) AS lane"),
+            ranking.selectExpr("symbol", "avg_volatility", f"position + 1 - {first_rank} position"),
+        )
+
 
 def overlay_anomalies(market_data: DataFrame, anomalies: DataFrame) -> DataFrame:
     """Every bar with the score and severity of its stored anomaly, or nulls if it has none."""
@@ -48,9 +103,12 @@ def price_history(
     market_data: DataFrame, anomalies: DataFrame, symbols: int | None = None
 ) -> DataFrame:
     """Closes, their average and anomaly markers: a panel each for the first ``symbols``, or all."""
+    return price_panels(market_data, anomalies, number_symbols(market_data, "panel", symbols))
+
+
+def price_panels(market_data: DataFrame, anomalies: DataFrame, panels: DataFrame) -> DataFrame:
     marker = F.when(F.col("is_anomaly"), F.col("close")).alias("anomaly_close")
-    panelled = market_data.join(number_symbols(market_data, "panel", symbols), "symbol")
-    marked = overlay_anomalies(panelled, anomalies)
+    marked = overlay_anomalies(market_data.join(panels, "symbol"), anomalies)
     return marked.select(*BAR_KEY, "panel", "close", "ma_20", marker)
 
 
@@ -86,15 +144,7 @@ def return_histogram(bars: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
 
 def return_sigma_bands(bars: DataFrame) -> DataFrame:
     """Each symbol's mean return, and the limits two sample deviations either side of it."""
-    mean, reach = F.avg(RETURN), F.stddev_samp(RETURN) * SIGMA_BAND_DEVIATIONS
-    symbols = drop_null_returns(bars).groupBy("symbol")
-    return symbols.agg(
-        display_symbol("symbol").alias("label"),
-        F.count("*").alias("bars"),
-        mean.alias("mean_return"),
-        (mean - reach).alias("lower_band"),
-        (mean + reach).alias("upper_band"),
-    )
+    return _sigma_bands(_measure(bars, RETURN_MEASURES))
 
 
 def volatility_ranking(market_data: DataFrame) -> DataFrame:
@@ -106,16 +156,7 @@ def volatility_ranking(market_data: DataFrame) -> DataFrame:
 
 def symbol_stats_sheet(market_data: DataFrame) -> DataFrame:
     """Price, return, volatility and volume statistics per symbol, rounded to two places."""
-    measures = {
-        "avg_close": "avg(close)",
-        "min_close": "min(close)",
-        "max_close": "max(close)",
-        "avg_daily_return": f"avg({RETURN})",
-        "avg_volatility": "avg(volatility_20d)",
-        "avg_volume_ratio": "avg(volume_ratio)",
-    }
-    rounded = [round_half_even(value, 2).alias(name) for name, value in measures.items()]
-    return market_data.groupBy("symbol").agg(F.count("close").alias("trading_days"), *rounded)
+    return _sheet(_measure(market_data, SHEET_MEASURES))
 
 
 def anomaly_listing(anomalies: DataFrame) -> DataFrame:
@@ -142,6 +183,32 @@ def critical_anomalies(anomalies: DataFrame) -> DataFrame:
 
 def anomaly_timeline(anomalies: DataFrame) -> DataFrame:
     """Anomalies in one lane per symbol, the severe ones labelled. They are read more than once."""
+    return anomaly_lanes(anomalies, number_symbols(anomalies, "lane"))
+
+
+def anomaly_lanes(anomalies: DataFrame, lanes: DataFrame) -> DataFrame:
     label = F.when(is_alert(), signed_percent(RETURN, places=1)).alias("label")
-    laned = anomalies.join(number_symbols(anomalies, "lane"), "symbol")
-    return laned.select(*BAR_KEY, "severity", "lane", label)
+    return anomalies.join(lanes, "symbol").select(*BAR_KEY, "severity", "lane", label)
+
+
+def _measure(bars: DataFrame, measures: dict[str, str]) -> DataFrame:
+    aggregates = (F.expr(f"{value} AS {name}") for name, value in measures.items())
+    return bars.groupBy("symbol").agg(*aggregates)
+
+
+def _sigma_bands(measured: DataFrame) -> DataFrame:
+    reach = f"return_deviation * {SIGMA_BAND_DEVIATIONS}"
+    return measured.where("bars > 0").select(
+        "symbol",
+        display_symbol("symbol").alias("label"),
+        "bars",
+        "mean_return",
+        F.expr(f"mean_return - {reach} AS lower_band"),
+        F.expr(f"mean_return + {reach} AS upper_band"),
+    )
+
+
+def _sheet(measured: DataFrame) -> DataFrame:
+    count, *others = SHEET_MEASURES
+    rounded = [round_half_even(name, 2).alias(name) for name in others]
+    return measured.select("symbol", count, *rounded)
