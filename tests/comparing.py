@@ -10,17 +10,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from barscope.plans.sql import statement
-from barscope.sources.tables import SCHEMAS
 
 
 def run_sql(folder: Path | str, text: str) -> pa.Table:
     """Run SQL in DuckDB over the raw tables that the folder has."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                database.read_parquet(str(path)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in text:
+                database.read_parquet(str(path)).create_view(path.stem)
         return pa.table(database.sql(text))
 
 
