@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barscope.llm.blocks import BLOCK_BYTES, map_texts, offsets_of
+from barscope.llm.blocks import BLOCK_BYTES, SPREAD, map_texts, offsets_of
 
 # The split pattern that the 50,000-token byte-level vocabularies were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -33,9 +33,6 @@ NO_TOKEN = MAX_TOKENS
 # A row of n bytes takes up to n steps of n operations, so longer pieces are merged with a heap.
 MATRIX_WIDTHS = (4, 6, 8, 12, 16, 32, 64, 128, 256, 512, 1024)
 
-# An odd multiplier that spreads nearby numbers: 2**64 over the golden ratio.
-SPREAD = np.uint64(0x9E3779B97F4A7C15)
-
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
     """Read a rank file, whose lines hold a token in Base64 and its rank, which is also its id."""
@@ -50,7 +47,8 @@ def encode_texts(
 
     There are no special tokens. A null or empty text has no ids, and bytes that are not UTF-8 are
     read as U+FFFD. Every row is encoded on its own, and keeps its columns except for one of that
-    name. ``pattern`` must have no capturing group.
+    name. ``pattern`` must have no capturing group, and its letters and numbers are those of the
+    Unicode version that the ``regex`` package knows.
     """
     _check(ranks)
     splitter = regex.compile(pattern)

@@ -11,7 +11,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barscope.llm.blocks import gathered, map_texts, offsets_of, tuples_of, utf8
+from barscope.llm.blocks import SPREAD, gathered, map_texts, offsets_of, tuples_of, utf8
 
 UNDETERMINED = "und"
 LETTER = regex.compile(r"\p{L}")
@@ -22,9 +22,6 @@ MAX_MODEL_CELLS = 1 << 24
 # The characters that are hashed at a time, however long a text is.
 WINDOW = 1 << 16
 
-# An odd multiplier that spreads nearby numbers: 2**64 over the golden ratio.
-SPREAD = np.uint64(0x9E3779B97F4A7C15)
-
 
 @dataclass(frozen=True)
 class NgramHasher:

@@ -87,8 +87,9 @@ def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 
 def _weighed_sources(sized: DataFrame, weights: Weights) -> DataFrame:
     if not isinstance(weights, DataFrame):
-        pairs = [(source, float(weight)) for source, weight in weights.items()]
-        weights = sized.sparkSession.createDataFrame(pairs, "source string, weight double")
+        pairs = F.arrays_zip(F.lit(list(weights)), F.lit(list(map(float, weights.values()))))
+        typed = pairs.cast("array<struct<source: string, weight: double>>")
+        weights = sized.sparkSession.range(1, numPartitions=1).select(F.inline(typed))
     key = F.struct("source").alias("key")
     words = F.sum("size").alias("source_size")
     sizes = sized.groupBy(key).agg(F.count("*").alias("members"), words)

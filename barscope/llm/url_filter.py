@@ -17,6 +17,7 @@ from urllib.parse import urljoin
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from barscope.llm.blocks import batches_of, tuples_of
 from barscope.llm.components import connected_components
@@ -24,6 +25,11 @@ from barscope.llm.groups import Groups
 
 MAX_BROADCAST_RULES = 250_000
 
+# The least entry wins: that of the longest rule, and then that which allows.
+RULE_ENTRY = pa.struct(
+    {"order": pa.int32(), "verdict": pa.string(), "name": pa.string(), "path": pa.string()}
+)
+
 HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)([^#]*)"
 
 # Comments and scripts are matched so as to be skipped; the group holds the tags that may matter.
@@ -146,12 +152,11 @@ def _with_rule(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         entry = (-len(host + path), verdict, host + path, path)
         by_depth[host.count(".") + 1][host].append(entry)
 
-    entry_type = "struct<order: int, verdict: string, name: string, path: string>"
-    no_rule = F.lit(None).cast(entry_type)
+    no_rule = F.lit(None).cast(from_arrow_type(RULE_ENTRY))
     rows = rows.withColumns({"host": _part("url", 1), "path": _part("url", 2), "rule": no_rule})
     for depth, hosts in by_depth.items():
-        schema = f"suffix string, entries array<{entry_type}>"
-        table = rows.sparkSession.createDataFrame(list(hosts.items()), schema)
+        columns = {"suffix": list(hosts), "entries": pa.array(hosts.values(), pa.list_(RULE_ENTRY))}
+        table = rows.sparkSession.createDataFrame(pa.table(columns))
         if sum(map(len, hosts.values())) <= MAX_BROADCAST_RULES:
             table = F.broadcast(table)
         fitting = F.filter("entries", lambda entry: F.col("path").startswith(entry["path"]))

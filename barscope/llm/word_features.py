@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from barscope.llm.blocks import gathered, offsets_of, stretches
+from barscope.llm.blocks import SPREAD, gathered, offsets_of, stretches
 
 BITS = 22
 BUCKETS = 1 << BITS
@@ -18,8 +18,7 @@ STEM_LENGTHS = (3, 4, 5, 6)
 # The bytes that are hashed at a time, however long a text is.
 WINDOW = 1 << 16
 
-# An odd multiplier that spreads nearby numbers, 2**64 over the golden ratio, and its powers.
-SPREAD = np.uint64(0x9E3779B97F4A7C15)
+# The weight of each place in a word.
 POWERS = np.cumprod(np.full(64, SPREAD))
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -43,12 +42,6 @@ def stored_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
 
 
-def run_sql(folder: str, name: str, statement: str) -> pa.Table:
-    with duckdb.connect() as database:
-        database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
-        return pa.table(database.sql(statement))
-
-
 def prose(seed: int, words: int, letters: str = "abcdefghilmnoprstu") -> str:
     draw = random.Random(seed)
     return " ".join("".join(draw.choices(letters, k=draw.randint(2, 8))) for _ in range(words))

@@ -9,8 +9,8 @@ from hypothesis import strategies as st
 
 from barscope.llm import queries, sql
 from barscope.llm.top_k import ShardIndex, quantize, top_inner_products
-from tests.comparing import assert_same_rows
-from tests.llm.corpora import frame, run_sql, with_clashing_columns
+from tests.comparing import assert_same_rows, run_sql
+from tests.llm.corpora import frame, with_clashing_columns
 
 VECTORS = "vec_id long, vector array<long>"
 
@@ -46,7 +46,7 @@ def test_few_products_are_computed_in_full():
 
 
 def test_the_embeddings_match_plain_sql(spark, medium_tables):
-    expected = run_sql(medium_tables, "embeddings", sql.NEAREST_VECTORS)
+    expected = run_sql(medium_tables, sql.NEAREST_VECTORS)
     assert_same_rows(queries.nearest_vectors(spark, medium_tables), expected)
 
 
