@@ -2,7 +2,9 @@
 
     spark-submit --conf spark.checkpoint.dir=SCRATCH corpus_pipeline.py CORPUS_FOLDER TARGET
 
-Every stage takes all that the one before it kept, and all but the last return its columns.
+Every stage takes all that the one before it kept, and all but the last return its columns, extra
+ones of any name included. Any value may be null, texts of any length are read whole, and an empty
+table stays empty.
 """
 
 from __future__ import annotations
@@ -17,29 +19,48 @@ from barscope.storage.scratch import materialize, scratch_folder, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, learned from the confirmed toxic documents, rejects."""
+    """Drop what a classifier, learned from the confirmed toxic documents, rejects.
+
+    A null text scores like an empty one, a score of exactly one half goes, and repeated rows stay
+    or go together. Without toxic examples to learn from, all rows stay.
+    """
     labels = queries.read_corpus_table(spark, sf_dir, "labels")
     return toxicity.drop_toxic(docs, toxicity.train_on_labels(docs, labels))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents that differ only in white space."""
+    """Keep one of the documents that differ only in white space.
+
+    The longest stays, then that with the smallest id, null last; of a repeated row, one. Null,
+    empty and blank texts are copies of each other.
+    """
     return exact_dedup.drop_exact_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near SimHash fingerprints."""
+    """Keep one document of each group of near SimHash fingerprints.
+
+    That with the smallest id stays, null last; of a repeated row, one. Null, empty and blank texts
+    have fingerprint zero, and are grouped by it like any others.
+    """
     return simhash.drop_near_copies(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop documents until each source has its share of the words."""
+    """Repeat or drop documents until each source has its share of the words.
+
+    Null is a source of its own, and null and empty texts have no words. Each repeated row counts as
+    a document, and a seeded hash of the id orders those of equal size.
+    """
     weights = mixing.cycled_weights(docs, queries.SOURCE_WEIGHTS)
     return mixing.mix_sources(docs, weights, max_copies=queries.MAX_COPIES)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each row, with digests of them and of the bytes that they decode to."""
+    """The token ids of each row, with digests of them and of the bytes that they decode to.
+
+    A null or empty text has no ids. Every row gives one row, also if it is repeated.
+    """
     return queries.round_trip_tokens(docs)
 
 
