@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from barscope.functions.dates import monday_of, utc_hour
 from barscope.functions.numeric import finite, percent_change
 from barscope.operators.changes import hash_first, latest_per_key
+from barscope.operators.joins import fits_broadcast
 from barscope.operators.series import INTRADAY, WEEKLY
 from barscope.settings import Run
 from barscope.sources.tables import OHLCV, PRICES
@@ -81,9 +82,14 @@ def seen_by_run(deliveries: DataFrame, run: Run) -> DataFrame:
 
 
 def bars_of_run(deliveries: DataFrame, watchlist: DataFrame, run: Run) -> DataFrame:
-    """The current bars of the monitored symbols, from which a run computes its indicators."""
-    bars = monitored(current_bars(seen_by_run(deliveries, run)), watchlist)
-    return bars.select(*BAR_KEY, "company", *OHLCV)
+    """The current bars of the monitored symbols, from which a run computes its indicators.
+
+    A watchlist that can be broadcast also keeps the other symbols out of the first shuffle.
+    """
+    seen = seen_by_run(deliveries, run)
+    if fits_broadcast(watchlist):
+        seen = seen.join(F.broadcast(watchlist.select("symbol")), "symbol", "left_semi")
+    return monitored(current_bars(seen), watchlist).select(*BAR_KEY, "company", *OHLCV)
 
 
 def weekly_bars(bars: DataFrame) -> DataFrame:

@@ -14,6 +14,12 @@ from barscope.storage.scratch import Counted, materialize
 MAX_BROADCAST_ROWS = 250_000
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the size that Spark knows without running a job is within the session's limit."""
+    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 class GroupFigures:
     """A few narrow rows per group, computed once and counted, to be joined to large tables."""
 

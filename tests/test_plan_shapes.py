@@ -68,6 +68,11 @@ def test_unused_indicators_are_not_computed(verbose, awkward_tables):
     assert not re.search(r"sum\(|stddev", plan_of(steps.opening_gap(verbose, awkward_tables)))
 
 
+def test_a_small_watchlist_is_applied_before_the_first_shuffle(verbose, awkward_tables):
+    plan = plan_of(detectors.rule_votes(verbose, awkward_tables))
+    assert plan.index("LeftSemi") > plan.rindex("Exchange hashpartitioning")
+
+
 def test_a_large_watchlist_is_joined_without_another_shuffle_of_the_bars(spark, awkward_tables):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
