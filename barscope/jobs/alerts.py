@@ -18,21 +18,31 @@ ALERT_SCHEMA = (
 RETURN_KEY, RETURN_COLUMN = "return_%", "return_pct"
 
 
-def run_alert_job(warehouse: Warehouse, run: Run) -> int:
-    """Write a JSON line for every stored High or Critical anomaly, and return their number.
+class AlertDraft:
+    """A JSON line for every stored High or Critical anomaly, written but not yet sent.
 
     Read in the order of their names, the files hold the highest scores first. Alerts have no
     memory: each run sends them all again.
     """
-    if not warehouse.anomalies.exists():
-        return 0
-    payloads = alert_payloads(warehouse.anomalies.read(), run.at)
-    alerts = Counted(payloads.withColumnRenamed(RETURN_COLUMN, RETURN_KEY))
-    outbox = warehouse.outbox(run.at)
-    version = outbox.next_version()
-    alerts.rows.write.json(version)
-    outbox.publish(version)
-    return alerts.count
+
+    def __init__(self, warehouse: Warehouse, run: Run) -> None:
+        self._outbox, self._version, self._count = warehouse.outbox(run.at), None, 0
+        if warehouse.anomalies.exists():
+            payloads = alert_payloads(warehouse.anomalies.read(), run.at)
+            alerts = Counted(payloads.withColumnRenamed(RETURN_COLUMN, RETURN_KEY))
+            self._version = self._outbox.next_version()
+            alerts.rows.write.json(self._version)
+            self._count = alerts.count
+
+    def send(self) -> int:
+        if self._version:
+            self._outbox.publish(self._version)
+        return self._count
+
+
+def run_alert_job(warehouse: Warehouse, run: Run) -> int:
+    """Send the run's alerts, and return their number."""
+    return AlertDraft(warehouse, run).send()
 
 
 def read_alerts(warehouse: Warehouse, run: Run) -> DataFrame:

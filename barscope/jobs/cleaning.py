@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barscope.jobs.detection import store_anomalies
+from barscope.jobs.detection import store_summaries
 from barscope.jobs.features import store_market_data
 from barscope.operators.bars import BAR_KEY, between_dates, current_bars, monitored, seen_by_run
 from barscope.operators.changes import latest_per_key
@@ -40,7 +40,8 @@ def run_clean_detection_job(source: SourceFolder, warehouse: Warehouse, run: Run
     market_data, keep = warehouse.market_data.read(), [*RECORD_FACTS, "feed"]
     votes = detect_anomalies(market_data, DAILY, run.thresholds, run.forest, keep=keep)
     graded = materialize(votes)
-    store_anomalies(anomaly_records(graded, run.at), warehouse)
+    warehouse.anomalies.replace(anomaly_records(graded, run.at))
+    store_summaries(warehouse)
     return graded
 
 

@@ -6,10 +6,12 @@ import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
-from barscope.jobs.alerts import run_alert_job
+from barscope.jobs.alerts import AlertDraft
 from barscope.jobs.audit import AuditLog
-from barscope.jobs.detection import run_detection_job
+from barscope.jobs.concurrency import concurrently
+from barscope.jobs.detection import store_anomalies, store_summaries
 from barscope.jobs.features import FeatureResult, run_feature_job
 from barscope.jobs.report import run_report_job
 from barscope.operators.run_health import FAILED, SUCCESS
@@ -45,17 +47,24 @@ def run_daily_job(
     is stored, so after a failure the job is simply started again. ``before_stage`` is told of each
     stage, and can stop the run by raising an error. ``feature_job`` chooses where the bars come
     from, such as ``run_feature_job_from_csv`` for downloads.
+
+    All that is derived from the anomalies is written side by side, but the alerts go out last.
     """
     audit, started = AuditLog(warehouse), time.monotonic()
     try:
         before_stage("features")
         rows = feature_job(source, warehouse, run).rows_stored
         before_stage("detection")
-        anomalies = run_detection_job(warehouse, run).anomalies
+        anomalies = store_anomalies(warehouse, run)
         before_stage("report")
-        run_report_job(warehouse)
+        _, _, draft = concurrently(
+            warehouse.spark,
+            partial(run_report_job, warehouse),
+            partial(store_summaries, warehouse),
+            partial(AlertDraft, warehouse, run),
+        )
         before_stage("alerts")
-        alerts = run_alert_job(warehouse, run)
+        alerts = draft.send()
     except Exception as error:
         audit.record(run.at, FAILED, time.monotonic() - started, str(error) or repr(error))
         raise

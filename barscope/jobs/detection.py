@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from barscope.jobs.batch_runs import note_batch_run
 from barscope.jobs.concurrency import concurrently
 from barscope.operators.bars import BAR_KEY, distinct_ticks
 from barscope.operators.ensemble import (
@@ -42,12 +43,20 @@ def find_anomalies(market_data: DataFrame, run: Run) -> DataFrame:
 
 def run_detection_job(warehouse: Warehouse, run: Run) -> DetectionResult:
     """Replace ``anomalies`` from the stored ``market_data``, even if none is found."""
-    return store_anomalies(find_anomalies(warehouse.market_data.read(), run), warehouse)
+    note_batch_run(warehouse)
+    found = store_anomalies(warehouse, run)
+    return DetectionResult(found, *store_summaries(warehouse))
 
 
-def store_anomalies(records: DataFrame, warehouse: Warehouse) -> DetectionResult:
-    """Replace ``anomalies``, ``anomaly_counts``, ``severity_counts`` and ``critical_anomalies``."""
-    found = warehouse.anomalies.replace(records)
+def store_anomalies(warehouse: Warehouse, run: Run) -> int:
+    return warehouse.anomalies.replace(find_anomalies(warehouse.market_data.read(), run))
+
+
+def store_summaries(warehouse: Warehouse) -> tuple[int, int]:
+    """Replace ``anomaly_counts``, ``severity_counts`` and ``critical_anomalies``.
+
+    Returns the number of symbols with anomalies, and that of critical anomalies.
+    """
     anomalies = warehouse.anomalies.read()
 
     def store(name: str, key: list[str], rows: DataFrame) -> int:
@@ -59,7 +68,7 @@ def store_anomalies(records: DataFrame, warehouse: Warehouse) -> DetectionResult
         partial(store, "severity_counts", ["symbol", "severity"], severity_counts(anomalies)),
         partial(store, "critical_anomalies", BAR_KEY, critical_anomalies(anomalies)),
     )
-    return DetectionResult(found, symbols, critical)
+    return symbols, critical
 
 
 def run_intraday_detection_job(source: SourceFolder, warehouse: Warehouse, run: Run) -> DataFrame:

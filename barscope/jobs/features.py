@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from barscope.jobs.batch_runs import KEPT_BARS, note_batch_run
+from barscope.jobs.concurrency import concurrently
 from barscope.jobs.ingest import run_ingest_job
-from barscope.jobs.refresh import KEPT_BARS, note_batch_run, store_deliveries
+from barscope.jobs.refresh import store_deliveries
 from barscope.jobs.views import register_views
 from barscope.operators.bars import arrived_for, bars_of_run
 from barscope.operators.downloads import DOWNLOAD_ORDER
@@ -34,8 +37,9 @@ def run_feature_job(
     With ``keep_bars`` they are also merged into ``bar_store``, from which a refresh can carry on.
     A warehouse that has that table keeps it in step in any case.
     """
-    deliveries = source.table("daily_bars")
-    bars = bars_of_run(deliveries, source.table("watchlist"), run)
+    reads = (partial(source.table, name) for name in ("daily_bars", "watchlist"))
+    deliveries, watchlist = concurrently(source.spark, *reads)
+    bars = bars_of_run(deliveries, watchlist, run)
     origin = "the main feed"
     if keep_bars or warehouse.bar_store.exists():
         # Noted first, since these bars must not go unseen if the job stops after storing them.

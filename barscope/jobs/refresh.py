@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barscope.jobs.batch_runs import count_batch_runs, require_history
 from barscope.jobs.detection import find_anomalies
 from barscope.jobs.history import PERIOD_KEY, History
 from barscope.operators.bars import BAR_KEY, between_dates, monitored, usable_deliveries
@@ -20,15 +21,11 @@ from barscope.operators.changes import ACTION, INSERTED, KEPT, UPDATED, changes_
 from barscope.operators.indicators import LOOKBACK, engineer_features
 from barscope.settings import Run
 from barscope.sources.tables import OHLCV
-from barscope.storage import files
 from barscope.storage.scratch import materialize_with
 from barscope.storage.shelves import BUCKET, is_in, symbol_bucket
-from barscope.storage.table import MissingTableError, Scope, no_rows
+from barscope.storage.table import Scope, no_rows
 from barscope.warehouse import Warehouse
 
-# What a batch run must have built ``market_data`` from, for a refresh to carry on from there.
-KEPT_BARS = "kept bars"
-
 BASIS_SCHEMA = "symbol string, company string, last_day date, terms string"
 
 
@@ -81,32 +78,6 @@ def refresh_anomalies(
     return changes
 
 
-def note_batch_run(warehouse: Warehouse, origin: str | None = None) -> None:
-    """Record that a batch run is about to change the tables, so that no refresh trusts its basis.
-
-    ``origin`` says what ``market_data`` is built from after it, if that changes.
-    """
-    notes = warehouse.folder("batch_runs")
-    version = notes.next_version()
-    files.write_text(warehouse.spark, f"{version}/origin", origin or _origin(warehouse))
-    notes.publish(version)
-
-
-def require_history(warehouse: Warehouse) -> None:
-    """Recomputing from other bars than those of the stored rows would wipe those rows out."""
-    has_bars = _origin(warehouse) == KEPT_BARS and warehouse.bar_store.exists()
-    if warehouse.market_data.exists() and not has_bars:
-        raise MissingTableError(
-            "market_data was not built from bar_store; run the feature job on the main feed, with "
-            "keep_bars and without fill, or stream all deliveries into a new warehouse"
-        )
-
-
-def _origin(warehouse: Warehouse) -> str:
-    note = warehouse.folder("batch_runs").current_version()
-    return files.read_text(warehouse.spark, f"{note}/origin") if note else KEPT_BARS
-
-
 class Refresh:
     """Stores some deliveries, and works out what of an ``output`` has to be recomputed.
 
@@ -129,8 +100,7 @@ class Refresh:
         self._watchlist = watchlist.select("symbol", "company").dropna(subset=["symbol"])
         self._history = History.daily(warehouse)
         self._basis = warehouse.table(f"{output}_basis", ["symbol"], schema=BASIS_SCHEMA)
-        batch_runs = len(warehouse.folder("batch_runs").published_versions())
-        self._terms = repr((batch_runs, run.start, settings))
+        self._terms = repr((count_batch_runs(warehouse), run.start, settings))
 
         arrived = self._history.periods_of(store_deliveries(deliveries, warehouse))
         last = self._basis.read().first()

@@ -109,7 +109,9 @@ def export_sheet(
     """Replace a single sheet outside the report, and read it back."""
     folder = warehouse.folder(name)
     version = folder.next_version()
-    if not (skip_if_empty and rows.isEmpty()):
-        write_sheet(rows, version)
+    if skip_if_empty and rows.isEmpty():
+        folder.publish(version)
+        return rows.limit(0)
+    write_sheet(rows, version)
     folder.publish(version)
     return read_sheet(warehouse.spark, version, rows.schema)

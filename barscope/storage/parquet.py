@@ -11,8 +11,10 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     """Write to a folder that must not exist yet.
 
     Computed doubles hardly ever repeat. The writer is told so, or it would build a dictionary for
-    each such column only to throw it away.
+    each such column only to throw it away. No ``_SUCCESS`` file is written, since it is being
+    published that makes a folder count.
     """
     doubles = [name for name, kind in rows.dtypes if kind == "double"]
     options = {f"parquet.enable.dictionary#{name}": False for name in doubles}
+    options["mapreduce.fileoutputcommitter.marksuccessfuljobs"] = False
     rows.write.options(**options).parquet(path, partitionBy=list(partition_by) or None)

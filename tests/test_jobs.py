@@ -24,7 +24,12 @@ from barscope.jobs.ingest import run_ingest_job, run_validation_job
 from barscope.jobs.refresh import refresh_market_data, upsert_bars
 from barscope.jobs.report import read_report, run_report_job
 from barscope.operators.ensemble import RULE_FLAGS
-from barscope.operators.reports import anomaly_listing
+from barscope.operators.reports import (
+    anomaly_listing,
+    anomaly_timeline,
+    price_history,
+    return_sigma_bands,
+)
 from barscope.plans import detectors, jobs, streams
 from barscope.settings import Run
 from barscope.sources.folder import SourceFolder
@@ -85,6 +90,13 @@ def test_the_report_covers_every_symbol_and_anomaly(finished, awkward_tables):
     assert tuple(prices.first()) == (result.rows_processed, result.anomalies_found, symbols - 1)
 
 
+def test_the_report_holds_the_datasets_that_are_made_one_by_one(finished):
+    report, market_data = read_report(finished.warehouse), finished.warehouse.market_data.read()
+    assert_same_rows(report["price_history"], price_history(market_data, finished.anomalies))
+    assert_same_rows(report["anomaly_timeline"], anomaly_timeline(finished.anomalies))
+    assert_same_rows(report["return_sigma_bands"], return_sigma_bands(market_data))
+
+
 def test_the_outbox_holds_json_alerts_with_the_highest_score_first(finished):
     files = sorted(Path(finished.warehouse.outbox(RUN.at).current_version()).glob("*.json"))
     alerts = [json.loads(line) for path in files for line in path.read_bytes().splitlines()]
@@ -109,6 +121,13 @@ def test_the_first_run_creates_the_audit_table(finished, awkward_tables):
     }
 
 
+def test_no_alert_goes_out_if_the_report_fails(source, warehouse, monkeypatch):
+    monkeypatch.setattr("barscope.jobs.daily.run_report_job", lambda _: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        run_daily_job(source, warehouse, RUN)
+    assert warehouse.anomalies.exists() and read_alerts(warehouse, RUN).isEmpty()
+
+
 def test_failures_are_audited_and_a_restart_ends_like_an_unbroken_run(
     spark, source, warehouse, finished
 ):
