@@ -11,14 +11,14 @@ import base64
 import heapq
 import itertools
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barscope.llm.blocks import BLOCK_BYTES, SPREAD, map_texts, offsets_of
@@ -50,21 +50,7 @@ def encode_texts(
     name. ``pattern`` must have no capturing group, and its letters and numbers are those of the
     Unicode version that the ``regex`` package knows.
     """
-    _check(ranks)
-    splitter = regex.compile(pattern)
-    if splitter.groups:
-        raise ValueError("the split pattern must have no capturing group")
-    shared = docs.sparkSession.sparkContext.broadcast((dict(ranks), *pair_table(ranks)))
-
-    def encode(texts: list[bytes]) -> pa.Array:
-        numbers = defaultdict(itertools.count().__next__)
-        pieces = (_pieces(text.decode(errors="replace"), splitter) for text in texts)
-        numbered = [np.fromiter(map(numbers.__getitem__, found), np.int32) for found in pieces]
-        distinct = Merger(*shared.value).encode([piece.encode() for piece in numbers])
-        tokens = distinct.take(np.concatenate(numbered))
-        offsets = tokens.offsets.take(offsets_of([len(row) for row in numbered]))
-        return pa.ListArray.from_arrays(offsets, tokens.values)
-
+    encode = _encoder(docs.sparkSession, ranks, pattern)
     return docs.withColumn("token_ids", map_texts(encode, "text", "array<int>"))
 
 
@@ -74,23 +60,27 @@ def decode_tokens(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     They are null if the list is null, or holds null or an unknown id. Every row keeps its columns
     except for one of that name.
     """
-    _check(ranks)
-    by_id = {rank: token for token, rank in ranks.items()}
-    table = pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+    decode = _decoder(docs.sparkSession, ranks)
 
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens, unknown = shared.value, len(shared.value) - 1
+    def decode_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for start in range(0, len(batch), 256):
-                lists = batch.slice(start, 256)
-                ids = lists.flatten().fill_null(-1).to_numpy()
-                parts = tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-                offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-                grouped = pa.ListArray.from_arrays(offsets, parts, mask=lists.is_null())
-                yield pc.binary_join(grouped, b"")
+            yield from (decode(batch.slice(start, 256)) for start in range(0, len(batch), 256))
+
+    return docs.withColumn("decoded", F.arrow_udf(decode_all, "binary")("token_ids"))
+
+
+def encode_and_decode(
+    docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN
+) -> DataFrame:
+    """``encode_texts`` and then ``decode_tokens``, with one Python worker per task and not two."""
+    encode, decode = _encoder(docs.sparkSession, ranks, pattern), _decoder(docs.sparkSession, ranks)
+
+    def round_trip(texts: list[bytes]) -> pa.Array:
+        ids = encode(texts)
+        return pa.StructArray.from_arrays([ids, decode(ids)], ["ids", "decoded"])
 
-    return docs.withColumn("decoded", F.arrow_udf(decode, "binary")("token_ids"))
+    both = map_texts(round_trip, "text", "ids array<int>, decoded binary")
+    return docs.withColumns({"token_ids": both["ids"], "decoded": both["decoded"]})
 
 
 def pair_table(ranks: Mapping[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -202,6 +192,43 @@ class Merger:
         return [ranks[piece[start:end]] for start, end in enumerate(ends) if end]
 
 
+def _encoder(
+    spark: SparkSession, ranks: Mapping[bytes, int], pattern: str
+) -> Callable[[list[bytes]], pa.ListArray]:
+    _check(ranks)
+    splitter = regex.compile(pattern)
+    if splitter.groups:
+        raise ValueError("the split pattern must have no capturing group")
+    shared = spark.sparkContext.broadcast((dict(ranks), *pair_table(ranks)))
+
+    def encode(texts: list[bytes]) -> pa.ListArray:
+        numbers = defaultdict(itertools.count().__next__)
+        pieces = (_pieces(text.decode(errors="replace"), splitter) for text in texts)
+        numbered = [np.fromiter(map(numbers.__getitem__, found), np.int32) for found in pieces]
+        distinct = Merger(*shared.value).encode([piece.encode() for piece in numbers])
+        tokens = distinct.take(np.concatenate(numbered))
+        offsets = tokens.offsets.take(offsets_of([len(row) for row in numbered]))
+        return pa.ListArray.from_arrays(offsets, tokens.values)
+
+    return encode
+
+
+def _decoder(spark: SparkSession, ranks: Mapping[bytes, int]) -> Callable[[pa.ListArray], pa.Array]:
+    _check(ranks)
+    by_id = {rank: token for token, rank in ranks.items()}
+    unknown = max(by_id) + 1
+    tokens = pa.array([by_id.get(rank) for rank in range(unknown + 1)], pa.binary())
+    shared = spark.sparkContext.broadcast(tokens)
+
+    def decode(lists: pa.ListArray) -> pa.Array:
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        parts = shared.value.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, parts, mask=lists.is_null()), b"")
+
+    return decode
+
+
 def _pieces(text: str, splitter: regex.Pattern) -> Iterator[str] | list[str]:
     """A list is quicker, but would take tens of times the memory of a long text."""
     if len(text) <= BLOCK_BYTES:

@@ -114,7 +114,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def round_trip_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each text. The rank file's folder defaults to ``$TOKENIZER_DIR``."""
     ranks = bpe.read_ranks(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / RANK_FILE)
-    decoded = bpe.decode_tokens(bpe.encode_texts(docs, ranks), ranks)
+    decoded = bpe.encode_and_decode(docs, ranks)
     written = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return decoded.select(
         "doc_id",
