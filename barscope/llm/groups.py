@@ -23,20 +23,22 @@ class Groups:
         sums = {"groups": F.count("*"), "members": F.sum("members"), "room": F.sum(_room(groups))}
         self.table, self.totals = materialize_with(groups, **sums, **aggregates)
 
-    def attach_to(self, rows: DataFrame, key: Column | str) -> DataFrame:
+    def attach_to(self, rows: DataFrame, key: Column | str, shuffle: bool = False) -> DataFrame:
         """Add each row's group as the struct ``group``; null if its key is null or has none.
 
-        All groups are broadcast if there is room for them. Otherwise only those are whose share of
-        the members exceeds the share of the room that they take, so they must fit. Their rows, and
-        those without a key, are then salted, and the shuffle join meets small groups only.
+        All groups are broadcast if there is room for them. Otherwise, or with ``shuffle``, only
+        those are whose share of the members exceeds the share of the room that they take, so they
+        must fit. Their rows, and those without a key, are then salted, and the shuffle join meets
+        small groups only.
         """
         keyed = rows.withColumn("key", F.col(key) if isinstance(key, str) else key)
         packed = ["key", F.struct(*self.table.drop("key").columns).alias("group")]
-        if (self.totals["room"] or 0) <= 1:
+        if not self.totals["groups"] or (self.totals["room"] <= 1 and not shuffle):
             groups = F.broadcast(self.table.select(*packed))
             return keyed.join(groups, "key", "left").select(*rows.columns, "group")
 
-        is_large = F.col("members") / self.totals["members"] > _room(self.table)
+        members = F.col("members")
+        is_large = (members > 1) & (members / self.totals["members"] > _room(self.table))
         large = self.table.where(is_large).select(*packed).toDF("key", "large_group")
         small = self.table.where(~is_large).select(*packed)
         settled = F.col("large_group").isNotNull() | F.col("key").isNull()

@@ -30,7 +30,8 @@ def mix_sources(
     docs: DataFrame, weights: Weights, budget: float = 1.0, max_copies: int = 3, seed: int = 42
 ) -> DataFrame:
     """The mix: each row of ``docs``, with all its columns, as often as ``plan_mix`` takes it."""
-    return repeat_rows(docs, plan_mix(docs, weights, budget, max_copies, seed), F.col("copies"))
+    plan = plan_mix(docs, weights, budget, max_copies, seed)
+    return repeat_rows(docs, plan, F.col("copies"), most_change=True)
 
 
 def plan_mix(

@@ -22,12 +22,15 @@ def row_key(docs: DataFrame) -> Column:
     return F.struct(doc_id, F.xxhash64(*values).alias("digest")).alias("row_key")
 
 
-def repeat_rows(docs: DataFrame, decisions: DataFrame, copies: Column) -> DataFrame:
+def repeat_rows(
+    docs: DataFrame, decisions: DataFrame, copies: Column, most_change: bool = False
+) -> DataFrame:
     """Each row of ``docs``, with all its columns, as many times as its decision says.
 
     ``decisions`` has one row per row of ``docs``, with its ``row_key``. Only those that change
-    something are joined. Equal rows cannot be told apart, so they share their copies evenly, and
-    what does not divide among them is added afterwards.
+    something are joined; if ``most_change``, they are as many as the documents and are never
+    broadcast. Equal rows cannot be told apart, so they share their copies evenly, and what does not
+    divide among them is added afterwards.
     """
     changes = Groups(
         decisions.groupBy(F.col("row_key").alias("key"))
@@ -36,7 +39,8 @@ def repeat_rows(docs: DataFrame, decisions: DataFrame, copies: Column) -> DataFr
         .selectExpr("key", "members", "copies div members AS each", "copies % members AS rest"),
         rest=F.sum("rest"),
     )
-    rows = changes.attach_to(docs.select(row_key(docs), F.struct("*").alias("row")), "row_key")
+    packed = docs.select(row_key(docs), F.struct("*").alias("row"))
+    rows = changes.attach_to(packed, "row_key", shuffle=most_change)
     repeated = _repeated(rows, F.coalesce("group.each", F.lit(1)))
     if not changes.totals["rest"]:
         return repeated
