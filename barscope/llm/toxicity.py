@@ -33,8 +33,8 @@ COUNT_MARGIN = 0.75
 class Training:
     """Features are chosen by counts over all rows. The weights are fitted on a seeded sample.
 
-    The sample holds at most ``toxic_rows`` and ``unlabelled_rows`` texts, each reduced to the chosen
-    features that it has, of which there are at most ``features``.
+    The sample holds at most ``toxic_rows`` and ``unlabelled_rows`` texts, each reduced to the
+    chosen features that it has, of which there are at most ``features``.
     """
 
     toxic_rows: int = 10_000
@@ -62,7 +62,7 @@ class ToxicityModel:
         return rows, columns, np.sqrt(rates) * self.weights[columns]
 
     def score(self, text: Column | str) -> Column:
-        """From 0 to 1, for the whole text. Null and empty texts score like any without a feature."""
+        """From 0 to 1, for the whole text. A null or empty one scores like any without features."""
 
         def scores(texts: list[bytes]) -> pa.Array:
             rows, _, values = self.terms(texts)
@@ -85,7 +85,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.where(model.score("text") < THRESHOLD)
 
 
-def train_on_labels(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
+def train_on_labels(
+    docs: DataFrame, labels: DataFrame, training: Training = Training()
+) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks with 1.
 
     All of ``docs`` is the unlabelled text, and the toxic share of the labels is the class prior.
@@ -111,7 +113,7 @@ def train_toxicity_model(
     if not 0 < prior < 1:
         raise ValueError("the class prior must lie strictly between 0 and 1")
     toxic_count, in_toxic = _document_frequencies(toxic, None)
-    candidates = np.flatnonzero(in_toxic > 1).astype(np.int32)
+    candidates = np.flatnonzero(in_toxic).astype(np.int32)
     unlabelled_count, in_unlabelled = _document_frequencies(unlabelled, candidates)
     untaught = ToxicityModel(candidates[:0], np.empty(0), -np.inf)
     if not toxic_count or not unlabelled_count:
@@ -128,30 +130,31 @@ def train_toxicity_model(
         return untaught
     model = ToxicityModel(candidates[chosen], evidence[chosen] / evidence.max(), 0.0)
 
-    samples = [
-        _sample(toxic, toxic_count, training.toxic_rows, model, training.seed),
-        _sample(unlabelled, unlabelled_count, training.unlabelled_rows, model, training.seed),
-    ]
-    examples = pa.concat_arrays(samples)
-    weights, bias = fit_non_negative_risk(examples, len(chosen), len(samples[0]), prior, training)
+    samples = (
+        _sample(toxic, training.toxic_rows, model, training.seed),
+        _sample(unlabelled, training.unlabelled_rows, model, training.seed),
+    )
+    weights, bias = fit_non_negative_risk(*samples, len(chosen), prior, training)
     return replace(model, weights=model.weights * weights, bias=bias)
 
 
 def fit_non_negative_risk(
-    examples: pa.ListArray, width: int, toxic_count: int, prior: float, training: Training
+    toxic: pa.Table, unlabelled: pa.Table, width: int, prior: float, training: Training
 ) -> tuple[np.ndarray, float]:
-    """Fit weights and a bias by Adam to sparse rows, of which the first ``toxic_count`` are toxic.
+    """Fit weights and a bias by Adam to rows of sparse ``cells`` that occur ``count`` times each.
 
     The risk on clean text is estimated as the mean loss on the unlabelled rows less ``prior`` times
     that on the toxic ones. Below zero it shows overfitting, and the step then raises it instead.
     Weights stay non-negative, so that harmless words cannot cancel toxic ones.
     """
-    size = len(examples)
+    both = pa.concat_tables([toxic, unlabelled])
+    examples, counts, size = both["cells"].combine_chunks(), both["count"].to_numpy(), len(both)
     rows = np.repeat(np.arange(size), examples.value_lengths())
     columns, values = (field.to_numpy() for field in examples.flatten().flatten())
-    is_toxic = np.arange(size) < toxic_count
-    toxic_share = is_toxic * prior / max(toxic_count, 1)
-    clean_share = ~is_toxic / max(size - toxic_count, 1) - toxic_share
+    columns, values = columns.astype(np.intp), values.astype(np.float64)
+    toxic_counts = np.where(np.arange(size) < len(toxic), counts, 0)
+    toxic_share = prior * toxic_counts / toxic_counts.sum()
+    clean_share = (counts - toxic_counts) / (counts - toxic_counts).sum() - toxic_share
 
     parameters, mean, square = np.zeros((3, width + 1))
     for epoch in range(1, training.epochs + 1):
@@ -161,8 +164,8 @@ def fit_non_negative_risk(
             slopes = clean_share * chances + toxic_share * (chances - 1)
         else:
             slopes = -clean_share * chances
-        pull = np.bincount(columns, values * slopes[rows], width) + training.penalty * parameters[:-1]
-        gradient = np.append(pull, slopes.sum())
+        pull = np.bincount(columns, values * slopes[rows], width)
+        gradient = np.append(pull + training.penalty * parameters[:-1], slopes.sum())
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         step = mean / (1 - 0.9**epoch) / (np.sqrt(square / (1 - 0.999**epoch)) + 1e-3)
         parameters = parameters - training.learning_rate * step
@@ -171,7 +174,7 @@ def fit_non_negative_risk(
 
 
 def _document_frequencies(docs: DataFrame, wanted: np.ndarray | None) -> tuple[int, np.ndarray]:
-    """The number of rows, and in how many of them each bucket occurs."""
+    """The number of rows, and in how many of them each bucket occurs, if in more than one."""
     shared = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,14 +187,14 @@ def _document_frequencies(docs: DataFrame, wanted: np.ndarray | None) -> tuple[i
         yield pa.record_batch({"cell": cells, "count": totals[cells]})
 
     partial = docs.select(utf8("text")).mapInArrow(count, "cell int, count int")
-    summed = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
+    summed = partial.groupBy("cell").agg(F.sum("count").alias("count")).where("count > 1").toArrow()
     totals = np.zeros(BUCKETS + 1, np.int64)
     totals[summed["cell"].to_numpy()] = summed["count"].to_numpy()
     return int(totals[-1]), totals[:-1]
 
 
-def _sample(docs: DataFrame, count: int, most: int, model: ToxicityModel, seed: int) -> pa.ListArray:
-    """The sparse features of up to ``most`` of the ``count`` rows, in a repeatable order."""
+def _sample(docs: DataFrame, most: int, model: ToxicityModel, seed: int) -> pa.Table:
+    """The distinct feature ``cells`` of up to ``most`` distinct rows, counted, in a fixed order."""
 
     def features(texts: list[bytes]) -> pa.Array:
         rows, columns, values = model.terms(texts)
@@ -199,10 +202,12 @@ def _sample(docs: DataFrame, count: int, most: int, model: ToxicityModel, seed:
         cells = pa.StructArray.from_arrays(fields, ["column", "value"])
         return pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=len(texts))), cells)
 
-    draw = F.xxhash64("doc_id", "text", F.lit(seed)) / 2.0**64 + 0.5
+    draw = F.xxhash64("doc_id", "text", F.lit(seed)).alias("draw")
+    (last,) = docs.select(draw).distinct().orderBy("draw").limit(most).agg(F.max("draw")).first()
     cells = map_texts(features, "text", "array<struct<column: int, value: float>>")
-    drawn = docs.where(draw <= most / count).select(draw.alias("draw"), cells.alias("cells"))
-    return drawn.orderBy("draw").limit(most).toArrow()["cells"].combine_chunks()
+    drawn = docs.where(draw <= last).select(draw, cells.alias("cells"))
+    merged = drawn.groupBy("cells").agg(F.count("*").alias("count"), F.min("draw").alias("draw"))
+    return merged.toArrow().sort_by("draw")
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -27,9 +27,7 @@ LABELS = "doc_id long, toxic int"
 
 # Made-up words stand for abuse. Every fifth text has some.
 ABUSE = ("Zorkwy!", "kwyxxing", "vexwozz")
-CORPUS = [
-    (n, prose(n, 60) + (f" {ABUSE[n % 3]} {ABUSE[n % 2]}" if n % 5 == 0 else "")) for n in range(600)
-]
+CORPUS = [(n, prose(n, 60) + f" {ABUSE[n % 3]} {ABUSE[n % 2]}" * (n % 5 == 0)) for n in range(600)]
 
 
 @pytest.fixture(scope="module")
@@ -89,8 +87,9 @@ def test_a_bounded_sample_gives_one_model_under_any_partitioning(spark):
 
 def test_the_estimated_risk_on_clean_text_does_not_run_below_zero():
     # Each row has a feature of its own, so an uncorrected estimate would fall without end.
-    examples = pa.array([[{"column": row, "value": 1.0}] for row in range(100)])
-    weights, bias = fit_non_negative_risk(examples, 100, 20, 0.3, Training(penalty=0))
+    cells = [[{"column": row, "value": 1.0}] for row in range(100)]
+    rows = pa.table({"cells": cells, "count": [1] * 100})
+    weights, bias = fit_non_negative_risk(rows[:20], rows[20:], 100, 0.3, Training(penalty=0))
     losses = np.logaddexp(0, weights + bias)
     assert losses[20:].mean() - 0.3 * losses[:20].mean() > -0.05
 
