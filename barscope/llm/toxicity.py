@@ -28,6 +28,10 @@ EXTRA_WORDS = 50
 # The root of a count is uncertain by about a half, so this discounts it by 1.5 deviations.
 COUNT_MARGIN = 0.75
 
+# A feature with less than this share of the best one's evidence would bear 400 times its penalty.
+# These are mostly everyday words, which would fill the sample and add nothing to a score.
+LEAST_EVIDENCE = 0.05
+
 
 @dataclass(frozen=True)
 class Training:
@@ -124,6 +128,7 @@ def train_toxicity_model(
     roots = np.sqrt(in_toxic[candidates])
     expected = (in_unlabelled[candidates] + 0.5) * toxic_count / unlabelled_count
     evidence = (((roots - COUNT_MARGIN) ** 2 / expected - 1) / (1 / prior - 1)).clip(0, 1)
+    evidence[evidence < LEAST_EVIDENCE * evidence.max(initial=0)] = 0
     best = np.argsort(-evidence * roots, kind="stable")[: training.features]
     chosen = np.sort(best[evidence[best] > 0])
     if not len(chosen):
