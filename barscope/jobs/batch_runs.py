@@ -15,14 +15,13 @@ def note_batch_run(warehouse: Warehouse, origin: str | None = None) -> None:
 
     ``origin`` says what ``market_data`` is built from after it, if that changes.
     """
-    notes = warehouse.folder("batch_runs")
-    version = notes.next_version()
-    files.write_text(warehouse.spark, f"{version}/origin", origin or _origin(warehouse))
-    notes.publish(version)
+    note = _note(warehouse, count_batch_runs(warehouse) + 1)
+    files.write_text(warehouse.spark, note, origin or _origin(warehouse))
 
 
 def count_batch_runs(warehouse: Warehouse) -> int:
-    return len(warehouse.folder("batch_runs").published_versions())
+    numbers = files.names_in(warehouse.spark, warehouse.location("batch_runs"), "[0-9]*")
+    return max(map(int, numbers), default=0)
 
 
 def require_history(warehouse: Warehouse) -> None:
@@ -36,5 +35,9 @@ def require_history(warehouse: Warehouse) -> None:
 
 
 def _origin(warehouse: Warehouse) -> str:
-    note = warehouse.folder("batch_runs").current_version()
-    return files.read_text(warehouse.spark, f"{note}/origin") if note else KEPT_BARS
+    last = count_batch_runs(warehouse)
+    return files.read_text(warehouse.spark, _note(warehouse, last)) if last else KEPT_BARS
+
+
+def _note(warehouse: Warehouse, number: int) -> str:
+    return f"{warehouse.location('batch_runs')}/{number:06d}"
