@@ -18,8 +18,7 @@ from barscope.plans import streams
 from barscope.plans.market import Market
 from barscope.settings import Run
 from barscope.sources.tables import SCHEMAS, read_table
-from barscope.storage import files
-from barscope.storage.scratch import shared_folder
+from barscope.storage import scratch
 from barscope.storage.table import MissingTableError
 from barscope.streaming import daily, intraday
 from barscope.streaming.notices import ALERT_SCHEMA, NoticeOutbox, send_alert_notices
@@ -229,12 +228,14 @@ def test_a_batch_reads_only_the_shelves_that_its_windows_need(spark, warehouse):
     assert set(column(history.bars.read(reach.affected), "day")) == set(map(day, (5, 6, 7, 19)))
 
 
-def test_scratch_folders_do_not_pile_up(spark, warehouse):
+def test_scratch_folders_do_not_pile_up(warehouse, tmp_path, monkeypatch):
+    shared = tmp_path / "shared"
+    (shared / "of another job").mkdir(parents=True)
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(shared))
     feed = Feed(warehouse, "intraday_bars", intraday.keep_hourly_bars, warehouse)
-    before = set(files.names_in(spark, shared_folder(spark)))
     for number in range(10):
         feed.deliver([tick(number, number)])
-        assert set(files.names_in(spark, shared_folder(spark))) == before
+        assert [path.name for path in shared.iterdir()] == ["of another job"]
     assert warehouse.hourly_bars.read().count() == 10
 
 
