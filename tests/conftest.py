@@ -14,10 +14,13 @@ from tests import markets
 def spark():
     conf = {
         "spark.sql.shuffle.partitions": "4",
+        # One session serves all tests, and would else remember the plans of a thousand queries.
+        "spark.sql.ui.retainedExecutions": "20",
         # Far from UTC and off the full hour, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
-    session = build_session("barscope-tests", "local[*]", conf)
+    # A task gets a second attempt, so that tests can make the first one fail.
+    session = build_session("barscope-tests", "local[*,2]", conf)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
