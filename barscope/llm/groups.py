@@ -12,6 +12,9 @@ from barscope.storage.scratch import materialize, materialize_with
 MAX_BROADCAST_GROUPS = 100_000
 MAX_BROADCAST_BYTES = 32 << 20
 
+# So many rows with one key are no burden to a task.
+FEW_ROWS = 1000
+
 
 class Groups:
     """One stored row per group, with its ``key`` and the number of its ``members``.
@@ -29,7 +32,7 @@ class Groups:
         All groups are broadcast if there is room for them. Otherwise, or with ``shuffle``, only
         those are whose share of the members exceeds the share of the room that they take, so they
         must fit. Their rows, and those without a key, are then salted, and the shuffle join meets
-        small groups only.
+        small groups only. A frequent key must therefore have a group; see ``visited_groups``.
         """
         keyed = rows.withColumn("key", F.col(key) if isinstance(key, str) else key)
         packed = ["key", F.struct(*self.table.drop("key").columns).alias("group")]
@@ -50,6 +53,16 @@ class Groups:
         )
 
 
+def visited_groups(table: DataFrame, rows: DataFrame, key: Column) -> Groups:
+    """The rows of ``table``, one per ``key``, that ``rows`` are going to look up.
+
+    A frequent key that the table lacks gets a group of nulls, so that its rows are spread too.
+    """
+    visits = rows.groupBy(key.alias("key")).agg(F.count("*").alias("members"))
+    joined = visits.dropna().join(table.withColumn("listed", F.lit(True)), "key", "left")
+    return Groups(joined.where(F.col("listed") | (F.col("members") > FEW_ROWS)).drop("listed"))
+
+
 def _room(groups: DataFrame) -> Column:
     """The share of a broadcast that a row takes up, by number or by its length as text."""
     share = f"octet_length(string(struct({', '.join(groups.columns)}))) / {MAX_BROADCAST_BYTES}"

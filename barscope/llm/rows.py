@@ -28,14 +28,14 @@ def repeat_rows(
     """Each row of ``docs``, with all its columns, as many times as its decision says.
 
     ``decisions`` has one row per row of ``docs``, with its ``row_key``. Only those that change
-    something are joined; if ``most_change``, they are as many as the documents and are never
-    broadcast. Equal rows cannot be told apart, so they share their copies evenly, and what does not
-    divide among them is added afterwards.
+    something or concern a repeated row are joined; if ``most_change``, they are as many as the
+    documents and are never broadcast. Equal rows cannot be told apart, so they share their copies
+    evenly, and what does not divide among them is added afterwards.
     """
     changes = Groups(
         decisions.groupBy(F.col("row_key").alias("key"))
         .agg(F.count("*").alias("members"), F.sum(copies.cast("long")).alias("copies"))
-        .where("copies != members")
+        .where("copies != members OR members > 1")
         .selectExpr("key", "members", "copies div members AS each", "copies % members AS rest"),
         rest=F.sum("rest"),
     )

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from barscope.llm.blocks import batches_of, tuples_of
 from barscope.llm.components import connected_components
-from barscope.llm.groups import Groups
+from barscope.llm.groups import Groups, visited_groups
 
 MAX_BROADCAST_RULES = 250_000
 
@@ -62,8 +62,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], links: DataFrame) -> Dat
     Input columns are kept, except for any with the five new names.
     """
     rows = pages.select(F.struct("*").alias("page"), "url", _address("url").alias("address"))
-    visits = rows.groupBy(F.col("address").alias("key")).agg(F.count("*").alias("members"))
-    tainted = Groups(visits.join(_blocked_aliases(links, rules), "key"))
+    tainted = visited_groups(_blocked_aliases(links, rules), rows, F.col("address"))
     judged = tainted.attach_to(_with_rule(rows, rules), "address")
 
     alias = F.when(F.col("rule").isNull(), F.col("group.blocked"))
@@ -142,7 +141,8 @@ def _with_rule(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add the ``host`` and ``path`` of the ``url``, and its ``rule`` as a struct.
 
     The rules for hosts of n labels are joined on the last n labels of the URL's host, so no row is
-    multiplied. Lists too long to broadcast are left to a shuffle join.
+    multiplied. A list too long to broadcast is cut down to the hosts that occur, and joined so that
+    the pages of a large site stay spread over many tasks.
     """
     by_depth = defaultdict(lambda: defaultdict(list))
     for verdict, host, path in rules:
@@ -154,15 +154,16 @@ def _with_rule(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     no_rule = F.lit(None).cast(from_arrow_type(RULE_ENTRY))
     rows = rows.withColumns({"host": _part("url", 1), "path": _part("url", 2), "rule": no_rule})
+    fitting = F.filter("entries", lambda entry: F.col("path").startswith(entry["path"]))
+    ruled = rows
     for depth, hosts in by_depth.items():
-        columns = {"suffix": list(hosts), "entries": pa.array(hosts.values(), pa.list_(RULE_ENTRY))}
+        columns = {"key": list(hosts), "entries": pa.array(hosts.values(), pa.list_(RULE_ENTRY))}
         table = rows.sparkSession.createDataFrame(pa.table(columns))
+        suffix = F.substring_index("host", ".", -depth)
         if sum(map(len, hosts.values())) <= MAX_BROADCAST_RULES:
-            table = F.broadcast(table)
-        fitting = F.filter("entries", lambda entry: F.col("path").startswith(entry["path"]))
-        rows = (
-            rows.join(table, F.substring_index("host", ".", -depth) == F.col("suffix"), "left")
-            .withColumn("rule", F.least("rule", F.array_min(fitting)))
-            .drop("suffix", "entries")
-        )
-    return rows
+            ruled = ruled.join(F.broadcast(table), suffix == F.col("key"), "left")
+        else:
+            ruled = visited_groups(table, rows, suffix).attach_to(ruled, suffix)
+            ruled = ruled.withColumn("entries", F.col("group.entries"))
+        ruled = ruled.withColumn("rule", F.least("rule", F.array_min(fitting))).select(rows.columns)
+    return ruled

@@ -3,8 +3,9 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from barscope.llm import queries, url_filter
+from barscope.llm import groups, queries, url_filter
 from barscope.llm.queries import URL_RULES
 from barscope.llm.url_filter import Rule, judge_urls, page_links
 from tests.llm.corpora import PAGES, frame, stored_rows, with_clashing_columns
@@ -84,6 +85,29 @@ def test_a_block_reaches_all_aliases_except_the_explicitly_allowed(spark, either
     assert {r.url: (r.verdict, r.blocked_alias) for r in judged(spark, expected, links)} == expected
 
 
+def test_frequent_urls_stay_spread_when_rules_and_aliases_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "MAX_BROADCAST_RULES", 0)
+    monkeypatch.setattr(groups, "MAX_BROADCAST_GROUPS", 10)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+
+    rules = [Rule("block", f"s{n}.org") for n in range(30)]
+    links = [(f"http://alias{n}.org/", "http://s1.org/") for n in range(50)]
+    host = F.expr("array('s0', 'free', 's' || id % 50, 'alias' || id % 50)[id % 4]")
+    pages = session.range(8000, numPartitions=8).select(
+        F.format_string("http://%s.org/", host).alias("url")
+    )
+    verdicts = judge_urls(pages, rules, frame(session, links, LINKS))
+    placed = verdicts.select("host", "verdict", F.spark_partition_id().alias("task")).collect()
+
+    assert len(placed) == 8000
+    allowed = {row.host for row in placed if row.verdict == "allow"}
+    assert allowed == {"free.org", *(f"s{n}.org" for n in range(30, 50, 2))}
+    for frequent in ("s0.org", "free.org"):
+        assert len({row.task for row in placed if row.host == frequent}) > 1
+
+
 def test_allow_wins_among_rules_of_equal_length(spark):
     rules = [Rule("block", "A.org", "/"), Rule("allow", "org", "/ab")]
     rows = judged(spark, ["http://a.org/ab", "http://a.org/a"], rules=rules)
