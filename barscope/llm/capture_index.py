@@ -1,9 +1,10 @@
 """A two-level index from URLs to the places of their records.
 
-A line holds a capture's key and the file, offset and length of its record. Keys start with the
-reversed host, so a site's pages sort together. Spark sorts the lines into shards, and each shard is
-a run of gzip blocks with a sparse directory of their first keys. A look-up searches the list of
-shards and then one directory by bisection, and reads only the blocks that can hold its keys.
+A line holds a capture's key, type and digest, and the file, offset and length of its record. Keys
+start with the reversed host, so a site's pages sort together. Spark sorts the lines into shards,
+and each shard is a run of gzip blocks with a sparse directory of their first keys. A look-up
+searches the list of shards and then one directory by bisection, and reads only the blocks that can
+hold its keys.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import uuid
 import zlib
 from collections.abc import Iterator, Sequence
 from operator import itemgetter
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -23,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from barscope.llm.blocks import batches_of, gathered, tuples_of
-from barscope.llm.warc_records import GZIP, target_uri
+from barscope.llm.warc_records import GZIP, Capture, Record, target_uri
 
 BLOCK_LINES = 1024
 
@@ -57,12 +59,24 @@ def capture_key(page_id: int | None, url: str | None) -> str:
     return f"{url_key(url)} {'-' if page_id is None else page_id} "
 
 
+def record_key(capture: Capture, kind: str, digest: str) -> str:
+    """Leads a revisit straight to its response, however often that URL was captured."""
+    return f"{capture_key(*capture)}{kind} {quote(digest, safe=':') or '-'} "
+
+
+def index_line(record: Record, file: str, offset: int, length: int) -> str:
+    return f"{record_key(record.capture, record.kind, record.digest)}{file} {offset} {length}"
+
+
 class Folder:
-    """The files of an archive, on any file system that PyArrow can reach."""
+    """The files of an archive, on any file system that PyArrow can reach.
+
+    A file that is read is named by its path within the folder, or by a URI if it lies elsewhere.
+    """
 
     def __init__(self, uri: str) -> None:
         self._file_system, self._root = fs.FileSystem.from_uri(uri)
-        self._open = functools.lru_cache(maxsize=16)(self._file_system.open_input_file)
+        self._open = functools.lru_cache(maxsize=16)(self._open_file)
 
     def create(self, name: str) -> pa.NativeFile:
         path = f"{self._root}/{name}"
@@ -70,9 +84,22 @@ class Folder:
         return self._file_system.open_output_stream(path, compression=None, buffer_size=1 << 20)
 
     def read(self, name: str, offset: int = 0, length: int | None = None) -> bytes:
-        file = self._open(f"{self._root}/{name}")
+        file = self._open(name)
         return file.read_at(file.size() if length is None else length, offset)
 
+    def stream(self, name: str) -> pa.NativeFile:
+        file_system, path = self._locate(name)
+        return file_system.open_input_stream(path, compression=None, buffer_size=1 << 22)
+
+    def _open_file(self, name: str) -> pa.NativeFile:
+        file_system, path = self._locate(name)
+        return file_system.open_input_file(path)
+
+    def _locate(self, name: str) -> tuple[fs.FileSystem, str]:
+        if ":" in name:
+            return fs.FileSystem.from_uri(name)
+        return self._file_system, f"{self._root}/{name}"
+
 
 def write_shards(captures: DataFrame, count: int, uri: str, block_lines: int) -> DataFrame:
     """Sort the ``count`` index ``line`` values into shards. Returns one row per shard written."""

@@ -1,4 +1,4 @@
-"""Write pages to WARC files with a capture index, and fetch them again by range reads.
+"""Write pages to WARC files or index those of a crawler, and fetch captures by range reads.
 
     <archive>/records/*.warc.gz    one gzip member per record
     <archive>/index/*.cdx.gz       sorted index lines, in gzip blocks
@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from barscope.llm import capture_index, warc_records
 from barscope.llm.blocks import batches_of, tuples_of, utf8
-from barscope.llm.capture_index import Folder, IndexReader, capture_key, url_key
+from barscope.llm.capture_index import Folder, IndexReader, capture_key, index_line, url_key
 from barscope.llm.groups import Groups
 from barscope.llm.warc_records import Capture, CorruptArchiveError, Record, parse_member
 from barscope.storage import files
@@ -66,9 +66,7 @@ def write_archive(
     null, other columns are not stored, and an empty table gives an archive without records.
     """
     spark = pages.sparkSession
-    if files.names_in(spark, path):
-        raise FileExistsError(f"{path} is not empty")
-    uri = files.qualified(spark, path)
+    uri = _unused_folder(spark, path)
     date = captured_at.astimezone(dt.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     rows = pages.select(F.col("page_id").cast("long"), "url", utf8("html").alias("payload"))
@@ -88,19 +86,37 @@ def write_archive(
         return batches_of(zip(lines), LINE)
 
     planned = repeated.attach_to(rows, content).select(*rows.columns, original.alias("original"))
-    written = planned.mapInArrow(write, from_arrow_schema(LINE))
-    lines, totals = materialize_with(written, lines=F.count("*"))
-    shards = capture_index.write_shards(lines, totals["lines"], uri, block_lines)
-    shards.write.parquet(f"{path}/shards")
-    return Archive(spark, path)
+    return _publish(planned.mapInArrow(write, from_arrow_schema(LINE)), path, block_lines)
+
+
+def index_crawl(
+    spark: SparkSession, crawl: str, path: str, block_lines: int = capture_index.BLOCK_LINES
+) -> Archive:
+    """Index the ``*.warc.gz`` files at any depth of ``crawl``, into a new or empty folder.
+
+    The files stay where they are, and each is streamed once by one task. Responses and revisits
+    are indexed, and records of other types are passed over. Empty files, or none, give no records.
+    A file that is damaged, or not compressed record by record, raises ``CorruptArchiveError``.
+    """
+    uri = _unused_folder(spark, path)
+    reader = spark.read.options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    names = reader.load(crawl, "binaryFile").select("_metadata.file_path")
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folder = Folder(uri)
+        lines = (line for (name,) in tuples_of(batches) for line in _scan_file(name, folder))
+        return batches_of(zip(lines), LINE)
+
+    return _publish(names.mapInArrow(scan, from_arrow_schema(LINE)), path, block_lines)
 
 
 class Archive:
-    """A written archive.
+    """An indexed archive.
 
     Look-ups return ``page_id``, ``url``, ``record_type``, ``refers_to`` and ``payload`` for each
-    record that a distinct request matches. A revisit comes with its response's payload. A request
-    that matches nothing gives no row, and damaged bytes raise ``CorruptArchiveError``.
+    record that a distinct request matches. A revisit comes with its response's payload. In another
+    crawler's records the ids are null, and so is that payload if the crawl lacks the response. A
+    request that matches nothing gives no row, and damaged bytes raise ``CorruptArchiveError``.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -158,6 +174,32 @@ class Archive:
         )
 
 
+def _unused_folder(spark: SparkSession, path: str) -> str:
+    if files.names_in(spark, path):
+        raise FileExistsError(f"{path} is not empty")
+    return files.qualified(spark, path)
+
+
+def _publish(lines: DataFrame, path: str, block_lines: int) -> Archive:
+    """Sort the lines into an index. They are stored first, since a range sort reads them twice."""
+    spark = lines.sparkSession
+    uri = files.qualified(spark, path)
+    lines, totals = materialize_with(lines, lines=F.count("*"))
+    shards = capture_index.write_shards(lines, totals["lines"], uri, block_lines)
+    shards.write.parquet(f"{path}/shards")
+    return Archive(spark, path)
+
+
+def _scan_file(name: str, folder: Folder) -> Iterator[str]:
+    name = warc_records.target_uri(name)
+    try:
+        with folder.stream(name) as file:
+            for record, offset, length in warc_records.scan_members(file):
+                yield index_line(record, name, offset, length)
+    except CorruptArchiveError as error:
+        raise CorruptArchiveError(f"{name}: {error}") from error
+
+
 def _write_files(
     rows: Iterator[tuple], folder: Folder, date: str, level: int, file_bytes: int
 ) -> Iterator[str]:
@@ -167,10 +209,9 @@ def _write_files(
         with folder.create(f"records/{name}") as file:
             offset = file.write(warc_records.info_member(name, date))
             for page_id, url, payload, original in itertools.chain([first], rows):
-                member = warc_records.capture_member(
-                    Capture(page_id, url), payload, original and Capture(**original), date, level
-                )
-                yield f"{capture_key(page_id, url)}records/{name} {offset} {len(member)}"
+                record = Record.of(Capture(page_id, url), payload, original and Capture(**original))
+                member = warc_records.capture_member(record, len(payload), date, level)
+                yield index_line(record, f"records/{name}", offset, len(member))
                 offset += file.write(member)
                 if offset >= file_bytes:
                     break
@@ -179,10 +220,12 @@ def _write_files(
 def _page(record: Record, folder: Folder, index: IndexReader) -> tuple:
     if not record.original:
         return *record.capture, record.kind, None, record.payload
-    key = capture_key(*record.original)
+    key = capture_index.record_key(record.original, "response", record.digest)
     for block in index.blocks_for(key):
         for place in index.places_in(key, *block):
             other = parse_member(folder.read(*place))
             if not other.original and other.digest == record.digest:
                 return *record.capture, record.kind, other.capture.page_id, other.payload
+    if record.original.page_id is None:
+        return *record.capture, record.kind, None, None
     raise CorruptArchiveError(f"the response that {record.capture} revisits is missing")

@@ -1,14 +1,18 @@
-"""The bytes of single WARC 1.1 records, each compressed as a gzip member of its own."""
+"""The bytes of single WARC records, each compressed as a gzip member of its own.
+
+Version 1.1 is written. Versions 1.0 and 1.1 are read, also as other crawlers write them.
+"""
 
 from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import string
 import uuid
 import zlib
-from collections.abc import Mapping
-from typing import NamedTuple
+from collections.abc import Iterator, Mapping
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 GZIP = 31
@@ -20,6 +24,17 @@ HTTP_HEAD = (
 # The standard demands a target of every capture. This one stands for a null or empty URL.
 NO_TARGET = "about:invalid"
 
+BLANK_LINE = b"\r\n\r\n"
+HEADER = re.compile(r"\r\n([\w-]+):[ \t]*([^\r]*)")
+BRACKETED_TARGET = re.compile(r"(?i)(target-uri:[ \t]*)<([^\r]*)>")
+SHA1_DIGEST = re.compile(r"sha1:[A-Z2-7]{32}")
+CHUNKED = re.compile(rb"(?im)^transfer-encoding:.*chunked")
+CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]+)[^\r\n]*\r\n")
+
+# A scan inflates so many bytes at a time, and holds only the start of each record.
+SCAN_BYTES = 1 << 14
+MAX_HEAD_BYTES = 1 << 22
+
 
 class Capture(NamedTuple):
     page_id: int | None
@@ -35,6 +50,12 @@ class Record(NamedTuple):
     digest: str
     payload: bytes
 
+    @classmethod
+    def of(cls, capture: Capture, payload: bytes, original: Capture | None = None) -> Record:
+        """A response, or a revisit if there is an ``original`` with the same payload."""
+        kind, stored = ("revisit", b"") if original else ("response", payload)
+        return cls(kind, capture, original, digest_of(payload), stored)
+
 
 class CorruptArchiveError(ValueError):
     """Stored bytes are not what the archive's headers or index say."""
@@ -61,13 +82,11 @@ def info_member(file_name: str, date: str) -> bytes:
     return _member(headers, b"software: barscope\r\nformat: WARC File Format 1.1\r\n", level=1)
 
 
-def capture_member(
-    capture: Capture, payload: bytes, original: Capture | None, date: str, level: int
-) -> bytes:
-    """A response, or a revisit if there is an ``original`` with the same payload."""
-    digest = digest_of(payload)
+def capture_member(record: Record, payload_bytes: int, date: str, level: int) -> bytes:
+    """The record, with the head of an HTTP response that sent ``payload_bytes``."""
+    kind, capture, original, digest, payload = record
     headers = {
-        "WARC-Type": "revisit" if original else "response",
+        "WARC-Type": kind,
         "WARC-Record-ID": _record_id(*capture, digest, date),
         "WARC-Date": date,
         "WARC-Target-URI": target_uri(capture.url),
@@ -83,31 +102,88 @@ def capture_member(
             "WARC-Refers-To-Date": date,
             "WARC-Refers-To-Page-ID": original.page_id,
         }
-    return _member(headers, HTTP_HEAD % len(payload) + (b"" if original else payload), level)
+    return _member(headers, HTTP_HEAD % payload_bytes + payload, level)
 
 
 def parse_member(member: bytes) -> Record:
-    """The reverse of ``capture_member``. The checksum, length and digest are verified."""
+    """The reverse of ``capture_member``. The checksum, length and any SHA-1 are verified."""
+    plain = _inflate(inflater := zlib.decompressobj(GZIP), member)
+    if not inflater.eof or not plain.endswith(BLANK_LINE):
+        raise CorruptArchiveError("a record is cut short")
+    headers, start = _headers(plain, len(plain))
+    record, http_head, sent = _record(headers), b"", plain[start : -len(BLANK_LINE)]
+    if record.original:
+        return record
+    if headers.get("content-type", "").startswith("application/http"):
+        http_head, _, sent = sent.partition(BLANK_LINE)
+    payload = _without_chunks(sent) if CHUNKED.search(http_head) else sent
+    # Crawlers differ in whether the digest covers the framing of the chunks.
+    if SHA1_DIGEST.fullmatch(record.digest) and "warc-truncated" not in headers:
+        if record.digest not in map(digest_of, (payload, sent)):
+            raise CorruptArchiveError("a payload does not match its digest")
+    return record._replace(payload=payload)
+
+
+def scan_members(file: BinaryIO) -> Iterator[tuple[Record, int, int]]:
+    """Each response and revisit of a file, without its payload, and its offset and length."""
+    offset, pending = 0, b""
+    while pending := pending or file.read(SCAN_BYTES):
+        inflater, start, head, size = zlib.decompressobj(GZIP), offset, bytearray(), 0
+        while not inflater.eof:
+            if not (packed := pending or file.read(SCAN_BYTES)):
+                raise CorruptArchiveError("a record is cut short")
+            plain, pending = _inflate(inflater, packed), inflater.unused_data
+            head += plain[: MAX_HEAD_BYTES - len(head)]
+            offset, size = offset + len(packed) - len(pending), size + len(plain)
+        headers, _ = _headers(head, size)
+        if headers.get("warc-type") in ("response", "revisit"):
+            yield _record(headers), start, offset - start
+
+
+def _inflate(inflater, packed: bytes) -> bytes:
     try:
-        head, _, rest = zlib.decompress(member, GZIP).partition(b"\r\n\r\n")
-        version, *lines = head.decode().split("\r\n")
-        headers = dict(line.split(": ", 1) for line in lines)
-        kind, digest = headers["WARC-Type"], headers["WARC-Payload-Digest"]
-        length = int(headers["Content-Length"])
-    except (zlib.error, KeyError, ValueError) as error:
+        return inflater.decompress(packed)
+    except zlib.error as error:
         raise CorruptArchiveError(f"unreadable record: {error}") from error
-    payload = rest[:length].partition(b"\r\n\r\n")[2]
-    if not version.startswith("WARC/1.") or rest[length:] != b"\r\n\r\n":
-        raise CorruptArchiveError("a record is not framed as its headers say")
-    if kind == "response" and digest_of(payload) != digest:
-        raise CorruptArchiveError("a payload does not match its digest")
-    original = _capture(headers, "WARC-Refers-To") if kind == "revisit" else None
-    return Record(kind, _capture(headers, "WARC"), original, digest, payload)
-
-
-def _capture(headers: Mapping[str, str], prefix: str) -> Capture:
-    page_id, target = headers.get(f"{prefix}-Page-ID"), headers[f"{prefix}-Target-URI"]
-    return Capture(page_id and int(page_id), None if target == NO_TARGET else target)
+
+
+def _headers(plain: bytes | bytearray, size: int) -> tuple[dict[str, str], int]:
+    """The headers of a record of ``size`` bytes, by lower-case name, and where its block starts."""
+    start = plain.find(BLANK_LINE) + len(BLANK_LINE)
+    head = plain[:start].decode(errors="replace")
+    if head.startswith("WARC/1.0"):
+        head = BRACKETED_TARGET.sub(r"\1\2", head)
+    headers = {name.lower(): value.strip() for name, value in HEADER.findall(head)}
+    length = headers.get("content-length", "")
+    if not head.startswith("WARC/1.") or not length.isdecimal():
+        raise CorruptArchiveError("a gzip member is no WARC record")
+    if start + int(length) + len(BLANK_LINE) != size:
+        raise CorruptArchiveError("a gzip member does not hold exactly one record")
+    return headers, start
+
+
+def _record(headers: Mapping[str, str]) -> Record:
+    """A revisit that names no other URL is one of its own."""
+
+    def capture(prefix: str) -> Capture:
+        page_id = headers.get(f"{prefix}-page-id")
+        target = headers.get(f"{prefix}-target-uri") or headers.get("warc-target-uri", NO_TARGET)
+        return Capture(int(page_id) if page_id else None, None if target == NO_TARGET else target)
+
+    kind, digest = headers.get("warc-type", ""), headers.get("warc-payload-digest", "")
+    original = capture("warc-refers-to") if kind == "revisit" else None
+    return Record(kind, capture("warc"), original, digest, b"")
+
+
+def _without_chunks(sent: bytes) -> bytes:
+    """A body that is not in chunks stays as it is; some crawlers join them but keep the header."""
+    chunks, at = [], 0
+    while size := CHUNK_SIZE.match(sent, at):
+        if not (length := int(size[1], 16)):
+            return b"".join(chunks)
+        chunks.append(sent[size.end() : size.end() + length])
+        at = min(size.end() + length + 2, len(sent))
+    return sent
 
 
 def _record_id(*identity) -> str:
