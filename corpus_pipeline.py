@@ -10,12 +10,20 @@ table stays empty.
 from __future__ import annotations
 
 import argparse
+import logging
+from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barscope.llm import exact_dedup, mixing, queries, simhash, toxicity
 from barscope.session import build_session
-from barscope.storage.scratch import materialize, scratch_folder, scratch_scope
+from barscope.storage.files import TemporaryFolder
+from barscope.storage.scratch import Counted, scratch_folder, scratch_scope, shared_folder
+
+logger = logging.getLogger(__name__)
+
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,7 +72,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return queries.round_trip_tokens(docs)
 
 
-STAGES = [
+STAGES: list[Stage] = [
     ("toxicity", drop_toxic),
     ("exact_dedup", drop_exact_copies),
     ("simhash_near_dedup", drop_near_copies),
@@ -77,16 +85,29 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
     """Apply the stages to the folder's ``documents``, and read the result from ``target``.
 
     Each stage's result is stored as Parquet in the shared folder, so a lost executor repeats no
-    earlier stage. All but the last are released at the end; that stays there without a ``target``.
+    earlier stage. It is released as soon as the next one is stored, so the folder never holds the
+    corpus more than twice. Without a ``target``, the last result stays there.
     """
     target = target or f"{scratch_folder(spark, 'corpus')}/tokens"
-    *earlier, last = (stage for _, stage in STAGES)
-    with scratch_scope():
-        docs = queries.read_corpus_table(spark, sf_dir, "documents")
+    *earlier, last = STAGES
+    docs = queries.read_corpus_table(spark, sf_dir, "documents")
+    with ExitStack() as previous:
         for stage in earlier:
-            docs = materialize(stage(spark, docs, sf_dir))
-        last(spark, docs, sf_dir).write.parquet(target)
-    return spark.read.parquet(target)
+            folder = TemporaryFolder(spark, shared_folder(spark), "barscope-documents")
+            docs = _store(stage, docs, sf_dir, f"{folder.path}/rows")
+            previous.close()
+            previous.callback(folder.release)
+        return _store(last, docs, sf_dir, target)
+
+
+def _store(stage: Stage, docs: DataFrame, sf_dir: str, path: str) -> DataFrame:
+    """Write the stage's result to a new folder, release its scratch space and log its size."""
+    (name, apply), spark = stage, docs.sparkSession
+    with scratch_scope():
+        result = Counted(apply(spark, docs, sf_dir))
+        result.rows.write.parquet(path)
+    logger.info("the %s stage left %d rows", name, result.count)
+    return spark.read.schema(result.rows.schema).parquet(path)
 
 
 def main() -> None:
@@ -94,6 +115,8 @@ def main() -> None:
     parser.add_argument("corpus", help="folder of documents.parquet and labels.parquet")
     parser.add_argument("target", help="new folder for the token ids")
     options = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logger.setLevel(logging.INFO)
     run(build_session("barscope-corpus"), options.corpus, options.target)
 
 

@@ -6,6 +6,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from barscope.storage import scratch
 from barscope.storage.scratch import materialize
 from tests.llm.corpora import DOCUMENTS, frame, prose, table, with_clashing_columns
 
@@ -46,3 +47,22 @@ def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     pq.write_table(table([], DOCUMENTS), tmp_path / "documents.parquet")
     pq.write_table(table([], LABELS), tmp_path / "labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stage_finds_only_its_input_in_the_shared_folder(spark, tmp_path, monkeypatch, caplog):
+    session, shared, held = spark.newSession(), tmp_path / "shared", []
+    monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "spark.barscope.test.shared")
+    session.conf.set(scratch.SHARED_FOLDER_SETTING, str(shared))
+
+    def drop_one(spark, docs, sf_dir):
+        held.append(len(list(shared.glob("*/rows"))))
+        return materialize(docs).where(f"doc_id != {len(held)}")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, drop_one) for name in "abcd"])
+    pq.write_table(table([(n,) for n in range(6)], DOCUMENTS), tmp_path / "documents.parquet")
+    with caplog.at_level("INFO", corpus_pipeline.logger.name):
+        result = corpus_pipeline.run(session, str(tmp_path), str(tmp_path / "result"))
+
+    assert sorted(row.doc_id for row in result.collect()) == [0, 5]
+    assert held == [0, 1, 1, 1] and not list(shared.glob("*"))
+    assert "the d stage left 2 rows" in caplog.messages
