@@ -130,12 +130,21 @@ class IndexReader:
         self._directory = functools.lru_cache(maxsize=32)(self._read_directory)
         self._block = functools.lru_cache(maxsize=128)(self._read_block)
 
-    def blocks_for(self, prefix: str) -> Iterator[tuple[str, int, int]]:
-        """The shard, offset and length of each block that may hold lines with the prefix."""
-        for _, shard in _covering(self._shards, prefix):
+    def shards_for(self, prefix: str) -> list[str]:
+        """The shards that may hold lines with the prefix. Finding them reads no file."""
+        return [shard for _, shard in _covering(self._shards, prefix)]
+
+    def blocks_for(self, prefix: str, within: str | None = None) -> Iterator[tuple[str, int, int]]:
+        """The shard, offset and length of each such block, in all shards or ``within`` one."""
+        for shard in [within] if within else self.shards_for(prefix):
             for _, offset, length in _covering(self._directory(shard), prefix):
                 yield shard, int(offset), int(length)
 
+    def places_for(self, prefix: str, within: str | None = None) -> Iterator[tuple[str, int, int]]:
+        """The places of the records under the prefix, in all shards or ``within`` one."""
+        for block in self.blocks_for(prefix, within):
+            yield from self.places_in(prefix, *block)
+
     def places_in(self, prefix: str, *block) -> Iterator[tuple[str, int, int]]:
         """The file, offset and length of each record that the block lists under the prefix."""
         lines = self._block(*block)

@@ -37,7 +37,7 @@ READ_BYTES = 1 << 20
 
 LINE = pa.schema({"line": pa.string()})
 PLACE = pa.schema({"file": pa.string(), "offset": pa.int64(), "length": pa.int64()})
-BLOCK_VISIT = PLACE.insert(0, pa.field("prefix", pa.string()))
+VISIT = pa.schema({"prefix": pa.string(), "shard": pa.string()})
 PAGE = pa.schema(
     {
         "page_id": pa.int64(),
@@ -115,7 +115,7 @@ class Archive:
 
     Look-ups return ``page_id``, ``url``, ``record_type``, ``refers_to`` and ``payload`` for each
     record that a distinct request matches. A revisit comes with its response's payload. In another
-    crawler's records the ids are null, and so is that payload if the crawl lacks the response. A
+    crawler's records the ids are null, and so is that payload if no response has its digest. A
     request that matches nothing gives no row, and damaged bytes raise ``CorruptArchiveError``.
     """
 
@@ -142,20 +142,26 @@ class Archive:
         return self._fetch(domains, lambda domain: url_key(f"http://{domain}").partition(")")[0])
 
     def _fetch(self, requests: DataFrame, prefix_of: Callable[..., str]) -> DataFrame:
-        """Go from requests to blocks, places and records, and deal the work out anew each time."""
+        """Go from requests to shards, places and records, and deal the work out anew each time.
+
+        A task searches one range of the requests, so it reads a directory or block only once. The
+        number of tasks is given, since Spark would size them by these rows and not by the far
+        larger records that they stand for.
+        """
         uri, shards = self._uri, self._shards
+        tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
 
         def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = IndexReader(Folder(uri), shards.value)
             for batch in batches:
                 prefixes = sorted(set(itertools.starmap(prefix_of, tuples_of([batch]))))
-                visits = ((key, *block) for key in prefixes for block in index.blocks_for(key))
-                yield from batches_of(visits, BLOCK_VISIT)
+                visits = ((key, shard) for key in prefixes for shard in index.shards_for(key))
+                yield from batches_of(visits, VISIT)
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = IndexReader(Folder(uri), shards.value)
             visits = (visit for visit, _ in itertools.groupby(tuples_of(batches)))
-            return batches_of((at for visit in visits for at in index.places_in(*visit)), PLACE)
+            return batches_of((at for visit in visits for at in index.places_for(*visit)), PLACE)
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             folder = Folder(uri)
@@ -164,11 +170,11 @@ class Archive:
             return batches_of((_page(record, folder, index) for record in records), PAGE)
 
         return (
-            requests.mapInArrow(locate, from_arrow_schema(BLOCK_VISIT))
-            .repartition("file", "offset")
-            .sortWithinPartitions("file", "offset", "prefix")
+            requests.mapInArrow(locate, from_arrow_schema(VISIT))
+            .repartitionByRange(tasks, "shard", "prefix")
+            .sortWithinPartitions("shard", "prefix")
             .mapInArrow(search, from_arrow_schema(PLACE))
-            .repartition("file", F.expr(f"offset div {READ_BYTES}"))
+            .repartition(tasks, "file", F.expr(f"offset div {READ_BYTES}"))
             .sortWithinPartitions("file", "offset")
             .mapInArrow(read, from_arrow_schema(PAGE))
         )
@@ -221,11 +227,10 @@ def _page(record: Record, folder: Folder, index: IndexReader) -> tuple:
     if not record.original:
         return *record.capture, record.kind, None, record.payload
     key = capture_index.record_key(record.original, "response", record.digest)
-    for block in index.blocks_for(key):
-        for place in index.places_in(key, *block):
-            other = parse_member(folder.read(*place))
-            if not other.original and other.digest == record.digest:
-                return *record.capture, record.kind, other.capture.page_id, other.payload
+    if record.digest and (place := next(index.places_for(key), None)):
+        response = parse_member(folder.read(*place))
+        if response.digest == record.digest:
+            return *record.capture, record.kind, response.capture.page_id, response.payload
     if record.original.page_id is None:
         return *record.capture, record.kind, None, None
     raise CorruptArchiveError(f"the response that {record.capture} revisits is missing")
