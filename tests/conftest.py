@@ -14,6 +14,7 @@ from tests import markets
 def spark():
     conf = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "4g",
         # One session serves all tests, and would else remember the plans of a thousand queries.
         "spark.sql.ui.retainedExecutions": "20",
         # Far from UTC and off the full hour, so that any dependence on the zone shows.
