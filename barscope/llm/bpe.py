@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import heapq
 import itertools
+import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from pathlib import Path
@@ -26,6 +27,24 @@ from barscope.llm.blocks import BLOCK_BYTES, SPREAD, map_texts, offsets_of
 # The split pattern that the 50,000-token byte-level vocabularies were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that were added after Unicode 16.0, the version that tiktoken splits by.
+LATER_ALPHANUMERICS = (
+    r"\u0558\u058B\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE\uA7CF\uA7D2\uA7D4\uA7DD\uA7E2"
+    r"\uA7F1\uAB6C\uAB6D\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7"
+    r"\U00010ED9-\U00010EEE\U00011B0A\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1"
+    r"\U0001246F\U00012475-\U0001247F\U00012550-\U00012686\U00016EA0-\U00016EB8"
+    r"\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA"
+    r"\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2"
+    r"\U0001B123-\U0001B128\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81"
+    r"\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2"
+    r"\U0001E6E4\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4\U0001E6FE\U0001E6FF"
+    r"\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD\U000323B0-\U00033479"
+    r"\U0003D000-\U0003FC3F"
+)
+# The single range in front passes over most characters far quicker than the whole list would.
+LATER_ALPHANUMERIC = re.compile(rf"[^\x00-\u0557](?<=[{LATER_ALPHANUMERICS}])")
+NEVER_ASSIGNED = "\uffff"
+
 # Ranks lie below this, which bounds what is broadcast and lets one number hold a pair of them.
 MAX_TOKENS = 1 << 20
 NO_TOKEN = MAX_TOKENS
@@ -47,8 +66,8 @@ def encode_texts(
 
     There are no special tokens. A null or empty text has no ids, and bytes that are not UTF-8 are
     read as U+FFFD. Every row is encoded on its own, and keeps its columns except for one of that
-    name. ``pattern`` must have no capturing group, and its letters and numbers are those of the
-    Unicode version that the ``regex`` package knows.
+    name. ``pattern`` must have no capturing group, and sees the letters and numbers that are newer
+    than Unicode 16.0 as unassigned.
     """
     encode = _encoder(docs.sparkSession, ranks, pattern)
     return docs.withColumn("token_ids", map_texts(encode, "text", "array<int>"))
@@ -231,9 +250,10 @@ def _decoder(spark: SparkSession, ranks: Mapping[bytes, int]) -> Callable[[pa.Li
 
 def _pieces(text: str, splitter: regex.Pattern) -> Iterator[str] | list[str]:
     """A list is quicker, but would take tens of times the memory of a long text."""
-    if len(text) <= BLOCK_BYTES:
+    seen = text if text.isascii() else LATER_ALPHANUMERIC.sub(NEVER_ASSIGNED, text)
+    if len(text) <= BLOCK_BYTES and seen == text:
         return splitter.findall(text)
-    return (match[0] for match in splitter.finditer(text))
+    return (text[match.start() : match.end()] for match in splitter.finditer(seen))
 
 
 def _home_slots(keys: np.ndarray, size: int) -> np.ndarray:

@@ -6,6 +6,7 @@ import unicodedata
 from pathlib import Path
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -68,6 +69,16 @@ def test_odd_texts_round_trip(spark, name):
     assert [(row.decoded.decode(), row.key) for row in rows] == [(t or "", "mine") for t in texts]
 
 
+def test_letters_and_numbers_of_any_unicode_version_are_split_like_the_library(spark):
+    # These tokens form only where a character is in one piece with the letter or digit before it.
+    pairs = [first + bytes([lead]) for first in (b"a", b"1") for lead in range(0xC2, 0xF5)]
+    ranks = BYTES | {pair: 256 + number for number, pair in enumerate(pairs)}
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(0x110000))))
+    texts = ["".join(first + character for character in known) for first in "a1"]
+    rows = sorted(encode_texts(frame(spark, enumerate(texts)), ranks).collect())
+    assert [row.token_ids for row in rows] == library(ranks).encode_ordinary_batch(texts)
+
+
 def test_lists_that_cannot_be_decoded_give_null(spark):
     lists = [[104, 105], None, [], [104, None], [104, 256], [-1], [255]]
     rows = decode_tokens(frame(spark, enumerate(lists), "n int, token_ids array<int>"), BYTES)
