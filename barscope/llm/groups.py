@@ -26,6 +26,10 @@ class Groups:
         sums = {"groups": F.count("*"), "members": F.sum("members"), "room": F.sum(_room(groups))}
         self.table, self.totals = materialize_with(groups, **sums, **aggregates)
 
+    @property
+    def fit_broadcast(self) -> bool:
+        return not self.totals["groups"] or self.totals["room"] <= 1
+
     def attach_to(self, rows: DataFrame, key: Column | str, shuffle: bool = False) -> DataFrame:
         """Add each row's group as the struct ``group``; null if its key is null or has none.
 
@@ -36,7 +40,7 @@ class Groups:
         """
         keyed = rows.withColumn("key", F.col(key) if isinstance(key, str) else key)
         packed = ["key", F.struct(*self.table.drop("key").columns).alias("group")]
-        if not self.totals["groups"] or (self.totals["room"] <= 1 and not shuffle):
+        if not self.totals["groups"] or (self.fit_broadcast and not shuffle):
             groups = F.broadcast(self.table.select(*packed))
             return keyed.join(groups, "key", "left").select(*rows.columns, "group")
 

@@ -13,7 +13,7 @@ from barscope.llm import bpe, language, mixing, top_k, toxicity, url_filter, war
 from barscope.llm.exact_dedup import find_exact_copies
 from barscope.llm.licenses import scan_licenses
 from barscope.llm.simhash import find_near_copies
-from barscope.llm.url_filter import Rule
+from barscope.llm.url_rules import Rule
 from barscope.storage.scratch import scratch_folder
 
 SOURCE_WEIGHTS = (1, 2, 3)

@@ -8,29 +8,17 @@ from __future__ import annotations
 
 import html
 import re
-import string
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from typing import Literal, NamedTuple
 from urllib.parse import urljoin
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from barscope.llm.blocks import batches_of, tuples_of
 from barscope.llm.components import connected_components
 from barscope.llm.groups import Groups, visited_groups
-
-MAX_BROADCAST_RULES = 250_000
-
-# The least entry wins: that of the longest rule, and then that which allows.
-RULE_ENTRY = pa.struct(
-    {"order": pa.int32(), "verdict": pa.string(), "name": pa.string(), "path": pa.string()}
-)
-
-HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)([^#]*)"
+from barscope.llm.url_rules import RuleBook, Rules, split_url
 
 # Comments and scripts are matched so as to be skipped; the group holds the tags that may matter.
 LINKING_TAG = (
@@ -41,29 +29,23 @@ ATTRIBUTE = re.compile(r"""\s([\w-]+)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""")
 REFRESH_TARGET = re.compile(r"""(?i)\s*[\d.]+\s*[;,]\s*(?:url\s*=\s*)?['"]?([^'"]+)""")
 
 
-class Rule(NamedTuple):
-    """Fits ``host`` and all its subdomains, where the URL's path starts with ``path``."""
-
-    verdict: Literal["allow", "block"]
-    host: str
-    path: str = ""
-
-
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], links: DataFrame) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Rules, links: DataFrame) -> DataFrame:
     """Add ``host``, ``path``, the longest fitting ``rule``, ``verdict`` and ``blocked_alias``.
 
-    ``links`` has redirects and canonical links as ``url`` and ``target``: those of ``page_links``,
-    of a crawl log, or both. Their ends need not be pages. A page's own rule always decides, so an
-    allowed URL stays allowed among blocked aliases. A page without a rule is blocked if a rule
-    blocks one of its aliases, the smallest of which is ``blocked_alias``, and is allowed otherwise.
+    ``rules`` is a list or a table of any size; see ``RuleBook``. ``links`` has redirects and
+    canonical links as ``url`` and ``target``: those of ``page_links``, of ``warc.crawl_links``, or
+    both. Their ends need not be pages. A page's own rule always decides, so an allowed URL stays
+    allowed among blocked aliases. A page without a rule is blocked if a rule blocks one of its
+    aliases, the smallest of which is ``blocked_alias``, and is allowed otherwise.
 
     A URL that is null or lacks ``://`` has an empty host and path, no rule and no aliases. Of rules
     of equal length, allow wins. Repeated rows get equal verdicts, and an empty table gives no rows.
     Input columns are kept, except for any with the five new names.
     """
+    book = RuleBook(pages.sparkSession, rules)
     rows = pages.select(F.struct("*").alias("page"), "url", _address("url").alias("address"))
-    tainted = visited_groups(_blocked_aliases(links, rules), rows, F.col("address"))
-    judged = tainted.attach_to(_with_rule(rows, rules), "address")
+    tainted = visited_groups(_blocked_aliases(links, book), rows, F.col("address"))
+    judged = tainted.attach_to(book.attach_to(rows), "address")
 
     alias = F.when(F.col("rule").isNull(), F.col("group.blocked"))
     added = {
@@ -113,57 +95,18 @@ def _targets(base: str, tags: Sequence[str]) -> Iterator[str]:
             yield target
 
 
-def _part(url: Column | str, number: int) -> Column:
-    part = F.coalesce(F.regexp_extract(url, HOST_PATH_QUERY, number), F.lit(""))
-    if number > 1:
-        return part
-    return F.translate(part, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def _address(url: Column | str) -> Column:
     """What a server is asked for: the URL without scheme and fragment; null without a host."""
-    host, path, query = (_part(url, number) for number in (1, 2, 3))
+    host, path, query = split_url(url)
     return F.concat(F.nullif(host, F.lit("")), F.regexp_replace(path, "^$", "/"), query)
 
 
-def _blocked_aliases(links: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def _blocked_aliases(links: DataFrame, book: RuleBook) -> DataFrame:
     """Each address (``key``) of a component in which a rule blocks some, and the first of those."""
     nodes = connected_components(links.select(_address("url"), _address("target")).toDF("a", "b"))
-    ruled = _with_rule(nodes.withColumn("url", F.concat(F.lit("://"), "node")), rules)
+    ruled = book.attach_to(nodes.withColumn("url", F.concat(F.lit("://"), "node")))
     blocked = F.min(F.when(F.col("rule.verdict") == "block", F.col("node"))).alias("blocked")
     by_component = ruled.groupBy(F.col("component").alias("key"))
     components = Groups(by_component.agg(F.count("*").alias("members"), blocked))
     aliases = components.attach_to(nodes, "component").selectExpr("node AS key", "group.blocked")
     return aliases.where("blocked IS NOT NULL")
-
-
-def _with_rule(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Add the ``host`` and ``path`` of the ``url``, and its ``rule`` as a struct.
-
-    The rules for hosts of n labels are joined on the last n labels of the URL's host, so no row is
-    multiplied. A list too long to broadcast is cut down to the hosts that occur, and joined so that
-    the pages of a large site stay spread over many tasks.
-    """
-    by_depth = defaultdict(lambda: defaultdict(list))
-    for verdict, host, path in rules:
-        if verdict not in ("allow", "block") or not host:
-            raise ValueError(f"a rule needs allow or block, and a host: {verdict} {host}{path}")
-        host = host.encode().lower().decode()
-        entry = (-len(host + path), verdict, host + path, path)
-        by_depth[host.count(".") + 1][host].append(entry)
-
-    no_rule = F.lit(None).cast(from_arrow_type(RULE_ENTRY))
-    rows = rows.withColumns({"host": _part("url", 1), "path": _part("url", 2), "rule": no_rule})
-    fitting = F.filter("entries", lambda entry: F.col("path").startswith(entry["path"]))
-    ruled = rows
-    for depth, hosts in by_depth.items():
-        columns = {"key": list(hosts), "entries": pa.array(hosts.values(), pa.list_(RULE_ENTRY))}
-        table = rows.sparkSession.createDataFrame(pa.table(columns))
-        suffix = F.substring_index("host", ".", -depth)
-        if sum(map(len, hosts.values())) <= MAX_BROADCAST_RULES:
-            ruled = ruled.join(F.broadcast(table), suffix == F.col("key"), "left")
-        else:
-            ruled = visited_groups(table, rows, suffix).attach_to(ruled, suffix)
-            ruled = ruled.withColumn("entries", F.col("group.entries"))
-        ruled = ruled.withColumn("rule", F.least("rule", F.array_min(fitting))).select(rows.columns)
-    return ruled

@@ -5,12 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from barscope.llm import groups, queries, url_filter
+from barscope.llm import groups, queries, url_rules
 from barscope.llm.queries import URL_RULES
-from barscope.llm.url_filter import Rule, judge_urls, page_links
+from barscope.llm.url_filter import judge_urls, page_links
+from barscope.llm.url_rules import Rule, RuleBook
 from tests.llm.corpora import PAGES, frame, stored_rows, with_clashing_columns
 
 LINKS = "url string, target string"
+RULES = "verdict string, host string, path string"
 
 # All URLs and pages here are made up.
 ODD_URLS = [
@@ -53,9 +55,9 @@ def test_the_stored_pages_get_the_verdict_of_their_longest_rule(spark, medium_ta
     assert {row[0]: row[1:5] for row in rows} == expected
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 100])
-def test_odd_and_repeated_urls(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(url_filter, "MAX_BROADCAST_RULES", broadcast_limit)
+@pytest.mark.parametrize("rules_per_list", [1, 64])
+def test_odd_and_repeated_urls(spark, monkeypatch, either_join, rules_per_list):
+    monkeypatch.setattr(url_rules, "RULES_PER_LIST", rules_per_list)
     rows = judged(spark, ODD_URLS * 2)
     expected = list(map(plain_verdict, ODD_URLS * 2))
     assert [(row.host, row.path, row.rule, row.verdict) for row in rows] == expected
@@ -86,7 +88,6 @@ def test_a_block_reaches_all_aliases_except_the_explicitly_allowed(spark, either
 
 
 def test_frequent_urls_stay_spread_when_rules_and_aliases_are_shuffled(spark, monkeypatch):
-    monkeypatch.setattr(url_filter, "MAX_BROADCAST_RULES", 0)
     monkeypatch.setattr(groups, "MAX_BROADCAST_GROUPS", 10)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
@@ -108,6 +109,32 @@ def test_frequent_urls_stay_spread_when_rules_and_aliases_are_shuffled(spark, mo
         assert len({row.task for row in placed if row.host == frequent}) > 1
 
 
+def test_a_table_of_rules_may_hold_mostly_one_host(spark):
+    blocked = [("block", "Files.org", f"/u/{n}/") for n in range(0, 20_000, 2)]
+    others = [("allow", "files.org", "/u/4/open"), ("allow", "files.org", "/u/6/")]
+    others += [("allow", "org", None), ("allow", "mirror.files.org", "/u/")]
+    rules = frame(spark, blocked + others * 2, RULES).withColumn("site", F.lit("mine"))
+    expected = {
+        "http://files.org/u/2/a": ("files.org/u/2/", "block"),
+        "http://a.files.org/u/19998/": ("files.org/u/19998/", "block"),
+        "http://files.org/u/3/a": ("org", "allow"),
+        "http://files.org/u/2": ("org", "allow"),
+        "http://files.org/u/4/opened": ("files.org/u/4/open", "allow"),
+        "http://files.org/u/6/a": ("files.org/u/6/", "allow"),
+        "http://mirror.files.org/u/2/": ("mirror.files.org/u/", "allow"),
+        "http://files.net/u/2/": (None, "allow"),
+        "http://short.net/x": (None, "block"),
+    }
+    rows = judged(spark, expected, [("http://short.net/x", "http://files.org/u/8/b")], rules)
+    assert {row.url: (row.rule, row.verdict) for row in rows} == expected
+
+
+@pytest.mark.parametrize("rule", [("deny", "a.org"), (None, "a.org"), ("block", None)])
+def test_a_rule_that_cannot_be_applied_is_refused(spark, rule):
+    with pytest.raises(ValueError, match="a rule needs"):
+        RuleBook(spark, [Rule("allow", "org"), Rule(*rule)])
+
+
 def test_allow_wins_among_rules_of_equal_length(spark):
     rules = [Rule("block", "A.org", "/"), Rule("allow", "org", "/ab")]
     rows = judged(spark, ["http://a.org/ab", "http://a.org/a"], rules=rules)
