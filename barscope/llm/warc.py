@@ -15,6 +15,7 @@ import datetime as dt
 import itertools
 import uuid
 from collections.abc import Callable, Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,7 @@ FILE_BYTES = 1_000_000_000
 READ_BYTES = 1 << 20
 
 LINE = pa.schema({"line": pa.string()})
+LINK = pa.schema({"url": pa.string(), "target": pa.string()})
 PLACE = pa.schema({"file": pa.string(), "offset": pa.int64(), "length": pa.int64()})
 VISIT = pa.schema({"prefix": pa.string(), "shard": pa.string()})
 PAGE = pa.schema(
@@ -98,16 +100,23 @@ def index_crawl(
     are indexed, and records of other types are passed over. Empty files, or none, give no records.
     A file that is damaged, or not compressed record by record, raises ``CorruptArchiveError``.
     """
-    uri = _unused_folder(spark, path)
-    reader = spark.read.options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
-    names = reader.load(crawl, "binaryFile").select("_metadata.file_path")
+    _unused_folder(spark, path)
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folder = Folder(uri)
-        lines = (line for (name,) in tuples_of(batches) for line in _scan_file(name, folder))
-        return batches_of(zip(lines), LINE)
+    def lines(file: BinaryIO, name: str) -> Iterator[tuple]:
+        for record, offset, length in warc_records.scan_members(file):
+            yield (index_line(record, name, offset, length),)
+
+    return _publish(_scan_crawl(spark, crawl, lines, LINE), path, block_lines)
 
-    return _publish(names.mapInArrow(scan, from_arrow_schema(LINE)), path, block_lines)
+
+def crawl_links(spark: SparkSession, crawl: str) -> DataFrame:
+    """The ``url`` and absolute ``target`` of each HTTP redirect and canonical ``Link`` header.
+
+    These are the aliases that no page's html shows, for ``url_filter.judge_urls``. The files are
+    read as by ``index_crawl``. A record without a URL and a target that cannot be parsed give no
+    row, and a link that was captured twice gives two.
+    """
+    return _scan_crawl(spark, crawl, lambda file, _: warc_records.scan_links(file), LINK)
 
 
 class Archive:
@@ -196,14 +205,30 @@ def _publish(lines: DataFrame, path: str, block_lines: int) -> Archive:
     return Archive(spark, path)
 
 
-def _scan_file(name: str, folder: Folder) -> Iterator[str]:
-    name = warc_records.target_uri(name)
-    try:
-        with folder.stream(name) as file:
-            for record, offset, length in warc_records.scan_members(file):
-                yield index_line(record, name, offset, length)
-    except CorruptArchiveError as error:
-        raise CorruptArchiveError(f"{name}: {error}") from error
+def _scan_crawl(
+    spark: SparkSession,
+    crawl: str,
+    rows_of: Callable[[BinaryIO, str], Iterator[tuple]],
+    schema: pa.Schema,
+) -> DataFrame:
+    """The rows that ``rows_of`` makes of each open WARC file and its URI."""
+    reader = spark.read.options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    paths = reader.load(crawl, "binaryFile").select("_metadata.file_path")
+    uri = files.qualified(spark, crawl)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        folder = Folder(uri)
+        for name in itertools.starmap(warc_records.target_uri, tuples_of(batches)):
+            try:
+                with folder.stream(name) as file:
+                    yield from rows_of(file, name)
+            except CorruptArchiveError as error:
+                raise CorruptArchiveError(f"{name}: {error}") from error
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return batches_of(rows(batches), schema)
+
+    return paths.mapInArrow(scan, from_arrow_schema(schema))
 
 
 def _write_files(

@@ -12,8 +12,9 @@ import string
 import uuid
 import zlib
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from typing import BinaryIO, NamedTuple
-from urllib.parse import quote
+from urllib.parse import quote, urljoin
 
 GZIP = 31
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -30,6 +31,8 @@ BRACKETED_TARGET = re.compile(r"(?i)(target-uri:[ \t]*)<([^\r]*)>")
 SHA1_DIGEST = re.compile(r"sha1:[A-Z2-7]{32}")
 CHUNKED = re.compile(rb"(?im)^transfer-encoding:.*chunked")
 CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]+)[^\r\n]*\r\n")
+REDIRECT = re.compile(r"HTTP/\S+ +30[12378]\b")
+CANONICAL_LINK = re.compile(r"""(?i)<([^<>]*)>[^<>]*?;\s*rel\s*=\s*(?:"[^"]*)?\bcanonical\b""")
 
 # A scan inflates so many bytes at a time, and holds only the start of each record.
 SCAN_BYTES = 1 << 14
@@ -126,6 +129,30 @@ def parse_member(member: bytes) -> Record:
 
 def scan_members(file: BinaryIO) -> Iterator[tuple[Record, int, int]]:
     """Each response and revisit of a file, without its payload, and its offset and length."""
+    for headers, _, offset, length in _scan(file):
+        yield _record(headers), offset, length
+
+
+def scan_links(file: BinaryIO) -> Iterator[tuple[str, str]]:
+    """The URL and absolute target of each redirect and canonical link in a file's HTTP headers."""
+    for headers, block, _, _ in _scan(file):
+        url = _record(headers).capture.url
+        if url and block.startswith(b"HTTP/"):
+            for target in _named_targets(block.partition(BLANK_LINE)[0].decode(errors="replace")):
+                with suppress(ValueError):
+                    yield url, target_uri(urljoin(url, target.strip()))
+
+
+def _named_targets(http_head: str) -> Iterator[str]:
+    for name, value in HEADER.findall(http_head):
+        if name.lower() == "location" and value and REDIRECT.match(http_head):
+            yield value
+        elif name.lower() == "link":
+            yield from CANONICAL_LINK.findall(value)
+
+
+def _scan(file: BinaryIO) -> Iterator[tuple[dict[str, str], bytearray, int, int]]:
+    """The headers, start of the block, offset and length of each response and revisit."""
     offset, pending = 0, b""
     while pending := pending or file.read(SCAN_BYTES):
         inflater, start, head, size = zlib.decompressobj(GZIP), offset, bytearray(), 0
@@ -135,9 +162,9 @@ def scan_members(file: BinaryIO) -> Iterator[tuple[Record, int, int]]:
             plain, pending = _inflate(inflater, packed), inflater.unused_data
             head += plain[: MAX_HEAD_BYTES - len(head)]
             offset, size = offset + len(packed) - len(pending), size + len(plain)
-        headers, _ = _headers(head, size)
+        headers, block_start = _headers(head, size)
         if headers.get("warc-type") in ("response", "revisit"):
-            yield _record(headers), start, offset - start
+            yield headers, head[block_start:], start, offset - start
 
 
 def _inflate(inflater, packed: bytes) -> bytes:

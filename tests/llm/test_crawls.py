@@ -12,12 +12,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from barscope.llm.capture_index import Folder, IndexReader, record_key
-from barscope.llm.warc import index_crawl
+from barscope.llm.url_filter import judge_urls
+from barscope.llm.url_rules import Rule
+from barscope.llm.warc import crawl_links, index_crawl
 from barscope.llm.warc_records import (
     Capture,
     CorruptArchiveError,
     digest_of,
     parse_member,
+    scan_links,
     scan_members,
 )
 from tests.llm.corpora import frame
@@ -111,5 +114,34 @@ def test_a_crawl_is_indexed_in_place_and_revisits_lead_straight_to_responses(spa
     assert len([at for block in index.blocks_for(key) for at in index.places_in(key, *block)]) == 1
 
 
+@pytest.mark.parametrize(
+    "head, targets",
+    [
+        ("301 Moved\r\nlocation:  ../né?a=1 ", ["http://a.org/n%C3%A9?a=1"]),
+        ("308\r\nLocation: //b.org/", ["http://b.org/"]),
+        ('200 OK\r\nLink: </s>; rel=next, <c>; a=b; REL="x canonical"', ["http://a.org/d/c"]),
+        ('200 OK\r\nLink: </canonical>; rel="next"; title="canonical"', []),
+        ("201 Created\r\nLocation: /new", []),
+        ("302 Found\r\nLocation: http://[broken", []),
+        ("302 Found\r\nLocation:", []),
+        ("302 Found\r\n\r\nLocation: /in-the-body", []),
+    ],
+)
+def test_links_are_read_from_the_http_headers(head, targets):
+    file = member("response", "http://a.org/d/", f"HTTP/1.1 {head}\r\n\r\n".encode())
+    assert list(scan_links(io.BytesIO(file))) == [("http://a.org/d/", to) for to in targets]
+
+
+def test_a_block_follows_the_redirects_of_a_crawl_across_files(spark, tmp_path):
+    hops = {"http://short.org/1": b"https://hop.org/", "https://hop.org/": b"//bad.net/x"}
+    for number, (url, target) in enumerate(hops.items()):
+        moved = member("response", url, b"HTTP/1.1 302 Found\r\nLocation: %s\r\n\r\n" % target)
+        (tmp_path / f"{number}.warc.gz").write_bytes(member("request", url, b"GET /") + moved)
+    pages = frame(spark, [("http://short.org/1",), ("http://short.org/2",)], "url string")
+    rows = judge_urls(pages, [Rule("block", "bad.net")], crawl_links(spark, str(tmp_path)))
+    assert [row.blocked_alias for row in sorted(rows.collect())] == ["bad.net/x", None]
+
+
 def test_a_crawl_without_files_has_no_records(spark, tmp_path):
+    assert crawl_links(spark, str(tmp_path)).collect() == []
     assert index_crawl(spark, str(tmp_path), str(tmp_path / "index")).pages().collect() == []
