@@ -21,7 +21,7 @@ from barscope.llm.blocks import batches_of, gathered, map_texts, tuples_of, utf8
 from barscope.llm.groups import Groups
 from barscope.llm.radix_trie import BYTES_PER_STRING, RadixTrie
 from barscope.llm.rows import repeat_rows, row_key
-from barscope.storage.scratch import materialize, materialize_with
+from barscope.storage.scratch import materialize_with
 
 ASCII_WHITE_SPACE = b" \t\n\v\f\r"
 TRIE_BYTES = 96 << 20
@@ -49,7 +49,10 @@ def drop_exact_copies(docs: DataFrame, ignored: bytes = ASCII_WHITE_SPACE) -> Da
 
 
 def find_exact_copies(
-    docs: DataFrame, ignored: bytes = ASCII_WHITE_SPACE, trie_bytes: int = TRIE_BYTES
+    docs: DataFrame,
+    ignored: bytes = ASCII_WHITE_SPACE,
+    trie_bytes: int = TRIE_BYTES,
+    owners: int | None = None,
 ) -> DataFrame:
     """Group the rows whose ``text`` is the same without the ``ignored`` ASCII characters.
 
@@ -58,8 +61,9 @@ def find_exact_copies(
     with the most characters stays, then that with the smallest id, null last. Exactly one row of a
     group is kept, even if it is repeated. A null text is empty, and an empty table gives no rows.
 
-    An owner whose trie outgrows ``trie_bytes`` spills subtrees to the shared folder, and further
-    owners take them over. The result does not depend on that.
+    Unless it is given, the number of ``owners`` follows from the size of the texts. One whose trie
+    still outgrows ``trie_bytes`` spills subtrees to the shared folder, and further owners take them
+    over. The result depends on neither.
     """
 
     def digests(texts: list[bytes]) -> pa.Array:
@@ -67,14 +71,18 @@ def find_exact_copies(
         return pa.array([value.digest() for value in hashes], pa.binary())
 
     chars = F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("chars")
+    sha256 = map_texts(digests, "text", "binary").alias("sha256")
+    rows = docs.select(row_key(docs), chars, sha256, _room("text").alias("room"))
+    rows, totals = materialize_with(
+        rows.withColumn("serial", F.monotonically_increasing_id()), room=F.sum("room")
+    )
+
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    owners = owners or max(cores, _owners_for(totals["room"] or 0, trie_bytes))
     texts = docs.select(utf8("text"), chars, F.col("doc_id").cast("long"))
-    winners = _repeated_texts(texts, ignored, trie_bytes).select(
+    winners = _repeated_texts(texts, ignored, trie_bytes, owners).select(
         F.struct(F.col("text").alias("sha256"), "chars", "doc_id").alias("claim"), "members"
     )
-
-    sha256 = map_texts(digests, "text", "binary").alias("sha256")
-    rows = docs.select(row_key(docs), chars, sha256)
-    rows = materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
     # Rows that repeat an id may make the very same claim. The first of them stands for it.
     claimants = rows.groupBy(F.struct("sha256", "chars", "row_key.doc_id").alias("claim")).agg(
         F.min(F.struct("row_key", "serial"))["serial"].alias("serial")
@@ -94,7 +102,7 @@ def find_exact_copies(
     )
 
 
-def _repeated_texts(texts: DataFrame, ignored: bytes, trie_bytes: int) -> DataFrame:
+def _repeated_texts(texts: DataFrame, ignored: bytes, trie_bytes: int, owners: int) -> DataFrame:
     """The settled claim of every text that occurs more than once."""
     schema = from_arrow_schema(CLAIM)
     owner = [F.length("text"), F.xxhash64("text")]
@@ -105,18 +113,28 @@ def _repeated_texts(texts: DataFrame, ignored: bytes, trie_bytes: int) -> DataFr
     def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return batches_of(_own(tuples_of(batches), trie_bytes), CLAIM)
 
-    dealt = texts.mapInArrow(merge, schema).repartition(*owner)
-    spilled = F.sum(F.when(~F.col("settled"), F.length("text").cast("long") + BYTES_PER_STRING))
+    dealt = texts.mapInArrow(merge, schema).repartition(owners, *owner)
+    spilled = F.sum(F.when(~F.col("settled"), _room("text")))
     settled = []
     while True:
         claims, totals = materialize_with(dealt.mapInArrow(own, schema), spilled=spilled)
         settled.append(claims.where("settled"))
         if not totals["spilled"]:
             return functools.reduce(lambda some, more: some.union(more), settled)
-        owners = math.ceil(2 * totals["spilled"] / trie_bytes)
+        owners = _owners_for(totals["spilled"], trie_bytes)
         dealt = claims.where("NOT settled").repartition(owners, *owner, F.lit(len(settled)))
 
 
+def _room(text: str) -> Column:
+    """The most bytes that a text takes up in a trie."""
+    return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + BYTES_PER_STRING
+
+
+def _owners_for(room: int, trie_bytes: int) -> int:
+    """So many that their tries are half full on average."""
+    return math.ceil(2 * room / trie_bytes)
+
+
 def _merge_neighbours(rows: Iterator[tuple], ignored: bytes) -> Iterator[tuple]:
     normalised = ((text.translate(None, ignored), chars, doc_id) for text, chars, doc_id in rows)
     for block in gathered(normalised, lambda row: len(row[0]) + BYTES_PER_STRING, MERGE_BYTES):
