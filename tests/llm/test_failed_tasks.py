@@ -1,10 +1,11 @@
-"""Operators that write files or number rows, when tasks fail late and are run again."""
+"""Operators that write files or number rows, when tasks fail or their results are lost."""
 
 from __future__ import annotations
 
 import datetime as dt
 from collections import Counter
 
+import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -12,9 +13,25 @@ from barscope.llm import capture_index, warc
 from barscope.llm.exact_dedup import drop_exact_copies
 from barscope.llm.mixing import mix_sources
 from barscope.llm.simhash import drop_near_copies
+from barscope.storage import scratch
 from tests.llm.corpora import DOCUMENTS, PAGES, frame, prose
 
 
+@pytest.fixture(autouse=True)
+def executors_lost_after_every_step(spark, monkeypatch):
+    """Whenever a step has been stored, Spark forgets all shuffle output and all cached rows."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    write = scratch.write_parquet
+
+    def write_and_forget(rows, path):
+        write(rows, path)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in spark._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+
+    monkeypatch.setattr(scratch, "write_parquet", write_and_forget)
+
+
 def failing_once(function):
     """The same generator, but a task's first attempt fails after it has yielded everything."""
 
