@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +16,7 @@ from barscope.jobs.daily import run_daily_job
 from barscope.jobs.detection import run_detection_job
 from barscope.jobs.features import run_feature_job, run_feature_job_from_csv
 from barscope.jobs.ingest import run_ingest_job
-from barscope.jobs.refresh import (
-    refresh_anomalies,
-    refresh_market_data,
-    store_deliveries,
-    upsert_bars,
-)
+from barscope.jobs.refresh import refresh_market_data, store_deliveries, upsert_bars
 from barscope.jobs.report import read_report, run_report_job
 from barscope.jobs.views import open_for_sql, refresh_views
 from barscope.operators.bars import BAR_KEY, monitored
@@ -32,9 +26,8 @@ from barscope.operators.ensemble import ALERT_VOTES, ANOMALY_VOTES, RULE_FLAGS,
 from barscope.operators.indicators import RETURN
 from barscope.plans.market import Market
 from barscope.settings import Run
-from barscope.sources.tables import OHLCV, SCHEMAS
-from barscope.storage.scratch import materialize, scratch_folder
-from barscope.storage.table import no_rows
+from barscope.sources.tables import OHLCV
+from barscope.storage.scratch import scratch_folder
 from barscope.warehouse import Warehouse
 
 SYMBOL_OVERVIEW_SQL = """
@@ -178,33 +171,6 @@ def sql_reader_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(seen)
 
 
-def refresh_catch_up_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's stored rows as refreshes and a batch run alternate and the list changes."""
-    market = Market(spark, data_dir)
-    warehouse, deliveries = market.warehouse, market.table("daily_bars")
-    backed_up = market.table("backup_bars").select("symbol").dropna().distinct()
-    first_watchlist = materialize(backed_up.withColumn("company", F.col("symbol")))
-    first, last = market.run_at("firstRunAt"), market.run_at("laterRunAt")
-    states = []
-
-    early = deliveries.where(F.col("received_at") < first.at)
-    refresh_anomalies(early, first_watchlist, warehouse, first)
-    states.append(_stored_per_symbol(warehouse, first))
-
-    source = replace(market.source, stand_ins={"watchlist": first_watchlist})
-    run_feature_job(source, warehouse, market.previous_run)
-    run_detection_job(warehouse, market.previous_run)
-    states.append(_stored_per_symbol(warehouse, market.previous_run))
-
-    _, later = market.earlier_and_later_deliveries()
-    refresh_anomalies(later, first_watchlist, warehouse, market.run)
-    states.append(_stored_per_symbol(warehouse, market.run))
-
-    nothing = no_rows(spark, SCHEMAS["daily_bars"])
-    refresh_anomalies(nothing, market.table("watchlist"), warehouse, last)
-    return _union([*states, _stored_per_symbol(warehouse, last)])
-
-
 def bar_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar store after the deliveries since the previous run, and what they did to each bar."""
     market = Market(spark, data_dir)
@@ -248,7 +214,8 @@ def last_run_beside(audit: AuditLog, stored: dict[str, DataFrame]) -> DataFrame:
     return audit.read().orderBy(F.desc("run_id")).limit(1).drop("duration_s").withColumns(counts)
 
 
-def _stored_per_symbol(warehouse: Warehouse, run: Run) -> DataFrame:
+def stored_per_symbol(warehouse: Warehouse, run: Run) -> DataFrame:
+    """What ``market_data`` and ``anomalies`` hold of each symbol after the run."""
     bars = warehouse.market_data.read().select(*BAR_KEY, "ma_50")
     anomalies = warehouse.anomalies.read().select("symbol", count_votes(RULE_FLAGS).alias("votes"))
     rows = bars.unionByName(anomalies, allowMissingColumns=True)

@@ -22,8 +22,6 @@ from barscope.warehouse import Warehouse
 DEFAULT_DATES = {
     "spark.barscope.runAt": "2025-03-10T06:00:00",
     "spark.barscope.previousRunAt": "2025-02-01T06:00:00",
-    "spark.barscope.firstRunAt": "2025-01-01T06:00:00",
-    "spark.barscope.laterRunAt": "2025-12-31T06:00:00",
     "spark.barscope.historyStart": HISTORY_START.isoformat(),
     "spark.barscope.lastSession": "2025-02-28",
     "spark.barscope.trainBefore": "2024-07-01",

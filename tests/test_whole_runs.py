@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
 
 import pytest
 
@@ -105,15 +105,3 @@ def test_the_audit_row_of_a_run_on_downloads_matches_what_it_stored(spark, small
     assert row.rows_processed == stated(small_tables, "market_data_from_csv").num_rows
     assert (row.status, row.notes) == ("SUCCESS", f"{row.outbox_rows} alerts sent")
     assert row.listed_rows == row.anomalies_found >= row.rule_anomalies > row.rule_alerts > 0
-
-
-def test_alternating_runs_end_like_one_batch_run_on_the_last_day(spark, awkward_tables):
-    states = jobs.refresh_catch_up_job(spark, awkward_tables).collect()
-    assert len({row.run_date for row in states}) == 4
-    later = spark.newSession()
-    later.conf.set("spark.barscope.runAt", "2025-12-31T06:00:00")
-    batch = jobs.after_detection(later, awkward_tables).warehouse
-    last = [row for row in states if row.run_date == date(2025, 12, 31)]
-    for name, table in [("market_data_rows", batch.market_data), ("anomaly_rows", batch.anomalies)]:
-        expected = Counter(column(table.read(), "symbol"))
-        assert Counter({row.symbol: row[name] for row in last}) == expected
