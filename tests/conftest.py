@@ -15,6 +15,10 @@ def spark():
     conf = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
+        # Tests run much code a few times each, and without its native library Hadoop starts a
+        # process for every file. So compile quickly, keep what was compiled, and fork cheaply.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+        "-XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=vfork",
         # One session serves all tests, and would else remember the plans of a thousand queries.
         "spark.sql.ui.retainedExecutions": "20",
         # Far from UTC and off the full hour, so that any dependence on the zone shows.
