@@ -35,15 +35,14 @@ LEAST_EVIDENCE = 0.05
 
 @dataclass(frozen=True)
 class Training:
-    """Features are chosen by counts over all rows. The weights are fitted on a seeded sample.
+    """Features are chosen by counts over all texts. The weights are fitted on a seeded sample.
 
     The sample holds at most ``toxic_rows`` and ``unlabelled_rows`` texts, each reduced to the
-    chosen features that it has, of which there are at most ``features``.
+    chosen features that it has. Every feature with enough evidence is chosen.
     """
 
     toxic_rows: int = 10_000
     unlabelled_rows: int = 30_000
-    features: int = 8192
     penalty: float = 2e-5
     learning_rate: float = 0.1
     epochs: int = 300
@@ -111,7 +110,7 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from two tables of ``doc_id`` and ``text``; ``prior`` is the second's toxic share.
 
-    Ids only draw the sample. A null text is empty, and a repeated row counts as often as it occurs.
+    Ids only draw the sample. A null text is empty, and copies count once in choosing the features.
     If either table is empty, or no feature sets the toxic texts apart, every text will score 0.
     """
     if not 0 < prior < 1:
@@ -129,8 +128,7 @@ def train_toxicity_model(
     expected = (in_unlabelled[candidates] + 0.5) * toxic_count / unlabelled_count
     evidence = (((roots - COUNT_MARGIN) ** 2 / expected - 1) / (1 / prior - 1)).clip(0, 1)
     evidence[evidence < LEAST_EVIDENCE * evidence.max(initial=0)] = 0
-    best = np.argsort(-evidence * roots, kind="stable")[: training.features]
-    chosen = np.sort(best[evidence[best] > 0])
+    chosen = np.flatnonzero(evidence)
     if not len(chosen):
         return untaught
     model = ToxicityModel(candidates[chosen], evidence[chosen] / evidence.max(), 0.0)
@@ -179,20 +177,29 @@ def fit_non_negative_risk(
 
 
 def _document_frequencies(docs: DataFrame, wanted: np.ndarray | None) -> tuple[int, np.ndarray]:
-    """The number of rows, and in how many of them each bucket occurs, if in more than one."""
+    """The number of distinct texts, and in how many each bucket occurs, if in more than one.
+
+    Each of a text's n copies adds 1 / n, so the copies need not be brought together.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The last cell counts the rows.
-        totals = np.zeros(BUCKETS + 1, np.int32)
-        for texts in gathered((text for (text,) in tuples_of(batches)), lambda text: len(text) + 1):
-            np.add.at(totals, count_features(texts, shared.value).buckets, np.int32(1))
-            totals[-1] += len(texts)
+        # The last cell counts the texts.
+        totals = np.zeros(BUCKETS + 1)
+        for block in gathered(tuples_of(batches), lambda row: len(row[0]) + 1):
+            texts, shares = zip(*block)
+            found = count_features(texts, shared.value)
+            np.add.at(totals, found.buckets, np.array(shares)[found.rows])
+            totals[-1] += sum(shares)
         cells = np.flatnonzero(totals).astype(np.int32)
         yield pa.record_batch({"cell": cells, "count": totals[cells]})
 
-    partial = docs.select(utf8("text")).mapInArrow(count, "cell int, count int")
-    summed = partial.groupBy("cell").agg(F.sum("count").alias("count")).where("count > 1").toArrow()
+    copies = docs.groupBy(_digest("text").alias("key")).agg(F.count("*").alias("members"))
+    marked = Groups(copies.where("members > 1")).attach_to(docs.select("text"), _digest("text"))
+    share = (1 / F.coalesce("group.members", F.lit(1))).alias("share")
+    partial = marked.select(utf8("text"), share).mapInArrow(count, "cell int, count double")
+    whole = F.round(F.sum("count")).cast("long").alias("count")
+    summed = partial.groupBy("cell").agg(whole).where("count > 1").toArrow()
     totals = np.zeros(BUCKETS + 1, np.int64)
     totals[summed["cell"].to_numpy()] = summed["count"].to_numpy()
     return int(totals[-1]), totals[:-1]
@@ -215,5 +222,9 @@ def _sample(docs: DataFrame, most: int, model: ToxicityModel, seed: int) -> pa.T
     return merged.toArrow().sort_by("draw")
 
 
+def _digest(text: str) -> Column:
+    return F.unhex(F.sha2(utf8(text), 256))
+
+
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))

@@ -38,6 +38,14 @@ def model(spark):
     return train_on_labels(with_clashing_columns(docs), with_clashing_columns(labels))
 
 
+def trained_with_copies(spark, text, copies):
+    """Learn from the corpus and copies of a toxic text, of which two in five have a mark."""
+    ids = range(1000, 1000 + copies)
+    marks = [(n, int(n % 5 == 0)) for n in range(200)] + [(n, 1) for n in ids if n % 5 < 2]
+    docs = frame(spark, CORPUS + [(n, text) for n in ids])
+    return train_on_labels(docs, frame(spark, marks, LABELS))
+
+
 @settings(deadline=None)
 @given(st.lists(st.text("abÉ9 ,", max_size=20), max_size=4))
 def test_features_are_the_words_and_their_beginnings(texts):
@@ -85,6 +93,25 @@ def test_a_bounded_sample_gives_one_model_under_any_partitioning(spark):
     assert drop_toxic(docs, one).count() == 480
 
 
+def test_every_word_of_a_large_toxic_vocabulary_is_learned(spark):
+    # Made-up words stand for abuse: 50 lists of 100, each of them in four texts.
+    lists = [prose(n, 100, "jkqvwxyz0123456789") for n in range(50)]
+    toxic = [(n, f"{prose(n, 5)} {lists[n % 50]}") for n in range(200)]
+    clean = [(n, prose(n, 60)) for n in range(200, 1000)]
+    model = train_toxicity_model(frame(spark, toxic), frame(spark, toxic + clean), 0.2)
+    abusive = count_features([" ".join(lists).encode()]).buckets
+    harmless = count_features([text.encode() for _, text in clean]).buckets
+    telling = np.setdiff1d(abusive, harmless)
+    assert len(telling) > 10_000 and np.isin(telling, model.buckets[model.weights > 0]).all()
+
+
+def test_hundreds_of_copies_of_a_long_toxic_text_do_not_change_the_features(spark):
+    text = f"{prose(1000, 4000)} {' '.join(ABUSE * 40)}"
+    once, often = (trained_with_copies(spark, text, copies) for copies in (1, 300))
+    assert np.array_equal(once.buckets, often.buckets)
+    assert all(row.doc_id % 5 for row in drop_toxic(frame(spark, CORPUS), often).collect())
+
+
 def test_the_estimated_risk_on_clean_text_does_not_run_below_zero():
     # Each row has a feature of its own, so an uncorrected estimate would fall without end.
     cells = [[{"column": row, "value": 1.0}] for row in range(100)]
