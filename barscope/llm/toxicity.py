@@ -7,6 +7,7 @@ share, the class prior, is subtracted again. No text has to be confirmed as clea
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barscope.learning.convergence import require_convergence
 from barscope.llm.blocks import gathered, map_texts, offsets_of, tuples_of, utf8
 from barscope.llm.groups import Groups
 from barscope.llm.word_features import BUCKETS, count_features
@@ -32,20 +34,24 @@ COUNT_MARGIN = 0.75
 # These are mostly everyday words, which would fill the sample and add nothing to a score.
 LEAST_EVIDENCE = 0.05
 
+# The risk swings from step to step, so its course is judged over so many steps at a time.
+STRETCH_STEPS = 50
+
 
 @dataclass(frozen=True)
 class Training:
     """Features are chosen by counts over all texts. The weights are fitted on a seeded sample.
 
-    The sample holds at most ``toxic_rows`` and ``unlabelled_rows`` texts, each reduced to the
-    chosen features that it has. Every feature with enough evidence is chosen.
+    The sample holds at most ``toxic_rows`` and ``unlabelled_rows`` distinct texts, each reduced to
+    the chosen features that it has. Every feature with enough evidence is chosen. The fit starts at
+    ``learning_rate``, and ends when the risk stays within ``tolerance``.
     """
 
     toxic_rows: int = 10_000
     unlabelled_rows: int = 30_000
     penalty: float = 2e-5
     learning_rate: float = 0.1
-    epochs: int = 300
+    tolerance: float = 1e-6
     seed: int = 42
 
 
@@ -93,24 +99,24 @@ def train_on_labels(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks with 1.
 
-    All of ``docs`` is the unlabelled text, and the toxic share of the labels is the class prior.
-    Null ids and marks are ignored, and of several marks for one id a 1 prevails.
+    All of ``docs`` is the unlabelled text, and the class prior is the toxic share of the distinct
+    texts that have a mark. Null ids and marks are ignored, as are marks without a document. Of
+    several marks for one id or text, a 1 prevails.
     """
     marks = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     marks = materialize(marks.agg(F.bool_or(F.col("toxic") == 1).alias("is_toxic")))
     confirmed = Groups(marks.where("is_toxic").selectExpr("doc_id AS key", "1 AS members"))
-    prior = (confirmed.totals["groups"] + 1) / (marks.count() + 2)
     texts = docs.select("doc_id", "text")
     toxic = confirmed.attach_to(texts, "doc_id").where("group IS NOT NULL").drop("group")
-    return train_toxicity_model(materialize(toxic), texts, prior, training)
+    return train_toxicity_model(materialize(toxic), texts, _class_prior(texts, marks), training)
 
 
 def train_toxicity_model(
     toxic: DataFrame, unlabelled: DataFrame, prior: float, training: Training = Training()
 ) -> ToxicityModel:
-    """Learn from two tables of ``doc_id`` and ``text``; ``prior`` is the second's toxic share.
+    """Learn from two tables of ``text``; ``prior`` is the toxic share of the second's texts.
 
-    Ids only draw the sample. A null text is empty, and copies count once in choosing the features.
+    A null text is empty, and each distinct text of a table counts once, however often it occurs.
     If either table is empty, or no feature sets the toxic texts apart, every text will score 0.
     """
     if not 0 < prior < 1:
@@ -149,6 +155,10 @@ def fit_non_negative_risk(
     The risk on clean text is estimated as the mean loss on the unlabelled rows less ``prior`` times
     that on the toxic ones. Below zero it shows overfitting, and the step then raises it instead.
     Weights stay non-negative, so that harmless words cannot cancel toxic ones.
+
+    The fit ends when the penalised risk stays within the tolerance for a whole stretch of steps,
+    and raises ``NotConvergedError`` if it never does. The step is halved after each stretch that
+    has not lowered the mean risk.
     """
     both = pa.concat_tables([toxic, unlabelled])
     examples, counts, size = both["cells"].combine_chunks(), both["count"].to_numpy(), len(both)
@@ -160,10 +170,23 @@ def fit_non_negative_risk(
     clean_share = (counts - toxic_counts) / (counts - toxic_counts).sum() - toxic_share
 
     parameters, mean, square = np.zeros((3, width + 1))
-    for epoch in range(1, training.epochs + 1):
+    rate, risks, earlier_risk = training.learning_rate, [], np.inf
+    for epoch in itertools.count(1):
         margins = np.bincount(rows, values * parameters[columns], size) + parameters[-1]
+        losses = np.logaddexp(0, margins)
+        clean_risk = np.sum(clean_share * losses)
+        penalty = training.penalty / 2 * np.sum(parameters[:-1] ** 2)
+        risks.append(np.sum(toxic_share * (losses - margins)) + max(clean_risk, 0) + penalty)
+        if len(risks) == STRETCH_STEPS:
+            if np.ptp(risks) < training.tolerance:
+                return parameters[:-1], float(parameters[-1])
+            if np.mean(risks) > earlier_risk - training.tolerance:
+                rate /= 2
+            risks, earlier_risk = [], np.mean(risks)
+        require_convergence("the toxicity classifier", epoch)
+
         chances = _sigmoid(margins)
-        if clean_share @ np.logaddexp(0, margins) >= 0:
+        if clean_risk >= 0:
             slopes = clean_share * chances + toxic_share * (chances - 1)
         else:
             slopes = -clean_share * chances
@@ -171,9 +194,16 @@ def fit_non_negative_risk(
         gradient = np.append(pull + training.penalty * parameters[:-1], slopes.sum())
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         step = mean / (1 - 0.9**epoch) / (np.sqrt(square / (1 - 0.999**epoch)) + 1e-3)
-        parameters = parameters - training.learning_rate * step
+        parameters = parameters - rate * step
         parameters[:-1] = parameters[:-1].clip(0)
-    return parameters[:-1], float(parameters[-1])
+
+
+def _class_prior(docs: DataFrame, marks: DataFrame) -> float:
+    """The smoothed share of ``is_toxic`` among the distinct texts that have a mark."""
+    marked = docs.select("doc_id", _digest("text").alias("digest")).distinct().join(marks, "doc_id")
+    texts = marked.groupBy("digest").agg(F.bool_or("is_toxic").alias("is_toxic"))
+    toxic, total = texts.agg(F.count_if("is_toxic"), F.count("*")).first()
+    return (toxic + 1) / (total + 2)
 
 
 def _document_frequencies(docs: DataFrame, wanted: np.ndarray | None) -> tuple[int, np.ndarray]:
@@ -206,7 +236,7 @@ def _document_frequencies(docs: DataFrame, wanted: np.ndarray | None) -> tuple[i
 
 
 def _sample(docs: DataFrame, most: int, model: ToxicityModel, seed: int) -> pa.Table:
-    """The distinct feature ``cells`` of up to ``most`` distinct rows, counted, in a fixed order."""
+    """The distinct feature ``cells`` of up to ``most`` distinct texts, counted, in fixed order."""
 
     def features(texts: list[bytes]) -> pa.Array:
         rows, columns, values = model.terms(texts)
@@ -214,10 +244,10 @@ def _sample(docs: DataFrame, most: int, model: ToxicityModel, seed: int) -> pa.T
         cells = pa.StructArray.from_arrays(fields, ["column", "value"])
         return pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=len(texts))), cells)
 
-    draw = F.xxhash64("doc_id", "text", F.lit(seed)).alias("draw")
+    draw = F.xxhash64(utf8("text"), F.lit(seed)).alias("draw")
     (last,) = docs.select(draw).distinct().orderBy("draw").limit(most).agg(F.max("draw")).first()
     cells = map_texts(features, "text", "array<struct<column: int, value: float>>")
-    drawn = docs.where(draw <= last).select(draw, cells.alias("cells"))
+    drawn = docs.where(draw <= last).select(draw, cells.alias("cells")).distinct()
     merged = drawn.groupBy("cells").agg(F.count("*").alias("count"), F.min("draw").alias("draw"))
     return merged.toArrow().sort_by("draw")
 

@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from barscope.learning import convergence
 from barscope.llm import queries
 from barscope.llm.toxicity import (
     Training,
@@ -105,11 +106,40 @@ def test_every_word_of_a_large_toxic_vocabulary_is_learned(spark):
     assert len(telling) > 10_000 and np.isin(telling, model.buckets[model.weights > 0]).all()
 
 
-def test_hundreds_of_copies_of_a_long_toxic_text_do_not_change_the_features(spark):
+def test_hundreds_of_copies_of_a_long_toxic_text_change_no_feature_or_verdict(spark):
     text = f"{prose(1000, 4000)} {' '.join(ABUSE * 40)}"
     once, often = (trained_with_copies(spark, text, copies) for copies in (1, 300))
     assert np.array_equal(once.buckets, often.buckets)
-    assert all(row.doc_id % 5 for row in drop_toxic(frame(spark, CORPUS), often).collect())
+    kept, expected = (drop_toxic(frame(spark, CORPUS), model).collect() for model in (often, once))
+    assert sorted(kept) == sorted(expected)
+    assert all(row.doc_id % 5 for row in kept) and len(kept) > 0.99 * 480
+
+
+def test_clean_documents_stay_when_one_toxic_text_is_a_third_of_the_rows(spark):
+    text = f"{prose(1000, 300)} {' '.join(ABUSE)}"
+    once, often = (trained_with_copies(spark, text, copies) for copies in (1, 300))
+    kept = drop_toxic(frame(spark, [*CORPUS, (1000, text)]), often)
+    assert sorted(row.doc_id for row in kept.collect()) == [n for n in range(600) if n % 5]
+    assert np.array_equal(once.weights, often.weights) and once.bias == often.bias
+
+
+def fit_a_faint_feature():
+    """Nine in ten toxic texts have it, and two in ten of all; a fifth of all are toxic."""
+    cells = [[{"column": 0, "value": 0.1}], []]
+    toxic, unlabelled = (pa.table({"cells": cells, "count": n}) for n in ([9, 1], [2, 8]))
+    return fit_non_negative_risk(toxic, unlabelled, 1, 0.2, Training(penalty=0))
+
+
+def test_a_slow_fit_goes_on_until_it_has_the_chances_of_bayes_rule():
+    (weight,), bias = fit_a_faint_feature()
+    chances = 1 / (1 + np.exp([-0.1 * weight - bias, -bias]))
+    assert chances == pytest.approx([0.2 * 9 / 2, 0.2 * 1 / 8], abs=0.005)
+
+
+def test_a_fit_that_does_not_settle_is_an_error(monkeypatch):
+    monkeypatch.setattr(convergence, "GIVE_UP_AFTER", 100)
+    with pytest.raises(convergence.NotConvergedError):
+        fit_a_faint_feature()
 
 
 def test_the_estimated_risk_on_clean_text_does_not_run_below_zero():
