@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -111,6 +112,12 @@ def test_folding_spares_a_large_version_and_keeps_deletions(spark, prices, monke
     assert content(prices) == {**many, "new": 3}
 
 
+def test_tables_are_compressed_with_zstandard(spark, prices):
+    prices.replace(rows(spark, a=1).coalesce(1))
+    (path,) = Path(prices.folder.path).rglob("*.parquet")
+    assert pq.read_metadata(path).row_group(0).column(1).compression == "ZSTD"
+
+
 def test_a_table_can_be_kept_outside_the_warehouse(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "root"), {"prices": str(tmp_path / "a b")})
     warehouse.table("prices", ["name"]).replace(rows(spark, a=1))
