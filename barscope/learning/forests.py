@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 import barscope.settings
 from barscope.learning import forest_tasks, isolation
+from barscope.operators.partitions import tasks_for
 from barscope.operators.quantiles import exact_quantiles
 from barscope.operators.series import DAILY, MARKET, Series
 from barscope.operators.statistics import standardize, with_aggregates, with_quantiles
@@ -81,7 +82,10 @@ def fit_forests(
     settings: ForestSettings = ForestSettings(),
     min_rows: int = 1,
 ) -> DataFrame:
-    """One model per series of ``min_rows`` or more: ``train_rows``, ``cutoff`` and ``forest``."""
+    """One model per series of ``min_rows`` or more: ``train_rows``, ``cutoff`` and ``forest``.
+
+    The models of unbounded series are fitted at once, and are cheap to read several times.
+    """
     settings = usable_settings(settings, rows)
     sized = _with_sizes(rows, series).where(F.col("_size") >= min_rows)
     if series.bounded:
@@ -96,9 +100,9 @@ def fit_forests(
     group = [*series.keys, "train_rows"]
     scores = _score_training_rows(long_series, sampled, series).select(*group, "forest_score")
     wanted = {"_exact": 1 - settings.contamination}
-    cutoffs = exact_quantiles(materialize(scores), "forest_score", group, wanted)
+    cutoffs = materialize(exact_quantiles(materialize(scores), "forest_score", group, wanted))
     cutoff = F.coalesce("_exact", "cutoff").alias("cutoff")
-    return models.join(cutoffs, group, "left").select(*group, cutoff, "forest")
+    return models.join(F.broadcast(cutoffs), group, "left").select(*group, cutoff, "forest")
 
 
 def score_with_forests(rows: DataFrame, models: DataFrame, series: Series = DAILY) -> DataFrame:
@@ -113,7 +117,11 @@ def score_with_forests(rows: DataFrame, models: DataFrame, series: Series = DAIL
     if series.bounded:
         return _flagged(_score_groups(rows, models, keys))
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    return _flagged(_score_in_blocks(_with_sizes(rows, series), models.join(sizes, keys), series))
+    # Only series of several blocks need their size, and there is at most one for each full block.
+    long_series = F.broadcast(materialize(sizes.where(F.col("_size") > series.block_rows)))
+    sized = (side.join(long_series, keys, "left").fillna({"_size": 1}) for side in (rows, models))
+    scored = _score_in_blocks(*sized, series)
+    return _flagged(scored.select(*rows.columns, "forest_score", "train_rows", "cutoff"))
 
 
 def usable_settings(settings: ForestSettings, rows: DataFrame) -> ForestSettings:
@@ -181,18 +189,25 @@ def _score_in_blocks(sized: DataFrame, sized_models: DataFrame, series: Series)
     """Spread each series over as many blocks as its size asks for, each with a copy of its forest.
 
     Forests are too large to broadcast by the thousand. They are copied in two steps, so that no
-    single task has to make all the copies for the longest series.
+    single task has to make all the copies for the longest series. The forest of a single block
+    needs no copy, and is shuffled only to meet its rows.
     """
     blocks, relay = F.ceil(F.col("_size") / series.block_rows), F.col("_relay")
     relays = F.sequence(F.lit(0), blocks - 1, F.lit(COPIES_PER_RELAY))
     relayed_blocks = F.sequence(relay, F.least(relay + COPIES_PER_RELAY, blocks) - 1)
     copies = (
-        sized_models.withColumn("_relay", F.explode(relays))
+        sized_models.where(blocks > 1)
+        .withColumn("_relay", F.explode(relays))
         .transform(_spread, *series.keys, "_relay")
         .withColumn("_block", F.explode(relayed_blocks))
+        .drop("_relay")
+        .unionByName(sized_models.where(blocks == 1).withColumn("_block", F.lit(0)))
     )
     in_blocks = sized.withColumn("_block", _row_hash(series, 0, blocks)).drop("_size")
-    return _score_groups(in_blocks, copies, [*series.keys, "_block"]).drop("_block")
+    # Spark would shuffle a single partition again, since it is not partitioned by the keys.
+    keys, tasks = [*series.keys, "_block"], max(2, tasks_for(sized), tasks_for(copies, wide=True))
+    sides = (side.repartition(tasks, *keys) for side in (in_blocks, copies))
+    return _score_groups(*sides, keys).drop("_block")
 
 
 def _score_everywhere(rows: DataFrame, single_model: DataFrame) -> DataFrame:

@@ -86,8 +86,8 @@ def keep_forest_verdicts(
         latest = forests.read().where("train_rows > 0").drop("history_bars")
         if due.count:
             training = due.attach_to(features).where("history_bars > 0")
-            fitted = materialize(fit_forests(training, INTRADAY, settings, MIN_TRAINING_ROWS))
-            latest = latest.unionByName(fitted.join(latest, "symbol", "left_anti"))
+            fitted = due.attach_to(fit_forests(training, INTRADAY, settings, MIN_TRAINING_ROWS))
+            latest = latest.unionByName(fitted.where("is_first").select(*latest.columns))
 
         pending = features.join(verdicts.read(reach.affected), list(TICK_KEY), "left_anti")
         scored = score_with_forests(pending, latest, INTRADAY).where("forest_score IS NOT NULL")
@@ -96,8 +96,8 @@ def keep_forest_verdicts(
         # Stored last, so that a batch that is repeated after a stop finds the same forests due. A
         # first attempt that found too few returns is stored too, or every batch would repeat it.
         if due.count:
-            attempts = fitted.join(due.figures, "symbol", "right")
-            forests.merge(attempts.where("is_first OR train_rows > 0").drop("is_first"))
+            failed = due.figures.where("is_first").join(fitted, "symbol", "left_anti")
+            forests.merge(fitted.unionByName(failed, allowMissingColumns=True).drop("is_first"))
 
     return for_each_batch(deliveries, warehouse, "forest_verdicts", apply)
 

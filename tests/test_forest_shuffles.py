@@ -7,7 +7,9 @@ from datetime import date
 from barscope.jobs.models import score_by_stored_forests, train_forests
 from barscope.learning.forests import fit_forests, score_with_forests
 from barscope.operators import partitions
+from barscope.operators.series import INTRADAY
 from barscope.settings import ForestSettings
+from barscope.storage.scratch import materialize
 from tests.comparing import assert_same_rows
 from tests.plans import shuffles
 
@@ -28,3 +30,19 @@ def test_the_tasks_that_score_follow_the_size_of_the_forests(spark, warehouse, m
     assert moved.tasks >= 10
     models = fit_forests(bars.where(bars.date < split), settings=SETTINGS)
     assert_same_rows(scored, score_with_forests(bars.where(bars.date >= split), models), 0)
+
+
+def test_forests_are_not_shuffled_to_learn_the_size_of_their_series(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    ticks = session.range(9000).selectExpr(
+        "if(id < 100, 'short', 'long') AS symbol",
+        "timestamp_seconds(id) AS bar_time",
+        "id AS tick_id",
+        "sin(id) AS daily_return_pct",
+    )
+    models = materialize(fit_forests(ticks, INTRADAY, SETTINGS))
+    scored = score_with_forests(ticks, models, INTRADAY)
+    moves = [shuffle.columns for shuffle in shuffles(scored) if "forest" in shuffle.columns]
+    assert len(moves) == 2 and all({"_block", "_relay"} & columns for columns in moves)
+    assert_same_rows(scored, score_with_forests(ticks, models), 0)
