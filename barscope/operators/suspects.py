@@ -50,10 +50,12 @@ def frozen_prices(bars: DataFrame, min_bars: int = FROZEN_BARS) -> DataFrame:
     A halted share or a stuck feed shrinks the bands to nothing, so that the first move afterwards
     breaches them however small it is.
     """
-    following = bars.withColumn("_next", F.lead("close").over(DAILY.window))
+    neighbours = {"_next": F.lead("close").over(DAILY.window), "_moved": changed("close")}
+    # Nearly every bar is a run of its own, and would take a group's room only to be dropped.
+    is_alone = F.col("_moved") & ~F.col("close").eqNullSafe(F.col("_next"))
     return (
-        with_stretch_number(following, changed("close"))
-        .where(F.col("close").isNotNull())
+        with_stretch_number(bars.withColumns(neighbours), F.col("_moved"))
+        .where(F.col("close").isNotNull() & (~is_alone | F.lit(min_bars <= 1)))
         .groupBy("symbol", "stretch", "close")
         .agg(
             F.min("date").alias("start_date"),
