@@ -13,6 +13,7 @@ from barscope.functions.dates import utc_day
 from barscope.functions.numeric import finite
 from barscope.operators.bars import BAR_KEY, has_key
 from barscope.operators.calendar import open_days, sessions
+from barscope.operators.partitions import tasks_for
 from barscope.operators.series import DAILY
 from barscope.sources.tables import PRICES
 
@@ -47,7 +48,9 @@ def ingest_summary(deliveries: DataFrame) -> DataFrame:
     """One row of exact counts: rows, distinct deliveries, bars and symbols, and the date range."""
     # Rows with one bar_id are copies, so a delivery belongs to a single symbol and date. Each
     # grouping can therefore roll up the one before it, and no row is expanded per distinct count.
-    per_bar = deliveries.groupBy(*BAR_KEY).agg(
+    # Few rows share a group, so grouping before the shuffle would only fill the scans' memory.
+    by_bar = deliveries.repartition(tasks_for(deliveries), *BAR_KEY)
+    per_bar = by_bar.groupBy(*BAR_KEY).agg(
         F.count("*").alias("raw_rows"), F.count_distinct("bar_id").alias("deliveries")
     )
     keyed_date = F.when(has_key(), F.col("date"))
