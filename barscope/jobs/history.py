@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from barscope.operators.joins import GroupFigures, are_few, matching
-from barscope.operators.partitions import tasks_for
+from barscope.operators.joins import GroupFigures, are_few, likely_matching, matching
+from barscope.operators.partitions import by_symbol, tasks_for
 from barscope.storage.shelves import BY_DAY, BY_MONTH, SPAN, Shelving, is_on
 from barscope.storage.table import Table
 from barscope.warehouse import Warehouse
@@ -23,7 +23,8 @@ class Reach:
     """Periods of symbols: those in which results can change, and the context before them.
 
     Both methods can serve as the scope of a table read, which then opens only the shelves it needs.
-    ``bars`` is the sum of that column over all periods.
+    Given a number of ``tasks``, they gather the selected rows by symbol. ``bars`` is the sum of
+    that column over all periods.
     """
 
     def __init__(self, periods: DataFrame, shelving: Shelving) -> None:
@@ -41,28 +42,35 @@ class Reach:
         self._found = found.get
         self.bars = self._found["bars"] or 0
 
-    def affected(self, rows: DataFrame) -> DataFrame:
-        return self._select(rows, self._found["affected"], "_affected")
+    def affected(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
+        return self._select(rows, self._found["affected"], "_affected", tasks)
 
-    def with_context(self, rows: DataFrame) -> DataFrame:
-        return self._select(rows, self._found["needed"], "_affected IS NOT NULL")
+    def with_context(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
+        return self._select(rows, self._found["needed"], "_affected IS NOT NULL", tasks)
 
-    def _select(self, rows: DataFrame, shelves: list[str], condition: str) -> DataFrame:
+    def _select(
+        self, rows: DataFrame, shelves: list[str], condition: str, tasks: int | None
+    ) -> DataFrame:
         nearby = rows.where(is_on(shelves)) if SPAN in rows.columns else rows
-        return self._in_periods(nearby.withColumn("period", self._period), condition).drop("period")
+        dated = nearby.withColumn("period", self._period)
+        return self._in_periods(dated, condition, tasks).drop("period")
 
-    def _in_periods(self, rows: DataFrame, condition: str) -> DataFrame:
+    def _in_periods(self, rows: DataFrame, condition: str, tasks: int | None) -> DataFrame:
         """Many periods are listed per symbol, so that the rows need no shuffle by period."""
         wanted, count = self._periods.figures.where(condition), self._periods.count
         if are_few(count):
-            return matching(rows, wanted, PERIOD_KEY, few=True)
+            return matching(rows, wanted, PERIOD_KEY, few=True, tasks=tasks)
         few = are_few(max(self._found["symbols"], count / PERIODS_PER_ROW))
         if not (few or self._bounded):
-            return self._periods.attach_to(rows).where(condition).drop("bars", "_affected")
+            selected = self._periods.attach_to(rows).where(condition).drop("bars", "_affected")
+            return by_symbol(selected, tasks)
+        if not few and SPAN in rows.columns:
+            # One late bar opens a whole shelf, of which little else is wanted.
+            rows = likely_matching(rows, wanted, PERIOD_KEY)
         symbols = wanted.groupBy(F.col("symbol").alias("_symbol"))
         lists = symbols.agg(F.collect_list("period").alias("_list"))
         is_listed = F.expr("symbol = _symbol AND array_contains(_list, period)")
-        return matching(rows, lists, is_listed, few)
+        return matching(rows, lists, is_listed, few, tasks)
 
 
 @dataclass(frozen=True)
@@ -86,8 +94,9 @@ class History:
 
         Counting again, instead of adding, keeps repeated bars and batches from inflating the index.
         """
+        had_bars = self.bars.exists()
         merged = self.bars.merge(bars)
-        periods = self.alongside(merged).groupBy(*self._period_key())
+        periods = (self.alongside(merged) if had_bars else merged).groupBy(*self._period_key())
         self.index.merge(
             periods.agg(F.count("*").alias("bars"), F.max(self.shelving.time).alias("last"))
         )
@@ -102,7 +111,7 @@ class History:
         scope = Reach(periods.withColumn("_affected", F.lit(True)), self.shelving).affected
         if self.shelving.bounded and len(self.bars.folder.live_versions()) > 1:
             # One shuffle by symbol serves to compare the versions and to group by period.
-            return self.bars.read(lambda rows: scope(rows.repartition(tasks_for(rows), "symbol")))
+            return self.bars.read(lambda rows: scope(rows, tasks_for(rows)))
         return self.bars.read(scope)
 
     def reach(self, touched: DataFrame, lookback: int) -> Reach:

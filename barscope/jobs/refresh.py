@@ -7,6 +7,7 @@ finished. One that stopped halfway is therefore finished by running it again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 from functools import cached_property
 
@@ -20,7 +21,13 @@ from barscope.operators.bars import BAR_KEY, between_dates, monitored, usable_de
 from barscope.operators.changes import ACTION, INSERTED, KEPT, UPDATED, changes_between
 from barscope.operators.indicators import LOOKBACK, engineer_features
 from barscope.operators.joins import are_few, matching
-from barscope.operators.partitions import BARS_PER_TASK, count_tasks, shares_in, tasks_for
+from barscope.operators.partitions import (
+    BARS_PER_TASK,
+    by_symbol,
+    count_tasks,
+    shares_in,
+    tasks_for,
+)
 from barscope.settings import Run
 from barscope.sources.tables import OHLCV
 from barscope.storage.scratch import materialize_with
@@ -33,6 +40,9 @@ BASIS_SCHEMA = "symbol string, company string, last_day date, terms string"
 # From so many recomputed bars on, their indicators are written without being compared first.
 BULK_BARS = 100_000
 
+# A scope that also gathers the rows that it selects by symbol, in a given number of tasks.
+Selection = Callable[[DataFrame, int], DataFrame]
+
 
 def store_deliveries(deliveries: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge deliveries into ``bar_store``, where an older version never replaces a newer one.
@@ -118,12 +128,12 @@ class Refresh:
             # Until this refresh finishes, the output fits neither the old basis nor the new one.
             self._basis.replace(no_rows(warehouse.spark, BASIS_SCHEMA))
 
-    def affected_symbols(self, rows: DataFrame) -> DataFrame:
+    def affected_symbols(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
         if self._touched is None:
-            return rows
+            return by_symbol(rows, tasks)
         symbols, found = self._symbols
         nearby = rows.where(is_in(found["buckets"])) if BUCKET in rows.columns else rows
-        return matching(nearby, symbols, ["symbol"], are_few(found["symbols"]))
+        return matching(nearby, symbols, ["symbol"], are_few(found["symbols"]), tasks)
 
     def features(self) -> DataFrame:
         """The indicator rows of the affected symbols, over their whole history."""
@@ -181,28 +191,30 @@ class Refresh:
         buckets = F.collect_set(symbol_bucket())
         return materialize_with(symbols, buckets=buckets, symbols=F.count("*"))
 
-    def _as_series(self, scope: Scope, tasks: int | None = None, wide: bool = False) -> Scope:
+    def _as_series(self, scope: Selection, tasks: int | None = None, wide: bool = False) -> Scope:
         """A table holds few versions of a key, so the windows' shuffle can serve to pick them."""
 
         def select(rows: DataFrame) -> DataFrame:
             dated = between_dates(rows, self.run.start, self.run.last_day)
-            return scope(dated.repartition(tasks or tasks_for(rows, wide), "symbol"))
+            return scope(dated, tasks or tasks_for(rows, wide))
 
         return select
 
-    def _parts(self, scope: Scope, shares: float) -> list[DataFrame]:
+    def _parts(self, scope: Selection, shares: float) -> list[DataFrame]:
         """The indicator rows; many go bucket by bucket, so that a task writes to fewer shelves."""
         spark = self.warehouse.spark
         if shares <= spark.sparkContext.defaultParallelism:
             return [self._features(scope, count_tasks(spark, shares))]
 
         def of_bucket(bucket: int) -> DataFrame:
-            tasks = count_tasks(spark, shares / SYMBOL_BUCKETS)
-            return self._features(lambda rows: scope(rows.where(is_in([str(bucket)]))), tasks)
+            return self._features(
+                lambda rows, tasks: scope(rows.where(is_in([str(bucket)])), tasks),
+                count_tasks(spark, shares / SYMBOL_BUCKETS),
+            )
 
         return [of_bucket(bucket) for bucket in range(SYMBOL_BUCKETS)]
 
-    def _features(self, scope: Scope, tasks: int | None = None) -> DataFrame:
+    def _features(self, scope: Selection, tasks: int | None = None) -> DataFrame:
         stored = self.warehouse.bar_store.read(self._as_series(scope, tasks))
         bars = monitored(stored, self._watchlist)
         return engineer_features(bars.select(*BAR_KEY, "company", *OHLCV))

@@ -27,9 +27,21 @@ def steps(rows: DataFrame) -> list[str]:
     return [node.nodeName().strip() for node in _nodes(rows._jdf.queryExecution().executedPlan())]
 
 
+def rows_shuffled(rows: DataFrame, column: str) -> int:
+    """Run the frame, and count the rows in those of its shuffles that carry the column."""
+    rows.collect()
+    return sum(
+        node.metrics().apply("shuffleRecordsWritten").value()
+        for node in _nodes(rows._jdf.queryExecution().executedPlan())
+        if node.nodeName() == "Exchange" and column in node.schema().fieldNames()
+    )
+
+
 def _nodes(plan) -> Iterator:
     if plan.nodeName() == "AdaptiveSparkPlan":
         plan = plan.executedPlan()
+    while plan.nodeName().endswith("QueryStage"):
+        plan = plan.plan()
     yield plan
     children = plan.children()
     for number in range(children.size()):
