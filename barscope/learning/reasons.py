@@ -37,8 +37,7 @@ def forest_flag_reasons(bars: DataFrame, settings: ForestSettings = ForestSettin
 
     def explain(series):
         points = forest_tasks.points_of(series, settings.features)
-        forest = forest_tasks.fit_points(points, settings)
-        scores = isolation.score(forest, points)
+        forest, scores = forest_tasks.judge_points(points, settings)
         flagged = np.flatnonzero(scores > forest_tasks.cutoff_of(scores, settings))
 
         typical = np.median(points, axis=1)[:, None, None]
