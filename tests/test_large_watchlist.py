@@ -6,6 +6,7 @@ import pytest
 
 from barscope.operators import partitions
 from barscope.operators.bars import bars_of_run
+from barscope.operators.indicators import engineer_features
 from barscope.sources.tables import SCHEMAS
 from barscope.storage.scratch import materialize
 from tests.markets import frame
@@ -27,3 +28,9 @@ def listed_bars(spark, monkeypatch):
 
 def test_unlisted_symbols_stay_out_of_the_shuffle(listed_bars):
     assert rows_shuffled(listed_bars, "close") == listed_bars.count() == 50
+
+
+def test_carrying_closes_forward_moves_no_further_bar(listed_bars):
+    padded = engineer_features(listed_bars, fill="pad")
+    assert rows_shuffled(padded, "close") == 50
+    assert padded.count() == 45 and padded.where("close IS NULL").count() == 5
