@@ -50,9 +50,12 @@ def run_detection_job(warehouse: Warehouse, run: Run) -> DetectionResult:
 
 
 def store_anomalies(warehouse: Warehouse, run: Run) -> int:
-    market_data = warehouse.market_data.read()
-    found = find_anomalies(market_data, run, tasks_for(market_data, wide=True))
-    return warehouse.anomalies.replace(found)
+    """Series that are stored in buckets are judged where they are read; others are gathered."""
+    market_data, tasks = warehouse.market_data.read_bucketed(), None
+    if market_data is None:
+        market_data = warehouse.market_data.read()
+        tasks = tasks_for(market_data, wide=True)
+    return warehouse.anomalies.replace(find_anomalies(market_data, run, tasks))
 
 
 def store_summaries(warehouse: Warehouse) -> tuple[int, int]:

@@ -13,7 +13,7 @@ from barscope.jobs.concurrency import concurrently
 from barscope.jobs.ingest import run_ingest_job
 from barscope.jobs.refresh import store_deliveries
 from barscope.jobs.views import register_views
-from barscope.operators.bars import arrived_for, bars_of_run
+from barscope.operators.bars import arrived_for, bars_of_run, series_tasks
 from barscope.operators.downloads import DOWNLOAD_ORDER
 from barscope.operators.indicators import Fill, drop_null_returns, with_indicators
 from barscope.operators.series import DAILY
@@ -39,14 +39,15 @@ def run_feature_job(
     """
     reads = (partial(source.table, name) for name in ("daily_bars", "watchlist"))
     deliveries, watchlist = concurrently(source.spark, *reads)
-    bars = bars_of_run(deliveries, watchlist, run)
+    tasks = series_tasks(deliveries)
+    bars = bars_of_run(deliveries, watchlist, run, tasks)
     origin = "the main feed"
     if keep_bars or warehouse.bar_store.exists():
         # Noted first, since these bars must not go unseen if the job stops after storing them.
         note_batch_run(warehouse)
         store_deliveries(arrived_for(deliveries, run), warehouse)
         origin = KEPT_BARS
-    return store_market_data(bars, warehouse, "padded closes" if fill else origin, fill)
+    return store_market_data(bars, warehouse, "padded closes" if fill else origin, fill, tasks)
 
 
 def run_feature_job_from_csv(
@@ -59,11 +60,13 @@ def run_feature_job_from_csv(
 
 
 def store_market_data(
-    bars: DataFrame, warehouse: Warehouse, origin: str, fill: Fill = None
+    bars: DataFrame, warehouse: Warehouse, origin: str, fill: Fill = None, tasks: int | None = None
 ) -> FeatureResult:
     """Store the indicators of bars that are unique per symbol and date, and refresh the views.
 
-    All counts are taken on the way through, so the bars are computed only once.
+    All counts are taken on the way through, so the bars are computed only once. Bars that come in
+    a known number of ``tasks`` by symbol are stored as so many buckets, which saves the detectors
+    a shuffle.
     """
     read = Observation()
     marked = bars.withColumn("_is_first", F.row_number().over(DAILY.window) == 1)
@@ -73,6 +76,7 @@ def store_market_data(
         .drop("_is_first")
     )
     note_batch_run(warehouse, origin)
-    stored = warehouse.market_data.replace(drop_null_returns(indicators), spread=False)
+    rows = drop_null_returns(indicators)
+    stored = warehouse.market_data.replace(rows, spread=False, buckets=tasks)
     register_views(warehouse)
     return FeatureResult(read.get["rows"], read.get["symbols"], stored)
